@@ -1,0 +1,122 @@
+"""Audits of records that describe one trip more than once: reversed charges and resent trips."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from meterlake.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from meterlake.operators.combine import broadcast_if_small
+from meterlake.operators.components import connected_components
+from meterlake.operators.constraints import any_null
+from meterlake.schemas import DROPOFF, PICKUP, ROUTE
+from meterlake.sources.scratch import materialize, materialize_measured
+
+# The values that all records of a resent trip share.
+SHARED = ("vendor_id", *ROUTE, "total_amount")
+CELL = (*SHARED, "i", "j")
+CELLS_PER_BLOCK = 1024
+# Half of a cell's eight neighbours, so that each adjacent pair is looked at once.
+DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
+
+
+def reversed_charges(trips: DataFrame) -> DataFrame:
+    """Count, for each trip and amount that was reversed, its charges and reversals. One cancels one."""
+    billed = trips.where("total_amount != 0")
+    counted = billed.groupBy("vendor_id", PICKUP, DROPOFF, *ROUTE, F.abs("total_amount").alias("amount")).agg(
+        F.expr("count_if(total_amount > 0) AS charges"), F.expr("count_if(total_amount < 0) AS reversals")
+    )
+    return counted.where("reversals > 0").selectExpr(
+        "*", "least(charges, reversals) AS matched", "greatest(reversals - charges, 0) AS unmatched_reversals"
+    )
+
+
+def resent_clusters(trips: DataFrame, drift_seconds: int = 60) -> DataFrame:
+    """Clusters of at least two records that are probably one trip, sent again with a drifting clock.
+
+    Two records are linked if they agree in ``SHARED`` and both their times lie within ``drift_seconds``. A
+    cluster is all that chains of links join.
+
+    No pairs of records are formed. Each record is a point (pickup, dropoff) on a grid whose cells are as wide as
+    the drift, so a cell's records are all linked and collapse into one row. A cell can only be linked to its
+    eight neighbours, and clusters are the connected components of those few links.
+    """
+    width = drift_seconds * MICROS_PER_SECOND
+    points = (
+        trips.where(~any_null([*SHARED, DROPOFF]))
+        .select(*SHARED, epoch_micros(PICKUP).alias("x"), epoch_micros(DROPOFF).alias("y"))
+        .selectExpr("*", f"(x - pmod(x, {width})) div {width} AS i", f"(y - pmod(y, {width})) div {width} AS j")
+    )
+    cells = materialize(_crowded_cells(points).withColumn("node", F.monotonically_increasing_id()))
+    components = connected_components(_links(cells, points, width))
+
+    members = cells.join(components, "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    clusters = members.groupBy(*SHARED, "cluster").agg(
+        F.sum("trips").alias("trips"), F.min("min_x").alias("min_x"), F.max("max_x").alias("max_x"), F.max("max_y").alias("max_y")
+    )
+    return clusters.where("trips > 1").select(
+        *SHARED,
+        "trips",
+        from_epoch_micros("min_x").alias("first_pickup"),
+        from_epoch_micros("max_x").alias("last_pickup"),
+        from_epoch_micros("max_y").alias("last_dropoff"),
+    )
+
+
+def _crowded_cells(points: DataFrame) -> DataFrame:
+    """Each cell's count and bounding box, without the lone records that have no other within reach in time."""
+    cells = points.groupBy(*CELL).agg(
+        F.count("*").alias("trips"), *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max"))
+    )
+    # Time is cut into blocks, so that a popular route and price is not sorted in one task. A cell at the edge
+    # of a block cannot see its neighbour, and is kept.
+    block = Window.partitionBy(*SHARED, F.expr(f"i - pmod(i, {CELLS_PER_BLOCK})")).orderBy("i")
+    spaced = cells.withColumns({"earlier": F.lag("i").over(block), "later": F.lead("i").over(block)})
+    return spaced.where(
+        f"trips > 1 OR i - earlier <= 1 OR later - i <= 1 OR pmod(i + 1, {CELLS_PER_BLOCK}) <= 1"
+    ).drop("earlier", "later")
+
+
+def _links(cells: DataFrame, points: DataFrame, width: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of adjacent cells that hold two linked records."""
+    steps = ", ".join(f"{di}, {dj}" for di, dj in DIRECTIONS)
+    here = cells.selectExpr("*", f"stack({len(DIRECTIONS)}, {steps}) AS (di, dj)").alias("here")
+    adjacent = [
+        *(f"here.{name} = there.{name}" for name in SHARED),
+        "here.i + di = there.i AND here.j + dj = there.j",
+        f"greatest(there.min_x - here.max_x, there.min_y - here.max_y, here.min_y - there.max_y) <= {width}",
+    ]
+    # Boxes within reach prove a link, unless they meet at a corner in which there may be no record.
+    is_thin = "({0}.min_x = {0}.max_x OR {0}.min_y = {0}.max_y)".format
+    near = here.join(cells.alias("there"), F.expr(" AND ".join(adjacent))).selectExpr(
+        *(f"here.{name}" for name in (*CELL, "di", "dj")),
+        "here.node AS a",
+        "there.node AS b",
+        f"di * dj = 0 OR ({is_thin('here')} AND {is_thin('there')}) AS proven",
+    )
+    near, found = materialize_measured(near, unproven=F.expr("count_if(NOT proven)"))
+    links = near.where("proven").select("a", "b")
+    if found["unproven"]:
+        links = links.union(_corner_links(near.where("NOT proven"), found["unproven"], points, width))
+    return links
+
+
+def _corner_links(pairs: DataFrame, pair_count: int, points: DataFrame, width: int) -> DataFrame:
+    """Decide diagonal pairs of cells from their records.
+
+    Shift the second cell onto the first, and mirror both if it lay below. The cells are linked if a record of
+    the second is then at or below one of the first in both coordinates, which a running minimum finds.
+    """
+    sides = pairs.selectExpr(*SHARED, "a", "b", "dj", "stack(2, 0, i, j, 1, i + 1, j + dj) AS (side, i, j)")
+    overlaid = points.join(broadcast_if_small(sides, 2 * pair_count), list(CELL)).selectExpr(
+        "a", "b", f"pmod(x, {width}) AS x", "IF(side = 0, dj * y, NULL) AS highest", f"IF(side = 1, dj * y - {width}, NULL) AS lowest"
+    )
+    extremes = F.max("highest").alias("highest"), F.min("lowest").alias("lowest")
+    # The sweep runs within each second and then over the seconds, so that a crowded cell is shared out.
+    instants = overlaid.groupBy("a", "b", F.expr(f"x div {MICROS_PER_SECOND} AS second"), "x").agg(*extremes)
+    within = Window.partitionBy("a", "b", "second").orderBy("x")
+    instants = instants.withColumn("linked", F.min("lowest").over(within) <= F.col("highest"))
+    seconds = instants.groupBy("a", "b", "second").agg(*extremes, F.max("linked").alias("linked"))
+    earlier = Window.partitionBy("a", "b").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = seconds.withColumn("linked", F.col("linked") | (F.min("lowest").over(earlier) <= F.col("highest")))
+    return seconds.where("linked").select("a", "b").distinct()
