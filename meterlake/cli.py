@@ -1,0 +1,297 @@
+"""The command line: ``python -m meterlake COMMAND``.
+
+The exit status is 0 on success, 1 if the data was at fault (a missing or refused file, a rejected edit, a failed
+check), and 2 for wrong arguments.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake import catalog
+from meterlake.errors import DataError
+from meterlake.estimates import sketches
+from meterlake.jobs import bootstrap, bronze, checks, gold, lookup, monthly, publish, quarantine, reconcile, restate, silver
+from meterlake.models.demand import forecast_month
+from meterlake.months import checked_months, month_before, month_range
+from meterlake.session import build_session, log, log_rows
+from meterlake.sources.database import Database
+from meterlake.sources.lake import Lake
+from meterlake.sources.landing import LandingZone
+from meterlake.streaming.feed import Feed, follow
+
+# Credentials come from the environment, where other users of the machine cannot list them.
+CREDENTIAL_VARIABLES = {"user": "METERLAKE_JDBC_USER", "password": "METERLAKE_JDBC_PASSWORD"}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if problem := _month_problem(options):
+        parser.error(problem)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        options.action(SparkSession.getActiveSession() or build_session(), options)
+    except DataError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def _bootstrap(spark: SparkSession, options: Namespace) -> None:
+    """Create the layers and their tables, and seed the payment lookup."""
+    bootstrap.set_up(_lake(spark, options))
+
+
+def _land(spark: SparkSession, options: Namespace) -> None:
+    """Split a Parquet table with a file_month column into monthly files in the landing folder."""
+    LandingZone(spark, options.landing).deliver(spark.read.parquet(options.table))
+
+
+def _bronze(spark: SparkSession, options: Namespace) -> None:
+    """Load landed files into bronze; by default all that it lacks."""
+    lake, landing = _lake(spark, options), LandingZone(spark, options.landing)
+    report = bronze.load(lake, landing, _months(options, landing.months), options.force)
+    log_rows("bronze", bronze.row_counts(lake, report.added + report.replaced))
+    if report.refused:
+        raise DataError(f"the files of {', '.join(report.refused)} were refused")
+
+
+def _silver(spark: SparkSession, options: Namespace) -> None:
+    """Label months of bronze into silver; by default all."""
+    lake = _lake(spark, options)
+    months = silver.build(lake, _months(options, lake.bronze.months))
+    log_rows("silver", silver.quality_summary(lake.silver.read(months)))
+
+
+def _gold(spark: SparkSession, options: Namespace) -> None:
+    """Build the dimensions, the fact and the indicators from silver."""
+    lake = _lake(spark, options)
+    gold.build(lake, _months(options, lake.silver.months), options.full_refresh)
+    log_rows("gold", reconcile.gold_counts(lake))
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Recompute the stored indicators from the fact."""
+    lake = _lake(spark, options)
+    gold.refresh_indicators(lake, _months(options, lake.fact.months))
+
+
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Run the data checks on the lookup, the dimensions and the fact."""
+    _require_passed(checks.run(_lake(spark, options)))
+
+
+def _run(spark: SparkSession, options: Namespace) -> None:
+    """Take months from their files through every layer and the checks; by default the month that just ended."""
+    landing = LandingZone(spark, options.landing)
+    _run_months(spark, options, _months(options, landing.months, default=[month_before(options.run_date)]))
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """The same as run; by default for every landed month."""
+    landing = LandingZone(spark, options.landing)
+    _run_months(spark, options, _months(options, landing.months, default=landing.months()))
+
+
+def _edit_lookup(spark: SparkSession, options: Namespace) -> None:
+    """Apply a Parquet table of numbered batches of edits to the payment lookup."""
+    outcome = lookup.apply_edits(_lake(spark, options), spark.read.parquet(options.edits))
+    if not outcome.where("NOT accepted").isEmpty():
+        raise DataError("some batches were rejected; the others were applied")
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Restate silver and gold under the edited payment lookup, and compare revenue before and after."""
+    _emit(restate.run(_lake(spark, options)), options)
+
+
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Split months of bronze into a clean table and a quarantine."""
+    lake = _lake(spark, options)
+    months = _months(options, lake.bronze.months, default=lake.bronze.months())
+    quarantine.route(lake, lake.bronze.read(months), months)
+
+
+def _sketch(spark: SparkSession, options: Namespace) -> None:
+    """Store the monthly sketches of distinct trips and routes."""
+    lake = _lake(spark, options)
+    months = _months(options, lake.silver.months)
+    sketches.store_distinct_sketches(lake, lake.silver.read(months), months)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Replace months of silver in a relational database."""
+    lake = _lake(spark, options)
+    months = _months(options, lake.silver.months, default=lake.silver.months())
+    publish.publish(_database(spark, options), lake.silver.read(), months)
+
+
+def _import_lookup(spark: SparkSession, options: Namespace) -> None:
+    """Replace the payment lookup with the one in a relational database."""
+    publish.import_lookup(_lake(spark, options), _database(spark, options))
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table up to date from the landing folder."""
+    feed = Feed(LandingZone(spark, options.landing), options.files_per_batch, options.poll_every)
+    follow(catalog.STREAMS[options.name](_lake(spark, options), feed))
+
+
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show the indicators or another summary of what the lake stores."""
+    _emit(catalog.LAKE_SUMMARIES[options.name](_lake(spark, options)), options)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Run an audit, report, estimate or zone analysis on the lake's trips."""
+    lake = _lake(spark, options)
+    _emit(catalog.LAKE_REPORTS[options.name](lake, _months(options, lake.silver.months)), options)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Train a trip model on months of silver, and store it."""
+    lake = _lake(spark, options)
+    catalog.PREDICTORS[options.name].train(lake.silver.read(_months(options, lake.silver.months)), options.model)
+
+
+def _predict(spark: SparkSession, options: Namespace) -> None:
+    """Score months of silver with a stored trip model."""
+    lake = _lake(spark, options)
+    trips = lake.silver.read(_months(options, lake.silver.months))
+    _emit(catalog.PREDICTORS[options.name].predict(trips, options.model), options)
+
+
+def _forecast(spark: SparkSession, options: Namespace) -> None:
+    """Forecast each zone's daily pickups in a month from the trips before it."""
+    _emit(forecast_month(_lake(spark, options).silver.read(), options.target), options)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run an analysis or a rehearsal on an extract, without touching any lake."""
+    _emit(catalog.EXTRACT_QUERIES[options.name](spark, options.extract), options)
+
+
+def _run_months(spark: SparkSession, options: Namespace, months: list[str]) -> None:
+    lake, landing = _lake(spark, options), LandingZone(spark, options.landing)
+    _require_passed(monthly.with_retries(lambda: monthly.run(lake, landing, months), options.retries, options.retry_delay))
+
+
+def _require_passed(passed: bool) -> None:
+    if not passed:
+        raise DataError("some checks failed; nothing was rolled back")
+
+
+def _lake(spark: SparkSession, options: Namespace) -> Lake:
+    return Lake(spark, options.lake, options.prefix)
+
+
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    return Database(spark, options.jdbc_url, credentials, options.connections)
+
+
+def _months(options: Namespace, available: Callable[[], list[str]], default: list[str] | None = None) -> list[str] | None:
+    """The months asked for. A year alone means those of its months that are ``available``."""
+    if options.first:
+        return month_range(options.first, options.last or options.first)
+    if options.month:
+        return [f"{options.year:04d}-{options.month:02d}"]
+    if options.year:
+        return [month for month in available() if month.startswith(f"{options.year:04d}-")]
+    return default
+
+
+def _month_problem(options: Namespace) -> str | None:
+    if "year" not in options:
+        return None
+    if options.month and not options.year:
+        return "--month needs --year"
+    if options.last and not (options.first and options.first <= options.last):
+        return "--to needs a --from that is not later"
+    return None
+
+
+def _month(text: str) -> str:
+    try:
+        return checked_months([text])[0]
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+
+
+def _emit(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    lake, landing, months, retries, database, model, output = (ArgumentParser(add_help=False) for _ in range(7))
+    lake.add_argument("--lake", required=True, help="the lake's folder")
+    lake.add_argument("--prefix", default="", help="goes before the names bronze, silver and gold in the catalog")
+    landing.add_argument("--landing", required=True, help="the folder in which the monthly files arrive")
+    start = months.add_mutually_exclusive_group()
+    start.add_argument("--year", type=int, help="alone: every month of that year that there is data for")
+    start.add_argument("--from", dest="first", type=_month, metavar="YYYY-MM", help="the first month of a range")
+    months.add_argument("--month", type=int, choices=range(1, 13), metavar="1-12", help="one month of --year")
+    months.add_argument("--to", dest="last", type=_month, metavar="YYYY-MM", help="the last month of the range")
+    retries.add_argument("--retries", type=int, default=monthly.RETRIES)
+    retries.add_argument("--retry-delay", type=float, default=monthly.RETRY_DELAY_SECONDS, metavar="SECONDS")
+    database.add_argument("--jdbc-url", required=True, help=f"log in with {' and '.join(CREDENTIAL_VARIABLES.values())}")
+    database.add_argument("--connections", type=int, default=Database.max_connections)
+    model.add_argument("name", choices=catalog.PREDICTORS)
+    model.add_argument("--model", required=True, help="the model's folder")
+    output.add_argument("--output", help="write all rows to this new Parquet folder instead of printing")
+    output.add_argument("--rows", type=int, default=100, help="how many rows to print")
+
+    parser = ArgumentParser(prog="meterlake", description="A Spark lakehouse for monthly taxi-trip files.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
+
+    command("bootstrap", _bootstrap, lake)
+    command("land", _land, landing).add_argument("table")
+    command("bronze", _bronze, lake, landing, months).add_argument(
+        "--force", action="store_true", help="replace the months that bronze already holds"
+    )
+    command("silver", _silver, lake, months)
+    command("gold", _gold, lake, months).add_argument(
+        "--full-refresh", action="store_true", help="recreate the fact from all of silver, whatever the months"
+    )
+    command("refresh", _refresh, lake, months)
+    command("check", _check, lake)
+    command("run", _run, lake, landing, months, retries).add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), metavar="YYYY-MM-DD"
+    )
+    command("backfill", _backfill, lake, landing, months, retries)
+    command("edit-lookup", _edit_lookup, lake).add_argument("edits")
+    command("restate", _restate, lake, output)
+    command("quarantine", _quarantine, lake, months)
+    command("sketch", _sketch, lake, months)
+    command("publish", _publish, lake, database, months)
+    command("import-lookup", _import_lookup, lake, database)
+    stream = command("stream", _stream, lake, landing)
+    stream.add_argument("name", choices=catalog.STREAMS)
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--poll-every", metavar="'5 minutes'", help="keep running instead of stopping when caught up")
+    command("show", _show, lake, output).add_argument("name", choices=catalog.LAKE_SUMMARIES)
+    command("report", _report, lake, months, output).add_argument("name", choices=catalog.LAKE_REPORTS)
+    command("train", _train, lake, model, months)
+    command("predict", _predict, lake, model, months, output)
+    command("forecast", _forecast, lake, output).add_argument("target", type=_month, metavar="YYYY-MM")
+    query = command("query", _query, output)
+    query.add_argument("name", choices=sorted(catalog.EXTRACT_QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--extract", required=True, help="the folder of the extract's tables")
+    return parser

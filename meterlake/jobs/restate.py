@@ -25,7 +25,7 @@ def run(lake: Lake) -> DataFrame:
     after. Months in which no changed code occurs are not rewritten.
     """
     usage = materialize(_code_usage(lake))
-    before = materialize(lake.indicators.read().selectExpr(*INDICATOR_KEY, "total_valid_revenue AS revenue_before"))
+    before = lake.indicators.copy().selectExpr(*INDICATOR_KEY, "total_valid_revenue AS revenue_before")
 
     months = months_in(usage.where("was_valid IS DISTINCT FROM is_valid_payment"), PICKUP_MONTH)
     log.info("restating %s", months)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from meterlake import schemas
 from meterlake.schemas import TableSpec
 from meterlake.sources.scratch import scratch_path
-from meterlake.sources.tables import MonthlyTable, SnapshotTable, sql_text
+from meterlake.sources.tables import BatchLog, MonthlyTable, SnapshotTable, Table, sql_text
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -28,7 +28,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self._tables: dict[tuple[str, str], MonthlyTable | SnapshotTable] = {}
+        self._tables: dict[tuple[str, str], Table] = {}
         self._lock = threading.Lock()
 
     @classmethod
@@ -42,12 +42,11 @@ class Lake:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(f'{self.root}/{layer}')}")
         return name
 
-    def table(self, spec: TableSpec) -> MonthlyTable | SnapshotTable:
+    def table(self, spec: TableSpec) -> Table:
         with self._lock:
             if (spec.layer, spec.name) not in self._tables:
-                kind = MonthlyTable if spec.month_column else SnapshotTable
                 name = f"{self.namespace(spec.layer)}.{spec.name}"
-                table = kind(self.spark, spec, name, f"{self.root}/{spec.layer}/{spec.name}")
+                table = _kind_of(spec)(self.spark, spec, name, f"{self.root}/{spec.layer}/{spec.name}")
                 table.attach()
                 self._tables[spec.layer, spec.name] = table
             return self._tables[spec.layer, spec.name]
@@ -87,3 +86,9 @@ class Lake:
     @property
     def check_results(self) -> SnapshotTable:
         return self.table(schemas.CHECK_RESULTS)
+
+
+def _kind_of(spec: TableSpec) -> type[Table]:
+    if not spec.month_column:
+        return SnapshotTable
+    return BatchLog if "batch_id" in spec.columns else MonthlyTable

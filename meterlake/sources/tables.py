@@ -1,20 +1,22 @@
-"""Catalog tables over plain Parquet, and the two ways in which the lake replaces their rows.
+"""Catalog tables over plain Parquet, and the ways in which the lake replaces their rows.
 
-Both kinds assume one writer at a time. Everything about a table can be recovered from its folder, so a lake
+All kinds assume one writer at a time. Everything about a table can be recovered from its folder, so a lake
 works with a metastore as well as with a catalog that lasts only for the session.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.months import checked_months
+from meterlake.months import MONTH_PATTERN, checked_months
 from meterlake.operators.constraints import enforce
 from meterlake.schemas import TableSpec, ddl
 from meterlake.sources import files
+from meterlake.sources.scratch import materialize
 
 
 class Table:
@@ -50,7 +52,7 @@ class MonthlyTable(Table):
         # The overwrite mode sits on the table because insertInto ignores it as a write option.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.month_column}) "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._partition_columns())}) "
             f"LOCATION {sql_text(self.location)}"
         )
         if has_files:
@@ -62,7 +64,7 @@ class MonthlyTable(Table):
 
     def months(self) -> list[str]:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(row[0].partition("=")[2] for row in partitions)
+        return sorted({re.search(MONTH_PATTERN, row[0])[0] for row in partitions})
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of the given months only if there are any. Other months' files are not opened."""
@@ -79,16 +81,8 @@ class MonthlyTable(Table):
             raise RuntimeError(f"{self.name} is fed by a stream, whose readers would not see a replaced month")
         rows = self.typed(rows)
         enforce(rows, self.spec)
-
-        # insertInto goes by position, and the catalog keeps the partition column last.
-        rows = self._within(rows, named).selectExpr(*self._data_columns(), self.spec.month_column)
         held = set(named) & set(self.months())
-        written = Observation()
-        if held:
-            rows = rows.observe(written, F.collect_set(self.spec.month_column).alias("months"))
-        rows.write.insertInto(self.name, overwrite=True)
-        if held:
-            self.clear_months(held - set(written.get["months"]))
+        self.clear_months(held - self._overwrite_partitions(self._within(rows, named)))
 
     def recreate(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Declare the table afresh from its spec and make it hold ``rows`` alone, which cover ``months``."""
@@ -107,8 +101,37 @@ class MonthlyTable(Table):
     def _within(self, rows: DataFrame, months: Iterable[str]) -> DataFrame:
         return rows.where(F.col(self.spec.month_column).isin(checked_months(months)))
 
+    def _overwrite_partitions(self, rows: DataFrame) -> set[str]:
+        """Replace the partitions that occur in ``rows``, and return their months."""
+        written = Observation()
+        # insertInto goes by position, and the catalog keeps the partition columns last.
+        ordered = rows.selectExpr(*self._data_columns(), *self._partition_columns())
+        observed = ordered.observe(written, F.collect_set(self.spec.month_column).alias("months"))
+        observed.write.insertInto(self.name, overwrite=True)
+        return set(written.get["months"])
+
+    def _partition_columns(self) -> list[str]:
+        return [self.spec.month_column]
+
     def _data_columns(self) -> list[str]:
-        return [name for name in self.spec.columns if name != self.spec.month_column]
+        return [name for name in self.spec.columns if name not in self._partition_columns()]
+
+
+class BatchLog(MonthlyTable):
+    """A monthly table that a stream appends to and also reads. Its spec has a ``batch_id`` column.
+
+    Each batch owns its partitions, so replaying a batch after a stop replaces its rows instead of doubling them.
+    """
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Store one batch and return the months that it has rows for."""
+        months = self._overwrite_partitions(self.typed(rows.withColumn("batch_id", F.lit(batch_id))))
+        # A stream writes through a session of its own, so this one has not yet seen the new files.
+        self.spark.catalog.refreshTable(self.name)
+        return sorted(months)
+
+    def _partition_columns(self) -> list[str]:
+        return [self.spec.month_column, "batch_id"]
 
 
 class SnapshotTable(Table):
@@ -140,6 +163,10 @@ class SnapshotTable(Table):
         files.touch(self.spark, f"{self._slot(version)}/{self.MARKER}{version}")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._slot(version))}")
 
+    def copy(self) -> DataFrame:
+        """The rows as they are now, for a reader that must not be affected by later replacements."""
+        return materialize(self.read())
+
     def _version(self) -> int:
         markers = files.names_matching(self.spark, f"{self.location}/slot-*/{self.MARKER}*")
         return max((int(name.removeprefix(self.MARKER)) for name in markers), default=0)
