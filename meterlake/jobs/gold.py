@@ -25,13 +25,15 @@ def build(lake: Lake, months: Iterable[str] | None = None, full_refresh: bool =
 
 def publish_staging(lake: Lake) -> None:
     """Define the view through which gold reads silver. It stores nothing and hides the audit column."""
-    view = f"{lake.namespace('gold')}.{STAGING_VIEW}"
-    lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(SILVER_COLUMNS)} FROM {lake.silver.name}")
+    columns = ", ".join(SILVER_COLUMNS)
+    lake.spark.sql(f"CREATE OR REPLACE VIEW {_staging_view(lake)} AS SELECT {columns} FROM {lake.silver.name}")
 
 
 def staged_trips(lake: Lake) -> DataFrame:
-    """The current rows of silver, as the published view shows them."""
-    return lake.spark.table(f"{lake.namespace('gold')}.{STAGING_VIEW}")
+    """The current rows of silver as the staging view shows them. The view is defined if it is absent."""
+    if not lake.spark.catalog.tableExists(_staging_view(lake)):
+        publish_staging(lake)
+    return lake.spark.table(_staging_view(lake))
 
 
 def rebuild_dimensions(lake: Lake) -> None:
@@ -83,3 +85,7 @@ def store_indicators(lake: Lake, trips: DataFrame, months: list[str] | None = No
 def indicator_report(lake: Lake) -> DataFrame:
     """The stored indicators by vendor, then month, with the null vendor last."""
     return lake.indicators.read().orderBy(*map(F.asc_nulls_last, star.INDICATOR_KEY))
+
+
+def _staging_view(lake: Lake) -> str:
+    return f"{lake.namespace('gold')}.{STAGING_VIEW}"

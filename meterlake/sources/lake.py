@@ -28,6 +28,7 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._layers: set[str] = set()
         self._tables: dict[tuple[str, str], Table] = {}
         self._lock = threading.Lock()
 
@@ -39,7 +40,9 @@ class Lake:
     def namespace(self, layer: str) -> str:
         """The catalog name of a layer, which is created if it is absent."""
         name = f"{self.prefix}{layer}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(f'{self.root}/{layer}')}")
+        if layer not in self._layers:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(f'{self.root}/{layer}')}")
+            self._layers.add(layer)
         return name
 
     def table(self, spec: TableSpec) -> Table:

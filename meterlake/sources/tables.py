@@ -6,13 +6,12 @@ works with a metastore as well as with a catalog that lasts only for the session
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.months import MONTH_PATTERN, checked_months
+from meterlake.months import checked_months
 from meterlake.operators.constraints import enforce
 from meterlake.schemas import TableSpec, ddl
 from meterlake.sources import files
@@ -45,26 +44,31 @@ class MonthlyTable(Table):
     """
 
     def attach(self) -> None:
-        """Create the table if the catalog lacks it, picking up the months that its folder already holds."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        has_files = files.exists(self.spark, self.location)
+        """Create the table if the catalog lacks it, and pick up the months that its folder already holds."""
+        has_months = bool(self.months())
         # The overwrite mode sits on the table because insertInto ignores it as a write option.
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._partition_columns())}) "
             f"LOCATION {sql_text(self.location)}"
         )
-        if has_files:
-            self.recover_months()
+        if has_months:
+            self.refresh()
+
+    def refresh(self) -> None:
+        """Make this session see what a stream or another application has written into the folder."""
+        if self.is_fed_by_stream():
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self.spark.catalog.recoverPartitions(self.name)
 
-    def recover_months(self) -> None:
-        """Make the catalog see the months written into the folder by a stream or another application."""
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+    def is_fed_by_stream(self) -> bool:
+        """Whether Spark's file sink writes the table. Readers then go by that sink's log and not by the catalog."""
+        return files.exists(self.spark, f"{self.location}/_spark_metadata")
 
     def months(self) -> list[str]:
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted({re.search(MONTH_PATTERN, row[0])[0] for row in partitions})
+        folders = files.names_matching(self.spark, f"{self.location}/{self.spec.month_column}=*")
+        return [name.partition("=")[2] for name in folders]
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of the given months only if there are any. Other months' files are not opened."""
@@ -77,7 +81,7 @@ class MonthlyTable(Table):
         Other months are left as they are, so a stray row can never replace a month that was not asked for.
         """
         named = checked_months(months)
-        if files.exists(self.spark, f"{self.location}/_spark_metadata"):
+        if self.is_fed_by_stream():
             raise RuntimeError(f"{self.name} is fed by a stream, whose readers would not see a replaced month")
         rows = self.typed(rows)
         enforce(rows, self.spec)

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from meterlake.operators.conform import conform
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, ddl
 from meterlake.session import log
-from meterlake.sources import files
 from meterlake.sources.landing import FINISHED_FILES, LandingZone, with_file_month
 from meterlake.sources.tables import MonthlyTable, Table
 
@@ -48,7 +47,7 @@ class Feed:
 
         Readers then see only what that log lists, so a table is fed either by a stream or by batch loads.
         """
-        if table.months() and not files.exists(table.spark, f"{table.location}/_spark_metadata"):
+        if table.months() and not table.is_fed_by_stream():
             raise RuntimeError(f"{table.name} holds batch-loaded months, which a stream's log would hide")
         writer = table.typed(rows).writeStream.format("parquet").partitionBy(table.spec.month_column)
         return self._start(writer.option("path", table.location), table)

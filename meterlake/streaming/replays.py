@@ -26,7 +26,7 @@ def stream_bronze_ingest(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Bronze after a stream has appended every finished file once, with unfinished downloads lying beside them."""
     run = Rehearsal(spark, extract_folder)
     _replay(run, layers.start_bronze, landing=run.land(run.extract.incoming_trips().where("NOT is_complete")))
-    run.lake.bronze.recover_months()
+    run.lake.bronze.refresh()
     return run.lake.bronze.read()
 
 
@@ -35,7 +35,7 @@ def stream_silver_labels(spark: SparkSession, extract_folder: str) -> DataFrame:
     run = Rehearsal(spark, extract_folder)
     run.fill_lookup()
     _replay(run, layers.start_silver)
-    run.lake.silver.recover_months()
+    run.lake.silver.refresh()
     return run.lake.silver.read().drop("processed_at")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -13,7 +13,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.definitions import definition_path, with_terms
+from meterlake.operators.labels import to_silver
 from meterlake.schemas import DROPOFF, FILE_MONTH, PAYMENT_LOOKUP, PICKUP, PUBLISHED_NAMES, TRIP_COLUMNS, ddl
+from meterlake.sources.tables import Table
 
 ARROW_TYPES = {
     "boolean": pa.bool_(),
@@ -83,16 +86,30 @@ def write_file(path: str | Path, rows: Iterable[Mapping], **retyped: str | None)
     pq.write_table(published(rows, **retyped), path)
 
 
+def silver_trips(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return to_silver(records(spark, rows), codes(spark))
+
+
+def stored_files(table: Table, month: str) -> set[str]:
+    return {path for path in table.read().inputFiles() if f"={month}/" in path}
+
+
 def column(rows: DataFrame, name: str) -> list:
     """A column's values in ascending order, nulls last."""
     return [row[0] for row in rows.select(name).orderBy(rows[name].asc_nulls_last()).collect()]
 
 
 def run_sql(extract_folder: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB over the tables of an extract and the common terms."""
     with duckdb.connect() as connection:
         for table in ("raw_trips", "incoming_trips", "legacy_trips", "payment_codes", "payment_code_edits"):
             connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [f"{extract_folder}/{table}.parquet"])
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(with_terms(statement)).to_arrow_table()
+
+
+def defined_rows(query: Callable, extract_folder: str) -> pa.Table:
+    """What a query must return, according to its SQL statement."""
+    return run_sql(extract_folder, definition_path(query).read_text(encoding="utf-8"))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
