@@ -42,7 +42,8 @@ def load(lake: Lake, landing: LandingZone, months: Iterable[str] | None = None,
     if refused:
         layouts = landing.read_by_layout(loaded)
     if loaded:
-        store(lake, stack(conform(rows, keep=[FILE_MONTH]) for rows in layouts), loaded)
+        records = stack(conform(rows, keep=[FILE_MONTH]) for rows in layouts)
+        lake.bronze.replace_months(with_lineage(records), loaded, may_stray=False)
 
     report = LoadReport(
         added=[month for month in loaded if month not in held],

@@ -25,17 +25,20 @@ def number_within(
     the input is arranged. Ordinary groups cost one shuffle. Large ones, found in a sample, are numbered without
     ever being brought together; both ways give the same numbers, so the sample only affects speed.
 
-    With ``clustered`` that shuffle is by range and leaves the rows sorted by ``identity``, for a write.
+    With ``clustered`` that shuffle is by range and leaves the rows sorted by the first identity column.
     """
     others = [column for column in rows.columns if column not in (*identity, *order)]
     ordering = [F.asc_nulls_last(column) for column in (*order, *others) or identity]
     is_large = _in_large_group(rows, identity)
 
     ordinary = rows if is_large is None else rows.where(~is_large)
+    # The fingerprint spreads rows that share the first column, and settles most comparisons in the sort.
+    leading = [identity[0], "_fingerprint"]
+    ordinary = ordinary.withColumn("_fingerprint", fingerprint(identity))
     if clustered:
-        ordinary = ordinary.repartitionByRange(*identity)
-    position = F.row_number().over(Window.partitionBy(*identity).orderBy(*ordering))
-    numbered = ordinary.withColumn(name, position.cast("bigint"))
+        ordinary = ordinary.repartitionByRange(*leading)
+    position = F.row_number().over(Window.partitionBy(*leading, *identity[1:]).orderBy(*ordering))
+    numbered = ordinary.withColumn(name, position.cast("bigint")).drop("_fingerprint")
     if is_large is None:
         return numbered
 

@@ -83,9 +83,7 @@ def trip_key() -> Column:
 
 def with_trip_keys(trips: DataFrame, clustered: bool = False) -> DataFrame:
     """Add ``dedup_seq`` and the unique ``trip_sk``. With ``clustered`` the trips come out in time order."""
-    # The month adds nothing to the identity, but leading with it spares a partitioned write its own sort.
-    by_time = [PICKUP_MONTH, PICKUP] if clustered else [PICKUP]
-    identity = [*by_time, *(name for name in IDENTITY if name != PICKUP)]
+    identity = [PICKUP, *(name for name in IDENTITY if name != PICKUP)]
     return number_within(trips, identity, TIE_BREAKERS, "dedup_seq", clustered).withColumn("trip_sk", trip_key())
 
 

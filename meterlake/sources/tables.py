@@ -75,10 +75,11 @@ class MonthlyTable(Table):
         rows = super().read()
         return rows if months is None else self._within(rows, months)
 
-    def replace_months(self, rows: DataFrame, months: Iterable[str]) -> None:
+    def replace_months(self, rows: DataFrame, months: Iterable[str], may_stray: bool = True) -> None:
         """Make each named month hold exactly its share of ``rows``, even if that is nothing.
 
         Other months are left as they are, so a stray row can never replace a month that was not asked for.
+        Turn ``may_stray`` off to save that filter when ``rows`` cannot hold any other month.
         """
         named = checked_months(months)
         if self.is_fed_by_stream():
@@ -86,7 +87,8 @@ class MonthlyTable(Table):
         rows = self.typed(rows)
         enforce(rows, self.spec)
         held = set(named) & set(self.months())
-        self.clear_months(held - self._overwrite_partitions(self._within(rows, named)))
+        written = self._overwrite_partitions(self._within(rows, named) if may_stray else rows)
+        self.clear_months(held - written)
 
     def recreate(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Declare the table afresh from its spec and make it hold ``rows`` alone, which cover ``months``."""
