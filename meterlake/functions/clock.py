@@ -60,9 +60,7 @@ def hour_start(time: str) -> Column:
 
 def epoch_micros(time: str) -> Column:
     """Wall-clock microseconds since 1970, for exact arithmetic on times."""
-    return F.expr(
-        f"CAST(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * {MICROS_PER_SECOND} AS bigint)"
-    )
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
 
 
 def from_epoch_micros(micros: str) -> Column:
