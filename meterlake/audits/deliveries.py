@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_label, month_ordinal
-from meterlake.months import months_in
-from meterlake.operators.combine import stack
+from meterlake.functions.columns import fan_out, sum_or_zero
+from meterlake.functions.rules import RATE_CODES
+from meterlake.operators.checks import unlisted_values
+from meterlake.operators.combine import broadcast_if_small, join_null_safe
 from meterlake.operators.labels import in_file_month, with_labels, with_payment_flag
 from meterlake.operators.ordering import histogram
-from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, PUBLISHED_NAMES, TRIP_COLUMNS
-from meterlake.sources.scratch import materialize
+from meterlake.operators.star import VENDOR_NAMES
+from meterlake.schemas import FILE_MONTH, IDENTITY, PICKUP, PICKUP_MONTH, PUBLISHED_NAMES, TRIP_COLUMNS
+from meterlake.sources.scratch import materialize, materialize_measured
 
 NUMERIC_COLUMNS = [name for name, kind in TRIP_COLUMNS.items() if kind in ("int", "bigint", "double")]
 
+# The values that the publisher's data dictionary defines for its coded columns.
+DICTIONARY = {"vendor_id": VENDOR_NAMES, "rate_code_id": RATE_CODES, "store_and_fwd_flag": ("Y", "N")}
+
 # Where a record's amount ends up: the first bucket whose condition holds.
 REVENUE_BUCKETS = {
     "out_of_month": "in_month IS NOT TRUE",
@@ -31,62 +37,105 @@ def column_profile(records: DataFrame) -> DataFrame:
     One scan reduces every column to its value counts, from which all the figures follow.
     """
     # A double cannot tell all bigints apart, so those also keep their exact value for the distinct count.
-    cells = ", ".join(
-        f"{position}, CAST({name} AS double), {name if TRIP_COLUMNS[name] == 'bigint' else '0L'}"
+    cells = [
+        {
+            "position": F.lit(position),
+            "value": f"double({name})",
+            "exact": name if TRIP_COLUMNS[name] == "bigint" else "0L",
+        }
         for position, name in enumerate(NUMERIC_COLUMNS)
-    )
-    values = records.selectExpr(
-        f"{FILE_MONTH} AS file_month", f"stack({len(NUMERIC_COLUMNS)}, {cells}) AS (position, value, exact)"
-    )
-    name = F.expr(f"array{tuple(PUBLISHED_NAMES.get(name, name) for name in NUMERIC_COLUMNS)}[position]")
-    return histogram(values, values.columns).groupBy("file_month", name.alias("column_name")).agg(
-        F.sum("copies").alias("row_count"),
-        F.expr("sum(IF(value IS NULL, copies, 0)) AS null_count"),
-        F.expr("sum(IF(value = 0, copies, 0)) AS zero_count"),
-        F.expr("sum(IF(value < 0, copies, 0)) AS negative_count"),
-        F.count("value").alias("distinct_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    ]
+    values = records.select(F.col(FILE_MONTH).alias("file_month"), fan_out(*cells))
+    published_names = F.lit([PUBLISHED_NAMES.get(name, name) for name in NUMERIC_COLUMNS])
+    return (
+        histogram(values, values.columns)
+        .groupBy("file_month", published_names[F.col("position")].alias("column_name"))
+        .agg(
+            F.sum("copies").alias("row_count"),
+            sum_or_zero("copies", where="value IS NULL").alias("null_count"),
+            sum_or_zero("copies", where="value = 0").alias("zero_count"),
+            sum_or_zero("copies", where="value < 0").alias("negative_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
     )
 
 
-def misfiled(records: DataFrame) -> DataFrame:
-    """For each file, the months that its rows outside the month belong to. They are what silver lacks."""
-    starts = records.selectExpr(f"{FILE_MONTH} AS file_month", f"trunc(CAST({PICKUP} AS date), 'MM') AS start")
-    counted = materialize(histogram(starts, starts.columns).withColumn(PICKUP_MONTH, month_label("start")))
-    held = counted.selectExpr(f"file_month AS {PICKUP_MONTH}", "true AS held").distinct()
-    shares = counted.withColumn("share", F.col("copies") / F.sum("copies").over(Window.partitionBy("file_month")))
-    return shares.where(f"{PICKUP_MONTH} IS DISTINCT FROM file_month").join(held, PICKUP_MONTH, "left").select(
-        "file_month",
-        PICKUP_MONTH,
-        F.col("copies").alias("row_count"),
-        F.col("share").alias("share_of_file"),
-        (month_ordinal("file_month") - month_ordinal(PICKUP_MONTH)).alias("months_late"),
-        F.col("held").isNotNull().alias("home_file_held"),
+def undefined_codes(records: DataFrame) -> DataFrame:
+    """The codes that the ``DICTIONARY`` lacks, with their records and the first and last file that uses each."""
+    return (
+        unlisted_values(records, DICTIONARY, keep=[FILE_MONTH])
+        .groupBy("column_name", "bad_value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(FILE_MONTH).alias("first_month"),
+            F.max(FILE_MONTH).alias("last_month"),
+        )
     )
 
 
-def billed_to_revenue(records: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Split each file's rows and billed amount over the ``REVENUE_BUCKETS``, showing the empty ones too."""
-    causes = with_labels(records).groupBy(
-        F.col(FILE_MONTH).alias("file_month"), in_file_month().alias("in_month"), "is_valid_trip", "payment_type"
-    )
-    totals = with_payment_flag(causes.agg(F.count("*").alias("n"), F.sum("total_amount").alias("billed")), lookup)
-    own_bucket = " ".join(f"WHEN {condition} THEN '{bucket}'" for bucket, condition in REVENUE_BUCKETS.items())
-    offered = totals.selectExpr("*", f"CASE {own_bucket} END AS own", f"explode(array{tuple(REVENUE_BUCKETS)}) AS bucket")
-    return offered.groupBy("file_month", "bucket").agg(
-        F.expr("sum(IF(bucket = own, n, 0)) AS row_count"),
-        F.expr("sum(IF(bucket = own, coalesce(billed, 0), 0)) AS amount"),
+def misfiled_trips(records: DataFrame) -> DataFrame:
+    """For each file, the months that its rows outside the month belong to. They are what silver lacks."""
+    dated = records.select(F.col(FILE_MONTH).alias("file_month"), F.trunc(F.to_date(PICKUP), "month").alias("start"))
+    counted = materialize(histogram(dated, dated.columns).withColumn(PICKUP_MONTH, month_label("start")))
+    held_files = counted.select(F.col("file_month").alias(PICKUP_MONTH), F.lit(True).alias("held")).distinct()
+    return (
+        counted.withColumn("file_rows", F.sum("copies").over(Window.partitionBy("file_month")))
+        .where(~F.equal_null(PICKUP_MONTH, "file_month"))
+        .join(held_files, PICKUP_MONTH, "left")
+        .select(
+            "file_month",
+            PICKUP_MONTH,
+            F.col("copies").alias("row_count"),
+            (F.col("copies") / F.col("file_rows")).alias("share_of_file"),
+            (month_ordinal("file_month") - month_ordinal(PICKUP_MONTH)).alias("months_late"),
+            F.isnotnull("held").alias("home_file_held"),
+        )
     )
 
 
-def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The records whose number of copies differs between two editions, for the months that are in both.
+def lost_trips(records: DataFrame) -> DataFrame:
+    """Per pickup month, what it loses because records filed under other months are dropped and not moved.
 
-    Trips have no key, so an amended one shows as a record withdrawn and a record added.
+    A misfiled record is harmless if its own month's file has one of the same identity, and otherwise lost. The
+    few misfiled records are stored first, so that the many others are only scanned for them and not shuffled.
     """
-    shared = sorted(set(months_in(old, FILE_MONTH)) & set(months_in(new, FILE_MONTH)))
-    both = stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
-    copies = both.where(F.col(FILE_MONTH).isin(shared)).groupBy(F.col(FILE_MONTH).alias("file_month"), *TRIP_COLUMNS)
-    counted = copies.agg(F.expr("count_if(NOT is_new) AS old_copies"), F.expr("count_if(is_new) AS new_copies"))
-    return counted.where("old_copies != new_copies")
+    misfiled = histogram(with_labels(records.where(~in_file_month())), [*IDENTITY, "is_valid_trip"])
+    misfiled, size = materialize_measured(misfiled, rows=F.count("*"))
+    at_home = records.where(in_file_month()).select(*IDENTITY)
+    twins = join_null_safe(at_home, broadcast_if_small(misfiled, size["rows"]), IDENTITY, "left_semi").distinct()
+
+    is_lost = F.isnull("has_twin")
+    is_lost_and_valid = is_lost & F.col("is_valid_trip")
+    return (
+        join_null_safe(misfiled, twins.withColumn("has_twin", F.lit(True)), IDENTITY, "left")
+        .groupBy(month_label(PICKUP).alias(PICKUP_MONTH))
+        .agg(
+            F.sum("copies").alias("misfiled_rows"),
+            sum_or_zero("copies", where=is_lost).alias("lost_rows"),
+            sum_or_zero("copies", where=is_lost_and_valid).alias("lost_valid_trips"),
+            sum_or_zero("copies * total_amount", where=is_lost_and_valid).alias("lost_billed"),
+        )
+    )
+
+
+def revenue_bridge(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Split each file's rows and billed amount over the ``REVENUE_BUCKETS``, showing the empty ones too."""
+    causes = (
+        with_labels(records)
+        .withColumns({"file_month": F.col(FILE_MONTH), "in_month": in_file_month()})
+        .groupBy("file_month", "in_month", "is_valid_trip", "payment_type")
+        .agg(F.count("*").alias("records"), F.sum("total_amount").alias("billed"))
+    )
+    own_bucket = F.coalesce(*(F.when(F.expr(condition), bucket) for bucket, condition in REVENUE_BUCKETS.items()))
+    return (
+        with_payment_flag(causes, lookup)
+        .withColumn("own_bucket", own_bucket)
+        .withColumn("bucket", F.explode(F.lit(list(REVENUE_BUCKETS))))
+        .groupBy("file_month", "bucket")
+        .agg(
+            sum_or_zero("records", where="bucket = own_bucket").alias("row_count"),
+            sum_or_zero("billed", where="bucket = own_bucket").alias("amount"),
+        )
+    )

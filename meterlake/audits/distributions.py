@@ -2,52 +2,117 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import month_label
+from meterlake.functions.clock import month_label, weekday_name
+from meterlake.functions.columns import fan_out, sum_or_zero, sums_of
+from meterlake.functions.rules import LONGEST_PLAUSIBLE_MILES, LONGEST_PLAUSIBLE_MINUTES
+from meterlake.operators import ordering
 from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import routed, valid
-from meterlake.operators.ordering import histogram, order_statistics, running_totals, sliced_by_magnitude
+from meterlake.operators.ordering import histogram
 from meterlake.schemas import PICKUP, PICKUP_MONTH, ROUTE, TRIP_MEASURES
-from meterlake.sources.scratch import materialize_measured
+from meterlake.sources.scratch import materialize, materialize_measured
 
 HALF_A_CENT = 0.005
+# A day's count is not called odd while it lies within this many standard deviations of pure chance.
+CHANCE_DEVIATIONS = 3
+# The limits in force, among others that they could be changed to.
+CANDIDATE_LIMITS = {
+    "trip_duration_minutes": (60, 120, 180, LONGEST_PLAUSIBLE_MINUTES, 720, 1440),
+    "trip_distance": (20, 30, 50, LONGEST_PLAUSIBLE_MILES, 200, 1000),
+}
 
 
-def month_to_month_drift(trips: DataFrame, measures: Sequence[str] = TRIP_MEASURES) -> DataFrame:
+def monthly_drift(trips: DataFrame, measures: Sequence[str] = TRIP_MEASURES) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each month's valid trips and those of the month before."""
-    values = valid(trips).unpivot(PICKUP_MONTH, list(measures), "measure", "value").where("value IS NOT NULL")
+    values = valid(trips).unpivot(PICKUP_MONTH, list(measures), "measure", "value").where(F.isnotnull("value"))
     # Each value counts in its own month's comparison, and as the earlier side of the next month's.
-    start = f"CAST({PICKUP_MONTH} AS date)"
-    sides = histogram(values, values.columns).selectExpr(
-        "measure", "value", f"stack(2, {start}, copies, 0L, add_months({start}, 1), 0L, copies) AS (start, own, prior)"
+    month_start = F.col(PICKUP_MONTH).cast("date")
+    both_roles = fan_out(
+        {"month_start": month_start, "own": "copies", "prior": F.lit(0)},
+        {"month_start": F.add_months(month_start, 1), "own": F.lit(0), "prior": "copies"},
     )
-    steps = sides.groupBy("measure", "start", "value").agg(F.sum("own").alias("own"), F.sum("prior").alias("prior"))
-    curves = running_totals(
-        sliced_by_magnitude(steps, "value"),
-        ["measure", "start"],
-        ["value"],
-        ["own", "prior"],
+    steps = (
+        histogram(values, values.columns)
+        .select("measure", "value", both_roles)
+        .groupBy("measure", "month_start", "value")
+        .agg(*sums_of("own", "prior"))
+    )
+    curves = ordering.running_totals(
+        ordering.sliced_by_magnitude(steps, "value"),
+        keys=["measure", "month_start"],
+        order=["value"],
+        weights=["own", "prior"],
         wanted="own_total > 0 AND prior_total > 0",
     )
-    return curves.groupBy("measure", month_label("start").alias(PICKUP_MONTH)).agg(
+    gap = F.expr("abs((own_before + own) / own_total - (prior_before + prior) / prior_total)")
+    return curves.groupBy("measure", month_label("month_start").alias(PICKUP_MONTH)).agg(
         F.max("own_total").alias("value_count"),
         F.max("prior_total").alias("previous_count"),
-        F.expr("max(abs((own_before + own) / own_total - (prior_before + prior) / prior_total)) AS max_cdf_gap"),
+        F.max(gap).alias("max_cdf_gap"),
     )
 
 
-def overcharged(trips: DataFrame, factor: float = 2, min_route_trips: int = 3) -> DataFrame:
+def route_fare_outliers(trips: DataFrame, factor: float = 2, min_route_trips: int = 3) -> DataFrame:
     """The valid trips whose fare exceeds ``factor`` times the exact median fare of their route."""
     fares = routed(valid(trips)).where("fare_amount > 0").select("vendor_id", PICKUP, *ROUTE, "fare_amount")
-    middle = {"low": "({n} + 1) div 2", "high": "{n} div 2 + 1"}
-    routes = order_statistics(histogram(fares, [*ROUTE, "fare_amount"]), ROUTE, "fare_amount", middle)
-    usual = routes.selectExpr(*ROUTE, "value_count AS route_trips", "(low + high) / 2 AS route_median")
-    usual, size = materialize_measured(usual.where(F.col("route_trips") >= min_route_trips), routes=F.count("*"))
-
-    compared = fares.join(broadcast_if_small(usual, size["routes"]), list(ROUTE))
-    outliers = compared.where(F.col("fare_amount") - factor * F.col("route_median") > HALF_A_CENT)
-    return outliers.select(*fares.columns, "route_trips", "route_median")
+    middle = {"low": ordering.percentile_position(50), "high": ordering.upper_middle_position}
+    medians = (
+        ordering.order_statistics(histogram(fares, [*ROUTE, "fare_amount"]), ROUTE, "fare_amount", middle)
+        .selectExpr(*ROUTE, "value_count AS route_trips", "(low + high) / 2 AS route_median")
+        .where(F.col("route_trips") >= min_route_trips)
+    )
+    medians, size = materialize_measured(medians, routes=F.count("*"))
+    return (
+        fares.join(broadcast_if_small(medians, size["routes"]), list(ROUTE))
+        .where(F.col("fare_amount") - factor * F.col("route_median") > HALF_A_CENT)
+        .select(*fares.columns, "route_trips", "route_median")
+    )
+
+
+def daily_volume_alerts(trips: DataFrame, tolerance: float = 0.5, weeks: int = 4) -> DataFrame:
+    """The dates with far fewer or more trips than usual, such as a day that a file lacks or holds twice.
+
+    Usual is the median of the same weekday over ``weeks`` weeks on either side. A date is reported if it is off
+    by more than the share ``tolerance`` of that, and by more than chance explains. Every date from the first
+    month to the last is judged, so a file that was cut short shows too.
+    """
+    counted = materialize(trips.groupBy(F.col("pickup_date").alias("date_day")).agg(F.count("*").alias("trips")))
+    span = F.sequence(F.trunc(F.min("date_day"), "month"), F.last_day(F.max("date_day")))
+    same_weekdays = Window.partitionBy("day_of_week").orderBy("date_day").rowsBetween(-weeks, weeks)
+    actual, usual = F.col("trips"), F.col("usual_trips")
+    return (
+        counted.select(F.explode(span).alias("date_day"))
+        .withColumn("day_of_week", weekday_name("date_day"))
+        .join(counted, "date_day", "left")
+        .fillna({"trips": 0})
+        .withColumn("usual_trips", F.percentile(actual, 0.5).over(same_weekdays))
+        .where(F.abs(actual - usual) > F.greatest(tolerance * usual, CHANCE_DEVIATIONS * F.sqrt(usual + 1)))
+        .withColumn("ratio", F.try_divide(actual, usual))
+    )
+
+
+def anomaly_limit_sweep(trips: DataFrame, limits: Mapping[str, Sequence[float]] = CANDIDATE_LIMITS) -> DataFrame:
+    """For each candidate limit of a measure, the valid trips that it would flag and the mean of the others.
+
+    All limits are tried in one scan, without a shuffle of trips.
+    """
+    outcomes = []
+    for measure, candidates in limits.items():
+        for limit in candidates:
+            is_flagged = F.col(measure) > limit
+            outcomes.append(
+                {
+                    "measure": F.lit(measure),
+                    "upper_limit": F.lit(float(limit)),
+                    "flagged_trips": F.count_if(is_flagged),
+                    "flagged_share": F.try_divide(F.count_if(is_flagged), F.count("*")),
+                    "flagged_billed": sum_or_zero("total_amount", where=is_flagged),
+                    "mean_of_rest": F.avg(F.when(~is_flagged, F.col(measure))),
+                }
+            )
+    return valid(trips).select(fan_out(*outcomes)).where(F.isnotnull("flagged_share"))

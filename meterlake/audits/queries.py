@@ -4,48 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.audits import deliveries, distributions, duplicates, vendors
-from meterlake.operators import checks, star
+from meterlake.audits import deliveries, distributions, layouts, records, redeliveries, resent, reversals, vendors
+from meterlake.operators import star
 from meterlake.operators.conform import normalize_names
-from meterlake.operators.labels import label_trips, valid, with_labels
-from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP, ROUTE
-from meterlake.sources.extract import Extract
-
-CANDIDATE_KEY = ("vendor_id", PICKUP, DROPOFF, *ROUTE)
-NEEDED_BY_GOLD = (*CANDIDATE_KEY, "payment_type", "total_amount")
-NEVER_NEGATIVE = ("total_amount", "fare_amount", "tip_amount", "tolls_amount", "passenger_count")
-_WHICH_RECORD = (f"{FILE_MONTH} AS file_month", "vendor_id", PICKUP, DROPOFF)
+from meterlake.operators.labels import label_trips
+from meterlake.sources.extract import Extract, as_delivered
 
 
 def label_trip_validity(spark: SparkSession, extract_folder: str) -> DataFrame:
-    """Every record, in its month or not, with the values that the validity rules read and their verdict."""
-    return with_labels(Extract(spark, extract_folder).records()).selectExpr(
-        *_WHICH_RECORD, "trip_distance", "total_amount", "rate_code_id", "invalid_reason", "is_valid_trip"
-    )
+    """Every record, before any month filter, with the reasons for which the five validity rules reject it."""
+    return records.validity_verdicts(Extract(spark, extract_folder).records())
 
 
 def label_trip_anomalies(spark: SparkSession, extract_folder: str) -> DataFrame:
-    """Every record, valid or not, with the values that the anomaly rules read and their verdict."""
-    inputs = "passenger_count", "trip_distance", "fare_amount", "trip_duration_minutes"
-    labelled = with_labels(Extract(spark, extract_folder).records())
-    return labelled.selectExpr(*_WHICH_RECORD, *inputs, "anomaly_reason", "is_anomaly")
+    """Every record with the reasons for which the four anomaly rules find it implausible, though not invalid."""
+    return records.anomaly_verdicts(Extract(spark, extract_folder).records())
 
 
 def check_unique(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The combinations of vendor, times and zones that repeat, which is why they cannot be the trip key."""
-    return checks.repeated_values(Extract(spark, extract_folder).records(), CANDIDATE_KEY)
+    return records.repeated_rides(Extract(spark, extract_folder).records())
 
 
 def check_not_null(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Each record once for every value that it lacks and the star schema needs."""
-    records = Extract(spark, extract_folder).records().selectExpr(f"{FILE_MONTH} AS file_month", *NEEDED_BY_GOLD)
-    return checks.missing_values(records, NEEDED_BY_GOLD)
+    return records.incomplete_records(Extract(spark, extract_folder).records())
 
 
 def check_range(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The negative amounts and passenger counts of trips that passed as valid."""
-    trips = valid(Extract(spark, extract_folder).trips())
-    return checks.values_below(trips, NEVER_NEGATIVE, 0, keep=["vendor_id", PICKUP, "pu_location_id"])
+    return records.negative_values(Extract(spark, extract_folder).trips())
+
+
+def check_accepted_values(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """The vendors, tariffs and flags that the data dictionary does not define, and since when they come."""
+    return deliveries.undefined_codes(Extract(spark, extract_folder).records())
 
 
 def check_relationships(spark: SparkSession, extract_folder: str) -> DataFrame:
@@ -60,6 +53,12 @@ def check_relationships(spark: SparkSession, extract_folder: str) -> DataFrame:
     )
 
 
+def schema_drift_report(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """The columns in which each file departs from the current layout, and the values that loading it would lose."""
+    extract = Extract(spark, extract_folder)
+    return layouts.layout_changes(spark, [as_delivered(extract.legacy_trips()), as_delivered(extract.raw_trips())])
+
+
 def profile_raw_columns(spark: SparkSession, extract_folder: str) -> DataFrame:
     """A profile of every numeric column of every file, to spot floods of nulls and broken values."""
     return deliveries.column_profile(Extract(spark, extract_folder).records())
@@ -67,55 +66,78 @@ def profile_raw_columns(spark: SparkSession, extract_folder: str) -> DataFrame:
 
 def misfiled_trips(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The months that the rows dropped between bronze and silver belong to."""
-    return deliveries.misfiled(Extract(spark, extract_folder).records())
+    return deliveries.misfiled_trips(Extract(spark, extract_folder).records())
+
+
+def lost_trips(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """The trips and the money that each month lacks because they came only in another month's file."""
+    return deliveries.lost_trips(Extract(spark, extract_folder).records())
 
 
 def revenue_bridge(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Cause by cause, how the amount billed in each file comes down to the revenue in the indicators."""
     extract = Extract(spark, extract_folder)
-    return deliveries.billed_to_revenue(extract.records(), extract.payment_codes())
+    return deliveries.revenue_bridge(extract.records(), extract.payment_codes())
 
 
 def redelivery_diff(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The records that each corrected file withdraws or adds, compared exactly as they were delivered."""
     extract = Extract(spark, extract_folder)
-    old, new = (
-        normalize_names(edition).withColumnRenamed("file_month", FILE_MONTH)
-        for edition in (extract.raw_trips(), extract.finished_incoming_trips())
-    )
-    return deliveries.edition_changes(old, new)
+    old = normalize_names(as_delivered(extract.raw_trips()))
+    new = normalize_names(as_delivered(extract.finished_incoming_trips()))
+    return redeliveries.record_changes(old, new)
+
+
+def redelivery_summary(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """How many records each corrected file withdraws, adds or amends, in which columns, and for how much."""
+    return redeliveries.change_summary(redelivery_diff(spark, extract_folder))
 
 
 def rule_hits(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Each vendor's monthly data quality, as the rate at which every rule fires."""
-    return vendors.rule_scorecard(Extract(spark, extract_folder).trips())
+    return vendors.rule_hits(Extract(spark, extract_folder).trips())
 
 
 def fare_component_gaps(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The vendors and months whose totals disagree with their itemised charges."""
-    return vendors.billing_gaps(Extract(spark, extract_folder).trips())
+    return vendors.fare_component_gaps(Extract(spark, extract_folder).trips())
 
 
 def vendor_feed_gaps(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Silences of more than two hours in a vendor's feed, a sign of an outage or an incomplete file."""
-    return vendors.silences(Extract(spark, extract_folder).trips())
+    return vendors.feed_gaps(Extract(spark, extract_folder).trips())
+
+
+def daily_volume_alerts(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """The dates whose number of trips is far from that of the same weekday in the weeks around them."""
+    return distributions.daily_volume_alerts(Extract(spark, extract_folder).trips())
 
 
 def monthly_drift(spark: SparkSession, extract_folder: str) -> DataFrame:
     """How far each month's tickets, distances and durations moved from those of the month before."""
-    return distributions.month_to_month_drift(Extract(spark, extract_folder).trips())
+    return distributions.monthly_drift(Extract(spark, extract_folder).trips())
+
+
+def anomaly_limit_sweep(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """What other limits on duration and distance would flag, to choose them by their effect."""
+    return distributions.anomaly_limit_sweep(Extract(spark, extract_folder).trips())
 
 
 def route_fare_outliers(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The trips charged more than twice their route's median fare."""
-    return distributions.overcharged(Extract(spark, extract_folder).trips())
+    return distributions.route_fare_outliers(Extract(spark, extract_folder).trips())
 
 
 def match_reversals(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Negative totals paired with the charges that they cancel, which still count as revenue."""
-    return duplicates.reversed_charges(Extract(spark, extract_folder).trips())
+    return reversals.match_reversals(Extract(spark, extract_folder).trips())
+
+
+def net_revenue(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """Each vendor's monthly revenue without the charges that were reversed or reported more than once."""
+    return reversals.net_revenue(Extract(spark, extract_folder).priced_trips())
 
 
 def link_resent_trips(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Groups of records that are probably one trip, sent several times with its clock up to a minute off."""
-    return duplicates.resent_clusters(Extract(spark, extract_folder).trips())
+    return resent.resent_clusters(Extract(spark, extract_folder).trips())

@@ -1,5 +1,7 @@
 WITH measured AS (
-    UNPIVOT (SELECT date_trunc('month', pickup) AS month, total_amount, trip_distance, trip_duration_minutes FROM valid_trips)
+    UNPIVOT (
+        SELECT date_trunc('month', pickup) AS month, total_amount, trip_distance, trip_duration_minutes FROM valid_trips
+    )
     ON total_amount, trip_distance, trip_duration_minutes
     INTO NAME measure VALUE value
 ),

@@ -6,60 +6,78 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import MICROS_PER_SECOND, date_key, epoch_micros
+from meterlake.functions.columns import sum_or_zero
+from meterlake.functions.money import unitemised_amount
 from meterlake.functions.rules import ANOMALY_RULES, VALIDITY_RULES
 from meterlake.operators.checks import orphans
-from meterlake.operators.combine import stack
+from meterlake.operators.combine import union_all
 from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram
-from meterlake.schemas import CHARGES, PICKUP, PICKUP_MONTH
+from meterlake.schemas import PICKUP, PICKUP_MONTH
 
 RULES = (*VALIDITY_RULES, *ANOMALY_RULES)
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 
-def rule_scorecard(trips: DataFrame) -> DataFrame:
-    """How often each rule fires per vendor and month, and how often it is the only one to fire."""
-    fired = trips.select("vendor_id", PICKUP_MONTH, *(rule.fires().alias(rule.name) for rule in RULES))
-    patterns = histogram(fired, fired.columns).selectExpr(
-        "*", f"{' + '.join(f'int({rule.name})' for rule in RULES)} = 1 AS alone"
-    )
-    per_rule = patterns.unpivot(["vendor_id", PICKUP_MONTH, "copies", "alone"], None, "rule_name", "fired")
-    return per_rule.groupBy("vendor_id", PICKUP_MONTH, "rule_name").agg(
-        F.expr("sum(IF(fired, copies, 0)) AS hits"),
-        F.expr("sum(IF(fired AND alone, copies, 0)) AS sole_hits"),
-        F.expr("sum(IF(fired, copies, 0)) / sum(copies) AS hit_rate"),
+def rule_hits(trips: DataFrame) -> DataFrame:
+    """How often each rule fires per vendor and month, and how often it is the only one to fire.
+
+    Trips are first counted by the set of rules that fire on them, so only those few sets are spread over the rules.
+    """
+    verdicts = trips.select("vendor_id", PICKUP_MONTH, *(rule.fires().alias(rule.name) for rule in RULES))
+    hits = sum_or_zero("copies", where="fired")
+    return (
+        histogram(verdicts, verdicts.columns)
+        .withColumn("is_alone", sum(F.col(rule.name).cast("int") for rule in RULES) == 1)
+        .unpivot(["vendor_id", PICKUP_MONTH, "copies", "is_alone"], None, "rule_name", "fired")
+        .groupBy("vendor_id", PICKUP_MONTH, "rule_name")
+        .agg(
+            hits.alias("hits"),
+            sum_or_zero("copies", where="fired AND is_alone").alias("sole_hits"),
+            (hits / F.sum("copies")).alias("hit_rate"),
+        )
     )
 
 
-def billing_gaps(trips: DataFrame) -> DataFrame:
-    """Per vendor and month, the valid trips billed more or less than their itemised charges, to the cent."""
-    gap = f"(total_amount - ({' + '.join(f'coalesce({charge}, 0)' for charge in CHARGES)}))"
-    gaps = valid(trips).where("total_amount IS NOT NULL").selectExpr(
-        "vendor_id", PICKUP_MONTH, f"{gap} > 0 AS is_over", f"floor(abs({gap}) * 100 + 0.5D) AS cents"
-    )
-    return gaps.groupBy("vendor_id", PICKUP_MONTH).agg(
-        F.count("*").alias("trips"),
-        F.expr("count_if(cents > 0 AND is_over) AS over_trips"),
-        F.expr("count_if(cents > 0 AND NOT is_over) AS under_trips"),
-        F.expr("try_sum(IF(is_over, cents, 0)) AS over_cents"),
-        F.expr("try_sum(IF(is_over, 0, cents)) AS under_cents"),
+def fare_component_gaps(trips: DataFrame) -> DataFrame:
+    """Per vendor and month, the valid trips billed more or less than their itemised charges, to the cent.
+
+    A sum of cents that absurd amounts push beyond a bigint is null.
+    """
+    gap, cents, is_over = unitemised_amount(), F.col("cents"), F.col("is_over")
+    return (
+        valid(trips)
+        .where(F.isnotnull("total_amount"))
+        .withColumns({"is_over": gap > 0, "cents": F.floor(F.abs(gap) * 100 + 0.5)})
+        .groupBy("vendor_id", PICKUP_MONTH)
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if((cents > 0) & is_over).alias("over_trips"),
+            F.count_if((cents > 0) & ~is_over).alias("under_trips"),
+            F.try_sum(F.when(is_over, cents).otherwise(0)).alias("over_cents"),
+            F.try_sum(F.when(~is_over, cents).otherwise(0)).alias("under_cents"),
+        )
     )
 
 
-def silences(trips: DataFrame, longer_than_hours: int = 2) -> DataFrame:
+def feed_gaps(trips: DataFrame, longer_than_hours: int = 2) -> DataFrame:
     """The stretches in which a vendor reported no pickup, between its first pickup and its last.
 
     Such a stretch cannot lie within one clock hour. Only the first and last pickup of each hour are therefore
     put in order, and a vendor has no more of those than the calendar has hours.
     """
     if longer_than_hours < 1:
-        raise ValueError("silences shorter than an hour cannot be found from hourly extremes")
-    hours = trips.where("vendor_id IS NOT NULL").groupBy("vendor_id", "pickup_date", F.hour(PICKUP))
-    active = hours.agg(F.min(PICKUP).alias("gap_end"), F.max(PICKUP).alias("last"))
-    previous = F.lag("last").over(Window.partitionBy("vendor_id").orderBy("gap_end"))
-    gaps = active.select("vendor_id", previous.alias("gap_start"), "gap_end")
-    micros = epoch_micros("gap_end") - epoch_micros("gap_start")
-    long_gaps = gaps.where(micros > longer_than_hours * 3600 * MICROS_PER_SECOND)
-    return long_gaps.withColumn("gap_minutes", micros / (60 * MICROS_PER_SECOND))
+        raise ValueError("gaps shorter than an hour cannot be found from hourly extremes")
+    previous_pickup = F.lag("last_pickup").over(Window.partitionBy("vendor_id").orderBy("first_pickup"))
+    gap_micros = epoch_micros("gap_end") - epoch_micros("gap_start")
+    return (
+        trips.where(F.isnotnull("vendor_id"))
+        .groupBy("vendor_id", "pickup_date", F.hour(PICKUP))
+        .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
+        .select("vendor_id", previous_pickup.alias("gap_start"), F.col("first_pickup").alias("gap_end"))
+        .where(gap_micros > longer_than_hours * 60 * MICROS_PER_MINUTE)
+        .withColumn("gap_minutes", gap_micros / MICROS_PER_MINUTE)
+    )
 
 
 def unknown_members(
@@ -67,12 +85,12 @@ def unknown_members(
 ) -> DataFrame:
     """The dates, vendors and payment codes of ``trips`` that the dimensions lack, with their trips."""
     dimensions = {"date_id": dim_date, "vendor_id": dim_vendor, "payment_type": dim_payment_type}
-    known = stack(rows.unpivot([], key, "column_name", "orphan_value") for key, rows in dimensions.items())
-
-    counted = histogram(trips, [PICKUP_MONTH, "pickup_date", "vendor_id", "payment_type"])
-    keys = counted.withColumn("date_id", date_key("pickup_date"))
-    values = keys.unpivot([PICKUP_MONTH, "copies"], list(dimensions), "column_name", "orphan_value")
-    used = values.groupBy("column_name", "orphan_value").agg(
-        F.sum("copies").alias("orphan_rows"), F.min(PICKUP_MONTH).alias("first_month")
+    known = union_all(rows.unpivot([], key, "column_name", "orphan_value") for key, rows in dimensions.items())
+    used = (
+        histogram(trips, [PICKUP_MONTH, "pickup_date", "vendor_id", "payment_type"])
+        .withColumn("date_id", date_key("pickup_date"))
+        .unpivot([PICKUP_MONTH, "copies"], list(dimensions), "column_name", "orphan_value")
+        .groupBy("column_name", "orphan_value")
+        .agg(F.sum("copies").alias("orphan_rows"), F.min(PICKUP_MONTH).alias("first_month"))
     )
     return orphans(used, known, ["column_name", "orphan_value"])

@@ -1,107 +1,182 @@
-"""Everything that can be run by name from the command line."""
+"""Everything that can be run by name. A report has the same name on a lake as on an extract."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.audits import deliveries, distributions, duplicates, vendors
+from meterlake.audits import deliveries, distributions, layouts, records, redeliveries, resent, reversals, vendors
 from meterlake.audits import queries as audit_queries
 from meterlake.estimates import queries as estimate_queries
 from meterlake.estimates import samples, sketches
-from meterlake.jobs import gold, quarantine, reconcile, silver
+from meterlake.jobs import gold, journal, quarantine, reconcile, silver
 from meterlake.models import predictions, tariff, unusual
 from meterlake.models import queries as model_queries
+from meterlake.operators.labels import label_trips
 from meterlake.plans import governance, ingestion, labelling, modelling, runs
 from meterlake.reports import demand, revenue, robust
 from meterlake.reports import queries as report_queries
+from meterlake.schemas import CORE_TABLES
 from meterlake.sources.lake import Lake
+from meterlake.sources.landing import LandingZone
 from meterlake.streaming import aggregates, editions, layers, replays
 from meterlake.zones import communities, profiles, rank, travel
 from meterlake.zones import queries as zone_queries
 
-Report = Callable[[Lake, "list[str] | None"], DataFrame]
+ExtractQuery = Callable[[SparkSession, str], DataFrame]
+LakeReport = Callable[[Lake, list[str] | None], DataFrame]
+LandingReport = Callable[[Lake, LandingZone, list[str]], DataFrame]
 
-QUERY_MODULES = (
-    *(ingestion, labelling, modelling, runs, governance, replays),
-    *(audit_queries, report_queries, estimate_queries, zone_queries, model_queries),
-)
-# The functions of (spark, extract_folder).
-EXTRACT_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in QUERY_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, ExtractQuery]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
-def _of_bronze(report: Callable[[DataFrame], DataFrame]) -> Report:
+def _of_bronze(report: Callable[[DataFrame], DataFrame]) -> LakeReport:
     return lambda lake, months: report(lake.bronze.read(months))
 
 
-def _of_silver(report: Callable[[DataFrame], DataFrame]) -> Report:
+def _of_silver(report: Callable[[DataFrame], DataFrame]) -> LakeReport:
     return lambda lake, months: report(lake.silver.read(months))
 
 
+def _revenue_bridge(lake: Lake, months: list[str] | None) -> DataFrame:
+    return deliveries.revenue_bridge(lake.bronze.read(months), lake.payment_lookup.read())
+
+
+def _payment_mix(lake: Lake, months: list[str] | None) -> DataFrame:
+    return revenue.payment_mix(lake.silver.read(months), lake.payment_lookup.read())
+
+
+def _landed_layouts(lake: Lake, landing: LandingZone, months: list[str]) -> DataFrame:
+    return layouts.layout_changes(lake.spark, landing.read_by_layout(months))
+
+
+def _landed_changes(lake: Lake, landing: LandingZone, months: list[str]) -> DataFrame:
+    return redeliveries.record_changes(lake.bronze.read(months), landing.records(months))
+
+
+def _landed_change_summary(lake: Lake, landing: LandingZone, months: list[str]) -> DataFrame:
+    return redeliveries.change_summary(_landed_changes(lake, landing, months))
+
+
+def _landed_unknown_members(lake: Lake, landing: LandingZone, months: list[str]) -> DataFrame:
+    dimensions = lake.dim_date.read(), lake.dim_vendor.read(), lake.dim_payment_type.read()
+    return vendors.unknown_members(label_trips(landing.records(months)), *dimensions)
+
+
+# The functions of (spark, extract_folder): those that go through a procedure in a scratch lake, and the analyses.
+REHEARSALS = _public_functions(ingestion, labelling, modelling, runs, governance, replays)
+ANALYSES = _public_functions(audit_queries, report_queries, estimate_queries, zone_queries, model_queries)
+EXTRACT_QUERIES = {**REHEARSALS, **ANALYSES}
+
 # Reports on what a lake stores, which always cover all of it.
 LAKE_SUMMARIES: dict[str, Callable[[Lake], DataFrame]] = {
-    "indicators": gold.indicator_report,
-    "checks": lambda lake: lake.check_results.read(),
-    "layer-counts": reconcile.rows_per_layer,
-    "layer-figures": reconcile.monthly_figures,
-    "gold-counts": reconcile.gold_counts,
+    "monthly_indicators": gold.indicator_report,
+    "vendor_share_trend": lambda lake: revenue.vendor_share_trend(lake.indicators.read()),
+    "check_results": lambda lake: lake.check_results.read(),
+    "runs": journal.history,
+    "layer_counts": reconcile.rows_per_layer,
+    "layer_figures": reconcile.monthly_figures,
+    "gold_counts": reconcile.gold_counts,
     "quarantine": quarantine.summary,
-    "distinct-trips": sketches.distinct_estimates,
-    "market-shares": lambda lake: revenue.market_shares(lake.indicators.read()),
+    "approx_distinct_trips": sketches.distinct_estimates,
 }
 
 # Reports on the trips of a lake, in all its months or in some.
-LAKE_REPORTS: dict[str, Report] = {
-    "column-profile": _of_bronze(deliveries.column_profile),
-    "misfiled": _of_bronze(deliveries.misfiled),
-    "revenue-bridge": lambda lake, months: deliveries.billed_to_revenue(
-        lake.bronze.read(months), lake.payment_lookup.read()
-    ),
-    "quality": _of_silver(silver.quality_summary),
-    "rule-hits": _of_silver(vendors.rule_scorecard),
-    "billing-gaps": _of_silver(vendors.billing_gaps),
-    "feed-gaps": _of_silver(vendors.silences),
-    "drift": _of_silver(distributions.month_to_month_drift),
-    "overcharged": _of_silver(distributions.overcharged),
-    "reversals": _of_silver(duplicates.reversed_charges),
-    "resent": _of_silver(duplicates.resent_clusters),
-    "subtotals": _of_silver(revenue.indicators_with_subtotals),
-    "daily": _of_silver(revenue.daily_figures),
-    "payment-mix": lambda lake, months: revenue.payment_shares(lake.silver.read(months), lake.payment_lookup.read()),
-    "percentiles": _of_silver(robust.percentiles),
-    "clipped-distance": _of_silver(robust.clipped_means),
-    "weekly-rhythm": _of_silver(demand.weekly_rhythm),
-    "top-routes": _of_silver(demand.busiest_routes),
-    "net-flow": _of_silver(demand.net_flow),
-    "daily-peaks": _of_silver(demand.daily_peaks),
-    "percentile-estimates": _of_silver(sketches.percentile_estimates),
-    "frequent-routes": _of_silver(sketches.frequent_routes),
-    "audit-sample": _of_silver(samples.trips_to_audit),
-    "preview": _of_silver(samples.indicator_preview),
-    "zone-ranks": _of_silver(rank.flow_ranks),
-    "travel-times": _of_silver(travel.quickest_times),
-    "service-areas": _of_silver(communities.service_areas),
-    "zone-kinds": _of_silver(profiles.rhythm_clusters),
-    "tariffs": _of_silver(tariff.monthly_tariffs),
-    "unusual": _of_silver(unusual.most_unusual),
+LAKE_REPORTS: dict[str, LakeReport] = {
+    "label_trip_validity": _of_bronze(records.validity_verdicts),
+    "label_trip_anomalies": _of_bronze(records.anomaly_verdicts),
+    "check_unique": _of_bronze(records.repeated_rides),
+    "check_not_null": _of_bronze(records.incomplete_records),
+    "check_accepted_values": _of_bronze(deliveries.undefined_codes),
+    "profile_raw_columns": _of_bronze(deliveries.column_profile),
+    "misfiled_trips": _of_bronze(deliveries.misfiled_trips),
+    "lost_trips": _of_bronze(deliveries.lost_trips),
+    "revenue_bridge": _revenue_bridge,
+    "quality_summary": _of_silver(silver.quality_summary),
+    "check_range": _of_silver(records.negative_values),
+    "rule_hits": _of_silver(vendors.rule_hits),
+    "fare_component_gaps": _of_silver(vendors.fare_component_gaps),
+    "vendor_feed_gaps": _of_silver(vendors.feed_gaps),
+    "daily_volume_alerts": _of_silver(distributions.daily_volume_alerts),
+    "monthly_drift": _of_silver(distributions.monthly_drift),
+    "anomaly_limit_sweep": _of_silver(distributions.anomaly_limit_sweep),
+    "route_fare_outliers": _of_silver(distributions.route_fare_outliers),
+    "match_reversals": _of_silver(reversals.match_reversals),
+    "net_revenue": _of_silver(reversals.net_revenue),
+    "link_resent_trips": _of_silver(resent.resent_clusters),
+    "indicator_rollup": _of_silver(revenue.indicator_rollup),
+    "daily_indicators": _of_silver(revenue.daily_indicators),
+    "payment_mix": _payment_mix,
+    "ticket_percentiles": _of_silver(robust.ticket_percentiles),
+    "clipped_mean_distance": _of_silver(robust.clipped_means),
+    "weekday_hour_profile": _of_silver(demand.weekday_hour_profile),
+    "top_routes": _of_silver(demand.top_routes),
+    "zone_net_flow": _of_silver(demand.zone_net_flow),
+    "peak_concurrent_trips": _of_silver(demand.peak_concurrent_trips),
+    "approx_trip_percentiles": _of_silver(sketches.percentile_estimates),
+    "approx_frequent_routes": _of_silver(sketches.frequent_routes),
+    "audit_sample": _of_silver(samples.trips_to_audit),
+    "sampled_indicators": _of_silver(samples.indicator_preview),
+    "zone_flow_rank": _of_silver(rank.flow_ranks),
+    "zone_travel_times": _of_silver(travel.quickest_times),
+    "zone_communities": _of_silver(communities.service_areas),
+    "cluster_zone_profiles": _of_silver(profiles.rhythm_clusters),
+    "fit_fare_model": _of_silver(tariff.monthly_tariffs),
+    "score_unusual_trips": _of_silver(unusual.rank_unusual),
+}
+
+# Reports on months of a landing folder, for deciding whether to load them.
+LANDING_REPORTS: dict[str, LandingReport] = {
+    "schema_drift_report": _landed_layouts,
+    "profile_raw_columns": lambda _lake, landing, months: deliveries.column_profile(landing.records(months)),
+    "redelivery_diff": _landed_changes,
+    "redelivery_summary": _landed_change_summary,
+    "check_relationships": _landed_unknown_members,
 }
 
 STREAMS = {
-    "bronze": layers.start_bronze,
-    "silver": layers.start_silver,
-    "trip-keys": layers.start_trip_keys,
-    "indicators": aggregates.start_indicators,
-    "zone-demand": aggregates.start_zone_demand,
-    "quality-alerts": aggregates.start_quality_alerts,
-    "late-trips": aggregates.start_late_trips,
-    "month-replacement": editions.start_month_replacement,
+    "bronze_ingest": layers.start_bronze,
+    "silver_labels": layers.start_silver,
+    "trip_keys": layers.start_trip_keys,
+    "monthly_indicators": aggregates.start_indicators,
+    "zone_hourly_demand": aggregates.start_zone_demand,
+    "quality_alerts": aggregates.start_quality_alerts,
+    "late_trips": aggregates.start_late_trips,
+    "month_replacement": editions.start_month_replacement,
 }
 
-PREDICTORS = {"duration": predictions.DURATION, "card-tip": predictions.CARD_TIP, "payment-risk": predictions.PAYMENT_RISK}
+PREDICTORS = {
+    "trip_duration": predictions.DURATION,
+    "card_tip": predictions.CARD_TIP,
+    "invalid_payment": predictions.PAYMENT_RISK,
+}
+
+# The tables that a lake has only if their job or stream has run.
+OPTIONAL_TABLES = (
+    quarantine.CLEAN_TRIPS,
+    quarantine.QUARANTINED_TRIPS,
+    sketches.DISTINCT_SKETCHES,
+    layers.KEYED_TRIPS,
+    aggregates.ZONE_HOURS,
+    aggregates.QUALITY_ALERTS,
+    aggregates.DAILY_ARRIVALS,
+    aggregates.SET_ASIDE_TRIPS,
+    editions.DELIVERED_EDITIONS,
+)
+
+
+def attach_stored_tables(lake: Lake) -> None:
+    """Make every table that a lake holds, and its staging view, available to SQL in this session."""
+    for spec in (*CORE_TABLES, *filter(lake.holds, OPTIONAL_TABLES)):
+        lake.table(spec)
+    gold.staged_trips(lake)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_key
+from meterlake.functions.columns import sum_or_zero
 from meterlake.operators.labels import valid
 from meterlake.operators.sampling import bernoulli_sample, stratified_sample
 from meterlake.schemas import DROPOFF, PICKUP, PICKUP_MONTH, ROUTE
@@ -25,7 +26,7 @@ def indicator_preview(trips: DataFrame, one_in: int = 10, seed: int = 0) -> Data
     sample = bernoulli_sample(amounts, 1 / one_in, seed)
     return sample.groupBy(month_key(PICKUP_MONTH).alias("year_month")).agg(
         F.count("*").alias("sampled_trips"),
-        F.expr(f"{one_in} * count(*) AS estimated_trips"),
-        F.expr(f"{one_in} * coalesce(sum(valid_revenue), 0) AS estimated_revenue"),
+        (one_in * F.count("*")).alias("estimated_trips"),
+        (one_in * sum_or_zero("valid_revenue")).alias("estimated_revenue"),
         F.avg("total_amount").alias("estimated_ticket"),
     )

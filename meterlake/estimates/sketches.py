@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import any_null
 from meterlake.functions.hashing import fingerprint
 from meterlake.months import checked_months
-from meterlake.operators.constraints import any_null
 from meterlake.operators.labels import routed, valid
 from meterlake.schemas import IDENTITY, PICKUP_MONTH, ROUTE, TRIP_MEASURES, TableSpec
 from meterlake.sources.lake import Lake
@@ -35,25 +36,27 @@ def percentile_estimates(
 
     Each estimate is a value that occurs. Only a quantile summary per task and period is shuffled.
     """
-    fractions = ", ".join(str(percent / 100) for percent in percents)
+    fractions = [percent / 100 for percent in percents]
     # The summary cannot place NaN, so it stands in as infinity there and is told apart by its count.
     summaries = [
-        F.expr(
-            f"struct(count({name}) AS n, count_if(isnan({name})) AS nans, percentile_approx("
-            f"nanvl({name}, double('inf')), array({fractions}), {RANK_ACCURACY}) AS estimates) AS {name}"
-        )
+        F.struct(
+            F.count(name).alias("value_count"),
+            F.count_if(F.isnan(name)).alias("nan_count"),
+            F.percentile_approx(F.nanvl(name, F.lit(math.inf)), fractions, RANK_ACCURACY).alias("estimates"),
+        ).alias(name)
         for name in measures
     ]
-    periods = valid(trips).rollup(F.col(PICKUP_MONTH).alias("period")).agg(*summaries).fillna({"period": "all"})
-    estimates = periods.unpivot("period", list(measures), "measure", "summary").selectExpr(
-        "period", "measure", "summary.n", "summary.nans", "posexplode(summary.estimates) AS (position, value)"
-    )
-    return estimates.withColumn("percent", F.lit(list(percents))[F.col("position")]).selectExpr(
-        "period",
-        "measure",
-        "percent",
-        "n AS value_count",
-        "IF(percent * n > 100 * (n - nans), double('nan'), value) AS estimate",
+    falls_on_nan = F.expr("percent * value_count > 100 * (value_count - nan_count)")
+    return (
+        valid(trips)
+        .rollup(F.col(PICKUP_MONTH).alias("period"))
+        .agg(*summaries)
+        .fillna({"period": "all"})
+        .unpivot("period", list(measures), "measure", "summary")
+        .select("period", "measure", "summary.*", F.posexplode("summary.estimates").alias("position", "estimate"))
+        .withColumn("percent", F.lit(list(percents))[F.col("position")])
+        .withColumn("estimate", F.when(falls_on_nan, math.nan).otherwise(F.col("estimate")))
+        .select("period", "measure", "percent", "value_count", "estimate")
     )
 
 
@@ -75,7 +78,8 @@ def store_distinct_sketches(lake: Lake, trips: DataFrame, months: Iterable[str]
 
 def distinct_estimates(lake: Lake) -> DataFrame:
     """Distinct trips and routes per month and over ``all``, merged from the stored sketches without any trip."""
-    periods = lake.table(DISTINCT_SKETCHES).read().rollup(F.col(PICKUP_MONTH).alias("period")).agg(
+    stored = lake.table(DISTINCT_SKETCHES).read()
+    periods = stored.rollup(F.col(PICKUP_MONTH).alias("period")).agg(
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("trips")).alias("distinct_trips"),
         F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("distinct_routes"),

@@ -1,7 +1,7 @@
 """Calendar and duration expressions over wall-clock (``timestamp_ntz``) columns.
 
 ``date_format``, ``date_trunc`` and ``timestampdiff`` pass such a value through the session's time zone, which
-moves times that fall in a daylight-saving gap. The expressions here avoid them.
+moves times that fall in a daylight-saving gap. The expressions here avoid them. All arguments are column names.
 """
 
 from __future__ import annotations
@@ -46,11 +46,12 @@ def date_key(day: str) -> Column:
 
 def weekday_name(day: str) -> Column:
     """The full English name of a date's weekday."""
-    return F.expr(f"array{WEEKDAY_NAMES}[weekday({day})]")
+    return F.lit(list(WEEKDAY_NAMES))[F.weekday(day)]
 
 
 def is_weekend(day: str) -> Column:
-    return F.expr(f"weekday({day}) >= 5")
+    """Whether a date is a Saturday or a Sunday."""
+    return F.weekday(day) >= WEEKDAY_NAMES.index("Saturday")
 
 
 def hour_start(time: str) -> Column:
@@ -64,6 +65,7 @@ def epoch_micros(time: str) -> Column:
 
 
 def from_epoch_micros(micros: str) -> Column:
+    """The time that ``epoch_micros`` turned into a number."""
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {micros}")
 
 
@@ -73,6 +75,7 @@ def duration_seconds(start: str, end: str) -> Column:
 
 
 def duration_minutes(start: str, end: str) -> Column:
+    """``duration_seconds`` in minutes. It can be fractional or negative, and is null if either time is."""
     return duration_seconds(start, end) / 60
 
 

@@ -12,6 +12,8 @@ from meterlake.schemas import DROPOFF, PICKUP
 
 LONGEST_PLAUSIBLE_MINUTES = 360
 LONGEST_PLAUSIBLE_MILES = 100
+# The tariffs in the publisher's data dictionary.
+RATE_CODES = range(1, 7)
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,7 @@ class Rule:
     reason: str
 
     def fires(self) -> Column:
+        """Whether the rule fires; never null."""
         return any_fires([self])
 
 
@@ -32,7 +35,11 @@ VALIDITY_RULES = (
     Rule("time_order", f"{DROPOFF} < {PICKUP}", "desembarque anterior ao embarque"),
     Rule("negative_distance", "trip_distance < 0", "distância negativa"),
     Rule("negative_total", "total_amount < 0", "valor total negativo"),
-    Rule("rate_code", "rate_code_id < 1 OR rate_code_id > 6", "tipo de tarifa fora do dicionário"),
+    Rule(
+        "rate_code",
+        f"rate_code_id < {min(RATE_CODES)} OR rate_code_id > {max(RATE_CODES)}",
+        "tipo de tarifa fora do dicionário",
+    ),
 )
 ANOMALY_RULES = (
     Rule("long_duration", f"trip_duration_minutes > {LONGEST_PLAUSIBLE_MINUTES}", "duração acima de 6 horas"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from meterlake.jobs import lookup
 from meterlake.schemas import BRONZE_TRIPS, PAYMENT_LOOKUP, SILVER_TRIPS
 from meterlake.sources.lake import LAYERS, Lake
@@ -18,10 +20,15 @@ STANDARD_PAYMENT_TYPES = (
 
 
 def set_up(lake: Lake) -> None:
-    """Create the layers and the trip tables where absent, and seed the payment lookup. No table is emptied."""
+    """Create the layers and seed the payment lookup. No table is emptied, and codes added since are kept."""
+    create_layers(lake)
+    seed = F.array(*(F.struct(*map(F.lit, row)) for row in STANDARD_PAYMENT_TYPES))
+    lookup.upsert_codes(lake, lake.spark.tvf.inline(seed).toDF(*PAYMENT_LOOKUP.columns))
+
+
+def create_layers(lake: Lake) -> None:
+    """Create the three namespaces and the typed bronze and silver trip tables, where they are absent."""
     for layer in LAYERS:
         lake.namespace(layer)
     for spec in (BRONZE_TRIPS, SILVER_TRIPS):
         lake.table(spec)
-    seed = lake.spark.sql(f"VALUES {', '.join(map(str, STANDARD_PAYMENT_TYPES))}")
-    lookup.upsert_codes(lake, seed.toDF(*PAYMENT_LOOKUP.columns))

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.combine import stack
+from meterlake.logs import log
+from meterlake.operators.combine import union_all
 from meterlake.operators.conform import conform, misfits, retyped_columns
 from meterlake.schemas import FILE_MONTH
-from meterlake.session import log
 from meterlake.sources.lake import Lake
 from meterlake.sources.landing import LandingZone, file_name
 
@@ -42,7 +42,7 @@ def load(lake: Lake, landing: LandingZone, months: Iterable[str] | None = None,
     if refused:
         layouts = landing.read_by_layout(loaded)
     if loaded:
-        records = stack(conform(rows, keep=[FILE_MONTH]) for rows in layouts)
+        records = union_all(conform(rows, keep=[FILE_MONTH]) for rows in layouts)
         lake.bronze.replace_months(with_lineage(records), loaded, may_stray=False)
 
     report = LoadReport(
@@ -63,6 +63,7 @@ def store(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
 
 
 def with_lineage(records: DataFrame) -> DataFrame:
+    """Add the name of the file that each record came in, and the time of this load."""
     return records.withColumns({"source_file": file_name(FILE_MONTH), "ingested_at": F.current_timestamp()})
 
 
@@ -75,13 +76,15 @@ def row_counts(lake: Lake, months: Iterable[str] | None = None) -> DataFrame:
 
 def file_totals(lake: Lake) -> DataFrame:
     """The stored rows and the amount billed of each file that bronze holds."""
-    return lake.bronze.read().groupBy("source_file", FILE_MONTH).agg(
-        F.count("*").alias("row_count"), F.sum("total_amount").alias("billed_total")
+    return (
+        lake.bronze.read()
+        .groupBy("source_file", FILE_MONTH)
+        .agg(F.count("*").alias("row_count"), F.sum("total_amount").alias("billed_total"))
     )
 
 
 def _unfit_files(layouts: Iterable[DataFrame]) -> dict[str, dict[str, int]]:
-    """Only retyped columns are read, so files in the current layout cost nothing here."""
+    """The unfit values by month and column. Only retyped columns are read, so current files cost nothing."""
     unfit = {}
     for rows in filter(retyped_columns, layouts):
         for per_file in misfits(rows, by=[FILE_MONTH]).collect():

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_from_key
-from meterlake.months import checked_months
+from meterlake.logs import log
+from meterlake.months import checked_months, months_in
 from meterlake.operators import star
 from meterlake.schemas import PICKUP_MONTH, SILVER_COLUMNS
-from meterlake.session import concurrently, log
+from meterlake.session import concurrently
 from meterlake.sources.lake import Lake
 
 STAGING_VIEW = "stg_trips"
@@ -68,8 +69,14 @@ def load_fact(lake: Lake, months: Iterable[str] | None = None, full_refresh: boo
 
 
 def refresh_indicators(lake: Lake, months: Iterable[str] | None = None) -> None:
-    """Recompute the stored indicators from the fact: all of them, or only those of the months that changed."""
-    months = None if months is None else checked_months(months)
+    """Recompute the stored indicators from the fact: all of them, or those of the ``months`` that changed.
+
+    No indicator spans two months, so the partial refresh is exact. It also takes in any month that only one of
+    the two tables holds, as after a first load of the fact.
+    """
+    if months is not None:
+        reported = months_in(lake.indicators.read().select(month_from_key("year_month").alias("month")), "month")
+        months = checked_months({*months, *set(reported).symmetric_difference(lake.fact.months())})
     store_indicators(lake, lake.fact.read(months), months)
 
 

@@ -6,17 +6,18 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from meterlake.logs import log_rows
 from meterlake.operators.combine import latest_per_key, upsert
 from meterlake.operators.constraints import enforce, verdicts
 from meterlake.schemas import PAYMENT_LOOKUP
-from meterlake.session import log_rows
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import materialize
 
 
 def upsert_codes(lake: Lake, codes: DataFrame) -> None:
     """Add new codes and overwrite held ones. A null or a repeated code rejects the whole write."""
     enforce(codes, PAYMENT_LOOKUP)
-    lake.payment_lookup.overwrite(upsert(lake.payment_lookup.read(), codes, PAYMENT_LOOKUP.key))
+    _store(lake, codes)
 
 
 def apply_edits(lake: Lake, edits: DataFrame) -> DataFrame:
@@ -25,8 +26,12 @@ def apply_edits(lake: Lake, edits: DataFrame) -> DataFrame:
     A batch that breaks a constraint is skipped whole. Whether it does never depends on earlier batches, so all
     are tested together, and the last accepted edit of each code is stored in a single write.
     """
-    outcome = verdicts(edits, PAYMENT_LOOKUP, by=["batch_id"])
+    outcome = materialize(verdicts(edits, PAYMENT_LOOKUP, by=["batch_id"]))
     log_rows("rejected lookup batch", outcome.where("NOT accepted").orderBy("batch_id"), logging.WARNING)
     accepted = edits.join(outcome.where("accepted"), "batch_id", "left_semi")
-    upsert_codes(lake, latest_per_key(accepted, PAYMENT_LOOKUP.key, "batch_id"))
+    _store(lake, latest_per_key(accepted, PAYMENT_LOOKUP.key, "batch_id"))
     return outcome
+
+
+def _store(lake: Lake, codes: DataFrame) -> None:
+    lake.payment_lookup.overwrite(upsert(lake.payment_lookup.read(), codes, PAYMENT_LOOKUP.key))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.months import checked_months
-from meterlake.operators.combine import stack
+from meterlake.operators.combine import union_all
 from meterlake.operators.labels import in_file_month, with_labels
 from meterlake.schemas import FILE_MONTH, PICKUP, TRIP_COLUMNS, TableSpec
 from meterlake.session import concurrently
@@ -58,7 +58,8 @@ def route(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
 def summary(lake: Lake) -> DataFrame:
     """The stored rows, and the span of their pickups, per file and destination."""
     clean = lake.table(CLEAN_TRIPS).read().withColumn("destination", F.lit("clean"))
-    both = stack([clean, lake.table(QUARANTINED_TRIPS).read()])
-    return both.groupBy(F.col(FILE_MONTH).alias("file_month"), "destination").agg(
-        F.count("*").alias("row_count"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
+    return (
+        union_all([clean, lake.table(QUARANTINED_TRIPS).read()])
+        .groupBy(F.col(FILE_MONTH).alias("file_month"), "destination")
+        .agg(F.count("*").alias("row_count"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
     )

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from meterlake.errors import DataError
 from meterlake.functions.clock import month_key
+from meterlake.functions.columns import sum_or_zero
 from meterlake.jobs import gold, silver
+from meterlake.logs import log
 from meterlake.months import months_in
 from meterlake.operators.combine import join_null_safe
 from meterlake.operators.labels import valid, with_payment_flag
 from meterlake.operators.ordering import histogram
 from meterlake.operators.star import INDICATOR_KEY
 from meterlake.schemas import PICKUP_MONTH
-from meterlake.session import log
+from meterlake.session import concurrently
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import materialize
 
@@ -22,22 +24,39 @@ def run(lake: Lake) -> DataFrame:
     """Relabel the months whose payment flags disagree with the stored lookup, and carry that into gold.
 
     Returns, per vendor and month, the valid trips that gained or lost their revenue, and the revenue before and
-    after. Months in which no changed code occurs are not rewritten.
+    after. Months in which no changed code occurs are not rewritten. If the job stops after it has replaced
+    silver, ``catch_up.run`` finishes its work.
     """
-    usage = materialize(_code_usage(lake))
-    before = lake.indicators.copy().selectExpr(*INDICATOR_KEY, "total_valid_revenue AS revenue_before")
+    usage, before = concurrently(lake.spark, lambda: materialize(_code_usage(lake)), lake.indicators.copy)
 
     months = months_in(usage.where("was_valid IS DISTINCT FROM is_valid_payment"), PICKUP_MONTH)
+    if missing := sorted(set(months) - set(lake.bronze.months())):
+        raise DataError(f"bronze no longer holds {', '.join(missing)}, so restating would empty them in silver")
     log.info("restating %s", months)
     silver.build(lake, months)
     gold.build(lake, months)
+    return _comparison(before, lake.indicators.read(), usage)
 
-    moved = valid(usage).groupBy("vendor_id", month_key(PICKUP_MONTH).alias("year_month")).agg(
-        F.expr("sum(IF(is_valid_payment AND was_valid IS NOT TRUE, copies, 0)) AS trips_gained"),
-        F.expr("sum(IF(was_valid AND is_valid_payment IS NOT TRUE, copies, 0)) AS trips_lost"),
+
+def _code_usage(lake: Lake) -> DataFrame:
+    """Trips per vendor, month and payment code, with the stored flag ``was_valid`` beside the lookup's."""
+    stored = lake.silver.read().withColumnRenamed("is_valid_payment", "was_valid")
+    counted = histogram(stored, ["vendor_id", PICKUP_MONTH, "payment_type", "was_valid", "is_valid_trip"])
+    return with_payment_flag(counted, lake.payment_lookup.read())
+
+
+def _comparison(before: DataFrame, after: DataFrame, usage: DataFrame) -> DataFrame:
+    moved = (
+        valid(usage)
+        .groupBy("vendor_id", month_key(PICKUP_MONTH).alias("year_month"))
+        .agg(
+            sum_or_zero("copies", where="is_valid_payment AND was_valid IS NOT TRUE").alias("trips_gained"),
+            sum_or_zero("copies", where="was_valid AND is_valid_payment IS NOT TRUE").alias("trips_lost"),
+        )
     )
-    compared = join_null_safe(lake.indicators.read(), moved, INDICATOR_KEY, "left")
-    return join_null_safe(compared, before, INDICATOR_KEY, "left").selectExpr(
+    earlier = before.selectExpr(*INDICATOR_KEY, "total_valid_revenue AS revenue_before")
+    compared = join_null_safe(join_null_safe(after, moved, INDICATOR_KEY, "left"), earlier, INDICATOR_KEY, "left")
+    return compared.selectExpr(
         *INDICATOR_KEY,
         "total_trips",
         "trips_gained",
@@ -45,10 +64,3 @@ def run(lake: Lake) -> DataFrame:
         "revenue_before",
         "total_valid_revenue AS revenue_after",
     )
-
-
-def _code_usage(lake: Lake) -> DataFrame:
-    """Trips per vendor, month and payment code, with the stored flag ``was_valid`` beside the lookup's."""
-    stored = lake.silver.read().withColumnRenamed("is_valid_payment", "was_valid")
-    counted = histogram(stored, ["vendor_id", PICKUP_MONTH, "payment_type", "was_valid", "is_valid_trip"])
-    return with_payment_flag(counted, lake.payment_lookup.read())

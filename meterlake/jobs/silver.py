@@ -7,19 +7,26 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.errors import DataError
+from meterlake.functions.columns import sums_of
+from meterlake.logs import log
 from meterlake.months import checked_months, month_table, months_in
 from meterlake.operators.constraints import verdicts
 from meterlake.operators.labels import in_file_month, picked_up_between, to_silver
 from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SILVER_TRIPS
-from meterlake.session import log
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import materialize
+from meterlake.sources.tables import SnapshotTable
 
 
 def build(lake: Lake, months: Iterable[str] | None = None) -> list[str]:
-    """Replace ``months`` of silver, by default all that bronze holds, and return them. There is no shuffle."""
+    """Replace ``months`` of silver, by default all that bronze holds, and return them. There is no shuffle.
+
+    A named month for which bronze has no trips is emptied, which is how a month is withdrawn.
+    """
     months = lake.bronze.months() if months is None else checked_months(months)
     store(lake, lake.bronze.read(months), months)
+    log.info("silver: replaced %s", months)
     return months
 
 
@@ -27,7 +34,14 @@ def store(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
     """Label conformed records under the stored payment lookup, and replace ``months`` with the result."""
     if months := checked_months(months):
         in_span = records.where(picked_up_between(months[0], months[-1]))
-        lake.silver.replace_months(with_audit_time(to_silver(in_span, lake.payment_lookup.read())), months)
+        lake.silver.replace_months(with_audit_time(to_silver(in_span, payment_lookup(lake).read())), months)
+
+
+def payment_lookup(lake: Lake) -> SnapshotTable:
+    """The lookup to label trips under. A lake that never got one is refused, since no trip would have revenue."""
+    if not lake.payment_lookup.was_written():
+        raise DataError(f"the lake in {lake.root} has no payment lookup; bootstrap it or import one first")
+    return lake.payment_lookup
 
 
 def offer(lake: Lake, trips: DataFrame, months: Iterable[str]) -> DataFrame:
@@ -38,11 +52,13 @@ def offer(lake: Lake, trips: DataFrame, months: Iterable[str]) -> DataFrame:
     """
     months = checked_months(months)
     rows = with_audit_time(trips)
-    tested = month_table(lake.spark, months, FILE_MONTH).join(verdicts(rows, SILVER_TRIPS, [FILE_MONTH]), FILE_MONTH, "left")
-    outcome = materialize(tested.fillna(0).fillna(True))
+    outcome = materialize(
+        month_table(lake.spark, months, FILE_MONTH)
+        .join(verdicts(rows, SILVER_TRIPS, by=[FILE_MONTH]), FILE_MONTH, "left")
+        .fillna({"offered_rows": 0, "null_rows": 0, "repeated_keys": 0, "accepted": True})
+    )
     accepted = months_in(outcome.where("accepted"), FILE_MONTH)
-    if accepted:
-        lake.silver.replace_months(rows.where(F.col(FILE_MONTH).isin(accepted) & in_file_month()), accepted)
+    lake.silver.replace_months(rows.where(F.col(FILE_MONTH).isin(accepted) & in_file_month()), accepted)
     if rejected := sorted(set(months) - set(accepted)):
         log.warning("silver: rejected the files of %s, which lack required values", rejected)
     return outcome
@@ -69,5 +85,5 @@ def quality_by_month(trips: DataFrame, *extras: Column) -> DataFrame:
 def quality_summary(trips: DataFrame, *extras: Column) -> DataFrame:
     """``quality_by_month`` in order, then the sums of all its columns under the month ``all``."""
     monthly = quality_by_month(trips, *extras)
-    with_total = monthly.rollup(PICKUP_MONTH).agg(*(F.sum(name).alias(name) for name in monthly.columns[1:]))
+    with_total = monthly.rollup(PICKUP_MONTH).agg(*sums_of(*monthly.columns[1:]))
     return with_total.fillna({PICKUP_MONTH: "all"}).orderBy(PICKUP_MONTH)

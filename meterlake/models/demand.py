@@ -1,13 +1,16 @@
-"""A forecast of each zone's daily pickups."""
+"""A forecast of each zone's daily pickups.
+
+A forecast is the city's usual trips on that weekday, times the zone's share of the city, times the zone's own
+liking for that weekday. Days without any trip are taken for gaps in the data and not for empty streets.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.months import checked_months
 from meterlake.operators.labels import valid
-from meterlake.operators.ordering import histogram
 from meterlake.sources.scratch import materialize
 
 # A month ahead, a zone's long-run level says more than its last few weeks, so the past fades slowly.
@@ -17,35 +20,49 @@ PRIOR_TRIPS = 50
 
 
 def forecast_month(trips: DataFrame, month: str) -> DataFrame:
-    """Forecast each zone's pickups on every day of ``month`` from earlier trips, beside the actual ones.
-
-    A forecast is the city's usual trips on that weekday, times the zone's share of the city, times the zone's
-    own liking for that weekday. Days without any trip are taken for gaps in the data and not for empty streets.
-    """
+    """Forecast each zone's pickups on every day of ``month`` from earlier trips, beside the actual ones."""
     checked_months([month])
-    start = f"DATE '{month}-01'"
-    pickups = valid(trips).where("pu_location_id IS NOT NULL").selectExpr("pu_location_id", "pickup_date AS date_day")
-    daily = materialize(histogram(pickups, pickups.columns))
-    past = daily.where(f"date_day < {start}").selectExpr(
-        "*", "weekday(date_day) AS weekday", f"pow(0.5, datediff({start}, date_day) / {HALF_LIFE_DAYS}) AS recency"
+    first_day = F.lit(month).cast("date")
+    daily = materialize(
+        valid(trips)
+        .where(F.isnotnull("pu_location_id"))
+        .groupBy("pu_location_id", F.col("pickup_date").alias("date_day"))
+        .agg(F.count("*").alias("trips"))
+    )
+    dates = F.filter(F.sequence(first_day, F.last_day(first_day)), lambda day: F.weekday(day) == F.col("weekday"))
+    return (
+        _weekday_forecasts(daily, first_day)
+        .withColumn("date_day", F.explode(dates))
+        .join(daily, ["pu_location_id", "date_day"], "left")
+        .select("pu_location_id", "date_day", F.coalesce("trips", F.lit(0)).alias("actual_trips"), "forecast_trips")
     )
 
-    days = past.groupBy("date_day", "weekday", "recency").agg(F.sum("copies").alias("copies"))
-    city = days.groupBy("weekday").agg(F.expr("sum(recency * copies) AS city_trips"), F.expr("sum(recency) AS days"))
-    zones = past.groupBy("pu_location_id", "weekday").agg(F.expr("sum(recency * copies) AS zone_trips"))
-    week = zones.select("pu_location_id").distinct().withColumn("weekday", F.expr("explode(sequence(0, 6))"))
-    week = week.join(zones, ["pu_location_id", "weekday"], "left").join(city, "weekday", "left").fillna(0)
-
-    totals = {f"all_{name}": F.sum(name).over(Window.partitionBy("pu_location_id")) for name in ("zone_trips", "city_trips", "days")}
-    rates = week.withColumns(totals).selectExpr(
-        "pu_location_id",
-        "weekday",
-        "all_zone_trips / all_city_trips AS share",
-        "coalesce(try_divide(city_trips, days), all_city_trips / all_days) AS city_rate",
-        f"(zone_trips + {PRIOR_TRIPS}) / (city_trips * all_zone_trips / all_city_trips + {PRIOR_TRIPS}) AS liking",
+
+def _weekday_forecasts(daily: DataFrame, first_day: Column) -> DataFrame:
+    """The ``forecast_trips`` of every zone and ``weekday``, from the days before ``first_day`` alone."""
+    recency = F.pow(0.5, F.datediff(first_day, "date_day") / HALF_LIFE_DAYS)
+    past = daily.where(F.col("date_day") < first_day).withColumns(
+        {"weekday": F.weekday("date_day"), "recency": recency, "trips": recency * F.col("trips")}
+    )
+    city = (
+        past.groupBy("date_day", "weekday", "recency")
+        .agg(F.sum("trips").alias("trips"))
+        .groupBy("weekday")
+        .agg(F.sum("trips").alias("city_trips"), F.sum("recency").alias("days"))
     )
-    dates = f"explode(filter(sequence({start}, last_day({start})), day -> weekday(day) = weekday)) AS date_day"
-    forecasts = rates.selectExpr("pu_location_id", dates, "city_rate * share * liking AS forecast_trips")
-    return forecasts.join(daily, ["pu_location_id", "date_day"], "left").selectExpr(
-        "pu_location_id", "date_day", "coalesce(copies, 0) AS actual_trips", "forecast_trips"
+    zones = past.groupBy("pu_location_id", "weekday").agg(F.sum("trips").alias("zone_trips"))
+    whole_weeks = (
+        zones.select("pu_location_id")
+        .distinct()
+        .withColumn("weekday", F.explode(F.lit(list(range(7)))))
+        .join(zones, ["pu_location_id", "weekday"], "left")
+        .join(city, "weekday", "left")
+        .fillna(0)
     )
+
+    week = Window.partitionBy("pu_location_id")
+    zone_total, city_total, all_days = (F.sum(name).over(week) for name in ("zone_trips", "city_trips", "days"))
+    city_rate = F.coalesce(F.try_divide("city_trips", "days"), city_total / all_days)
+    share = zone_total / city_total
+    liking = (F.col("zone_trips") + PRIOR_TRIPS) / (F.col("city_trips") * share + PRIOR_TRIPS)
+    return whole_weeks.select("pu_location_id", "weekday", (city_rate * share * liking).alias("forecast_trips"))

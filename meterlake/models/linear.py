@@ -45,7 +45,7 @@ class Predictor:
         Trips with equal categories are first merged into weighted cells, in one scan. The solver then iterates
         over cells, whose number is limited by the categories and not by the trips.
         """
-        described = self._described(trips).withColumn("label", F.expr(f"double({self.target})"))
+        described = self._described(trips).withColumn("label", F.expr(self.target).cast("double"))
         weight = F.count("*").alias("weight")
         if self.logistic:
             cells = described.groupBy(*self.categories, "label").agg(weight)
@@ -81,5 +81,5 @@ class Predictor:
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         names = list(self.categories)
-        hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=names, categoricalCols=names, outputCol="features")
-        return hasher.transform(rows)
+        hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=names, categoricalCols=names)
+        return hasher.setOutputCol("features").transform(rows)

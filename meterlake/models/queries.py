@@ -11,7 +11,7 @@ from meterlake.schemas import PICKUP, PICKUP_MONTH, ROUTE
 from meterlake.sources.extract import Extract
 from meterlake.sources.scratch import scratch_path
 
-FIRST_SCORED_MONTH = "2025-08"
+SCORED_FROM = "2025-08"
 FORECAST_MONTH = "2025-09"
 
 
@@ -20,19 +20,19 @@ def fit_fare_model(spark: SparkSession, extract_folder: str) -> DataFrame:
     return tariff.monthly_tariffs(Extract(spark, extract_folder).trips())
 
 
-def predict_trip_duration(spark: SparkSession, extract_folder: str, scored_from: str = FIRST_SCORED_MONTH) -> DataFrame:
+def predict_trip_duration(spark: SparkSession, extract_folder: str, scored_from: str = SCORED_FROM) -> DataFrame:
     """The later trips' durations, beside those predicted from their distance, zones and start time."""
     scored = _held_out(predictions.DURATION, Extract(spark, extract_folder).trips(), scored_from)
     return scored.select(PICKUP, *ROUTE, "trip_distance", "trip_duration_minutes", "predicted_minutes")
 
 
-def predict_card_tip(spark: SparkSession, extract_folder: str, scored_from: str = FIRST_SCORED_MONTH) -> DataFrame:
+def predict_card_tip(spark: SparkSession, extract_folder: str, scored_from: str = SCORED_FROM) -> DataFrame:
     """The later card trips' tips, beside the tips that were to be expected."""
     scored = _held_out(predictions.CARD_TIP, Extract(spark, extract_folder).trips(), scored_from)
     return scored.select(PICKUP, "pu_location_id", "fare_amount", "tip_amount", "predicted_tip")
 
 
-def predict_invalid_payment(spark: SparkSession, extract_folder: str, scored_from: str = FIRST_SCORED_MONTH) -> DataFrame:
+def predict_invalid_payment(spark: SparkSession, extract_folder: str, scored_from: str = SCORED_FROM) -> DataFrame:
     """Whether each later trip's payment was invalid, beside the risk of that as known at pickup."""
     scored = _held_out(predictions.PAYMENT_RISK, Extract(spark, extract_folder).priced_trips(), scored_from)
     outcome = f"{predictions.PAYMENT_RISK.target} AS invalid_payment"
@@ -45,8 +45,8 @@ def forecast_zone_demand(spark: SparkSession, extract_folder: str, month: str =
 
 
 def score_unusual_trips(spark: SparkSession, extract_folder: str) -> DataFrame:
-    """The oddest trips among those that no fixed rule catches, each with what makes it odd."""
-    return unusual.most_unusual(Extract(spark, extract_folder).trips())
+    """The odd trips among those that no fixed rule catches, ranked by month, each with what makes it odd."""
+    return unusual.rank_unusual(Extract(spark, extract_folder).trips())
 
 
 def _held_out(predictor: Predictor, trips: DataFrame, scored_from: str) -> DataFrame:

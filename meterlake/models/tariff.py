@@ -17,30 +17,29 @@ NEGLIGIBLE = 1e-12
 def monthly_tariffs(trips: DataFrame) -> DataFrame:
     """Fit ``fare = base_fare + per_mile * distance + per_minute * duration`` to each month by least squares.
 
-    The fit depends only on means and covariances, so all months are solved from one aggregation. It is null
-    where distance and duration do not vary independently.
+    The fit depends only on means and covariances, so all months are solved in one aggregation, by Cramer's rule.
+    It is null where distance and duration do not vary independently.
     """
-    metered = valid(trips).where(
-        f"rate_code_id = {METERED_RATE_CODE} AND fare_amount > 0 "
-        f"AND trip_distance > 0 AND trip_distance < {LONGEST_PLAUSIBLE_MILES} "
-        f"AND trip_duration_minutes > 0 AND trip_duration_minutes < {LONGEST_PLAUSIBLE_MINUTES}"
+    miles, minutes, fare = F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("fare_amount")
+    metered = (
+        valid(trips)
+        .where((F.col("rate_code_id") == METERED_RATE_CODE) & (fare > 0))
+        .where((miles > 0) & (miles < LONGEST_PLAUSIBLE_MILES))
+        .where((minutes > 0) & (minutes < LONGEST_PLAUSIBLE_MINUTES))
     )
-    short = metered.selectExpr(PICKUP_MONTH, "trip_distance AS d", "trip_duration_minutes AS t", "fare_amount AS f")
-    moments = short.groupBy(PICKUP_MONTH).agg(
+
+    cov = F.covar_pop
+    variances = cov(miles, miles) * cov(minutes, minutes)
+    determinant = variances - cov(miles, minutes) ** 2
+    determinant = F.when(determinant > NEGLIGIBLE * variances, determinant)
+    per_mile = (cov(miles, fare) * cov(minutes, minutes) - cov(minutes, fare) * cov(miles, minutes)) / determinant
+    per_minute = (cov(minutes, fare) * cov(miles, miles) - cov(miles, fare) * cov(miles, minutes)) / determinant
+    unexplained = cov(fare, fare) - per_mile * cov(miles, fare) - per_minute * cov(minutes, fare)
+
+    return metered.groupBy(PICKUP_MONTH).agg(
         F.count("*").alias("trips"),
-        *(F.avg(name).alias(name) for name in "dtf"),
-        *(F.covar_pop(a, b).alias(a + b) for a, b in ("dd", "tt", "ff", "dt", "df", "tf")),
-    )
-    determinant = f"IF(dd * tt - dt * dt > {NEGLIGIBLE} * dd * tt, dd * tt - dt * dt, NULL)"
-    slopes = moments.selectExpr(
-        "*", f"(df * tt - tf * dt) / {determinant} AS per_mile", f"(tf * dd - df * dt) / {determinant} AS per_minute"
-    )
-    unexplained = "ff - per_mile * df - per_minute * tf"
-    return slopes.selectExpr(
-        PICKUP_MONTH,
-        "trips",
-        "f - per_mile * d - per_minute * t AS base_fare",
-        "per_mile",
-        "per_minute",
-        f"sqrt(IF({unexplained} < {NEGLIGIBLE} * ff, 0, {unexplained})) AS rmse",
+        (F.avg(fare) - per_mile * F.avg(miles) - per_minute * F.avg(minutes)).alias("base_fare"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
+        F.when(unexplained < NEGLIGIBLE * cov(fare, fare), 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
     )

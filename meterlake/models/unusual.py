@@ -2,52 +2,74 @@
 
 Each aspect asks whether one property of a trip suits another, such as its duration its distance. The model is
 a table of how often each combination occurs. It is learned in one scan, and it explains every score.
+
+Surprise is counted in bits: each further bit means half as likely as is usual in that context.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import as_column, fan_out
+from meterlake.functions.money import unitemised_amount
 from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import ordinary
+from meterlake.operators.numbering import number_within
 from meterlake.operators.ordering import histogram
-from meterlake.schemas import CHARGES, DROPOFF, PICKUP, ROUTE
+from meterlake.schemas import PICKUP, PICKUP_MONTH, RIDE
 from meterlake.sources.scratch import materialize, materialize_measured
 
 # A context's own frequencies count as much as the overall ones once it has this many trips.
 PRIOR_TRIPS = 10
 # An aspect adds to the score only what exceeds this much surprise, so that small oddities do not pile up.
 EVERYDAY_BITS = 3
-SHOWN = ("vendor_id", PICKUP, DROPOFF, *ROUTE, "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount")
+# The score from which a trip is worth a look.
+ODD_SCORE = 6
+SHOWN = (*RIDE, "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount")
 
 
 @dataclass(frozen=True)
 class Aspect:
-    """A property of a trip and the context in which it is judged, as SQL expressions with few values each."""
+    """A property of a trip and the context in which it is judged. Each takes few values."""
 
     name: str
-    value: str
-    context: tuple[str, ...]
-
-
-def _band(amount: str, per_doubling: int = 3) -> str:
-    """An amount on a coarse logarithmic scale that keeps its sign."""
-    return f"rint(signum({amount}) * log2(1 + abs({amount})) * {per_doubling}) + 0D"
-
-
-_UNITEMISED = f"total_amount - ({' + '.join(f'coalesce({charge}, 0)' for charge in CHARGES)})"
-ASPECTS = (
-    Aspect("hour_for_zone", f"hour({PICKUP}) div 2", ("pu_location_id",)),
-    Aspect("destination_for_zone", "do_location_id", ("pu_location_id",)),
-    Aspect("distance_for_route", _band("trip_distance", 2), ROUTE),
-    Aspect("duration_for_distance", _band("trip_duration_minutes"), (_band("trip_distance"),)),
-    Aspect("fare_for_distance", _band("fare_amount"), (_band("trip_distance"), "rate_code_id")),
-    Aspect("tip_for_fare", _band("tip_amount", 2), (_band("fare_amount", 2), "payment_type")),
-    Aspect("total_for_charges", _band(_UNITEMISED, 1), ("vendor_id",)),
-)
+    value: Column
+    context: tuple[Column, ...]
+
+    def cell(self, number: int) -> dict[str, Column]:
+        """A trip's place in the table of frequencies, in which this aspect has the given number."""
+        context = F.xxhash64(*(part for column in self.context for part in (column, column.isNull())))
+        return {"aspect": F.lit(number), "context": context, "value": self.value.cast("double")}
+
+
+def aspects() -> list[Aspect]:
+    """What is asked of every trip: about its time, its route, its distance and its charges."""
+    origin, destination, miles = F.col("pu_location_id"), F.col("do_location_id"), _band("trip_distance", 3)
+    return [
+        Aspect("hour_for_zone", F.floor(F.hour(PICKUP) / 2), (origin,)),
+        Aspect("destination_for_zone", destination, (origin,)),
+        Aspect("distance_for_route", _band("trip_distance", 2), (origin, destination)),
+        Aspect("duration_for_distance", _band("trip_duration_minutes", 3), (miles,)),
+        Aspect("fare_for_distance", _band("fare_amount", 3), (miles, F.col("rate_code_id"))),
+        Aspect("tip_for_fare", _band("tip_amount", 2), (_band("fare_amount", 2), F.col("payment_type"))),
+        Aspect("total_for_charges", _band(unitemised_amount(), 1), (F.col("vendor_id"),)),
+    ]
+
+
+def rank_unusual(trips: DataFrame, min_score: float = ODD_SCORE) -> DataFrame:
+    """Score all trips on which no fixed rule fires, and rank each month's odd ones for review, the oddest first."""
+    unflagged = ordinary(trips)
+    odd = (
+        with_scores(unflagged, learn_surprises(unflagged))
+        .where(F.col("score") >= min_score)
+        .select(PICKUP_MONTH, "score", "main_cause", *SHOWN)
+    )
+    oddest_first = materialize(odd).withColumn("_order", -F.col("score"))
+    ranked = number_within(oddest_first, [PICKUP_MONTH], ["_order"], "unusual_rank")
+    return ranked.select(PICKUP_MONTH, "unusual_rank", "score", "main_cause", *SHOWN)
 
 
 def learn_surprises(trips: DataFrame) -> DataFrame:
@@ -55,51 +77,50 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
 
     A trip is left out of its own frequency, so one of a kind cannot vouch for itself.
     """
-    cells = ", ".join(f"{number}, {_context(aspect)}, {_value(aspect)}" for number, aspect in enumerate(ASPECTS))
-    seen = trips.selectExpr(f"stack({len(ASPECTS)}, {cells}) AS (aspect, context, value)")
-    counted = materialize(histogram(seen.where("value IS NOT NULL"), seen.columns))
+    cells = trips.select(fan_out(*(aspect.cell(number) for number, aspect in enumerate(aspects()))))
+    counted = materialize(histogram(cells.where(F.isnotnull("value")), cells.columns))
+    overall = (
+        counted.groupBy("aspect", "value")
+        .agg(F.sum("copies").alias("trips"))
+        .withColumn("overall_share", F.col("trips") / F.sum("trips").over(Window.partitionBy("aspect")))
+    )
 
-    values = counted.groupBy("aspect", "value").agg(F.sum("copies").alias("n"))
-    overall = values.select("aspect", "value", (F.col("n") / F.sum("n").over(Window.partitionBy("aspect"))).alias("prior"))
     context = Window.partitionBy("aspect", "context")
     peers = F.sum("copies").over(context)
-    chance = (F.col("copies") - 1 + PRIOR_TRIPS * F.col("prior")) / (peers - 1 + PRIOR_TRIPS)
-    surprises = counted.join(overall, ["aspect", "value"]).withColumn("bits", -F.log2(chance))
-    usual = F.sum(F.col("copies") * F.col("bits")).over(context) / peers
-    return surprises.select("aspect", "context", "value", F.round(F.col("bits") - usual, 6).alias("bits"))
+    chance = (F.col("copies") - 1 + PRIOR_TRIPS * F.col("overall_share")) / (peers - 1 + PRIOR_TRIPS)
+    usual_bits = F.sum(F.col("copies") * F.col("bits")).over(context) / peers
+    return (
+        counted.join(overall, ["aspect", "value"])
+        .withColumn("bits", -F.log2(chance))
+        # Rounding removes the last digits, which depend on the order of summation and would change ties.
+        .select("aspect", "context", "value", F.round(F.col("bits") - usual_bits, 6).alias("bits"))
+    )
 
 
 def with_scores(trips: DataFrame, surprises: DataFrame) -> DataFrame:
     """Add the ``score`` in bits and its ``main_cause`` to the trips from which ``surprises`` was learned."""
-    notable = surprises.where(F.col("bits") > EVERYDAY_BITS)
-    keyed = notable.selectExpr("xxhash64(aspect, context, value) AS cell", f"bits - {EVERYDAY_BITS} AS excess")
-    keyed, size = materialize_measured(keyed, cells=F.count("*"))
-    model = broadcast_if_small(keyed, size["cells"])
-
-    cells = (f"xxhash64({n}, {_context(a)}, {_value(a)}) AS {a.name}_cell" for n, a in enumerate(ASPECTS))
-    scored = trips.selectExpr("*", *cells)
-    for aspect in ASPECTS:
-        scored = scored.join(model.toDF(f"{aspect.name}_cell", aspect.name), f"{aspect.name}_cell", "left")
-    causes = ", ".join(f"IF({a.name} > 0, struct({a.name} AS bits, '{a.name}' AS name), NULL)" for a in ASPECTS)
-    return scored.selectExpr(
+    notable = surprises.where(F.col("bits") > EVERYDAY_BITS).select(
+        F.xxhash64("aspect", "context", "value").alias("_cell"), (F.col("bits") - EVERYDAY_BITS).alias("excess")
+    )
+    notable, size = materialize_measured(notable, cells=F.count("*"))
+    model = broadcast_if_small(notable, size["cells"])
+
+    scored, names = trips, []
+    for number, aspect in enumerate(aspects()):
+        scored = scored.withColumn("_cell", F.xxhash64(*aspect.cell(number).values()))
+        scored = scored.join(model.withColumnRenamed("excess", aspect.name), "_cell", "left")
+        names.append(aspect.name)
+    causes = [
+        F.when(F.isnotnull(name), F.struct(F.col(name).alias("bits"), F.lit(name).alias("name"))) for name in names
+    ]
+    return scored.select(
         *trips.columns,
-        f"{' + '.join(f'coalesce({aspect.name}, 0)' for aspect in ASPECTS)} AS score",
-        f"greatest({causes}).name AS main_cause",
+        sum(F.coalesce(name, F.lit(0.0)) for name in names).alias("score"),
+        F.greatest(*causes)["name"].alias("main_cause"),
     )
 
 
-def most_unusual(trips: DataFrame, count: int = 1_000) -> DataFrame:
-    """Score all trips on which no fixed rule fires, and rank the ``count`` most surprising for review."""
-    unflagged = ordinary(trips)
-    scored = with_scores(unflagged, learn_surprises(unflagged)).where("score > 0").select("score", "main_cause", *SHOWN)
-    order = [F.desc("score"), *SHOWN]
-    leaders = scored.orderBy(*order).limit(count)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("unusual_rank"), "*")
-
-
-def _context(aspect: Aspect) -> str:
-    return f"xxhash64({', '.join(f'{part}, ({part}) IS NULL' for part in aspect.context)})"
-
-
-def _value(aspect: Aspect) -> str:
-    return f"double({aspect.value})"
+def _band(amount: Column | str, per_doubling: int) -> Column:
+    """An amount on a coarse logarithmic scale that keeps its sign. Adding zero turns -0.0 into 0.0."""
+    amount = as_column(amount)
+    return F.rint(F.signum(amount) * F.log2(1 + F.abs(amount)) * per_doubling) + 0.0

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MONTH_PATTERN = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
 POSSIBLE_MONTHS = 10_000 * 12
@@ -30,6 +31,7 @@ def month_range(first: str, last: str) -> list[str]:
 
 
 def next_month(month: str) -> str:
+    """The month after ``month``."""
     return _label(_ordinal(month) + 1)
 
 
@@ -47,8 +49,7 @@ def months_in(rows: DataFrame, column: str) -> list[str]:
 
 def month_table(spark: SparkSession, months: Iterable[str], column: str) -> DataFrame:
     """One row per month, so that a report can show the months that have no data."""
-    listed = ", ".join(f"'{month}'" for month in checked_months(months))
-    return spark.sql(f"SELECT explode(CAST(array({listed}) AS array<string>)) AS {column}")
+    return spark.tvf.explode(F.lit(checked_months(months)).cast("array<string>")).toDF(column)
 
 
 def _ordinal(month: str) -> int:

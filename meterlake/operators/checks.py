@@ -1,37 +1,62 @@
-"""Data checks. Each finds the offending rows or values, and finding none means that it passes."""
+"""Data checks. Each finds the offending rows or values, and finding none means that it passes.
+
+The functions list what is wrong with one DataFrame. The ``Check`` classes declare the same expectations of named
+tables, so that ``evaluate`` can count the failures of a whole suite in one query.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.combine import stack
-from meterlake.operators.constraints import any_null
+from meterlake.functions.columns import any_null, any_of, fan_out
+from meterlake.operators.combine import union_all
+
+Tables = Mapping[str, DataFrame]
 
 
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The combinations without a null that occur more than once, with their ``occurrences``."""
-    counted = rows.where(~any_null(columns)).groupBy(*columns).agg(F.count("*").alias("occurrences"))
-    return counted.where("occurrences > 1")
+    return _occurrences(rows, columns).where(F.col("occurrences") > 1)
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
-    names = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in columns)
-    offending = rows.where(any_null(columns)).selectExpr(f"explode(array({names})) AS column_name", "*")
-    return offending.where("column_name IS NOT NULL")
+    null_columns = F.array(*(F.when(F.isnull(name), name) for name in columns))
+    return (
+        rows.where(any_null(columns))
+        .select(F.explode(null_columns).alias("column_name"), "*")
+        .where(F.isnotnull("column_name"))
+    )
 
 
 def values_below(rows: DataFrame, columns: Sequence[str], minimum: float, keep: Sequence[str]) -> DataFrame:
     """Each value below an inclusive minimum, as ``column_name`` and ``bad_value``. Nulls pass."""
-    offending = rows.where(" OR ".join(f"{name} < {minimum}" for name in columns))
-    values = offending.unpivot(list(keep), list(columns), "column_name", "bad_value")
-    return values.where(F.col("bad_value") < minimum).select("column_name", "bad_value", *keep)
+    return (
+        rows.where(any_of(F.col(name) < minimum for name in columns))
+        .unpivot(list(keep), list(columns), "column_name", "bad_value")
+        .where(F.col("bad_value") < minimum)
+        .select("column_name", "bad_value", *keep)
+    )
+
+
+def unlisted_values(rows: DataFrame, accepted: Mapping[str, Iterable], keep: Sequence[str]) -> DataFrame:
+    """Each value that is not among its column's ``accepted`` ones, as ``column_name`` and text ``bad_value``.
+
+    Nulls pass, and text is compared exactly.
+    """
+    is_unlisted = {name: ~F.col(name).isin(*values) for name, values in accepted.items()}
+    cells = [
+        {"column_name": F.lit(name), "bad_value": F.when(condition, F.col(name).cast("string"))}
+        for name, condition in is_unlisted.items()
+    ]
+    return rows.where(any_of(is_unlisted.values())).select(fan_out(*cells), *keep).where(F.isnotnull("bad_value"))
 
 
 def orphans(rows: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,79 +65,124 @@ def orphans(rows: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataF
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A declared expectation of one column of one table."""
 
     name: ClassVar[str]
     table: str
     column: str
 
+    @property
+    def label(self) -> str:
+        """Such as ``fct_trips.vendor_id.not_null``."""
+        return f"{self.table}.{self.column}.{self.name}"
+
+    @abstractmethod
+    def violations(self, tables: Tables) -> DataFrame:
+        """The rows or values that break the expectation."""
+
+    def failures_per_violation(self) -> Column:
+        """How many failures one row of ``violations`` stands for."""
+        return F.lit(1)
+
+
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """An expectation that each row meets or breaks by itself."""
+
+    @abstractmethod
+    def row_fails(self) -> Column:
+        """Whether a row breaks the expectation. Null counts as passing."""
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return tables[self.table].where(self.row_fails())
+
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
+    """Every row has a value."""
+
     name = "not_null"
 
-    def row_fails(self) -> str:
-        return f"{self.column} IS NULL"
+    def row_fails(self) -> Column:
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
-class AtLeast(Check):
+class AtLeast(RowCheck):
+    """No value is below ``minimum``, among the rows on which the SQL condition ``scope`` holds."""
+
     name = "accepted_range"
     minimum: float
     scope: str = "true"
 
-    def row_fails(self) -> str:
-        return f"({self.scope}) AND {self.column} < {self.minimum}"
+    def row_fails(self) -> Column:
+        return F.expr(self.scope) & (F.col(self.column) < self.minimum)
 
 
 @dataclass(frozen=True)
 class Unique(Check):
+    """No non-null value occurs twice. Each repeated value is one failure, however often it occurs."""
+
     name = "unique"
 
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return repeated_values(tables[self.table], [self.column]).selectExpr("1L AS failures")
+    def violations(self, tables: Tables) -> DataFrame:
+        return repeated_values(tables[self.table], [self.column])
 
 
 @dataclass(frozen=True)
 class FoundIn(Check):
+    """Every non-null value occurs in a column of the ``parent`` table. Each orphaned row is one failure."""
+
     name = "relationships"
     parent: str
     parent_column: str
 
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        keys = tables[self.table].groupBy(self.column).agg(F.count("*").alias("failures"))
-        parent = tables[self.parent].select(F.col(self.parent_column).alias(self.column))
-        return orphans(keys, parent, [self.column])
+    def violations(self, tables: Tables) -> DataFrame:
+        parent_keys = tables[self.parent].select(F.col(self.parent_column).alias(self.column))
+        return orphans(_occurrences(tables[self.table], [self.column]), parent_keys, [self.column])
+
+    def failures_per_violation(self) -> Column:
+        return F.col("occurrences")
 
 
-def evaluate(checks: Iterable[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+def evaluate(checks: Iterable[Check], tables: Tables) -> DataFrame:
     """One row per check with its number of ``failures`` and whether it ``passed``, computed in one query.
 
-    The checks that look at single rows share one scan per table.
+    The checks that look at single rows share one scan per table, which skips the row groups whose statistics
+    rule out a failure.
     """
-    checks = list(dict.fromkeys(checks))
-    spark = tables[checks[0].table].sparkSession
-    parts = [spark.sql(f"SELECT {_results((check, '0L') for check in checks)}")]
-    per_row = defaultdict(list)
-    for check in checks:
-        if isinstance(check, (NotNull, AtLeast)):
-            per_row[check.table].append(check)
+    suite = list(dict.fromkeys(checks))
+    if not suite:
+        raise ValueError("a suite needs at least one check")
+    # Every check starts with a row of no failures, so that one which finds nothing is reported too.
+    parts = [tables[suite[0].table].sparkSession.range(0, len(suite), 1, 1).selectExpr("id AS number", "0 AS failures")]
+
+    row_checks: dict[str, dict[int, Column]] = defaultdict(dict)
+    for number, check in enumerate(suite):
+        if isinstance(check, RowCheck):
+            row_checks[check.table][number] = check.row_fails()
         else:
-            parts.append(check.failures(tables).selectExpr(_results([(check, "failures")])))
-    for table, shared in per_row.items():
-        failing = tables[table].where(" OR ".join(f"({check.row_fails()})" for check in shared))
-        parts.append(failing.selectExpr(_results((check, f"IF({check.row_fails()}, 1L, 0L)") for check in shared)))
-
-    totals = stack(parts).groupBy("table_name", "column_name", "check_name").agg(F.sum("failures").alias("failures"))
-    return totals.withColumn("passed", F.col("failures") == 0)
+            failures = check.failures_per_violation().alias("failures")
+            parts.append(check.violations(tables).select(F.lit(number).alias("number"), failures))
+    for table, conditions in row_checks.items():
+        outcomes = [{"number": F.lit(number), "failures": fails.cast("int")} for number, fails in conditions.items()]
+        parts.append(tables[table].where(any_of(conditions.values())).select(fan_out(*outcomes)))
+
+    number = F.col("number")
+    return (
+        union_all(parts)
+        .groupBy("number")
+        .agg(F.sum("failures").alias("failures"))
+        .select(
+            F.lit([check.table for check in suite])[number].alias("table_name"),
+            F.lit([check.column for check in suite])[number].alias("column_name"),
+            F.lit([check.name for check in suite])[number].alias("check_name"),
+            "failures",
+            (F.col("failures") == 0).alias("passed"),
+        )
+    )
 
 
-def _results(failures: Iterable[tuple[Check, str]]) -> str:
-    """SQL that gives one row per check, from an expression for its number of failures."""
-    rows = ", ".join(
-        f"struct('{check.table}' AS table_name, '{check.column}' AS column_name, "
-        f"'{check.name}' AS check_name, {count} AS failures)"
-        for check, count in failures
-    )
-    return f"inline(array({rows}))"
+def _occurrences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.where(~any_null(columns)).groupBy(*columns).agg(F.count("*").alias("occurrences"))

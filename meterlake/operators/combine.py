@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp", "timestamp_ntz"}
+_BYTES_PER_FIELD = 8
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -20,19 +21,19 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     """
     if any(kind not in _FIXED_WIDTH_TYPES for _, kind in rows.dtypes):
         return rows
-    most_rows = MAX_BROADCAST_BYTES // (8 * (len(rows.columns) + 1))
+    most_rows = MAX_BROADCAST_BYTES // (_BYTES_PER_FIELD * (len(rows.columns) + 1))
     is_small = rows.offset(most_rows).isEmpty() if row_count is None else row_count <= most_rows
     return F.broadcast(rows) if is_small else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key. The keys appear once."""
-    theirs = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
-    return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    right_keys = {key: f"_right_{key}" for key in keys}
+    matches = [F.equal_null(key, right_key) for key, right_key in right_keys.items()]
+    return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
@@ -46,5 +47,5 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with new keys added and held keys overwritten. ``updates`` has one row per key."""
-    versions = stack([updates.withColumn("_version", F.lit(1)), stored.withColumn("_version", F.lit(0))])
+    versions = union_all([updates.withColumn("_version", F.lit(1)), stored.withColumn("_version", F.lit(0))])
     return latest_per_key(versions, keys, "_version")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.combine import stack
+from meterlake.functions.columns import fan_out
 from meterlake.sources.scratch import materialize_measured
 
 
@@ -16,13 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and Beyond" (2014). The number of passes grows with the logarithm of the longest chain, the edges never
     multiply, and a node's neighbours are only ever aggregated, not gathered.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
-        ends, state = materialize_measured(_with_least_neighbour(links), unsettled=F.count_if("unsettled"))
-        if not state["unsettled"]:
-            return ends.selectExpr("node", "least AS component").distinct()
-        large_star = ends.where("neighbour > node").selectExpr("neighbour AS high", "least AS low")
-        links = _small_star(large_star)
+        ends, progress = materialize_measured(_with_least_neighbour(links), unsettled=F.count_if("unsettled"))
+        if not progress["unsettled"]:
+            return ends.select("node", F.col("least").alias("component")).distinct()
+        links = _small_star(_large_star(ends))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
@@ -31,16 +30,22 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
     A node is settled if it lies below all its neighbours or has just one. When all are, every component is a
     star around its smallest node.
     """
-    ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    ends = links.select(fan_out({"node": "high", "neighbour": "low"}, {"node": "low", "neighbour": "high"}))
+    lowest, highest = F.min("neighbour"), F.max("neighbour")
     nodes = ends.groupBy("node").agg(
-        F.expr("least(node, min(neighbour)) AS least"),
-        F.expr("min(neighbour) < node AND min(neighbour) != max(neighbour) AS unsettled"),
+        F.least("node", lowest).alias("least"),
+        ((lowest < F.col("node")) & (lowest != highest)).alias("unsettled"),
     )
     return ends.join(nodes, "node")
 
 
+def _large_star(ends: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least of its neighbourhood."""
+    return ends.where("neighbour > node").selectExpr("neighbour AS high", "least AS low")
+
+
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("least"))
     siblings = links.join(lowest, "high").where("low != least").selectExpr("low AS high", "least")
-    return stack([lowest, siblings]).selectExpr("high", "least AS low").distinct()
+    return lowest.unionByName(siblings).withColumnRenamed("least", "low").distinct()

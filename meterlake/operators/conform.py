@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
@@ -12,6 +12,7 @@ from meterlake.schemas import PUBLISHED_NAMES, TRIP_COLUMNS
 
 _DECLARED_NAMES = {published.lower(): declared for declared, published in PUBLISHED_NAMES.items()}
 _INTEGER_BITS = {"int": 32, "bigint": 64}
+_TIME_TYPES = {"date", "timestamp", "timestamp_ntz"}
 
 
 def declared_name(column: str) -> str:
@@ -19,6 +20,11 @@ def declared_name(column: str) -> str:
     return _DECLARED_NAMES.get(column.lower(), column.lower())
 
 
+def fields_by_declared_name(rows: DataFrame) -> dict[str, StructField]:
+    """The columns of a file as it spells and types them, under the lake's names."""
+    return {declared_name(field.name): field for field in rows.schema}
+
+
 def normalize_names(rows: DataFrame) -> DataFrame:
     """Rename the columns and leave every value as it is."""
     return rows.toDF(*map(declared_name, rows.columns))
@@ -28,47 +34,56 @@ def conform(rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Return the declared trip columns, in order, followed by the columns in ``keep``.
 
     Absent columns become null and unknown ones are dropped. Empty text means null, and so does NaN in a column
-    that should hold integers. Use ``misfits`` first to find values that a cast would change.
+    that should hold integers. Use ``misfits`` first to find values that a cast would change or lose.
     """
-    found = _fields_by_declared_name(rows)
-    values = {name: _value(found[name], kind) if name in found else "NULL" for name, kind in TRIP_COLUMNS.items()}
-    return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in TRIP_COLUMNS.items()), *keep)
+    found = fields_by_declared_name(rows)
+    columns = [f"CAST({_value(found.get(name), kind)} AS {kind}) AS {name}" for name, kind in TRIP_COLUMNS.items()]
+    return rows.selectExpr(*columns, *keep)
 
 
 def retyped_columns(rows: DataFrame) -> dict[str, StructField]:
     """The trip columns, by declared name, that ``rows`` holds under another type than the declared one."""
     return {
         name: field
-        for name, field in _fields_by_declared_name(rows).items()
+        for name, field in fields_by_declared_name(rows).items()
         if name in TRIP_COLUMNS and field.dataType.simpleString() != TRIP_COLUMNS[name]
     }
 
 
 def misfits(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count per group, for each retyped column, the values that its declared type cannot hold."""
-    counts = [
-        F.expr(f"count_if({_is_misfit(field, TRIP_COLUMNS[name])}) AS {name}")
-        for name, field in retyped_columns(rows).items()
-    ]
+    counts = [F.count_if(is_misfit(field)).alias(name) for name, field in retyped_columns(rows).items()]
     return rows.groupBy(*by).agg(*counts)
 
 
-def _fields_by_declared_name(rows: DataFrame) -> dict[str, StructField]:
-    return {declared_name(field.name): field for field in rows.schema}
+def is_misfit(field: StructField) -> Column:
+    """Whether a file's value of a trip column cannot be held by that column's declared type."""
+    kind = TRIP_COLUMNS[declared_name(field.name)]
+    if not _is_convertible(field, kind):
+        return F.isnotnull(f"`{field.name}`")
+    value = F.expr(_value(field, kind))
+    fits = value.try_cast(kind).isNotNull()
+    if kind in _INTEGER_BITS and isinstance(field.dataType, NumericType):
+        # A cast drops fractions silently, and takes the double 2^63 for the largest bigint.
+        fits &= (value % 1 == 0) & (value < 2.0 ** (_INTEGER_BITS[kind] - 1))
+    return value.isNotNull() & ~fits
 
 
-def _value(field: StructField, kind: str) -> str:
+def _is_convertible(field: StructField, kind: str) -> bool:
+    """Whether a cast keeps a column's meaning. A number in place of a time, for one, does not tell its unit."""
+    if kind == "string" or isinstance(field.dataType, StringType):
+        return True
+    if kind in _TIME_TYPES:
+        return field.dataType.simpleString() in _TIME_TYPES
+    return isinstance(field.dataType, NumericType)
+
+
+def _value(field: StructField | None, kind: str) -> str:
+    """SQL for a column's value, with the file's markers of a missing one turned into null."""
+    if field is None or not _is_convertible(field, kind):
+        return "NULL"
     if isinstance(field.dataType, StringType):
         return f"nullif(`{field.name}`, '')"
     if isinstance(field.dataType, (FloatType, DoubleType)) and kind in _INTEGER_BITS:
         return f"nanvl(`{field.name}`, NULL)"
     return f"`{field.name}`"
-
-
-def _is_misfit(field: StructField, kind: str) -> str:
-    value = _value(field, kind)
-    fits = f"try_cast({value} AS {kind}) IS NOT NULL"
-    if kind in _INTEGER_BITS and isinstance(field.dataType, NumericType):
-        # A cast drops fractions silently, and takes the double 2^63 for the largest bigint.
-        fits += f" AND {value} % 1 = 0 AND {value} < {2 ** (_INTEGER_BITS[kind] - 1)}"
-    return f"{value} IS NOT NULL AND NOT ({fits})"

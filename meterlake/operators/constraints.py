@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import ConstraintError
+from meterlake.functions.columns import any_null, sum_or_zero
 from meterlake.schemas import TableSpec
 
 
@@ -17,16 +18,18 @@ def verdicts(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFr
     Gives ``offered_rows``; ``null_rows``, which lack a required value; ``repeated_keys``, the non-null keys
     offered more than once; and ``accepted``, true when there are neither.
     """
-    counts = [F.count("*").alias("offered_rows"), F.count_if(any_null(spec.required)).alias("null_rows")]
+    counted = rows.groupBy(*by, *spec.key).agg(
+        F.count("*").alias("offered_rows"),
+        F.count_if(any_null(spec.required)).alias("null_rows"),
+    )
     if spec.key:
-        per_key = rows.groupBy(*by, *spec.key).agg(*counts)
-        batches = per_key.groupBy(*by).agg(
-            F.expr("coalesce(sum(offered_rows), 0) AS offered_rows"),
-            F.expr("coalesce(sum(null_rows), 0) AS null_rows"),
+        batches = counted.groupBy(*by).agg(
+            sum_or_zero("offered_rows").alias("offered_rows"),
+            sum_or_zero("null_rows").alias("null_rows"),
             F.count_if((F.col("offered_rows") > 1) & ~any_null(spec.key)).alias("repeated_keys"),
         )
     else:
-        batches = rows.groupBy(*by).agg(*counts, F.expr("0L AS repeated_keys"))
+        batches = counted.withColumn("repeated_keys", F.lit(0).cast("bigint"))
     return batches.withColumn("accepted", F.expr("null_rows = 0 AND repeated_keys = 0"))
 
 
@@ -42,10 +45,6 @@ def enforce(rows: DataFrame, spec: TableSpec) -> None:
     verdict = verdicts(rows, spec).first()
     if not verdict.accepted:
         raise ConstraintError(
-            f"write to {spec.layer}.{spec.name} rejected: {verdict.null_rows} rows lack a required value, "
+            f"write to {spec.qualified_name} rejected: {verdict.null_rows} rows lack a required value, "
             f"{verdict.repeated_keys} keys are repeated"
         )
-
-
-def any_null(columns: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns) or "false")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import duration_minutes, falls_in_month
+from meterlake.functions.money import valid_revenue
 from meterlake.functions.rules import ANOMALY_RULES, VALIDITY_RULES, Rule, any_fires, reasons
 from meterlake.months import checked_months, next_month
 from meterlake.operators.combine import broadcast_if_small
@@ -60,8 +61,7 @@ def with_payment_flag(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def with_revenue(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the payment flag and ``valid_revenue``, which depends on the payment and not on the trip's validity."""
-    flagged = with_payment_flag(trips, lookup)
-    return flagged.withColumn("valid_revenue", F.expr("IF(is_valid_payment, total_amount, 0D)"))
+    return with_payment_flag(trips, lookup).withColumn("valid_revenue", valid_revenue())
 
 
 def to_silver(records: DataFrame, lookup: DataFrame) -> DataFrame:

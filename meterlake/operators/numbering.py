@@ -11,9 +11,13 @@ from meterlake.functions.hashing import fingerprint
 from meterlake.operators.ordering import histogram, running_totals, sliced_by_range
 from meterlake.session import shuffle_width
 
+# From about this size on, a group is numbered by many tasks.
 LARGE_GROUP_ROWS = 5_000
 SAMPLED_ROWS_PER_LARGE_GROUP = 10
+# With more large groups than this, none is singled out and all rows are numbered as large groups are.
 MAX_LISTED_GROUPS = 1_000
+# The fewest copies of one row that are worth sending to another task.
+SHORTEST_RUN = 1_000
 
 
 def number_within(
@@ -29,23 +33,12 @@ def number_within(
     """
     others = [column for column in rows.columns if column not in (*identity, *order)]
     ordering = [F.asc_nulls_last(column) for column in (*order, *others) or identity]
-    is_large = _in_large_group(rows, identity)
 
-    ordinary = rows if is_large is None else rows.where(~is_large)
-    # The fingerprint spreads rows that share the first column, and settles most comparisons in the sort.
-    leading = [identity[0], "_fingerprint"]
-    ordinary = ordinary.withColumn("_fingerprint", fingerprint(identity))
-    if clustered:
-        ordinary = ordinary.repartitionByRange(*leading)
-    position = F.row_number().over(Window.partitionBy(*leading, *identity[1:]).orderBy(*ordering))
-    numbered = ordinary.withColumn(name, position.cast("bigint")).drop("_fingerprint")
+    is_large = _in_large_group(rows, identity)
     if is_large is None:
-        return numbered
-
-    variants = sliced_by_range(histogram(rows.where(is_large), rows.columns), [*identity, *ordering])
-    placed = running_totals(variants, identity, ordering, ["copies"])
-    spread = expand_copies(placed, name).withColumn(name, F.col(name) + F.col("copies_before"))
-    return numbered.unionByName(spread.select(*numbered.columns))
+        return _number_by_window(rows, identity, ordering, name, clustered)
+    ordinary = _number_by_window(rows.where(~is_large), identity, ordering, name, clustered)
+    return ordinary.unionByName(_number_by_counting(rows.where(is_large), identity, ordering, name))
 
 
 def expand_copies(counted: DataFrame, name: str) -> DataFrame:
@@ -53,22 +46,49 @@ def expand_copies(counted: DataFrame, name: str) -> DataFrame:
 
     A row with many copies is first cut into runs, which are shuffled so that many tasks share its expansion.
     """
-    few = counted.where(f"copies <= {LARGE_GROUP_ROWS}").withColumn(name, F.expr("explode(sequence(1L, copies))"))
-    runs = (
-        counted.where(f"copies > {LARGE_GROUP_ROWS}")
-        .withColumn("_length", F.expr(f"greatest({LARGE_GROUP_ROWS} div 5, ceil(sqrt(copies)))"))
-        .withColumn("_first", F.expr("explode(sequence(1L, copies, _length))"))
-        .repartition(shuffle_width(counted.sparkSession), "_first", *counted.columns)
+    copies, first, length = F.col("copies"), F.col("_first"), F.col("_length")
+    one = F.lit(1).cast("bigint")
+    few = counted.where(copies <= LARGE_GROUP_ROWS).withColumn(name, F.explode(F.sequence(one, copies)))
+    many = (
+        counted.where(copies > LARGE_GROUP_ROWS)
+        .withColumn("_length", F.greatest(F.lit(SHORTEST_RUN), F.ceil(F.sqrt(copies))))
+        .withColumn("_first", F.explode(F.sequence(one, copies, length)))
+        .repartition(shuffle_width(counted.sparkSession), first, *counted.columns)
+        .withColumn(name, F.explode(F.sequence(first, F.least(first + length - 1, copies))))
+        .drop("_length", "_first")
     )
-    many = runs.withColumn(name, F.expr("explode(sequence(_first, least(_first + _length - 1, copies)))"))
-    return few.unionByName(many.drop("_length", "_first")).drop("copies")
+    return few.unionByName(many).drop("copies")
 
 
 def _in_large_group(rows: DataFrame, identity: Sequence[str]) -> Column | None:
     """A condition that holds for whole groups, among them the large ones; None if there are none."""
-    sample = rows.select(*identity).sample(min(1.0, SAMPLED_ROWS_PER_LARGE_GROUP / LARGE_GROUP_ROWS), seed=0)
-    seen = sample.groupBy(fingerprint(identity).alias("fingerprint")).count()
-    large = seen.where(F.col("count") >= SAMPLED_ROWS_PER_LARGE_GROUP).take(MAX_LISTED_GROUPS + 1)
+    large = (
+        rows.select(*identity)
+        .sample(min(1.0, SAMPLED_ROWS_PER_LARGE_GROUP / LARGE_GROUP_ROWS), seed=0)
+        .groupBy(fingerprint(identity).alias("fingerprint"))
+        .count()
+        .where(F.col("count") >= SAMPLED_ROWS_PER_LARGE_GROUP)
+        .take(MAX_LISTED_GROUPS + 1)
+    )
     if len(large) > MAX_LISTED_GROUPS:
         return F.lit(True)
     return fingerprint(identity).isin([row.fingerprint for row in large]) if large else None
+
+
+def _number_by_window(
+    rows: DataFrame, identity: Sequence[str], ordering: Sequence[Column], name: str, clustered: bool
+) -> DataFrame:
+    # The fingerprint spreads rows that share the first column, and settles most comparisons in the sort.
+    leading = [identity[0], "_fingerprint"]
+    rows = rows.withColumn("_fingerprint", fingerprint(identity))
+    if clustered:
+        rows = rows.repartitionByRange(*leading)
+    position = F.row_number().over(Window.partitionBy(*leading, *identity[1:]).orderBy(*ordering))
+    return rows.withColumn(name, position.cast("bigint")).drop("_fingerprint")
+
+
+def _number_by_counting(rows: DataFrame, identity: Sequence[str], ordering: Sequence[Column], name: str) -> DataFrame:
+    """Count each distinct row, give it the block of numbers after those of the rows before it, and expand it."""
+    variants = sliced_by_range(histogram(rows, rows.columns), [*identity, *ordering])
+    placed = running_totals(variants, identity, ordering, ["copies"])
+    return expand_copies(placed, name).select(*rows.columns, (F.col("copies_before") + F.col(name)).alias(name))

@@ -7,22 +7,32 @@ own slice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import any_of, sums_of
 from meterlake.operators.combine import join_null_safe
 from meterlake.sources.scratch import materialize
 
 SLICE = "_slice"
 SLICES_PER_LOG_UNIT = 128
 
+# A position in a group's ascending order, counted from 1, as a function of the group's number of values.
+Position = Callable[[Column], Column]
+
+
+def histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Collapse the rows that are equal in ``columns`` into one, with their number as ``copies``."""
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
 
 def sliced_by_magnitude(rows: DataFrame, value: str, resolution: int = SLICES_PER_LOG_UNIT) -> DataFrame:
     """Slice a numeric order on a logarithmic scale, which suits amounts and needs no look at the data."""
-    number = f"nanvl(CAST({value} AS double), double('inf'))"
-    return rows.withColumn(SLICE, F.expr(f"floor(signum({number}) * log1p(abs({number})) * {resolution})"))
+    number = F.nanvl(F.col(value).cast("double"), F.lit(math.inf))
+    return rows.withColumn(SLICE, F.floor(F.signum(number) * F.log1p(F.abs(number)) * resolution))
 
 
 def sliced_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -35,52 +45,53 @@ def running_totals(
     keys: Sequence[str],
     order: Sequence[Column | str],
     weights: Sequence[str],
-    wanted: str = "true",
+    wanted: Column | str = "true",
 ) -> DataFrame:
     """For each weight ``w``, add ``w_before``, its sum over the group's earlier rows, and ``w_total``.
 
-    ``wanted`` is a SQL condition on ``w``, ``w_before`` and ``w_total`` that selects rows. It must hold for a
-    run of rows whenever it holds for one of them, so that whole slices can be discarded without being sorted.
+    ``wanted`` is a condition on ``w``, ``w_before`` and ``w_total`` that selects rows. It must hold for a run of
+    rows whenever it holds for one of them, so that whole slices can be discarded without being sorted.
     """
     group = Window.partitionBy(*keys)
-    slices = sliced.groupBy(*keys, SLICE).agg(*(F.sum(weight).alias(weight) for weight in weights))
-    slices = slices.select(
-        "*",
-        *((F.sum(w).over(group.orderBy(SLICE)) - F.col(w)).alias(f"{w}_before") for w in weights),
-        *(F.sum(w).over(group).alias(f"{w}_total") for w in weights),
-    )
+    offsets = {}
+    for weight in weights:
+        offsets[f"{weight}_before"] = F.sum(weight).over(group.orderBy(SLICE)) - F.col(weight)
+        offsets[f"{weight}_total"] = F.sum(weight).over(group)
+    slices = sliced.groupBy(*keys, SLICE).agg(*sums_of(*weights)).withColumns(offsets)
     placed = join_null_safe(sliced, slices.where(wanted).drop(*weights), [*keys, SLICE])
 
     so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = {f"{w}_before": F.col(f"{w}_before") + F.sum(w).over(so_far) - F.col(w) for w in weights}
+    before = {
+        f"{weight}_before": F.col(f"{weight}_before") + F.sum(weight).over(so_far) - F.col(weight) for weight in weights
+    }
     return placed.withColumns(before).where(wanted).drop(SLICE)
 
 
-def histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Collapse the rows that are equal in ``columns`` into one, with their number as ``copies``."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-
-
 def order_statistics(
-    counted: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, str]
+    counted: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
 ) -> DataFrame:
     """Pick the values at given positions of each group's ascending order, skipping nulls.
 
-    ``counted`` is a ``histogram`` of the keys and the value. ``positions`` maps each output column to a
-    position from 1, as SQL in which ``{n}`` stands for the group's number of values, returned as ``value_count``.
+    ``counted`` is a ``histogram`` of the keys and the value. The result has one row per group, with its
+    ``value_count`` and a column for each of the ``positions``.
     """
     covers = {
-        name: f"({position.format(n='copies_total')}) - copies_before BETWEEN 1 AND copies"
+        name: (position(F.col("copies_total")) - F.col("copies_before")).between(1, F.col("copies"))
         for name, position in positions.items()
     }
-    sliced = sliced_by_magnitude(counted.where(F.col(value).isNotNull()), value)
-    picked = running_totals(sliced, keys, [value], ["copies"], wanted=" OR ".join(covers.values()))
+    sliced = sliced_by_magnitude(counted.where(F.isnotnull(value)), value)
+    picked = running_totals(sliced, keys, [value], ["copies"], wanted=any_of(covers.values()))
     return picked.groupBy(*keys).agg(
         F.max("copies_total").alias("value_count"),
-        *(F.expr(f"max(IF({condition}, {value}, NULL)) AS {name}") for name, condition in covers.items()),
+        *(F.max(F.when(condition, F.col(value))).alias(name) for name, condition in covers.items()),
     )
 
 
-def percentile_position(percent: int) -> str:
-    """The position of a nearest-rank percentile, ``ceil(percent * n / 100)``, in integer arithmetic."""
-    return f"({percent} * {{n}} + 99) div 100"
+def percentile_position(percent: int) -> Position:
+    """The position of a nearest-rank percentile. For 50 it is the middle one, or the lower of the middle two."""
+    return lambda count: F.ceil(count * percent / 100)
+
+
+def upper_middle_position(count: Column) -> Column:
+    """The middle position, or the upper of the middle two."""
+    return F.floor(count / 2) + 1

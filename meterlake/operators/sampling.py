@@ -32,18 +32,22 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     The sample is the rows with the smallest draws. As in Meng, "Scalable Simple Random Sampling and Stratified
     Sampling" (2013), rows whose draw is far too large are discarded first, and only the rest are ranked.
     """
-    sizes, seen = materialize_measured(
-        rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")), strata=F.count("*")
+    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    sizes, measured = materialize_measured(sizes, strata=F.count("*"))
+    sized = join_null_safe(_with_draws(rows, seed), broadcast_if_small(sizes, measured["strata"]), strata)
+
+    quota = F.ceil(F.col("stratum_rows") / one_in)
+    expected_rank = F.col("_draw") * F.col("stratum_rows")
+    margin = SHORTFALL_EXPONENT + F.sqrt(SHORTFALL_EXPONENT * (SHORTFALL_EXPONENT + 2 * quota))
+    candidates = materialize(sized.where(expected_rank < quota + margin))
+
+    drawn = running_totals(
+        candidates.withColumns({"_rows": F.lit(1), SLICE: F.floor(expected_rank / CANDIDATES_PER_SLICE)}),
+        keys=[*strata, "stratum_rows"],
+        order=["_draw", *rows.columns],
+        weights=["_rows"],
+        wanted=F.col("_rows_before") < quota,
     )
-    sized = join_null_safe(_with_draws(rows, seed), broadcast_if_small(sizes, seen["strata"]), strata)
-
-    quota = f"((stratum_rows + {one_in - 1}) div {one_in})"
-    margin = f"{SHORTFALL_EXPONENT} + sqrt({SHORTFALL_EXPONENT} * ({SHORTFALL_EXPONENT} + 2 * {quota}))"
-    candidates = materialize(sized.where(f"_draw * stratum_rows < {quota} + {margin}"))
-
-    sliced = candidates.selectExpr("*", "1L AS _one", f"floor(_draw * stratum_rows / {CANDIDATES_PER_SLICE}) AS {SLICE}")
-    order = ["_draw", *rows.columns]
-    drawn = running_totals(sliced, [*strata, "stratum_rows"], order, ["_one"], wanted=f"_one_before < {quota}")
     return drawn.select(*strata, "stratum_rows", *(name for name in rows.columns if name not in strata))
 
 

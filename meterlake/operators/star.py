@@ -102,10 +102,15 @@ def vendor_month_indicators(trips: DataFrame) -> DataFrame:
 
     Anomalous trips and invalid payments count, so the mean ticket is not the revenue divided by the trips.
     """
-    figures = valid(trips).groupBy("vendor_id", PICKUP_MONTH).agg(
-        F.count("*").alias("total_trips"),
-        F.sum("valid_revenue").alias("total_valid_revenue"),
-        F.avg("total_amount").alias("avg_ticket"),
-        F.avg("trip_distance").alias("avg_distance"),
+    return (
+        valid(trips)
+        .groupBy("vendor_id", PICKUP_MONTH)
+        .agg(
+            F.count("*").alias("total_trips"),
+            F.sum("valid_revenue").alias("total_valid_revenue"),
+            F.avg("total_amount").alias("avg_ticket"),
+            F.avg("trip_distance").alias("avg_distance"),
+        )
+        .withColumn("year_month", clock.month_key(PICKUP_MONTH))
+        .select(*INDICATORS.columns)
     )
-    return figures.withColumn("year_month", clock.month_key(PICKUP_MONTH)).select(*INDICATORS.columns)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_label
 from meterlake.jobs import bootstrap, lookup, restate, silver
-from meterlake.operators.combine import stack
+from meterlake.operators.combine import union_all
 from meterlake.operators.labels import in_file_month, with_labels, with_revenue
 from meterlake.plans.rehearsal import Rehearsal
-from meterlake.schemas import PICKUP, PICKUP_MONTH
+from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH
 
 
 def bootstrap_layers(spark: SparkSession, extract_folder: str) -> DataFrame:
@@ -46,12 +47,17 @@ def enforce_write_constraints(spark: SparkSession, extract_folder: str) -> DataF
     run.fill_lookup()
     labelled = with_revenue(with_labels(run.extract.records()), run.extract.payment_codes())
     everything = labelled.withColumn(PICKUP_MONTH, month_label(PICKUP))
-    outcomes = {
-        "silver_filtered": silver.offer(run.lake, everything.where(in_file_month()), run.raw_months),
-        "silver_unfiltered": silver.offer(run.lake, everything, run.raw_months),
-        "lookup": lookup.apply_edits(run.lake, run.extract.payment_code_edits()),
-    }
-    return stack(
-        outcome.selectExpr(f"'{attempt}' AS attempt", f"CAST({outcome.columns[0]} AS string) AS batch", *outcome.columns[1:])
-        for attempt, outcome in outcomes.items()
+    filtered = silver.offer(run.lake, everything.where(in_file_month()), run.raw_months)
+    unfiltered = silver.offer(run.lake, everything, run.raw_months)
+    edits = lookup.apply_edits(run.lake, run.extract.payment_code_edits())
+    return union_all(
+        [
+            _attempt("silver_filtered", filtered, batch=FILE_MONTH),
+            _attempt("silver_unfiltered", unfiltered, batch=FILE_MONTH),
+            _attempt("lookup", edits, batch="batch_id"),
+        ]
     )
+
+
+def _attempt(name: str, verdicts: DataFrame, batch: str) -> DataFrame:
+    return verdicts.select(F.lit(name).alias("attempt"), F.col(batch).cast("string").alias("batch"), "*").drop(batch)

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.jobs import bronze
+from meterlake.logs import log_rows
 from meterlake.plans.rehearsal import Rehearsal
 from meterlake.schemas import FILE_MONTH
-from meterlake.session import concurrently, log_rows
-from meterlake.sources.landing import LandingZone
 from meterlake.sources.scratch import materialize
 
 
@@ -31,36 +30,34 @@ def load_drifted_files(spark: SparkSession, extract_folder: str) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, extract_folder: str) -> DataFrame:
-    """Take only the finished later files that bronze lacks, and say what became of each file that it holds."""
+    """Take only the finished later files that bronze lacks, and say what became of each file that it holds.
+
+    The load runs twice, and finds nothing new the second time.
+    """
     run = Rehearsal(spark, extract_folder)
-    landing = _await_later_files(run)
+    landing = run.land_later_files_during(run.fill_bronze)
     report = bronze.load(run.lake, landing)
-    repeated = bronze.load(run.lake, landing)
-    action = _action(loaded=report.added, skipped=repeated.skipped)
+    bronze.load(run.lake, landing)
+    action = _action(loaded=report.added, skipped=report.skipped)
     return bronze.file_totals(run.lake).select("source_file", FILE_MONTH, action, "row_count", "billed_total")
 
 
 def force_reload_bronze(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Force the finished later files in, and compare each month's rows before and after."""
     run = Rehearsal(spark, extract_folder)
-    landing = _await_later_files(run)
+    landing = run.land_later_files_during(run.fill_bronze)
     before = materialize(bronze.file_totals(run.lake).selectExpr(FILE_MONTH, "row_count AS rows_before"))
     report = bronze.load(run.lake, landing, force=True)
-    return bronze.file_totals(run.lake).join(before, FILE_MONTH, "left").select(
+    compared = bronze.file_totals(run.lake).join(before, FILE_MONTH, "left")
+    return compared.select(
         FILE_MONTH,
         _action(replaced=report.replaced, added=report.added),
-        F.expr("coalesce(rows_before, 0) AS rows_before"),
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
         F.col("row_count").alias("rows_after"),
         "billed_total",
     )
 
 
-def _await_later_files(run: Rehearsal) -> LandingZone:
-    """Fill bronze with the first editions while the later files, finished or not, land."""
-    _, landing = concurrently(run.spark, run.fill_bronze, lambda: run.land(run.extract.incoming_trips()))
-    return landing
-
-
 def _action(**months_by_action: list[str]) -> Column:
     taken = [F.when(F.col(FILE_MONTH).isin(months), action) for action, months in months_by_action.items()]
     return F.coalesce(*taken, F.lit("untouched")).alias("action")

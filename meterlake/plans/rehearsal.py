@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ class Rehearsal:
 
     @cached_property
     def raw_months(self) -> list[str]:
+        """The months that have a first edition."""
         return months_in(self.extract.raw_trips(), "file_month")
 
     @cached_property
@@ -43,22 +45,37 @@ class Rehearsal:
         legacy = self.extract.legacy_trips()
         return self.land(legacy.where(~legacy.file_month.isin(self.raw_months)), self.extract.raw_trips())
 
+    def land_later_files_during(self, preparation: Callable[[], None]) -> LandingZone:
+        """Land the later files, finished or not, while one of the ``fill_`` steps prepares the lake."""
+        _, landing = concurrently(self.spark, preparation, lambda: self.land(self.extract.incoming_trips()))
+        return landing
+
     def fill_lookup(self) -> None:
+        """Store the extract's payment lookup."""
         self.lake.payment_lookup.overwrite(self.extract.payment_codes())
 
     def fill_bronze(self) -> None:
+        """Store the first edition of every month in bronze."""
         bronze.store(self.lake, self.extract.records(), self.raw_months)
 
     def fill_silver(self) -> None:
         """Store the payment lookup, and the first edition of every month in silver."""
-        self.fill_lookup()
-        silver.store(self.lake, self.extract.records(), self.raw_months)
+        _, months = concurrently(self.spark, self.fill_lookup, lambda: self.raw_months)
+        silver.store(self.lake, self.extract.records(), months)
+
+    def fill_fact(self) -> None:
+        """Fill silver, and build the dimensions and the fact from it."""
+        self.fill_silver()
+        gold.rebuild_dimensions(self.lake)
+        gold.load_fact(self.lake)
 
     def fill_gold(self) -> None:
+        """Fill silver, and build all of gold from it."""
         self.fill_silver()
         gold.build(self.lake)
 
     def fill_all_layers(self) -> None:
+        """Let bronze, silver and gold hold the first editions."""
         concurrently(self.spark, self.fill_bronze, self.fill_gold)
 
     def update_silver(self) -> None:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.jobs import bronze, gold, monthly, reconcile, silver
+from meterlake.jobs import bootstrap, bronze, catch_up, gold, monthly, reconcile, silver
 from meterlake.plans.rehearsal import Rehearsal
 from meterlake.session import concurrently
+from meterlake.sources.lake import Lake
 
 
 def backfill_all_layers(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Take every monthly file through an empty lake in one run, and set the layers' figures side by side."""
     run = Rehearsal(spark, extract_folder)
+    bootstrap.create_layers(run.lake)
     _, landing = concurrently(spark, run.fill_lookup, lambda: run.land(run.extract.raw_trips()))
     months = landing.months()
     monthly.run(run.lake, landing, months)
@@ -21,7 +24,7 @@ def backfill_all_layers(spark: SparkSession, extract_folder: str) -> DataFrame:
 def run_month(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Do the scheduled run for each finished later file, and for the earliest twice; return the indicators."""
     run = Rehearsal(spark, extract_folder)
-    _, landing = concurrently(spark, run.fill_all_layers, lambda: run.land(run.extract.incoming_trips()))
+    landing = run.land_later_files_during(run.fill_all_layers)
     months = landing.months()
     for month in months + months[:1]:
         monthly.run(run.lake, landing, [month])
@@ -30,8 +33,25 @@ def run_month(spark: SparkSession, extract_folder: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Rows per layer and month when bronze has all the later files, silver the earliest and the fact none."""
+    return reconcile.rows_per_layer(_lagging_lake(spark, extract_folder))
+
+
+def catch_up_layers(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """Let layers that lag behind bronze find and reload their stale months; show which, and what they then hold."""
+    lake = _lagging_lake(spark, extract_folder)
+    reloaded = catch_up.run(lake)
+    month = F.col("year_month")
+    return reconcile.monthly_figures(lake).select(
+        month,
+        month.isin(reloaded.silver).alias("silver_reloaded"),
+        month.isin(reloaded.fact).alias("fact_reloaded"),
+        *reconcile.USUAL_FIGURES,
+    )
+
+
+def _lagging_lake(spark: SparkSession, extract_folder: str) -> Lake:
     run = Rehearsal(spark, extract_folder)
-    _, landing = concurrently(spark, run.fill_all_layers, lambda: run.land(run.extract.incoming_trips()))
+    landing = run.land_later_files_during(run.fill_all_layers)
     bronze.load(run.lake, landing, force=True)
     silver.build(run.lake, landing.months()[:1])
-    return reconcile.rows_per_layer(run.lake)
+    return run.lake

@@ -6,74 +6,111 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import clock
+from meterlake.functions.columns import fan_out, sum_or_zero, sum_where
 from meterlake.functions.rules import LONGEST_PLAUSIBLE_MINUTES
 from meterlake.operators.labels import ordinary, routed, valid
 from meterlake.schemas import DROPOFF, PICKUP, PICKUP_MONTH, ROUTE
 
 
-def weekly_rhythm(trips: DataFrame) -> DataFrame:
+def weekday_hour_profile(trips: DataFrame) -> DataFrame:
     """Trips, ticket, duration and speed by weekday and hour of pickup, without the anomalous trips."""
-    moving = "FILTER (WHERE trip_distance > 0 AND trip_duration_minutes > 0)"
-    slots = ordinary(trips).groupBy(
-        clock.weekday_name("pickup_date").alias("day_of_week"),
-        F.hour(PICKUP).alias("pickup_hour"),
-        clock.is_weekend("pickup_date").alias("is_weekend"),
-    )
-    return slots.agg(
-        F.count("*").alias("trips"),
-        F.avg("total_amount").alias("avg_ticket"),
-        F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
-        F.expr(f"sum(trip_distance) {moving} / (sum(trip_duration_minutes) {moving} / 60) AS speed_mph"),
+    is_moving = "trip_distance > 0 AND trip_duration_minutes > 0"
+    hours_moving = sum_where("trip_duration_minutes", is_moving) / 60
+    return (
+        ordinary(trips)
+        .groupBy(
+            clock.weekday_name("pickup_date").alias("day_of_week"),
+            F.hour(PICKUP).alias("pickup_hour"),
+            clock.is_weekend("pickup_date").alias("is_weekend"),
+        )
+        .agg(
+            F.count("*").alias("trips"),
+            F.avg("total_amount").alias("avg_ticket"),
+            F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+            (sum_where("trip_distance", is_moving) / hours_moving).alias("speed_mph"),
+        )
     )
 
 
-def busiest_routes(trips: DataFrame, per_month: int = 10) -> DataFrame:
+def top_routes(trips: DataFrame, per_month: int = 10) -> DataFrame:
     """The routes with the most trips in each month. Each task passes on only its own leaders to be ranked."""
-    routes = routed(valid(trips)).groupBy(PICKUP_MONTH, *ROUTE).agg(
-        F.count("*").alias("trips"),
-        F.expr("coalesce(sum(valid_revenue), 0) AS valid_revenue"),
-        F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+    busiest_first = Window.partitionBy(PICKUP_MONTH).orderBy(F.desc("trips"), *ROUTE)
+    return (
+        routed(valid(trips))
+        .groupBy(PICKUP_MONTH, *ROUTE)
+        .agg(
+            F.count("*").alias("trips"),
+            sum_or_zero("valid_revenue").alias("valid_revenue"),
+            F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
+        )
+        .withColumn("route_rank", F.row_number().over(busiest_first))
+        .where(F.col("route_rank") <= per_month)
+        .select(PICKUP_MONTH, "route_rank", *ROUTE, "trips", "valid_revenue", "avg_duration_minutes")
     )
-    rank = F.row_number().over(Window.partitionBy(PICKUP_MONTH).orderBy(F.desc("trips"), *ROUTE))
-    ranked = routes.select(PICKUP_MONTH, rank.alias("route_rank"), *routes.columns[1:])
-    return ranked.where(F.col("route_rank") <= per_month)
 
 
-def net_flow(trips: DataFrame) -> DataFrame:
+def zone_net_flow(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per zone and hour of day, and the surplus of cabs that builds up from midnight."""
-    ends = valid(trips).selectExpr(
-        f"stack(2, pu_location_id, hour({PICKUP}), false, do_location_id, hour({DROPOFF}), true) "
-        "AS (location_id, hour_of_day, arrives)"
-    )
-    hourly = ends.where("location_id IS NOT NULL").groupBy("location_id", "hour_of_day").agg(
-        F.expr("count_if(NOT arrives) AS departures"),
-        F.expr("count_if(arrives) AS arrivals"),
-        F.expr("count_if(arrives) - count_if(NOT arrives) AS net_arrivals"),
+    both_ends = fan_out(
+        {"location_id": "pu_location_id", "hour_of_day": F.hour(PICKUP), "arrives": F.lit(False)},
+        {"location_id": "do_location_id", "hour_of_day": F.hour(DROPOFF), "arrives": F.lit(True)},
     )
     since_midnight = Window.partitionBy("location_id").orderBy("hour_of_day")
-    return hourly.withColumn("running_net", F.sum("net_arrivals").over(since_midnight))
+    return (
+        valid(trips)
+        .select(both_ends)
+        .where(F.isnotnull("location_id"))
+        .groupBy("location_id", "hour_of_day")
+        .agg(F.count_if(~F.col("arrives")).alias("departures"), F.count_if("arrives").alias("arrivals"))
+        .withColumn("net_arrivals", F.col("arrivals") - F.col("departures"))
+        .withColumn("running_net", F.sum("net_arrivals").over(since_midnight))
+    )
 
 
-def daily_peaks(trips: DataFrame) -> DataFrame:
+def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """The most trips under way at one instant of each date, and the first instant with that many.
 
-    This sweeps over pickups (+1) and dropoffs (-1). A trip that runs past midnight starts afresh there, which
-    makes dates independent. The sweep runs within each minute, and then over a date's 1,440 minutes.
+    This sweeps over the changes in the number of trips under way: first within each minute, and then over a
+    date's 1,440 minutes, so that no task sorts a whole day of trips.
     """
-    timed = valid(trips).where(F.col("trip_duration_minutes") <= LONGEST_PLAUSIBLE_MINUTES)
-    midnight = f"CAST(CAST({DROPOFF} AS date) AS timestamp_ntz)"
-    events = timed.selectExpr(
-        f"stack(3, {PICKUP}, 1, {DROPOFF}, -1, {midnight}, int({midnight} > {PICKUP})) AS (instant, change)"
+    minute_so_far = Window.partitionBy("date_day", "minute").orderBy("instant")
+    day_so_far = Window.partitionBy("date_day").orderBy("minute")
+    # With the level negated, the least of these pairs is the highest level at its earliest instant.
+    peak = F.min(F.struct((-F.col("level")).alias("negated_level"), "instant")).alias("peak")
+
+    minutes = (
+        _changes_in_trips_under_way(trips)
+        .withColumns({"date_day": F.to_date("instant"), "minute": F.hour("instant") * 60 + F.minute("instant")})
+        .withColumn("level", F.sum("change").over(minute_so_far))
+        .groupBy("date_day", "minute")
+        .agg(F.sum("change").alias("change"), peak)
+    )
+    level_at_start = F.sum("change").over(day_so_far) - F.col("change")
+    return (
+        minutes.select("date_day", (level_at_start - F.col("peak.negated_level")).alias("level"), "peak.instant")
+        .groupBy("date_day")
+        .agg(peak)
+        .selectExpr("date_day", "-peak.negated_level AS peak_trips", "peak.instant AS peak_at")
+        .where(F.col("peak_trips") > 0)
     )
-    instants = events.where("change != 0").groupBy("instant").agg(F.sum("change").alias("change"))
-    instants = instants.selectExpr("*", "CAST(instant AS date) AS date_day", "unix_timestamp(instant) div 60 AS minute")
 
-    # A peak is kept as (-level, instant): the least of these is the highest level at its earliest.
-    level = F.sum("change").over(Window.partitionBy("date_day", "minute").orderBy("instant"))
-    minutes = instants.withColumn("depth", -level).groupBy("date_day", "minute").agg(
-        F.sum("change").alias("change"), F.min(F.struct("depth", "instant")).alias("peak")
+
+def _changes_in_trips_under_way(trips: DataFrame) -> DataFrame:
+    """The net ``change`` at each ``instant``: up by one for a pickup and down by one for a dropoff.
+
+    A trip that runs past midnight starts afresh there, so each date can be swept by itself, from zero.
+    """
+    last_midnight = F.to_date(DROPOFF).cast("timestamp_ntz")
+    events = fan_out(
+        {"instant": PICKUP, "change": F.lit(1)},
+        {"instant": DROPOFF, "change": F.lit(-1)},
+        {"instant": last_midnight, "change": (last_midnight > F.col(PICKUP)).cast("int")},
+    )
+    return (
+        valid(trips)
+        .where(F.col("trip_duration_minutes") <= LONGEST_PLAUSIBLE_MINUTES)
+        .select(events)
+        .where(F.col("change") != 0)
+        .groupBy("instant")
+        .agg(F.sum("change").alias("change"))
     )
-    carried = F.sum("change").over(Window.partitionBy("date_day").orderBy("minute")) - F.col("change")
-    peaks = minutes.select("date_day", (F.col("peak.depth") - carried).alias("depth"), "peak.instant")
-    days = peaks.groupBy("date_day").agg(F.min(F.struct("depth", "instant")).alias("peak"))
-    return days.where("peak.depth < 0").selectExpr("date_day", "-peak.depth AS peak_trips", "peak.instant AS peak_at")

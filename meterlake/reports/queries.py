@@ -11,28 +11,28 @@ from meterlake.sources.extract import Extract
 
 def indicator_rollup(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The monthly indicators with subtotals per vendor and per month, and a grand total."""
-    return revenue.indicators_with_subtotals(Extract(spark, extract_folder).priced_trips())
+    return revenue.indicator_rollup(Extract(spark, extract_folder).priced_trips())
 
 
 def vendor_share_trend(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Each vendor's market share, monthly growth and revenue for the year to date."""
-    return revenue.market_shares(vendor_month_indicators(Extract(spark, extract_folder).priced_trips()))
+    return revenue.vendor_share_trend(vendor_month_indicators(Extract(spark, extract_folder).priced_trips()))
 
 
 def daily_indicators(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Trips and revenue for every calendar day, with or without data, and over its last seven days."""
-    return revenue.daily_figures(Extract(spark, extract_folder).priced_trips())
+    return revenue.daily_indicators(Extract(spark, extract_folder).priced_trips())
 
 
 def payment_mix(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Monthly trips, amount billed and tip rate per payment type."""
     extract = Extract(spark, extract_folder)
-    return revenue.payment_shares(extract.trips(), extract.payment_codes())
+    return revenue.payment_mix(extract.trips(), extract.payment_codes())
 
 
 def ticket_percentiles(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Exact medians and upper percentiles of ticket and distance per vendor and month."""
-    return robust.percentiles(Extract(spark, extract_folder).trips())
+    return robust.ticket_percentiles(Extract(spark, extract_folder).trips())
 
 
 def clipped_mean_distance(spark: SparkSession, extract_folder: str) -> DataFrame:
@@ -42,19 +42,19 @@ def clipped_mean_distance(spark: SparkSession, extract_folder: str) -> DataFrame
 
 def weekday_hour_profile(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Demand, ticket and speed by weekday and hour."""
-    return demand.weekly_rhythm(Extract(spark, extract_folder).trips())
+    return demand.weekday_hour_profile(Extract(spark, extract_folder).trips())
 
 
 def top_routes(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The ten busiest routes of each month, with their revenue and mean duration."""
-    return demand.busiest_routes(Extract(spark, extract_folder).priced_trips())
+    return demand.top_routes(Extract(spark, extract_folder).priced_trips())
 
 
 def zone_net_flow(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Where cabs pile up or run short over the day."""
-    return demand.net_flow(Extract(spark, extract_folder).trips())
+    return demand.zone_net_flow(Extract(spark, extract_folder).trips())
 
 
 def peak_concurrent_trips(spark: SparkSession, extract_folder: str) -> DataFrame:
     """The most trips under way at once on each day, a measure of the fleet needed."""
-    return demand.daily_peaks(Extract(spark, extract_folder).trips())
+    return demand.peak_concurrent_trips(Extract(spark, extract_folder).trips())

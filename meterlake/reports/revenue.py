@@ -6,81 +6,110 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_key
-from meterlake.operators import star
+from meterlake.functions.columns import sum_or_zero, sum_where, sums_of
 from meterlake.operators.labels import valid
+from meterlake.operators.star import UNKNOWN_PAYMENT_NAME, UNKNOWN_PAYMENT_TYPE
 from meterlake.schemas import PICKUP_MONTH
 from meterlake.sources.scratch import materialize
 
 MOVING_DAYS = 7
+# The levels of a cube over vendor and month, in the order of their grouping ids.
+GRAINS = ("vendor_month", "vendor", "month", "total")
 
 
-def indicators_with_subtotals(trips: DataFrame) -> DataFrame:
+def indicator_rollup(trips: DataFrame) -> DataFrame:
     """The indicators per vendor and month, per vendor, per month and in total, told apart by ``grain``.
 
     Trips are aggregated once, at the finest grain. Subtotals add up sums and counts, so means stay over trips.
     """
-    finest = valid(trips).groupBy("vendor_id", PICKUP_MONTH).agg(*_additive_figures())
-    subtotals = finest.withColumn("year_month", month_key(PICKUP_MONTH)).cube("vendor_id", "year_month").agg(
-        F.expr("array('vendor_month', 'vendor', 'month', 'total')[int(grouping_id())] AS grain"),
-        F.sum("trips").alias("total_trips"),
-        F.sum("revenue").alias("total_valid_revenue"),
-        F.expr("try_divide(sum(billed), sum(tickets)) AS avg_ticket"),
-        F.expr("try_divide(sum(miles), sum(distances)) AS avg_distance"),
+    subtotals = (
+        valid(trips)
+        .groupBy("vendor_id", PICKUP_MONTH)
+        .agg(*_additive_figures())
+        .withColumn("year_month", month_key(PICKUP_MONTH))
+        .cube("vendor_id", "year_month")
+        .agg(
+            F.lit(list(GRAINS))[F.grouping_id().cast("int")].alias("grain"),
+            F.sum("trips").alias("total_trips"),
+            F.sum("revenue").alias("total_valid_revenue"),
+            F.try_divide(F.sum("billed"), F.sum("tickets")).alias("avg_ticket"),
+            F.try_divide(F.sum("miles"), F.sum("distances")).alias("avg_distance"),
+        )
     )
     return subtotals.select("grain", *(name for name in subtotals.columns if name != "grain"))
 
 
-def market_shares(indicators: DataFrame) -> DataFrame:
+def vendor_share_trend(indicators: DataFrame) -> DataFrame:
     """Each vendor's share and rank in its month, growth on the month before, and revenue for the year so far."""
-    month = Window.partitionBy("year_month")
-    ordinal = F.expr("year_month div 100 * 12 + year_month % 100")
-    month_before = Window.partitionBy("vendor_id").orderBy(ordinal).rangeBetween(-1, -1)
-    year_so_far = Window.partitionBy("vendor_id", F.expr("year_month div 100")).orderBy("year_month")
+    trips, year = F.col("total_trips"), F.floor(F.col("year_month") / 100)
+    same_month = Window.partitionBy("year_month")
+    month_before = Window.partitionBy("vendor_id").orderBy(year * 12 + F.col("year_month") % 100).rangeBetween(-1, -1)
+    year_so_far = Window.partitionBy("vendor_id", year).orderBy("year_month")
     return indicators.select(
         "vendor_id",
         "year_month",
-        "total_trips",
-        (F.col("total_trips") / F.sum("total_trips").over(month)).alias("trip_share"),
-        F.rank().over(month.orderBy(F.desc("total_trips"))).alias("trip_rank"),
-        (F.col("total_trips") / F.sum("total_trips").over(month_before)).alias("growth_ratio"),
-        F.sum(F.expr("coalesce(total_valid_revenue, 0)")).over(year_so_far).alias("revenue_to_date"),
+        trips,
+        (trips / F.sum(trips).over(same_month)).alias("trip_share"),
+        F.rank().over(same_month.orderBy(trips.desc())).alias("trip_rank"),
+        (trips / F.sum(trips).over(month_before)).alias("growth_ratio"),
+        F.coalesce(F.sum("total_valid_revenue").over(year_so_far), F.lit(0)).alias("revenue_to_date"),
     )
 
 
-def daily_figures(trips: DataFrame) -> DataFrame:
+def daily_indicators(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean ticket for every date in the span of the trips, with seven-day moving figures."""
     days = materialize(valid(trips).groupBy("pickup_date").agg(*_additive_figures()))
-    calendar = days.selectExpr("explode(sequence(min(pickup_date), max(pickup_date))) AS date_day")
+    calendar = days.select(F.explode(F.sequence(F.min("pickup_date"), F.max("pickup_date"))).alias("date_day"))
     # Each day is sent to the dates whose week it lies in, which needs no window over the whole calendar.
-    weeks = days.selectExpr("*", f"posexplode(sequence(pickup_date, pickup_date + {MOVING_DAYS - 1})) AS (age, date_day)")
-    return calendar.join(weeks, "date_day", "left").groupBy("date_day").agg(
-        F.expr("coalesce(sum(trips) FILTER (WHERE age = 0), 0) AS total_trips"),
-        F.expr("coalesce(sum(revenue) FILTER (WHERE age = 0), 0) AS total_valid_revenue"),
-        F.expr("max(try_divide(billed, tickets)) FILTER (WHERE age = 0) AS avg_ticket"),
-        F.expr("coalesce(sum(trips), 0) AS trips_7d"),
-        F.expr("try_divide(sum(billed), sum(tickets)) AS avg_ticket_7d"),
+    week_ahead = F.sequence("pickup_date", F.date_add("pickup_date", MOVING_DAYS - 1))
+    is_own_day = "pickup_date = date_day"
+    return (
+        calendar.join(days.withColumn("date_day", F.explode(week_ahead)), "date_day", "left")
+        .groupBy("date_day")
+        .agg(
+            sum_or_zero("trips", where=is_own_day).alias("total_trips"),
+            sum_or_zero("revenue", where=is_own_day).alias("total_valid_revenue"),
+            F.try_divide(sum_where("billed", is_own_day), sum_where("tickets", is_own_day)).alias("avg_ticket"),
+            sum_or_zero("trips").alias("trips_7d"),
+            F.try_divide(F.sum("billed"), F.sum("tickets")).alias("avg_ticket_7d"),
+        )
     )
 
 
-def payment_shares(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Monthly trips, amount billed and tip rate per payment type. Unlisted codes share the unknown member."""
-    tippable = "FILTER (WHERE fare_amount > 0 AND tip_amount >= 0)"
-    per_code = valid(trips).groupBy(PICKUP_MONTH, "payment_type").agg(
-        F.count("*").alias("trips"),
-        F.sum("total_amount").alias("billed"),
-        F.expr(f"sum(tip_amount) {tippable} AS tips"),
-        F.expr(f"sum(fare_amount) {tippable} AS fares"),
-    )
-    member = F.expr(f"IF(payment_description IS NULL, {star.UNKNOWN_PAYMENT_TYPE}, payment_type)")
-    description = F.when(member == star.UNKNOWN_PAYMENT_TYPE, star.UNKNOWN_PAYMENT_NAME).otherwise(F.col("payment_description"))
-    per_member = per_code.join(lookup, "payment_type", "left").groupBy(
-        PICKUP_MONTH, member.alias("payment_type_id"), description.alias("payment_description")
+def payment_mix(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Monthly trips, amount billed and tip rate per payment type. Unlisted codes share the unknown member.
+
+    Trips are aggregated by their own code first, so only those few rows meet the lookup and its text.
+    """
+    can_be_tipped = "fare_amount > 0 AND tip_amount >= 0"
+    per_code = (
+        valid(trips)
+        .groupBy(PICKUP_MONTH, "payment_type")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("total_amount").alias("billed_total"),
+            sum_where("tip_amount", can_be_tipped).alias("tips"),
+            sum_where("fare_amount", can_be_tipped).alias("fares"),
+        )
     )
-    return per_member.agg(
-        F.sum("trips").alias("trips"),
-        (F.sum("trips") / F.sum(F.sum("trips")).over(Window.partitionBy(PICKUP_MONTH))).alias("trip_share"),
-        F.sum("billed").alias("billed_total"),
-        (F.sum("tips") / F.sum("fares")).alias("tip_rate"),
+    is_unknown = F.isnull("payment_description") | (F.col("payment_type") == UNKNOWN_PAYMENT_TYPE)
+    member = {
+        "payment_type_id": F.when(is_unknown, UNKNOWN_PAYMENT_TYPE).otherwise(F.col("payment_type")),
+        "payment_description": F.when(is_unknown, UNKNOWN_PAYMENT_NAME).otherwise(F.col("payment_description")),
+    }
+    return (
+        per_code.join(lookup, "payment_type", "left")
+        .withColumns(member)
+        .groupBy(PICKUP_MONTH, *member)
+        .agg(*sums_of("trips", "billed_total", "tips", "fares"))
+        .select(
+            PICKUP_MONTH,
+            *member,
+            "trips",
+            (F.col("trips") / F.sum("trips").over(Window.partitionBy(PICKUP_MONTH))).alias("trip_share"),
+            "billed_total",
+            (F.col("tips") / F.col("fares")).alias("tip_rate"),
+        )
     )
 
 

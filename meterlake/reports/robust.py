@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_key
-from meterlake.operators.combine import broadcast_if_small, join_null_safe, stack
+from meterlake.operators.combine import broadcast_if_small, join_null_safe, union_all
 from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram, order_statistics, percentile_position
 from meterlake.operators.star import INDICATOR_KEY
@@ -17,26 +19,27 @@ PERCENTILES = {"ticket": (50, 90, 99), "distance": (50, 99)}
 CLIPS_PER_JOB = 4
 
 
-def percentiles(trips: DataFrame) -> DataFrame:
+def ticket_percentiles(trips: DataFrame) -> DataFrame:
     """Exact nearest-rank ``PERCENTILES`` of the ticket and the distance, without gathering a group's values."""
-    measures = valid(trips).select(
-        "vendor_id",
-        month_key(PICKUP_MONTH).alias("year_month"),
-        F.col("total_amount").alias("ticket"),
-        F.col("trip_distance").alias("distance"),
+    values = (
+        _valid_by_month_key(trips)
+        .withColumnsRenamed({"total_amount": "ticket", "trip_distance": "distance"})
+        .unpivot(list(INDICATOR_KEY), list(PERCENTILES), "measure", "value")
     )
-    values = measures.unpivot(list(INDICATOR_KEY), list(PERCENTILES), "measure", "value")
     counted = materialize(histogram(values, values.columns))
 
     positions = {f"p{percent}": percentile_position(percent) for wanted in PERCENTILES.values() for percent in wanted}
     picked = order_statistics(counted, [*INDICATOR_KEY, "measure"], "value", positions)
-    return stack([picked, counted.where("measure = 'ticket'")]).groupBy(*INDICATOR_KEY).agg(
-        F.sum("copies").alias("total_trips"),
-        *(
-            F.expr(f"max(p{percent}) FILTER (WHERE measure = '{measure}') AS {measure}_p{percent}")
-            for measure, wanted in PERCENTILES.items()
-            for percent in wanted
-        ),
+    side_by_side = [
+        F.max(F.when(F.col("measure") == measure, F.col(f"p{percent}"))).alias(f"{measure}_p{percent}")
+        for measure, wanted in PERCENTILES.items()
+        for percent in wanted
+    ]
+    # The counts of one measure, nulls included, give the trips even of a group that has no value to pick.
+    return (
+        union_all([picked, counted.where("measure = 'ticket'")])
+        .groupBy(*INDICATOR_KEY)
+        .agg(F.sum("copies").alias("total_trips"), *side_by_side)
     )
 
 
@@ -46,13 +49,27 @@ def clipped_means(trips: DataFrame, measure: str = "trip_distance", deviations:
     Trips are read once, into counts per distinct value. What remains of a group is always an interval, so the
     state is one row per group, and all groups are clipped together until none loses a value.
     """
-    finite = valid(trips).where(f"abs({measure}) < double('inf')")
-    values = finite.select("vendor_id", month_key(PICKUP_MONTH).alias("year_month"), F.col(measure).alias("value"))
-    counted = materialize(histogram(values, values.columns))
+    finite = _valid_by_month_key(trips).where(F.abs(measure) < math.inf).withColumn("value", F.col(measure))
+    counted = materialize(histogram(finite, [*INDICATOR_KEY, "value"]))
+
+    groups, size = materialize_measured(_unclipped(counted), groups=F.count("*"))
+    while True:
+        for _ in range(CLIPS_PER_JOB):
+            groups = _clip(counted, broadcast_if_small(groups, size["groups"]), deviations)
+        groups, last_clip = materialize_measured(groups, shrunk=F.count_if("shrunk"))
+        if not last_clip["shrunk"]:
+            return groups.select(*INDICATOR_KEY, "value_count", "raw_mean", "kept_count", "clipped_mean", "rounds")
 
-    start = counted.groupBy(*INDICATOR_KEY).agg(
+
+def _valid_by_month_key(trips: DataFrame) -> DataFrame:
+    return valid(trips).withColumn("year_month", month_key(PICKUP_MONTH))
+
+
+def _unclipped(counted: DataFrame) -> DataFrame:
+    """Each group's state before any removal. Its endless ``reach`` makes the first clip only take its measure."""
+    return counted.groupBy(*INDICATOR_KEY).agg(
         F.sum("copies").alias("value_count"),
-        F.expr("sum(copies * value) / sum(copies) AS raw_mean"),
+        F.expr("sum(copies * value) / sum(copies)").alias("raw_mean"),
         # Sums of squares are taken around a typical value, where they lose no precision.
         F.percentile_approx("value", 0.5, 100).alias("origin"),
         F.sum("copies").alias("kept_count"),
@@ -60,35 +77,36 @@ def clipped_means(trips: DataFrame, measure: str = "trip_distance", deviations:
         F.max("value").alias("highest"),
         F.lit(0).alias("rounds"),
         F.lit(0.0).alias("clipped_mean"),
-        F.lit(float("inf")).alias("reach"),
+        F.lit(math.inf).alias("reach"),
     )
-    state, size = materialize_measured(start, groups=F.count("*"))
-    while True:
-        for _ in range(CLIPS_PER_JOB):
-            state = _clip(counted, broadcast_if_small(state, size["groups"]), deviations)
-        state, last = materialize_measured(state, shrunk=F.count_if("shrunk"))
-        if not last["shrunk"]:
-            return state.select(*INDICATOR_KEY, "value_count", "raw_mean", "kept_count", "clipped_mean", "rounds")
 
 
-def _clip(counted: DataFrame, state: DataFrame, deviations: float) -> DataFrame:
+def _clip(counted: DataFrame, groups: DataFrame, deviations: float) -> DataFrame:
     """Keep the remaining values within ``reach`` of the mean, and take the mean and reach of those."""
-    remaining = join_null_safe(counted, state, INDICATOR_KEY).where("value BETWEEN lowest AND highest")
-    carried = (*INDICATOR_KEY, "value_count", "raw_mean", "origin")
-    kept = remaining.where("abs(value - clipped_mean) <= reach").groupBy(*carried, "kept_count", "rounds").agg(
-        F.expr("sum(copies) AS n"),
-        F.expr("min(value) AS lowest"),
-        F.expr("max(value) AS highest"),
-        F.expr("sum(copies * (value - origin)) / sum(copies) AS shift"),
-        F.expr("sum(copies * pow(value - origin, 2)) / sum(copies) AS square"),
+    unchanged = (*INDICATOR_KEY, "value_count", "raw_mean", "origin")
+    kept = (
+        join_null_safe(counted, groups, INDICATOR_KEY)
+        .where("value BETWEEN lowest AND highest AND abs(value - clipped_mean) <= reach")
+        .groupBy(*unchanged, "rounds", F.col("kept_count").alias("count_before"))
+        .agg(
+            F.sum("copies").alias("kept_count"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.expr("sum(copies * (value - origin)) / sum(copies)").alias("mean_offset"),
+            F.expr("sum(copies * pow(value - origin, 2)) / sum(copies)").alias("mean_square"),
+        )
     )
-    return kept.selectExpr(
-        *carried,
+    shrunk = F.expr("kept_count < count_before")
+    variance = F.expr("mean_square - mean_offset * mean_offset")
+    # Equal values have no spread, and the rounding error of their mean must not remove them.
+    reach = F.when(F.expr("lowest < highest") & (variance > 0), deviations * F.sqrt(variance)).otherwise(math.inf)
+    return kept.select(
+        *unchanged,
+        "kept_count",
         "lowest",
         "highest",
-        "n < kept_count AS shrunk",
-        "rounds + int(n < kept_count) AS rounds",
-        "n AS kept_count",
-        "origin + shift AS clipped_mean",
-        f"IF(lowest < highest AND square > shift * shift, {deviations} * sqrt(square - shift * shift), double('inf')) AS reach",
+        shrunk.alias("shrunk"),
+        (F.col("rounds") + shrunk.cast("int")).alias("rounds"),
+        F.expr("origin + mean_offset").alias("clipped_mean"),
+        reach.alias("reach"),
     )

@@ -58,17 +58,11 @@ CHARGES = (
     "cbd_congestion_fee",
 )
 
+# What a rider would call the same ride, whatever it was billed.
+RIDE = ("vendor_id", PICKUP, DROPOFF, *ROUTE)
+
 # Trips carry no id. Two that agree in these columns cannot be told apart and are numbered instead.
-IDENTITY = (
-    "vendor_id",
-    PICKUP,
-    DROPOFF,
-    *ROUTE,
-    "payment_type",
-    "passenger_count",
-    "trip_distance",
-    "total_amount",
-)
+IDENTITY = (*RIDE, "payment_type", "passenger_count", "trip_distance", "total_amount")
 
 SILVER_COLUMNS = {
     **TRIP_COLUMNS,
@@ -108,7 +102,11 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place, its columns in order, and the constraints that every write must keep."""
+    """A table's place, its columns in order with their SQL types, and the constraints that every write must keep.
+
+    ``required`` columns may not be null and ``key`` may not repeat. A table with a ``month_column`` is partitioned
+    by it and replaced a month at a time; any other is replaced whole.
+    """
 
     layer: str
     name: str
@@ -117,6 +115,10 @@ class TableSpec:
     key: tuple[str, ...] = ()
     month_column: str | None = None
 
+    @property
+    def qualified_name(self) -> str:
+        return f"{self.layer}.{self.name}"
+
 
 BRONZE_TRIPS = TableSpec(
     "bronze",
@@ -193,3 +195,16 @@ CHECK_RESULTS = TableSpec(
         "passed": "boolean",
     },
 )
+
+# The tables that the monthly run keeps, in the order in which they depend on each other.
+CORE_TABLES = (
+    BRONZE_TRIPS,
+    PAYMENT_LOOKUP,
+    SILVER_TRIPS,
+    DIM_DATE,
+    DIM_VENDOR,
+    DIM_PAYMENT_TYPE,
+    FACT_TRIPS,
+    INDICATORS,
+    CHECK_RESULTS,
+)

@@ -1,20 +1,17 @@
-"""The Spark session, and small helpers for running and reporting jobs on it."""
+"""The Spark session, and running independent actions on it side by side."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
-log = logging.getLogger("meterlake")
 
-MAX_CONCURRENT_JOBS = 16
-MAX_LOGGED_ROWS = 200
+MAX_CONCURRENT_ACTIONS = 16
 
 # These only affect speed. Every job gives the same results on a session built elsewhere.
 SESSION_SETTINGS = {
@@ -24,14 +21,16 @@ SESSION_SETTINGS = {
     # A task sees few months, so it can keep a file open for each instead of sorting its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No job ships Python code to executors, so sessions can share their generated classes.
+    # A run through all layers generates several hundred classes, and the next month or batch needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job ships code to the executors, so a stream's session can share those classes too.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
+    """Get or create a session, with ``settings`` over the defaults. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("meterlake").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -43,15 +42,6 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def log_rows(title: str, summary: DataFrame, level: int = logging.INFO) -> None:
-    """Write a short summary table to the log, one line per row."""
-    rows = summary.take(MAX_LOGGED_ROWS + 1)
-    for row in rows[:MAX_LOGGED_ROWS]:
-        log.log(level, "%s: %s", title, row.asDict())
-    if len(rows) > MAX_LOGGED_ROWS:
-        log.log(level, "%s: further rows are not logged", title)

@@ -12,9 +12,14 @@ from meterlake.operators.labels import label_trips, with_revenue
 from meterlake.schemas import FILE_MONTH, PAYMENT_LOOKUP, PUBLISHED_COLUMNS, ddl
 
 
-def as_records(published: DataFrame) -> DataFrame:
+def as_delivered(table: DataFrame) -> DataFrame:
+    """Rows of an extract's trip table as a scan of their landed files would give them."""
+    return table.withColumnRenamed("file_month", FILE_MONTH)
+
+
+def as_records(table: DataFrame) -> DataFrame:
     """Rows of an extract's trip table as bronze would hold them: conformed, with their file's month."""
-    return conform(published.withColumnRenamed("file_month", FILE_MONTH), keep=[FILE_MONTH])
+    return conform(as_delivered(table), keep=[FILE_MONTH])
 
 
 @dataclass(frozen=True)
@@ -41,6 +46,7 @@ class Extract:
         return self.spark.read.parquet(f"{self.folder}/legacy_trips.parquet")
 
     def payment_codes(self) -> DataFrame:
+        """The payment lookup that goes with these files."""
         return self._read("payment_codes", PAYMENT_LOOKUP.columns)
 
     def payment_code_edits(self) -> DataFrame:

@@ -6,7 +6,14 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme, from that system's root, and without a closing slash."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     system, target = _resolve(spark, path)
     return system.exists(target)
 
@@ -17,6 +24,12 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(target) or ())
 
 
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """When each path that matches a glob was last changed, in milliseconds since 1970, by base name."""
+    system, target = _resolve(spark, pattern)
+    return {status.getPath().getName(): status.getModificationTime() for status in system.globStatus(target) or ()}
+
+
 def change_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """The modification time and total size of a file or folder, to notice that it was delivered again."""
     system, target = _resolve(spark, path)
@@ -24,7 +37,7 @@ def change_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and its parents."""
+    """Create an empty marker file, and its parents, unless it is there already."""
     system, target = _resolve(spark, path)
     system.createNewFile(target)
 

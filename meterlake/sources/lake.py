@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 from meterlake import schemas
 from meterlake.schemas import TableSpec
+from meterlake.sources import files
 from meterlake.sources.scratch import scratch_path
-from meterlake.sources.tables import BatchLog, MonthlyTable, SnapshotTable, Table, sql_text
+from meterlake.sources.tables import MonthlyTable, SnapshotTable, Table, sql_text, table_class
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -26,10 +27,11 @@ class Lake:
         if not re.fullmatch(r"[a-z0-9_]*", prefix):
             raise ValueError(f"a namespace prefix takes lower-case letters, digits and _, got {prefix!r}")
         self.spark = spark
-        self.root = root.rstrip("/")
+        # The catalog would take a relative location to lie in its own warehouse folder.
+        self.root = files.absolute(spark, root)
         self.prefix = prefix
         self._layers: set[str] = set()
-        self._tables: dict[tuple[str, str], Table] = {}
+        self._tables: dict[str, Table] = {}
         self._lock = threading.Lock()
 
     @classmethod
@@ -46,13 +48,18 @@ class Lake:
         return name
 
     def table(self, spec: TableSpec) -> Table:
+        """The table that a spec describes. It is empty if nothing was ever written to it."""
         with self._lock:
-            if (spec.layer, spec.name) not in self._tables:
+            if spec.qualified_name not in self._tables:
                 name = f"{self.namespace(spec.layer)}.{spec.name}"
-                table = _kind_of(spec)(self.spark, spec, name, f"{self.root}/{spec.layer}/{spec.name}")
+                table = table_class(spec)(self.spark, spec, name, self._location(spec))
                 table.attach()
-                self._tables[spec.layer, spec.name] = table
-            return self._tables[spec.layer, spec.name]
+                self._tables[spec.qualified_name] = table
+            return self._tables[spec.qualified_name]
+
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether the lake has a folder for a table. Unlike ``table``, this creates nothing."""
+        return files.exists(self.spark, self._location(spec))
 
     @property
     def bronze(self) -> MonthlyTable:
@@ -90,8 +97,5 @@ class Lake:
     def check_results(self) -> SnapshotTable:
         return self.table(schemas.CHECK_RESULTS)
 
-
-def _kind_of(spec: TableSpec) -> type[Table]:
-    if not spec.month_column:
-        return SnapshotTable
-    return BatchLog if "batch_id" in spec.columns else MonthlyTable
+    def _location(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.layer}/{spec.name}"

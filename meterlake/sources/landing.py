@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import MissingFileError
 from meterlake.months import MONTH_PATTERN, checked_months
+from meterlake.operators.combine import union_all
+from meterlake.operators.conform import conform
 from meterlake.schemas import FILE_MONTH
 from meterlake.session import concurrently
 from meterlake.sources import files
@@ -47,6 +49,7 @@ class LandingZone:
     folder: str
 
     def path(self, month: str) -> str:
+        """Where a month's finished file lies or will lie."""
         return f"{self.folder}/{FILE_PREFIX}{month}{FILE_SUFFIX}"
 
     def months(self) -> list[str]:
@@ -74,18 +77,27 @@ class LandingZone:
             for schema, alike in layouts.items()
         ]
 
+    def records(self, months: Iterable[str]) -> DataFrame:
+        """The rows of one or more months' files in the shape of bronze, whatever their layouts."""
+        if layouts := self.read_by_layout(months):
+            return union_all(conform(rows, keep=[FILE_MONTH]) for rows in layouts)
+        raise MissingFileError(f"no finished file to read in {self.folder}")
+
     def deliver(self, rows: DataFrame, rows_per_part: int = 0) -> None:
         """Split a table with a ``file_month`` column into monthly files, in one pass and without a shuffle.
 
         Rows whose ``is_complete`` is false go to unfinished files. Each file appears whole under its final
-        name, and one that is already there is never replaced.
+        name, and one that is already there is never replaced. ``rows_per_part``, unless 0, cuts a file into
+        parts of at most that many rows.
         """
         name = file_name("file_month")
         if "is_complete" in rows.columns:
-            name = F.concat(name, F.expr(f"IF(is_complete, '', '{UNFINISHED_SUFFIX}')"))
-        arriving = f"{self.folder}/_arriving-{uuid.uuid4().hex}"
+            name = F.concat(name, F.when(F.col("is_complete"), "").otherwise(UNFINISHED_SUFFIX))
         named = rows.withColumn("file", name).drop("file_month", "is_complete")
-        named.write.option("maxRecordsPerFile", rows_per_part).partitionBy("file").parquet(arriving)
+
+        arriving = f"{self.folder}/_arriving-{uuid.uuid4().hex}"
+        files.create_temporary_folder(self.spark, arriving)
+        named.write.option("maxRecordsPerFile", rows_per_part).partitionBy("file").parquet(arriving, mode="append")
         for written in files.names_matching(self.spark, f"{arriving}/file=*"):
             files.move(self.spark, f"{arriving}/{written}", f"{self.folder}/{written.removeprefix('file=')}")
 

@@ -6,6 +6,7 @@ works with a metastore as well as with a catalog that lasts only for the session
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +19,7 @@ from meterlake.sources import files
 from meterlake.sources.scratch import materialize
 
 
-class Table:
+class Table(ABC):
     """A typed table that can be read by name."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str):
@@ -27,6 +28,10 @@ class Table:
         self.name = name
         self.location = location
 
+    @abstractmethod
+    def attach(self) -> None:
+        """Create the table if the catalog lacks it, and make it show what its folder holds."""
+
     def read(self) -> DataFrame:
         """The stored rows, with the columns in their declared order."""
         return self.spark.table(self.name).selectExpr(*self.spec.columns)
@@ -44,15 +49,16 @@ class MonthlyTable(Table):
     """
 
     def attach(self) -> None:
-        """Create the table if the catalog lacks it, and pick up the months that its folder already holds."""
-        has_months = bool(self.months())
         # The overwrite mode sits on the table because insertInto ignores it as a write option.
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(self._partition_columns())}) "
-            f"LOCATION {sql_text(self.location)}"
+            f"""
+            CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)})
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            PARTITIONED BY ({", ".join(self._partition_columns())})
+            LOCATION {sql_text(self.location)}
+            """
         )
-        if has_months:
+        if self.months():
             self.refresh()
 
     def refresh(self) -> None:
@@ -67,11 +73,12 @@ class MonthlyTable(Table):
         return files.exists(self.spark, f"{self.location}/_spark_metadata")
 
     def months(self) -> list[str]:
+        """The months that have rows, in order, from the folder's listing."""
         folders = files.names_matching(self.spark, f"{self.location}/{self.spec.month_column}=*")
         return [name.partition("=")[2] for name in folders]
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The stored rows, of the given months only if there are any. Other months' files are not opened."""
+        """The stored rows: all, or those of ``months``, in which case other months' files are not opened."""
         rows = super().read()
         return rows if months is None else self._within(rows, months)
 
@@ -79,41 +86,54 @@ class MonthlyTable(Table):
         """Make each named month hold exactly its share of ``rows``, even if that is nothing.
 
         Other months are left as they are, so a stray row can never replace a month that was not asked for.
-        Turn ``may_stray`` off to save that filter when ``rows`` cannot hold any other month.
+        Turn ``may_stray`` off to save that filter when ``rows`` cannot hold any other month. Rows that break a
+        constraint raise ``ConstraintError`` before anything is written.
         """
         named = checked_months(months)
-        if self.is_fed_by_stream():
-            raise RuntimeError(f"{self.name} is fed by a stream, whose readers would not see a replaced month")
+        self._refuse_if_fed_by_stream()
         rows = self.typed(rows)
         enforce(rows, self.spec)
-        held = set(named) & set(self.months())
-        written = self._overwrite_partitions(self._within(rows, named) if may_stray else rows)
-        self.clear_months(held - written)
+        if may_stray:
+            rows = self._within(rows, named)
+
+        # A dynamic overwrite skips the months that it has no rows for, so those that were held are emptied after it.
+        if held := set(named) & set(self.months()):
+            self.clear_months(held - self._overwrite_noting_months(rows))
+        elif named:
+            self._overwrite(rows)
 
     def recreate(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Declare the table afresh from its spec and make it hold ``rows`` alone, which cover ``months``."""
+        self._refuse_if_fed_by_stream()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.attach()
         self.replace_months(rows, {*months, *self.months()})
 
     def clear_months(self, months: Iterable[str]) -> None:
         """Leave no rows in the named months."""
-        nothing = ", ".join("NULL" for _ in self._data_columns())
+        nulls = ", ".join("NULL" for _ in self._data_columns())
         for month in checked_months(months):
             partition = f"PARTITION ({self.spec.month_column} = '{month}')"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
+    def _refuse_if_fed_by_stream(self) -> None:
+        if self.is_fed_by_stream():
+            raise RuntimeError(f"{self.name} is fed by a stream, whose readers would not see a replaced month")
+
     def _within(self, rows: DataFrame, months: Iterable[str]) -> DataFrame:
         return rows.where(F.col(self.spec.month_column).isin(checked_months(months)))
 
-    def _overwrite_partitions(self, rows: DataFrame) -> set[str]:
-        """Replace the partitions that occur in ``rows``, and return their months."""
-        written = Observation()
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``."""
         # insertInto goes by position, and the catalog keeps the partition columns last.
         ordered = rows.selectExpr(*self._data_columns(), *self._partition_columns())
-        observed = ordered.observe(written, F.collect_set(self.spec.month_column).alias("months"))
-        observed.write.insertInto(self.name, overwrite=True)
+        ordered.write.insertInto(self.name, overwrite=True)
+
+    def _overwrite_noting_months(self, rows: DataFrame) -> set[str]:
+        """Like ``_overwrite``, also returning the months written, which are noted during the write."""
+        written = Observation()
+        self._overwrite(rows.observe(written, F.collect_set(self.spec.month_column).alias("months")))
         return set(written.get["months"])
 
     def _partition_columns(self) -> list[str]:
@@ -131,7 +151,7 @@ class BatchLog(MonthlyTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store one batch and return the months that it has rows for."""
-        months = self._overwrite_partitions(self.typed(rows.withColumn("batch_id", F.lit(batch_id))))
+        months = self._overwrite_noting_months(self.typed(rows.withColumn("batch_id", F.lit(batch_id))))
         # A stream writes through a session of its own, so this one has not yet seen the new files.
         self.spark.catalog.refreshTable(self.name)
         return sorted(months)
@@ -152,28 +172,36 @@ class SnapshotTable(Table):
     MARKER = "_VERSION_"
 
     def attach(self) -> None:
-        """Create the table if the catalog lacks it, and point it at the last complete write."""
-        current = sql_text(self._slot(self._version()))
         if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {current}")
+            self._point_at(self._version())
         else:
-            columns = ddl(self.spec.columns)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {current}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)}) "
+                f"USING parquet LOCATION {sql_text(self._slot(self._version()))}"
+            )
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make the table hold exactly ``rows``, or raise and change nothing if they break a constraint."""
+        """Make the table hold exactly ``rows``, or raise ``ConstraintError`` and change nothing."""
         rows = self.typed(rows)
         enforce(rows, self.spec)
         version = self._version() + 1
         rows.write.parquet(self._slot(version), mode="overwrite")
         files.touch(self.spark, f"{self._slot(version)}/{self.MARKER}{version}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._slot(version))}")
+        self._point_at(version)
+
+    def was_written(self) -> bool:
+        """Whether the table has ever been given its rows, be they none."""
+        return self._version() > 0
 
     def copy(self) -> DataFrame:
         """The rows as they are now, for a reader that must not be affected by later replacements."""
         return materialize(self.read())
 
+    def _point_at(self, version: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._slot(version))}")
+
     def _version(self) -> int:
+        """The number of the last complete write, or 0."""
         markers = files.names_matching(self.spark, f"{self.location}/slot-*/{self.MARKER}*")
         return max((int(name.removeprefix(self.MARKER)) for name in markers), default=0)
 
@@ -181,6 +209,13 @@ class SnapshotTable(Table):
         return f"{self.location}/slot-{version % self.SLOTS}"
 
 
+def table_class(spec: TableSpec) -> type[Table]:
+    """The kind of table that a spec describes."""
+    if not spec.month_column:
+        return SnapshotTable
+    return BatchLog if "batch_id" in spec.columns else MonthlyTable
+
+
 def sql_text(value: str) -> str:
     """A string literal for the places in DDL that take no parameter."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

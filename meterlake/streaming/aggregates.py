@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.clock import hour_start
-from meterlake.jobs import bronze
+from meterlake.functions.columns import sum_or_zero, sums_of
+from meterlake.jobs import bronze, silver
 from meterlake.operators import star
 from meterlake.operators.combine import upsert
 from meterlake.operators.labels import in_file_month, label_trips, to_silver, valid
@@ -51,7 +52,7 @@ SET_ASIDE_TRIPS = TableSpec("silver", "set_aside_trips", BRONZE_TRIPS.columns, m
 
 def start_indicators(lake: Lake, feed: Feed) -> list[StreamingQuery]:
     """Keep the vendor-by-month indicators up to date, under the payment lookup as it is now."""
-    figures = star.vendor_month_indicators(to_silver(feed.records(), lake.payment_lookup.copy()))
+    figures = star.vendor_month_indicators(to_silver(feed.records(), silver.payment_lookup(lake).copy()))
     return [_upsert_changes(feed, lake.indicators, figures, star.INDICATOR_KEY)]
 
 
@@ -62,12 +63,14 @@ def start_quality_alerts(
 
     An alert is withdrawn when late valid trips bring its share back down.
     """
-    days = label_trips(feed.records()).groupBy("vendor_id", F.window(PICKUP, "24 hours", "6 hours")).agg(
-        F.count("*").alias("trips"), F.expr("count_if(NOT is_valid_trip) AS invalid_trips")
+    days = (
+        label_trips(feed.records())
+        .groupBy("vendor_id", F.window(PICKUP, "24 hours", "6 hours"))
+        .agg(F.count("*").alias("trips"), F.count_if(~F.col("is_valid_trip")).alias("invalid_trips"))
+        .withColumns({"window_start": F.col("window.start"), "invalid_share": F.col("invalid_trips") / F.col("trips")})
     )
-    shares = days.selectExpr("*", "window.start AS window_start", "invalid_trips / trips AS invalid_share")
-    alarming = f"trips >= {min_trips} AND invalid_share > {highest_share}"
-    return [_upsert_changes(feed, lake.table(QUALITY_ALERTS), shares, ["vendor_id", "window_start"], alarming)]
+    is_alarming = (F.col("trips") >= min_trips) & (F.col("invalid_share") > highest_share)
+    return [_upsert_changes(feed, lake.table(QUALITY_ALERTS), days, ["vendor_id", "window_start"], is_alarming)]
 
 
 def start_late_trips(lake: Lake, feed: Feed, grace_days: int = 3) -> list[StreamingQuery]:
@@ -77,10 +80,12 @@ def start_late_trips(lake: Lake, feed: Feed, grace_days: int = 3) -> list[Stream
     measured against the file's month and not against a watermark, so batch cuts cannot change the outcome.
     """
     records = feed.records().withColumn("pickup_date", F.to_date(PICKUP))
-    days_early = F.expr(f"datediff(CAST({FILE_MONTH} AS date), pickup_date)")
-    timing = F.when(in_file_month(), "on_time").when(days_early.between(1, grace_days), "late")
-    daily = records.where(timing.isNotNull()).groupBy("pickup_date").agg(
-        F.count_if(timing == "on_time").alias("on_time_trips"), F.count_if(timing == "late").alias("late_trips")
+    days_before_file = F.datediff(F.col(FILE_MONTH).cast("date"), "pickup_date")
+    timing = F.when(in_file_month(), "on_time").when(days_before_file.between(1, grace_days), "late")
+    daily = (
+        records.where(timing.isNotNull())
+        .groupBy("pickup_date")
+        .agg(F.count_if(timing == "on_time").alias("on_time_trips"), F.count_if(timing == "late").alias("late_trips"))
     )
     return [
         _upsert_changes(feed, lake.table(DAILY_ARRIVALS), daily, ["pickup_date"]),
@@ -96,21 +101,26 @@ def start_zone_demand(lake: Lake, feed: Feed) -> list[StreamingQuery]:
     """
     batches, totals = lake.table(ZONE_HOUR_BATCHES), lake.table(ZONE_HOURS)
     group = PICKUP_MONTH, "pu_location_id", "hour_start"
-    sums = [F.sum(name).alias(name) for name in DEMAND_FIGURES]
 
     def store(trips: DataFrame, batch_id: int) -> None:
-        months = batches.append(trips.groupBy(*group).agg(*sums), batch_id)
-        totals.replace_months(batches.read(months).groupBy(*group).agg(*sums), months)
-
-    trips = valid(to_silver(feed.records(), lake.payment_lookup.copy())).withColumn("hour_start", hour_start(PICKUP))
-    amounts = trips.selectExpr(
-        *group, "1L AS trips", "greatest(passenger_count, 0) AS passengers", "coalesce(valid_revenue, 0) AS valid_revenue"
+        demand = trips.groupBy(*group).agg(
+            F.count("*").alias("trips"),
+            sum_or_zero("passenger_count", where="passenger_count > 0").alias("passengers"),
+            sum_or_zero("valid_revenue").alias("valid_revenue"),
+        )
+        months = batches.append(demand, batch_id)
+        totals.replace_months(batches.read(months).groupBy(*group).agg(*sums_of(*DEMAND_FIGURES)), months)
+
+    trips = (
+        valid(to_silver(feed.records(), silver.payment_lookup(lake).copy()))
+        .withColumn("hour_start", hour_start(PICKUP))
+        .select(*group, "passenger_count", "valid_revenue")
     )
-    return [feed.maintain(totals, amounts, store)]
+    return [feed.maintain(totals, trips, store)]
 
 
 def _upsert_changes(
-    feed: Feed, table: SnapshotTable, groups: DataFrame, keys: Sequence[str], keep: str = "true"
+    feed: Feed, table: SnapshotTable, groups: DataFrame, keys: Sequence[str], keep: Column | str = "true"
 ) -> StreamingQuery:
     """Upsert each batch's changed groups. They carry totals and not increments, so a replay changes nothing."""
 

@@ -1,6 +1,7 @@
 """A stream of monthly deliveries in which a corrected edition replaces its month.
 
-Editions of a file share its name, so they land in the sub-folders ``edition-1``, ``edition-2`` and so on.
+Editions of a file share its name, so they land in the sub-folders ``edition-1``, ``edition-2`` and so on. A stream
+only sees rows, so a month is withdrawn by the batch run and not by an edition without any.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.functions.columns import any_of
 from meterlake.jobs import gold, reconcile, silver
-from meterlake.operators.combine import stack
+from meterlake.operators.combine import union_all
 from meterlake.operators.conform import conform
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, TRIP_COLUMNS, TableSpec, ddl
 from meterlake.sources.lake import Lake
@@ -29,6 +31,7 @@ DELIVERED_EDITIONS = TableSpec(
 
 
 def edition_folder(landing: LandingZone, edition: int | str) -> LandingZone:
+    """The part of a landing folder in which the files of one edition arrive."""
     return replace(landing, folder=f"{landing.folder}/{EDITION_PREFIX}{edition}")
 
 
@@ -44,8 +47,10 @@ def start_month_replacement(lake: Lake, feed: Feed) -> list[StreamingQuery]:
     def store(records: DataFrame, batch_id: int) -> None:
         months = received.append(records, batch_id)
         if months and (completed := _completed_editions(received.read(months), feed.landing, months, batch_id)):
-            chosen = " OR ".join(f"({FILE_MONTH} = '{month}' AND edition = {n})" for month, n in completed.items())
-            silver.store(lake, received.read(completed).where(chosen), completed)
+            is_current = any_of(
+                (F.col(FILE_MONTH) == month) & (F.col("edition") == edition) for month, edition in completed.items()
+            )
+            silver.store(lake, received.read(completed).where(is_current), completed)
             gold.store_indicators(lake, lake.silver.read(completed), list(completed))
 
     return [feed.maintain(received, conform(_with_edition(feed.scan()), keep=[FILE_MONTH, "edition"]), store)]
@@ -53,23 +58,34 @@ def start_month_replacement(lake: Lake, feed: Feed) -> list[StreamingQuery]:
 
 def current_editions(lake: Lake) -> DataFrame:
     """For each delivered month, its highest edition and what silver and the indicators hold of it."""
-    delivered = lake.table(DELIVERED_EDITIONS).read()
-    editions = delivered.groupBy(F.col(FILE_MONTH).alias("year_month")).agg(F.max("edition").alias("edition"))
+    received = lake.table(DELIVERED_EDITIONS)
+    editions = received.read().groupBy(F.col(FILE_MONTH).alias("year_month")).agg(F.max("edition").alias("edition"))
     figures = ["silver_rows", "indicator_trips", "indicator_revenue"]
-    return editions.join(reconcile.monthly_figures(lake, figures, lake.table(DELIVERED_EDITIONS).months()), "year_month")
+    return editions.join(reconcile.monthly_figures(lake, figures, expected=received.months()), "year_month")
 
 
 def _with_edition(scan: DataFrame) -> DataFrame:
-    rest = f"substring_index(_metadata.file_path, '/{EDITION_PREFIX}', -1)"
-    return scan.withColumn("edition", F.expr(f"CAST(substring_index({rest}, '/', 1) AS int)"))
+    after_prefix = F.substring_index("_metadata.file_path", f"/{EDITION_PREFIX}", -1)
+    return scan.withColumn("edition", F.substring_index(after_prefix, "/", 1).cast("int"))
 
 
 def _completed_editions(received: DataFrame, landing: LandingZone, months: list[str], batch_id: int) -> dict[str, int]:
-    """The months whose highest whole edition was completed by this batch, with that edition."""
+    """The months whose highest whole edition was completed by this batch, with that edition.
+
+    An edition is whole when as many of its rows have been received as its landed file holds.
+    """
     files = landing.spark.read.schema(ddl(PUBLISHED_COLUMNS)).parquet(*map(landing.path, months))
-    deliveries = stack([received, _with_edition(with_file_month(files)).select(FILE_MONTH, "edition")])
-    counted = deliveries.groupBy(FILE_MONTH, "edition").agg(
-        F.expr("count(batch_id) = count_if(batch_id IS NULL) AS is_whole"), F.max("batch_id").alias("batch_id")
+    landed = _with_edition(with_file_month(files)).select(FILE_MONTH, "edition")
+    highest = (
+        union_all([received, landed])
+        .groupBy(FILE_MONTH, "edition")
+        .agg(
+            F.count("batch_id").alias("received_rows"),
+            F.count_if(F.isnull("batch_id")).alias("landed_rows"),
+            F.max("batch_id").alias("last_batch"),
+        )
+        .where("received_rows = landed_rows")
+        .groupBy(FILE_MONTH)
+        .agg(F.max("edition"), F.max_by("last_batch", "edition"))
     )
-    highest = counted.where("is_whole").groupBy(FILE_MONTH).agg(F.max(F.struct("edition", "batch_id")).alias("best"))
-    return {month: best.edition for month, best in highest.collect() if best.batch_id == batch_id}
+    return {month: edition for month, edition, last_batch in highest.collect() if last_batch == batch_id}

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from meterlake.logs import log
 from meterlake.operators.conform import conform
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, ddl
-from meterlake.session import log
 from meterlake.sources.landing import FINISHED_FILES, LandingZone, with_file_month
 from meterlake.sources.tables import MonthlyTable, Table
 
@@ -64,7 +65,7 @@ class Feed:
 
 def follow(queries: Sequence[StreamingQuery]) -> None:
     """Wait for the queries to end, logging each batch. If one fails, stop the others and raise its error."""
-    logged = {query.id: -1 for query in queries}
+    last_logged = {query.id: -1 for query in queries}
     running = list(queries)
     try:
         while running:
@@ -72,10 +73,14 @@ def follow(queries: Sequence[StreamingQuery]) -> None:
             if not query.awaitTermination(LOG_EVERY_SECONDS):
                 running.append(query)
             for batch in query.recentProgress:
-                if batch.batchId > logged[query.id] and batch.numInputRows:
-                    logged[query.id] = batch.batchId
-                    observed = {name: row.asDict() for name, row in batch.observedMetrics.items()}
-                    log.info("%s, batch %d: read %d rows %s", query.name, batch.batchId, batch.numInputRows, observed or "")
+                if batch.batchId > last_logged[query.id] and batch.numInputRows:
+                    last_logged[query.id] = batch.batchId
+                    _log_batch(batch)
     finally:
         for query in queries:
             query.stop()
+
+
+def _log_batch(batch: StreamingQueryProgress) -> None:
+    observed = {name: row.asDict() for name, row in batch.observedMetrics.items()}
+    log.info("%s, batch %d: read %d rows %s", batch.name, batch.batchId, batch.numInputRows, observed or "")

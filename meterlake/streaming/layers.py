@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.jobs import bronze, silver
-from meterlake.operators.combine import stack
+from meterlake.operators.combine import union_all
 from meterlake.operators.labels import label_trips, to_silver
 from meterlake.operators.numbering import expand_copies
 from meterlake.operators.star import trip_key
@@ -43,7 +43,7 @@ def start_silver(lake: Lake, feed: Feed) -> list[StreamingQuery]:
 
     Each batch reports its total, valid and anomalous rows as the observed metric ``quality``.
     """
-    trips = to_silver(feed.records(), lake.payment_lookup.copy()).observe("quality", *silver.quality_counts())
+    trips = to_silver(feed.records(), silver.payment_lookup(lake).copy()).observe("quality", *silver.quality_counts())
     return [feed.append_to(lake.silver, silver.with_audit_time(trips))]
 
 
@@ -59,14 +59,21 @@ def start_trip_keys(lake: Lake, feed: Feed) -> list[StreamingQuery]:
 
 
 def _append_keyed(table: BatchLog, trips: DataFrame, batch_id: int) -> None:
-    calendar = trips.select(PICKUP_MONTH, F.unix_date("pickup_date").alias("day")).distinct().collect()
-    if not calendar:
+    """Number a batch's trips on from the highest number that earlier batches gave to their identity."""
+    dates = trips.select(PICKUP_MONTH, "pickup_date").distinct().collect()
+    if not dates:
         return
-    same_days = f"unix_date(pickup_date) IN ({', '.join(str(row.day) for row in calendar)})"
-    earlier = table.read({row[PICKUP_MONTH] for row in calendar}).where(f"batch_id < {batch_id} AND {same_days}")
-
-    identities = stack([trips, earlier]).groupBy(*trips.columns).agg(
-        F.expr("count_if(dedup_seq IS NULL) AS copies"), F.expr("coalesce(max(dedup_seq), 0) AS taken")
+    earlier = (
+        table.read({row[PICKUP_MONTH] for row in dates})
+        .where(F.col("batch_id") < batch_id)
+        .where(F.col("pickup_date").isin([row.pickup_date for row in dates]))
+    )
+    # Both sides are counted per identity rather than joined, so that copies merge before the shuffle.
+    identities = (
+        union_all([trips, earlier])
+        .groupBy(*trips.columns)
+        .agg(F.count_if(F.isnull("dedup_seq")).alias("copies"), F.coalesce(F.max("dedup_seq"), F.lit(0)).alias("taken"))
+        .where(F.col("copies") > 0)
     )
-    arrivals = expand_copies(identities.where("copies > 0"), "copy").withColumn("dedup_seq", F.expr("taken + copy"))
-    table.append(arrivals.withColumn("trip_sk", trip_key()), batch_id)
+    numbered = expand_copies(identities, "copy").withColumn("dedup_seq", F.col("taken") + F.col("copy"))
+    table.append(numbered.withColumn("trip_sk", trip_key()), batch_id)

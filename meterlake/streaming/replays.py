@@ -79,8 +79,12 @@ def stream_late_trips(spark: SparkSession, extract_folder: str) -> DataFrame:
 def stream_month_replacement(spark: SparkSession, extract_folder: str) -> DataFrame:
     """What silver and the indicators hold per month after the first editions and then the later files came in."""
     run = Rehearsal(spark, extract_folder)
-    tables = run.extract.raw_trips(), run.extract.incoming_trips()
-    _, *waves = concurrently(spark, run.fill_lookup, *(lambda table=table: run.land(table) for table in tables))
+    _, *waves = concurrently(
+        spark,
+        run.fill_lookup,
+        lambda: run.land(run.extract.raw_trips()),
+        lambda: run.land(run.extract.incoming_trips()),
+    )
     landing = run.land()
     for edition, waiting in enumerate(waves, start=1):
         feed = _paced(landing, waiting, waiting.months(), batches=edition)

@@ -1,22 +1,29 @@
-"""Service areas: groups of zones within which most trips stay, found by raising modularity."""
+"""Service areas: groups of zones within which most trips stay, found by raising modularity.
+
+A zone's ``degree`` is the number of trip ends in it, and an area's ``volume`` the sum of its zones' degrees. The
+``affinity`` of two sets of zones is the trips between them, less those that their sizes alone would explain.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import fan_out, repeatable_sum, sum_or_zero
+from meterlake.logs import log
 from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram
 from meterlake.schemas import ROUTE
-from meterlake.session import log
 from meterlake.sources.scratch import materialize, materialize_measured
 
 MOVING_SHARE = 0.7
 LEAST_MOVING_SHARE = 0.1
+# Moves that are each too small to matter are still made while together they promise this many tolerances.
+WORTHWHILE_TOLERANCES = 10
 
 
 def service_areas(trips: DataFrame, tolerance: float = 0.0005) -> DataFrame:
@@ -33,16 +40,22 @@ def service_areas(trips: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     best = graph.assess(graph.zones.withColumn("area", F.col("zone")))
     share = MOVING_SHARE
     for attempt in count():
-        log.debug("modularity %.4f, moves worth %.4f %.4f", best.modularity, best.all_gains, best.top_gain)
-        if best.top_gain > tolerance or (best.all_gains > 10 * tolerance and share >= LEAST_MOVING_SHARE):
-            tried = graph.assess(best.after_moves(share if share >= LEAST_MOVING_SHARE else 0, seed=attempt))
-            best, share = (tried, MOVING_SHARE) if tried.modularity > best.modularity else (best, share / 2)
+        log.debug("service areas: modularity %.4f, best move worth %.4f", best.modularity, best.top_gain)
+        if best.top_gain > tolerance or (share and best.all_gains > WORTHWHILE_TOLERANCES * tolerance):
+            tried = graph.assess(best.after_moves(share, seed=attempt))
+            if tried.modularity > best.modularity:
+                best, share = tried, MOVING_SHARE
+            else:
+                share = share / 2 if share / 2 >= LEAST_MOVING_SHARE else 0
         elif (merged := graph.after_merges(best.zones, tolerance)) is not None:
             best, share = graph.assess(merged), MOVING_SHARE
         else:
             break
-    names = best.zones.groupBy("area").agg(F.min("zone").alias("community_id"))
-    return best.zones.join(names, "area").selectExpr("zone AS location_id", "degree AS trip_ends", "community_id")
+    return best.zones.select(
+        F.col("zone").alias("location_id"),
+        F.col("degree").alias("trip_ends"),
+        F.min("zone").over(Window.partitionBy("area")).alias("community_id"),
+    )
 
 
 @dataclass(frozen=True)
@@ -56,64 +69,83 @@ class _Grouping:
     top_zone: int | None
 
     def after_moves(self, share: float, seed: int) -> DataFrame:
-        moves = f"zone = {self.top_zone} OR (gain > 0 AND pmod(xxhash64(zone, '{seed}'), 1000) < {int(1000 * share)})"
-        return self.zones.selectExpr("zone", "degree", f"IF({moves}, target, area) AS area")
+        """The areas once the zone with the top gain has moved, and ``share`` of the others that would gain."""
+        is_drawn = F.pmod(F.xxhash64("zone", F.lit(str(seed))), 1000) < int(1000 * share)
+        moves = (F.col("zone") == self.top_zone) | ((F.col("gain") > 0) & is_drawn)
+        return self.zones.withColumn("area", F.when(moves, F.col("target")).otherwise(F.col("area")))
 
 
 class _ZoneGraph:
     """The trips between different zones, as weighted edges stored once from each end."""
 
     def __init__(self, trips: DataFrame):
-        routes = histogram(valid(trips).where("pu_location_id != do_location_id"), ROUTE).toDF("a", "b", "weight")
-        both_ways = routes.selectExpr("stack(2, a, b, b, a) AS (zone, neighbour)", "weight")
-        self.edges = materialize(both_ways.groupBy("zone", "neighbour").agg(F.sum("weight").alias("weight")))
+        both_ways = fan_out(
+            {"zone": "pu_location_id", "neighbour": "do_location_id"},
+            {"zone": "do_location_id", "neighbour": "pu_location_id"},
+        )
+        routes = histogram(valid(trips).where("pu_location_id != do_location_id"), ROUTE)
+        edges = routes.select(both_ways, "copies").groupBy("zone", "neighbour").agg(F.sum("copies").alias("weight"))
+        self.edges = materialize(edges)
+
         degrees = self.edges.groupBy("zone").agg(F.sum("weight").alias("degree"))
         self.zones, size = materialize_measured(degrees, zones=F.count("*"), ends=F.sum("degree"))
         self.zone_count = size["zones"]
-        self.ends = f"{size['ends'] or 1}D"
+        self.trip_ends = float(size["ends"] or 1)
 
     def assess(self, grouping: DataFrame) -> _Grouping:
         """Measure a grouping's modularity and find every zone's best move, in one job."""
-        best_other = "max(IF(other = area, NULL, struct(affinity, other)))"
-        zones = self._pulls(grouping, ["zone", "degree", "area", "volume"], "degree").groupBy("zone", "degree", "area", "volume").agg(
-            F.expr("sum(IF(other = area, weight, 0)) AS inside"), F.expr(f"{best_other} AS best")
+        zone = ["zone", "degree", "area", "volume"]
+        zones = self._affinities(grouping, zone, size=F.col("degree")).groupBy(*zone)
+        zones = zones.agg(
+            sum_or_zero("weight", where="other_area = area").alias("inside"),
+            F.expr("max(IF(other_area = area, NULL, struct(affinity, other_area)))").alias("best"),
         )
-        moves = zones.selectExpr(
+        share_of_ends = F.col("degree") / self.trip_ends
+        affinity_at_home = F.col("inside") - share_of_ends * F.expr("volume - degree")
+        moves = zones.select(
             "zone",
             "degree",
             "area",
-            "best.other AS target",
-            f"2 * (best.affinity - inside + degree / {self.ends} * (volume - degree)) / {self.ends} AS gain",
-            f"(inside - degree / {self.ends} * volume) / {self.ends} AS contribution",
+            F.col("best.other_area").alias("target"),
+            (2 * (F.col("best.affinity") - affinity_at_home) / self.trip_ends).alias("gain"),
+            ((F.col("inside") - share_of_ends * F.col("volume")) / self.trip_ends).alias("modularity"),
         )
-        # Decimal sums do not depend on the order of their terms, so reruns take the same decisions.
-        stored, totals = materialize_measured(
+        moves, totals = materialize_measured(
             moves,
-            modularity=F.expr("double(coalesce(sum(CAST(contribution AS decimal(18, 16))), 0))"),
-            all_gains=F.expr("double(coalesce(sum(CAST(greatest(gain, 0) AS decimal(18, 16))), 0))"),
-            top_gain=F.expr("coalesce(max(gain), 0D)"),
+            modularity=repeatable_sum("modularity"),
+            all_gains=repeatable_sum("greatest(gain, 0)"),
+            top_gain=F.expr("coalesce(max(gain), 0)"),
             top_zone=F.expr("max(struct(gain, zone)).zone"),
         )
-        return _Grouping(stored, **totals)
+        return _Grouping(moves, **totals)
 
     def after_merges(self, grouping: DataFrame, tolerance: float) -> DataFrame | None:
         """Merge the pairs of areas that are each other's best match, or return None if that gains too little."""
-        pulls = self._pulls(grouping, ["area", "volume"], "volume").where("other != area AND affinity > 0")
-        wishes = pulls.groupBy("area").agg(
-            F.expr("max(struct(affinity, least(area, other) AS low, greatest(area, other) AS high)) AS wish")
+        match = F.expr("struct(affinity, least(area, other_area) AS kept, greatest(area, other_area) AS absorbed)")
+        mutual = (
+            self._affinities(grouping, ["area", "volume"], size=F.col("volume"))
+            .where("other_area != area AND affinity > 0")
+            .groupBy("area")
+            .agg(F.max(match).alias("match"))
+            .groupBy("match")
+            .count()
+            .where("count = 2")
+            .select("match.*")
         )
-        mutual = wishes.groupBy("wish").count().where("count = 2").select("wish.*")
-        pairs, total = materialize_measured(mutual, gain=F.expr(f"2 * sum(affinity) / {self.ends}"))
-        if (total["gain"] or 0) <= tolerance:
+        pairs, total = materialize_measured(mutual, affinity=sum_or_zero("affinity"))
+        if 2 * total["affinity"] / self.trip_ends <= tolerance:
             return None
-        merged = grouping.join(pairs, F.col("area") == F.col("high"), "left")
-        return merged.selectExpr("zone", "degree", "coalesce(low, area) AS area")
-
-    def _pulls(self, grouping: DataFrame, unit: list[str], size: str) -> DataFrame:
-        """The ``weight`` from each zone or area to every ``other`` area, and its excess over chance, ``affinity``."""
-        volumes = grouping.groupBy("area").agg(F.sum("degree").alias("volume"))
-        placed = broadcast_if_small(grouping.join(broadcast_if_small(volumes, self.zone_count), "area").select("zone", "degree", "area", "volume"), self.zone_count)
-        ends = self.edges.join(placed, "zone").join(placed.toDF("neighbour", "other_degree", "other", "other_volume"), "neighbour")
-        return ends.groupBy(*unit, "other", "other_volume").agg(
-            F.sum("weight").alias("weight"), F.expr(f"sum(weight) - double({size}) * other_volume / {self.ends} AS affinity")
+        merged = grouping.join(pairs, F.col("area") == F.col("absorbed"), "left")
+        return merged.withColumn("area", F.coalesce("kept", "area"))
+
+    def _affinities(self, grouping: DataFrame, unit: list[str], size: Column) -> DataFrame:
+        """The ``weight`` and ``affinity`` between each ``unit``, a zone or an area, and every area next to it."""
+        volume = F.sum("degree").over(Window.partitionBy("area"))
+        placed = broadcast_if_small(grouping.select("zone", "degree", "area", volume.alias("volume")), self.zone_count)
+        return (
+            self.edges.join(placed, "zone")
+            .join(placed.toDF("neighbour", "other_degree", "other_area", "other_volume"), "neighbour")
+            .groupBy(*unit, "other_area", "other_volume")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("affinity", F.col("weight") - size.cast("double") * F.col("other_volume") / self.trip_ends)
         )

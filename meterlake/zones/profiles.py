@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import repeatable_sum, sum_or_zero
 from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram
 from meterlake.schemas import PICKUP
@@ -12,20 +13,25 @@ from meterlake.sources.scratch import materialize
 
 Centre = list[float]
 HOURS = 24
+# A squared distance below this is the rounding error of a mean of equal profiles.
+SAME_PROFILE = 1e-28
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     """For each pickup zone with enough valid trips, its ``peak_hour`` and ``profile``, the 24 hourly shares."""
-    pickups = valid(trips).where("pu_location_id IS NOT NULL").select("pu_location_id", F.hour(PICKUP).alias("hour"))
-    hours = ", ".join(f"sum(IF(hour = {hour}, copies, 0))" for hour in range(HOURS))
-    zones = histogram(pickups, pickups.columns).groupBy("pu_location_id").agg(
-        F.sum("copies").alias("trips"), F.expr(f"array({hours}) AS counts")
-    )
-    return zones.where(F.col("trips") >= min_trips).selectExpr(
-        "pu_location_id",
-        "trips",
-        "int(array_position(counts, array_max(counts)) - 1) AS peak_hour",
-        "transform(counts, n -> n / trips) AS profile",
+    pickups = valid(trips).where(F.isnotnull("pu_location_id")).withColumn("hour", F.hour(PICKUP))
+    by_hour = F.array(*(sum_or_zero("copies", where=f"hour = {hour}") for hour in range(HOURS)))
+    return (
+        histogram(pickups, ["pu_location_id", "hour"])
+        .groupBy("pu_location_id")
+        .agg(F.sum("copies").alias("trips"), by_hour.alias("by_hour"))
+        .where(F.col("trips") >= min_trips)
+        .select(
+            "pu_location_id",
+            "trips",
+            (F.array_position("by_hour", F.array_max("by_hour")) - 1).cast("int").alias("peak_hour"),
+            F.transform("by_hour", lambda pickups: pickups / F.col("trips")).alias("profile"),
+        )
     )
 
 
@@ -43,26 +49,33 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, min_trips: int = 20) ->
 
     assigned = _assigned(profiles, centres)
     names = assigned.groupBy("cluster").agg(F.min("pu_location_id").alias("cluster_id"))
-    return assigned.join(names, "cluster").selectExpr(
-        "pu_location_id", "trips", "peak_hour", "cluster_id", "sqrt(squared_distance) AS centre_distance"
+    return assigned.join(names, "cluster").select(
+        "pu_location_id", "trips", "peak_hour", "cluster_id", F.sqrt("squared_distance").alias("centre_distance")
     )
 
 
 def _assigned(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the nearest centre's number, ``cluster``, and the ``squared_distance`` to it."""
-    listed = f"from_json('{centres}', 'array<array<double>>')"
-    squared = "aggregate(zip_with(profile, centre, (p, c) -> (p - c) * (p - c)), 0D, (total, term) -> total + term)"
-    measured = profiles.selectExpr("*", f"transform({listed}, centre -> {squared}) AS distances")
-    return measured.selectExpr(
-        "*", "array_min(distances) AS squared_distance", "array_position(distances, array_min(distances)) AS cluster"
+    """Add the nearest centre's number, ``cluster``, and the ``squared_distance`` to it; null without centres."""
+    distances = F.transform(F.lit(centres).cast("array<array<double>>"), _squared_distance_to)
+    nearest = F.array_min("distances")
+    return profiles.withColumn("distances", distances).withColumns(
+        {"squared_distance": nearest, "cluster": F.array_position("distances", nearest)}
     )
 
 
+def _squared_distance_to(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda own, central: own - central)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+
 def _means(assigned: DataFrame) -> list[Centre]:
-    """The mean profile of each cluster that has zones. Decimal sums make it independent of their order."""
-    shares = assigned.selectExpr("cluster", "posexplode(profile) AS (hour, share)")
-    means = shares.groupBy("cluster", "hour").agg(F.expr("double(sum(CAST(share AS decimal(18, 16)))) / count(*)"))
-    values = [mean for _, _, mean in sorted(means.collect())]
+    """The mean profile of each cluster that has zones."""
+    means = (
+        assigned.select("cluster", F.posexplode("profile").alias("hour", "share"))
+        .groupBy("cluster", "hour")
+        .agg((repeatable_sum("share") / F.count("*")).alias("mean"))
+    )
+    values = [row.mean for row in sorted(means.collect())]
     return [values[start : start + HOURS] for start in range(0, len(values), HOURS)]
 
 
@@ -72,8 +85,13 @@ def _topped_up(centres: list[Centre], profiles: DataFrame, wanted: int) -> list[
     The next is the zone that is worst served, weighted by its trips: a quiet zone's odd profile is mostly noise.
     """
     while len(centres) < wanted:
-        unserved = _assigned(profiles, centres).where("squared_distance IS NULL OR squared_distance > 1e-28")
-        worst = unserved.orderBy(F.expr("-trips * coalesce(squared_distance, 1)"), "pu_location_id").first()
+        worst = (
+            _assigned(profiles, centres)
+            .fillna({"squared_distance": 1.0})
+            .where(F.col("squared_distance") > SAME_PROFILE)
+            .orderBy(F.expr("trips * squared_distance").desc(), "pu_location_id")
+            .first()
+        )
         if worst is None:
             break
         centres = [*centres, worst.profile]

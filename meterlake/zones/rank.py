@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.combine import broadcast_if_small, stack
+from meterlake.functions.columns import fan_out, sum_or_zero, sum_where, sums_of
 from meterlake.operators.labels import routed, valid
 from meterlake.operators.ordering import histogram
 from meterlake.schemas import ROUTE
@@ -22,47 +22,59 @@ def flow_ranks(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     With chance ``damping`` a cab follows one of the trips that leave its zone. Otherwise, or if none leaves, it
     jumps to any zone. Iteration ends when a step moves the scores by less than ``tolerance`` in all.
     """
+    if not 0 < damping < 1:
+        raise ValueError("the scores only settle for a damping between 0 and 1")
     routes = materialize(histogram(routed(valid(trips)), ROUTE).toDF("source", "target", "trips"))
-    ends = routes.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (location_id, departures, arrivals)")
-    totals = ends.groupBy("location_id").agg(*(F.sum(name).alias(name) for name in ("departures", "arrivals")))
-    zones, size = materialize_measured(totals, zones=F.count("*"))
-    count = max(size["zones"], 1)
-    chances = materialize(_transitions(routes, zones, count, damping))
+    zones, size = materialize_measured(_zone_totals(routes), zones=F.count("*"))
+    transitions = materialize(_transitions(routes, zones, max(size["zones"], 1), damping))
 
-    visits = chances.where(f"source = {JUMP}").selectExpr("target AS source", "chance AS share")
+    shares = transitions.where(F.col("source") == JUMP).groupBy("target").agg(F.sum("chance").alias("share"))
     while True:
         for _ in range(STEPS_PER_JOB):
-            visits = _step(chances, broadcast_if_small(visits, count + 1))
-        visits, last = materialize_measured(
-            visits, moved=F.expr("sum(abs(share - previous))"), in_zones=F.expr(f"sum(IF(source = {JUMP}, 0, share))")
+            shares = _step(transitions, shares)
+        shares, last_step = materialize_measured(
+            shares,
+            moved=sum_or_zero("abs(share - previous_share)"),
+            in_zones=sum_where("share", F.col("target") != JUMP),
         )
-        if not last["moved"] or last["moved"] < tolerance:
-            scores = visits.select(F.col("source").alias("location_id"), (F.col("share") / last["in_zones"]).alias("score"))
-            return zones.join(scores, "location_id")
+        if last_step["moved"] < tolerance:
+            score = (F.col("share") / last_step["in_zones"]).alias("score")
+            return zones.join(shares.select(F.col("target").alias("location_id"), score), "location_id")
 
 
-def _transitions(routes: DataFrame, zones: DataFrame, count: int, damping: float) -> DataFrame:
-    """The chance of going from ``source`` to ``target``.
+def _zone_totals(routes: DataFrame) -> DataFrame:
+    both_ends = fan_out(
+        {"location_id": "source", "departures": "trips", "arrivals": F.lit(0)},
+        {"location_id": "target", "departures": F.lit(0), "arrivals": "trips"},
+    )
+    return routes.select(both_ends).groupBy("location_id").agg(*sums_of("departures", "arrivals"))
+
+
+def _transitions(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of going from ``source`` to ``target``.
 
     Leading all jumps through one extra state takes two rows per zone instead of one per pair of zones, and
-    leaves the zones' relative shares unchanged. A row of no chance from each state to itself carries its share
+    leaves the zones' relative shares unchanged. Rows of no chance from each state to itself carry its share
     into the next step, for comparison.
     """
-    leaving = zones.selectExpr("location_id AS source", "departures")
-    rides = routes.join(leaving, "source").selectExpr("source", "target", f"{damping}D * trips / departures AS chance")
-    jumps = leaving.selectExpr(
-        f"""stack(
-            3,
-            bigint(source), {JUMP}, IF(departures > 0, 1 - {damping}D, 1D),
-            {JUMP}, bigint(source), 1D / {count},
-            bigint(source), bigint(source), 0D
-        ) AS (source, target, chance)"""
+    rides = routes.join(zones, F.col("source") == F.col("location_id")).select(
+        "source", "target", (damping * F.col("trips") / F.col("departures")).alias("chance")
+    )
+    zone, jump = F.col("location_id"), F.lit(JUMP)
+    jumps = fan_out(
+        {"source": zone, "target": jump, "chance": F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)},
+        {"source": jump, "target": zone, "chance": F.lit(1 / zone_count)},
+        {"source": zone, "target": zone, "chance": F.lit(0.0)},
+        {"source": jump, "target": jump, "chance": F.lit(0.0)},
     )
-    return stack([rides, jumps, zones.sparkSession.sql(f"SELECT {JUMP} AS source, {JUMP} AS target, 0D AS chance")])
+    return rides.unionByName(zones.select(jumps))
 
 
-def _step(chances: DataFrame, visits: DataFrame) -> DataFrame:
-    arrived = chances.join(visits, "source").groupBy("target").agg(
-        F.expr("sum(share * chance) AS share"), F.expr("max(IF(source = target, share, 0D)) AS previous")
+def _step(transitions: DataFrame, shares: DataFrame) -> DataFrame:
+    """Move each state's share on. The sums come out partitioned as the next step joins them: one shuffle a step."""
+    leaving = shares.selectExpr("target AS source", "share").hint("shuffle_hash")
+    return (
+        transitions.join(leaving, "source")
+        .groupBy("target")
+        .agg(F.expr("sum(share * chance) AS share"), F.expr("max(IF(source = target, share, 0)) AS previous_share"))
     )
-    return arrived.withColumnRenamed("target", "source")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import duration_seconds
-from meterlake.operators.combine import broadcast_if_small, stack
+from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram, order_statistics, percentile_position
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
@@ -16,13 +16,20 @@ from meterlake.sources.scratch import materialize_measured
 SHORTEST_LEG_SECONDS = 60
 LONGEST_LEG_SECONDS = 6 * 3600
 EXTENSIONS_PER_JOB = 3
+# A leg gives one move onward, and its end at most two moves that stay.
+MOVES_PER_LEG = 3
 
 
 def direct_legs(trips: DataFrame) -> DataFrame:
     """The exact (lower) median duration of the plausible trips from one zone to another."""
-    timed = valid(trips).where("pu_location_id != do_location_id").withColumn("seconds", duration_seconds(PICKUP, DROPOFF))
-    counted = histogram(timed.where(F.col("seconds").between(SHORTEST_LEG_SECONDS, LONGEST_LEG_SECONDS)), [*ROUTE, "seconds"])
-    return order_statistics(counted, ROUTE, "seconds", {"direct_seconds": percentile_position(50)}).drop("value_count")
+    timed = (
+        valid(trips)
+        .where("pu_location_id != do_location_id")
+        .withColumn("seconds", duration_seconds(PICKUP, DROPOFF))
+        .where(F.col("seconds").between(SHORTEST_LEG_SECONDS, LONGEST_LEG_SECONDS))
+    )
+    median = {"direct_seconds": percentile_position(50)}
+    return order_statistics(histogram(timed, [*ROUTE, "seconds"]), ROUTE, "seconds", median).drop("value_count")
 
 
 def quickest_times(trips: DataFrame) -> DataFrame:
@@ -31,33 +38,44 @@ def quickest_times(trips: DataFrame) -> DataFrame:
     This is Bellman-Ford from all origins at once. Paths are partitioned by origin, so several extensions run in
     one stage. Only the paths that just improved are extended, and only by legs that no detour is known to beat.
     """
-    legs = direct_legs(trips).selectExpr(*ROUTE, "direct_seconds AS best_seconds", "direct_seconds", "true AS improved")
-    progress = {"improved": F.count_if("improved"), "legs": F.expr("count_if(best_seconds = direct_seconds)")}
-    paths, last = materialize_measured(legs, **progress)
+    is_unbeaten_leg = F.col("best_seconds") == F.col("direct_seconds")
+    progress = {"improved": F.count_if("improved"), "legs": F.count_if(is_unbeaten_leg)}
+    paths = direct_legs(trips).selectExpr(*ROUTE, "direct_seconds AS best_seconds", "direct_seconds")
+    paths, counts = materialize_measured(paths.withColumn("improved", F.lit(True)), **progress)
+
+    # The first extension alone exposes most of the legs that are not worth taking.
     extensions = 1
-    while last["improved"]:
-        steps = broadcast_if_small(_steps(paths), 3 * last["legs"])
+    while counts["improved"]:
+        moves = broadcast_if_small(_moves(paths.where(is_unbeaten_leg)), MOVES_PER_LEG * counts["legs"])
         paths = paths.repartition(shuffle_width(trips.sparkSession), "pu_location_id")
         for _ in range(extensions):
-            paths = _extend(paths, steps)
-        paths, last = materialize_measured(paths, **progress)
-        # The first extension alone exposes most of the legs that are not worth taking.
+            paths = _extend(paths, moves)
+        paths, counts = materialize_measured(paths, **progress)
         extensions = EXTENSIONS_PER_JOB
     return paths.drop("improved")
 
 
-def _steps(paths: DataFrame) -> DataFrame:
-    """What a path that ends at ``via`` can do: stay there or, if it has just improved, take a leg onward."""
-    useful = paths.where("best_seconds = direct_seconds")
-    onward = useful.selectExpr("pu_location_id AS via", "do_location_id AS next", "direct_seconds AS leg", "true AS improved")
-    ends = useful.selectExpr("do_location_id AS via").distinct()
-    return stack([onward, ends.selectExpr("via", "via AS next", "0L AS leg", "explode(array(true, false)) AS improved")])
+def _moves(legs: DataFrame) -> DataFrame:
+    """What a path that ends at ``via`` can do: stay there or, if it has just ``improved``, take a leg onward."""
+    onward = legs.selectExpr(
+        "pu_location_id AS via", "do_location_id AS next", "direct_seconds AS seconds", "true AS improved"
+    )
+    ends = legs.selectExpr("do_location_id AS via").distinct()
+    stay = ends.selectExpr("via", "via AS next", "0 AS seconds", "explode(array(true, false)) AS improved")
+    return onward.unionByName(stay)
 
 
-def _extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    longer = paths.withColumnRenamed("do_location_id", "via").join(steps, ["via", "improved"])
-    return longer.where("next != pu_location_id").groupBy("pu_location_id", F.col("next").alias("do_location_id")).agg(
-        F.expr("min(best_seconds + leg) AS best_seconds"),
-        F.expr("min(IF(next = via, direct_seconds, NULL)) AS direct_seconds"),
-        F.expr("min(best_seconds + leg) IS DISTINCT FROM min(IF(next = via, best_seconds, NULL)) AS improved"),
+def _extend(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    stays = F.col("next") == F.col("via")
+    best = F.min(F.col("best_seconds") + F.col("seconds"))
+    return (
+        paths.withColumnRenamed("do_location_id", "via")
+        .join(moves, ["via", "improved"])
+        .where("next != pu_location_id")
+        .groupBy("pu_location_id", F.col("next").alias("do_location_id"))
+        .agg(
+            best.alias("best_seconds"),
+            F.min(F.when(stays, F.col("direct_seconds"))).alias("direct_seconds"),
+            (~best.eqNullSafe(F.min(F.when(stays, F.col("best_seconds"))))).alias("improved"),
+        )
     )

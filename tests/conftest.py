@@ -18,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": f"{folder}/warehouse",
             "spark.ui.showConsoleProgress": "false",

@@ -112,5 +112,6 @@ def _month(dice: random.Random, month: str, rows: int = 300) -> list[dict]:
         made.append(trip(pickup, minutes, **values))
         while dice.random() < 0.2:
             pickup += timedelta(seconds=dice.choice([0, 0, 25, 60, 60.000001]))
-            made.append(trip(pickup, minutes, **{**values, **dice.choice([{}, {"tip_amount": 1.0}, {"total_amount": -24.0}])}))
+            variation = dice.choice([{}, {"tip_amount": 1.0}, {"total_amount": -24.0}])
+            made.append(trip(pickup, minutes, **{**values, **variation}))
     return made

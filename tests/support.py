@@ -90,6 +90,10 @@ def silver_trips(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return to_silver(records(spark, rows), codes(spark))
 
 
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
 def stored_files(table: Table, month: str) -> set[str]:
     return {path for path in table.read().inputFiles() if f"={month}/" in path}
 
@@ -99,6 +103,11 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[0] for row in rows.select(name).orderBy(rows[name].asc_nulls_last()).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints, but safe to ask for from several threads at once."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(extract_folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of an extract and the common terms."""
     with duckdb.connect() as connection:

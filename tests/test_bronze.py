@@ -22,7 +22,11 @@ def test_conforming_fills_drops_and_retypes_columns(spark):
     rows = frame(
         spark,
         [(7, math.nan, "", math.nan, "x"), (None, 3.0, " n", 1.5, None)],
-        VENDORID="bigint", passenger_count="double", store_and_fwd_flag="string", airport_fee="double", note="string",
+        VENDORID="bigint",
+        passenger_count="double",
+        store_and_fwd_flag="string",
+        airport_fee="double",
+        note="string",
     )
     conformed = conform(rows)
     assert conformed.dtypes == list(TRIP_COLUMNS.items())
@@ -74,6 +78,7 @@ def test_a_missing_file_stops_the_load_before_it_writes(lake, landing):
         ("vendor_id", "bigint", 2**31),
         ("pu_location_id", "bigint", -(2**31) - 1),
         ("fare_amount", "string", "twelve"),
+        ("passenger_count", "string", "1.5"),
     ],
 )
 def test_a_file_with_an_unfit_value_is_refused_whole(lake, landing, name, kind, value):
@@ -84,6 +89,13 @@ def test_a_file_with_an_unfit_value_is_refused_whole(lake, landing, name, kind,
     assert column(lake.bronze.read(), "source_year_month") == ["2025-01"]
 
 
+def test_numbers_in_place_of_times_are_refused_unless_all_are_null(lake, landing):
+    for month, dropoff in (("2025-01", None), ("2025-02", 1_738_400_000)):
+        write_file(landing.path(month), [trip(tpep_dropoff_datetime=dropoff)], tpep_dropoff_datetime="bigint")
+    report = bronze.load(lake, landing)
+    assert report == bronze.LoadReport(["2025-01"], [], [], {"2025-02": {"tpep_dropoff_datetime": 1}})
+
+
 def test_delivering_never_replaces_a_landed_file(spark, landing):
     table = spark.createDataFrame(published([trip()], source_year_month="string"))
     landing.deliver(table)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake import Lake, catalog, cli
-from meterlake.schemas import PAYMENT_LOOKUP, SILVER_TRIPS
+from meterlake.schemas import BRONZE_TRIPS, INDICATORS, PAYMENT_LOOKUP, SILVER_TRIPS
 from meterlake.sources.database import embedded_database
 from tests.support import arrow_table, column, trip, write_file
 
@@ -17,19 +17,33 @@ def lake(spark):
 
 
 @pytest.fixture
-def meterlake(lake):
+def meterlake(lake, landing, monkeypatch):
+    """Runs a command on the lake and returns its exit status. The landing folder comes from the environment."""
+    monkeypatch.setenv("METERLAKE_LANDING", landing.folder)
     return lambda *arguments: cli.main([*map(str, arguments), "--lake", lake.root, "--prefix", lake.prefix])
 
 
+@pytest.fixture
+def rows_of(spark, meterlake, tmp_path_factory):
+    """Runs a command that must succeed, and returns the rows of its result."""
+
+    def run(*arguments):
+        output = tmp_path_factory.mktemp("output") / "rows"
+        assert meterlake(*arguments, "--output", output) == 0
+        return spark.read.parquet(str(output)).collect()
+
+    return run
+
+
 @pytest.fixture(autouse=True)
 def landed(landing):
     for month in ("2024-12", "2025-01", "2025-02"):
         write_file(landing.path(month), [trip(f"{month}-10 10:00"), trip(f"{month}-11 11:00", 20, payment_type=3)])
 
 
-def test_the_layers_one_by_one(meterlake, lake, landing, capsys):
+def test_the_layers_one_by_one(meterlake, rows_of, lake, capsys):
     assert meterlake("bootstrap") == 0
-    assert meterlake("bronze", "--landing", landing.folder, "--from", "2024-12", "--to", "2025-02") == 0
+    assert meterlake("bronze", "--from", "2024-12", "--to", "2025-02") == 0
     assert meterlake("silver", "--year", 2025) == 0
     assert meterlake("gold", "--year", 2025, "--month", 2, "--full-refresh") == 0
     assert [meterlake(command) for command in ("refresh", "check", "quarantine", "sketch")] == [0] * 4
@@ -37,36 +51,68 @@ def test_the_layers_one_by_one(meterlake, lake, landing, capsys):
     assert all(meterlake("show", name) == 0 for name in catalog.LAKE_SUMMARIES)
     assert "|202502 " in capsys.readouterr().out
 
+    assert meterlake("catch-up") == 0
+    assert [row.trips for row in rows_of("report", "top_routes", "--year", 2024)] == [2]
+
 
-def test_a_scheduled_run_then_an_edit_a_restatement_and_a_publication(spark, meterlake, lake, landing, tmp_path):
+def test_a_scheduled_run_then_an_edit_a_restatement_and_a_publication(spark, meterlake, rows_of, tmp_path):
     meterlake("bootstrap")
-    assert meterlake("run", "--landing", landing.folder, "--run-date", "2025-01-06") == 0
-    edits = arrow_table([(1, 3, "Billed", True), (2, 4, None, True)], {"batch_id": "bigint", **PAYMENT_LOOKUP.columns})
-    pq.write_table(edits, tmp_path / "edits.parquet")
+    assert meterlake("run", "--run-date", "2025-01-06", "--check-loaded-only") == 0
+    edits = [(1, 3, "Billed", True), (2, 4, None, True)]
+    pq.write_table(arrow_table(edits, {"batch_id": "bigint", **PAYMENT_LOOKUP.columns}), tmp_path / "edits.parquet")
     assert meterlake("edit-lookup", tmp_path / "edits.parquet") == 1
-    assert meterlake("restate", "--output", tmp_path / "restated") == 0
-    assert spark.read.parquet(str(tmp_path / "restated")).collect() == [(2, 202412, 2, 1, 0, 24.0, 48.0)]
+    assert rows_of("restate") == [(2, 202412, 2, 1, 0, 24.0, 48.0)]
 
     database = embedded_database(spark)
-    assert meterlake("publish", "--jdbc-url", database.url) == 0
-    assert database.count_month(SILVER_TRIPS, "2024-12") == 2
+    assert meterlake("publish", "--jdbc-url", database.url, "--layers", "bronze", "silver", "gold") == 0
+    assert [database.count(spec, "2024-12") for spec in (BRONZE_TRIPS, SILVER_TRIPS)] == [2, 2]
+    assert column(database.read(INDICATORS), "total_valid_revenue") == [48.0]
+    assert meterlake("import-lookup", "--jdbc-url", database.url) == 0
 
 
-def test_a_stream_feeds_the_batch_jobs_and_the_models(spark, meterlake, landing, tmp_path):
+def test_a_stream_feeds_the_batch_jobs_and_the_models(meterlake, rows_of, tmp_path):
     meterlake("bootstrap")
-    assert meterlake("stream", "bronze", "--landing", landing.folder, "--files-per-batch", 2) == 0
+    assert meterlake("stream", "bronze_ingest", "--files-per-batch", 2) == 0
     assert meterlake("silver") == 0
-    assert meterlake("train", "duration", "--model", tmp_path / "model", "--year", 2024) == 0
-    assert meterlake("predict", "duration", "--model", tmp_path / "model", "--year", 2025, "--output", tmp_path / "out") == 0
-    assert spark.read.parquet(str(tmp_path / "out")).where("predicted_minutes BETWEEN 15 AND 20").count() == 4
+    assert meterlake("train", "trip_duration", "--model", tmp_path / "model", "--year", 2024) == 0
+    scored = rows_of("predict", "trip_duration", "--model", tmp_path / "model", "--year", 2025)
+    assert [15 <= row.predicted_minutes <= 20 for row in scored] == [True] * 4
     assert meterlake("forecast", "2025-02") == 0
 
 
-def test_faulty_data_gives_status_one(meterlake, landing):
+def test_a_delivery_is_inspected_before_it_is_loaded(meterlake, rows_of, landing):
+    meterlake("bootstrap")
+    meterlake("backfill")
+    corrected = [trip("2025-02-10 10:00", total_amount=25.0), trip("2025-02-12 10:00", vendor_id=11)]
+    write_file(landing.path("2025-02"), corrected, passenger_count="double")
+
+    february = "--year", 2025, "--month", 2
+    assert [row.change for row in rows_of("inspect", "schema_drift_report")] == ["retyped"]
+    assert len(rows_of("inspect", "profile_raw_columns", *february)) == 17
+    assert sorted(row.change for row in rows_of("inspect", "redelivery_summary")) == ["added", "amended", "withdrawn"]
+    assert sorted(row.orphan_value for row in rows_of("inspect", "check_relationships", *february)) == [11, 20250212]
+
+
+def test_another_application_can_query_a_lake_in_sql(meterlake, lake, capsys):
+    meterlake("bootstrap")
+    meterlake("backfill", "--year", 2025)
+    prefix = f"{lake.prefix}reader_"
+    statement = f"""
+        SELECT concat_ws('/', count(*), any_value(vendor_name)) AS answer
+        FROM {prefix}gold.stg_trips JOIN {prefix}gold.dim_vendor USING (vendor_id)
+    """
+    assert cli.main(["sql", statement, "--lake", lake.root, "--prefix", prefix]) == 0
+    assert "4/Curb Mobility, LLC" in capsys.readouterr().out
+
+
+def test_faulty_data_gives_status_one(meterlake, rows_of, landing):
+    assert meterlake("backfill") == 1
     meterlake("bootstrap")
-    assert meterlake("run", "--landing", landing.folder, "--year", 2025, "--month", 7) == 1
+    assert meterlake("run", "--year", 2025, "--month", 7) == 1
+    assert meterlake("run", "--year", 1999) == 1
     write_file(landing.path("2025-03"), [trip(vendor_id=None)])
-    assert meterlake("backfill", "--landing", landing.folder) == 1
+    assert meterlake("backfill") == 1
+    assert [row.date_id for row in rows_of("violations", "fct_trips.vendor_id.not_null")] == [20250312]
 
 
 @pytest.mark.parametrize("arguments", [["--month", 3], ["--from", "2025-3"], ["--from", "2025-03", "--to", "2025-01"]])

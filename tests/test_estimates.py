@@ -24,7 +24,8 @@ def test_estimated_percentiles_are_values_near_the_right_rank(spark, extract):
     """
     exact = {(row["period"], row["measure"]): np.array(row["ordered"]) for row in run_sql(extract, sql).to_pylist()}
     estimates = queries.approx_trip_percentiles(spark, extract).collect()
-    assert sorted(row[:3] for row in estimates) == sorted((*key, percent) for key in exact for percent in sketches.PERCENTS)
+    asked_for = [(*key, percent) for key in exact for percent in sketches.PERCENTS]
+    assert sorted(row[:3] for row in estimates) == sorted(asked_for)
     for period, measure, percent, count, estimate in estimates:
         values = exact[period, measure]
         first, last = np.searchsorted(values, estimate) + 1, np.searchsorted(values, estimate, side="right")
@@ -63,15 +64,16 @@ def test_sketches_are_replaced_by_month_and_merge_without_double_counting(spark,
 
 def test_the_audit_sample_covers_every_stratum_evenly_in_time(spark, extract):
     sample = queries.audit_sample(spark, extract).toArrow()
-    sized = "SELECT *, count(*) OVER (PARTITION BY vendor_id, pickup_year_month, is_valid_trip) AS stratum_rows FROM trips"
+    strata = "vendor_id, pickup_year_month, is_valid_trip"
+    sized = f"SELECT *, count(*) OVER (PARTITION BY {strata}) AS stratum_rows FROM trips"
     everything = run_sql(extract, f"SELECT {', '.join(sample.column_names)} FROM ({sized})")
     drawn, held = ([tuple(row.values()) for row in table.to_pylist()] for table in (sample, everything))
     assert Counter(drawn) <= Counter(held)
     for stratum in {row[:4] for row in held}:
         picked, times = (np.sort([row[4] for row in rows if row[:4] == stratum]) for rows in (drawn, held))
         assert len(picked) == math.ceil(len(times) / 100)
-        gaps = np.searchsorted(picked, times, "right") / len(picked) - np.searchsorted(times, times, "right") / len(times)
-        assert np.abs(gaps).max() <= 3 / math.sqrt(len(picked))
+        in_sample, in_stratum = (np.searchsorted(pickups, times, "right") / len(pickups) for pickups in (picked, times))
+        assert np.abs(in_sample - in_stratum).max() <= 3 / math.sqrt(len(picked))
 
 
 def test_the_preview_is_within_six_standard_errors(spark, extract):

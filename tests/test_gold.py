@@ -71,5 +71,6 @@ def test_an_empty_silver_gives_an_empty_gold(lake):
 def test_the_fact_holds_every_trip_under_a_key_of_its_own(spark, odd_extract):
     fact = build_fact_trips(spark, odd_extract).toArrow()
     keys = "date_id, pickup_year_month, vendor_id, IF(is_valid_payment IS NULL, -1, payment_type) AS payment_type_id"
-    assert_same_rows(fact.drop_columns("trip_sk"), run_sql(odd_extract, f"SELECT {keys}, {', '.join(FACT_MEASURES)} FROM trips"))
+    expected = run_sql(odd_extract, f"SELECT {keys}, {', '.join(FACT_MEASURES)} FROM trips")
+    assert_same_rows(fact.drop_columns("trip_sk"), expected)
     assert len(fact["trip_sk"].drop_null().unique()) == fact.num_rows

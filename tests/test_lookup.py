@@ -1,6 +1,9 @@
 """Seeding and editing the payment lookup, and restating revenue afterwards."""
 
+import pytest
+
 from meterlake import Lake
+from meterlake.errors import DataError
 from meterlake.jobs import bootstrap, bronze, gold, lookup, restate, silver
 from meterlake.schemas import PAYMENT_LOOKUP
 from tests.support import codes, column, frame, records, stored_files, trip
@@ -39,3 +42,16 @@ def test_restating_rewrites_only_the_months_that_use_a_changed_code(spark, lake)
     assert sorted(restate.run(lake).collect()) == [(2, 202501, 1, 0, 0, 24.0, 24.0), (2, 202503, 2, 1, 1, 10.0, 24.0)]
     assert column(lake.fact.read(), "payment_type_id") == [0, 1, 2]
     assert (stored_files(lake.silver, "2025-01"), stored_files(lake.fact, "2025-01")) == january
+
+
+def test_restating_refuses_to_empty_a_month_that_bronze_lacks(spark, lake):
+    silver.store(lake, records(spark, [trip()]), ["2025-03"])
+    lookup.upsert_codes(lake, codes(spark, [(1, "Card", False)]))
+    with pytest.raises(DataError, match="2025-03"):
+        restate.run(lake)
+    assert column(lake.silver.read(), "valid_revenue") == [24.0]
+
+
+def test_trips_are_not_labelled_without_a_lookup(spark):
+    with pytest.raises(DataError, match="no payment lookup"):
+        silver.store(Lake.scratch(spark), records(spark, [trip()]), ["2025-03"])

@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from meterlake.errors import DataError
 from meterlake.models import demand, predictions, queries, tariff, unusual
@@ -29,11 +28,18 @@ def extract(request):
             "trip_distance > 0 AND trip_distance <= 100 AND trip_seconds BETWEEN 1 AND 21600",
             0.45,
         ),
-        (queries.predict_card_tip, "tip_amount", "predicted_tip", "payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0", 0.75),
+        (
+            queries.predict_card_tip,
+            "tip_amount",
+            "predicted_tip",
+            "payment_type = 1 AND fare_amount > 0 AND tip_amount >= 0",
+            0.75,
+        ),
     ],
 )
 def test_predictions_beat_the_training_median(spark, extract, query, actual, predicted, scope, share):
-    trips = run_sql(extract, f"SELECT {actual}, pickup < '2025-08-01' AS seen FROM valid_trips WHERE {scope}").to_pandas()
+    sql = f"SELECT {actual}, pickup < '2025-08-01' AS seen FROM valid_trips WHERE {scope}"
+    trips = run_sql(extract, sql).to_pandas()
     scored = query(spark, extract).toPandas()
     assert sorted(scored[actual]) == sorted(trips[actual][~trips.seen])
     assert scored[predicted].between(0, 1e6).all()
@@ -44,7 +50,8 @@ def test_predictions_beat_the_training_median(spark, extract, query, actual, pre
 def test_payment_risk_ranks_trips_and_is_calibrated(spark, extract):
     scored = queries.predict_invalid_payment(spark, extract).toPandas()
     invalid, valid = scored.invalid_payment.sum(), (~scored.invalid_payment).sum()
-    area_under_curve = (scored.risk.rank()[scored.invalid_payment].sum() - invalid * (invalid + 1) / 2) / (invalid * valid)
+    rank_sum = scored.risk.rank()[scored.invalid_payment].sum()
+    area_under_curve = (rank_sum - invalid * (invalid + 1) / 2) / (invalid * valid)
     assert area_under_curve >= (0.68 if len(scored) >= 5_000 else 0.6)
     assert scored.risk.between(0, 1).all()
     assert abs(scored.risk.mean() - scored.invalid_payment.mean()) <= 0.07
@@ -79,7 +86,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, extract):
     rows["weekday"] = pd.to_datetime(rows.date_day).dt.weekday
     rows = rows.merge(run_sql(extract, sql).to_pandas(), how="left").fillna({"repeated": 0})
     assert rows.forecast_trips.between(0, 1e6).all()
-    assert np.mean((rows.forecast_trips - rows.actual_trips) ** 2) <= 0.9 * np.mean((rows.repeated - rows.actual_trips) ** 2)
+    error, baseline = (np.mean((guess - rows.actual_trips) ** 2) for guess in (rows.forecast_trips, rows.repeated))
+    assert error <= 0.9 * baseline
 
 
 def test_the_forecast_ignores_the_month_that_it_is_for(spark):
@@ -111,7 +119,10 @@ def test_planted_oddities_rank_high_and_are_explained(spark, medium_extract):
     }
     flagged = trip("2025-03-12 08:00:00.000004", minutes=2000)
     trips = label_trips(given.unionByName(records(spark, [*planted.values(), flagged])))
-    ranked = unusual.most_unusual(trips, count=300)
-    assert column(ranked, "unusual_rank") == list(range(1, 301))
-    found = ranked.where(F.col("tpep_pickup_datetime").cast("string").startswith("2025-03-12 08:00:00.0000"))
-    assert [row.main_cause for row in found.orderBy("tpep_pickup_datetime").collect()] == list(planted)
+    ranked = unusual.rank_unusual(trips).toPandas().sort_values("unusual_rank")
+    for _, month in ranked.groupby("pickup_year_month"):
+        assert month.unusual_rank.tolist() == list(range(1, len(month) + 1))
+        assert month.score.is_monotonic_decreasing
+
+    oddest = ranked.nlargest(300, "score").set_index("tpep_pickup_datetime").sort_index()
+    assert oddest.loc["2025-03-12 08:00:00.000001":"2025-03-12 08:00:00.000004"].main_cause.tolist() == list(planted)

@@ -57,7 +57,8 @@ def test_a_key_is_the_md5_of_the_identity_and_the_number(spark):
 
 
 def test_each_trip_keeps_its_key_in_any_order(spark):
-    rows = [trip(tip_amount=tip) for tip in (None, 5.0, 1.0, 1.0)] + [trip(pu_location_id=None), trip(do_location_id=None)]
+    rows = [trip(tip_amount=tip) for tip in (None, 5.0, 1.0, 1.0)]
+    rows += [trip(pu_location_id=None), trip(do_location_id=None)]
     forwards, backwards = (with_trip_keys(label_trips(records(spark, order))) for order in (rows, rows[::-1]))
     assert_same_rows(forwards, backwards)
     assert len(set(column(forwards, "trip_sk"))) == len(rows)
@@ -66,6 +67,7 @@ def test_each_trip_keeps_its_key_in_any_order(spark):
 def test_assigned_numbers_match_sql_and_keys_never_repeat(spark, odd_extract):
     keyed = assign_trip_keys(spark, odd_extract).toArrow()
     identity, ties = ", ".join(IDENTITY), ", ".join(TIE_BREAKERS)
-    sql = f"SELECT {identity}, {ties}, row_number() OVER (PARTITION BY {identity} ORDER BY {ties}) AS dedup_seq FROM trips"
+    number = f"row_number() OVER (PARTITION BY {identity} ORDER BY {ties})"
+    sql = f"SELECT {identity}, {ties}, {number} AS dedup_seq FROM trips"
     assert_same_rows(keyed.drop_columns("trip_sk"), run_sql(odd_extract, sql))
     assert set(Counter(keyed["trip_sk"].to_pylist()).values()) == {1}

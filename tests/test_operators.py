@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import checks, combine, ordering, sampling
+from meterlake.operators.compare import differing_groups
 from meterlake.operators.components import connected_components
 from tests.support import assert_same_rows, column, frame
 
@@ -15,7 +16,10 @@ from tests.support import assert_same_rows, column, frame
 def test_order_statistics_match_a_sorted_list(spark):
     dice = random.Random(2)
     odd = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 5e-324, -1e308]
-    rows = [(dice.choice([1, 1, 1, 2, None]), dice.choice([dice.choice(odd), round(dice.gauss(0, 30), 1)])) for _ in range(3000)]
+    rows = [
+        (dice.choice([1, 1, 1, 2, None]), dice.choice([dice.choice(odd), round(dice.gauss(0, 30), 1)]))
+        for _ in range(3000)
+    ]
     rows += [(3, 4.0), (4, None)]
     percents = (1, 10, 50, 80, 90, 100)
     positions = {f"p{percent}": ordering.percentile_position(percent) for percent in percents}
@@ -55,7 +59,8 @@ def test_components_match_label_spreading(spark, edges):
         for a, b in edges:
             if a != b:
                 expected[a] = expected[b] = min(expected[a], expected[b])
-    assert sorted(connected_components(frame(spark, edges, a="bigint", b="bigint")).collect()) == sorted(expected.items())
+    found = connected_components(frame(spark, edges, a="bigint", b="bigint"))
+    assert sorted(found.collect()) == sorted(expected.items())
 
 
 def test_a_stratified_sample_is_exact_in_size_and_repeatable(spark, monkeypatch):
@@ -63,7 +68,8 @@ def test_a_stratified_sample_is_exact_in_size_and_repeatable(spark, monkeypatch)
     sizes = {None: 1, 1: 100, 2: 101, 3: 20_000}
     rows = [(stratum, 0 if n % 2 else n) for stratum, size in sizes.items() for n in range(size)]
     drawn = sampling.stratified_sample(frame(spark, rows, stratum="int", value="int"), ["stratum"], one_in=100)
-    again = sampling.stratified_sample(frame(spark, rows[::-1], stratum="int", value="int").repartition(5), ["stratum"], 100)
+    rearranged = frame(spark, rows[::-1], stratum="int", value="int").repartition(5)
+    again = sampling.stratified_sample(rearranged, ["stratum"], one_in=100)
 
     assert_same_rows(drawn, again)
     sample = drawn.collect()
@@ -83,6 +89,13 @@ def test_upsert_treats_a_null_key_as_a_key(spark):
     assert dict(combine.upsert(stored, updates, ["key"]).collect()) == {1: "kept", 2: None, None: "new", 3: "added"}
 
 
+def test_groups_differ_by_a_value_a_copy_or_a_moved_null_but_not_by_order(spark):
+    left = [(0, 1, 2), (0, 3, 4), (1, 5, 5), (1, 5, 5), (2, 7, 7), (None, None, 1), (4, 0, 0)]
+    right = [(0, 3, 4), (0, 1, 2), (1, 6, 6), (1, 6, 6), (2, 7, 7), (2, 7, 7), (None, 1, None), (5, 0, 0)]
+    sides = (frame(spark, rows, group="int", a="int", b="int") for rows in (left, right))
+    assert column(differing_groups(*sides, ["group"]), "group") == [1, 2, 4, 5, None]
+
+
 def test_only_rows_of_a_proven_size_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", 160)
     small, large, text = spark.range(10), spark.range(11), spark.range(1).selectExpr("string(id)")
@@ -92,11 +105,9 @@ def test_only_rows_of_a_proven_size_are_broadcast(spark, monkeypatch):
 
 
 def test_each_kind_of_check_counts_its_own_failures(spark):
-    child = frame(
-        spark,
-        [(1, 10, 5.0, True), (1, 10, -1.0, True), (1, 99, -1.0, False), (None, 99, None, True), (None, None, 0.0, True)],
-        id="int", parent_id="int", amount="double", counts="boolean",
-    )
+    with_id = [(1, 10, 5.0, True), (1, 10, -1.0, True), (1, 99, -1.0, False)]
+    without_id = [(None, 99, None, True), (None, None, 0.0, True)]
+    child = frame(spark, with_id + without_id, id="int", parent_id="int", amount="double", counts="boolean")
     parent = frame(spark, [(10,), (10,), (None,)], id="int")
     suite = [
         checks.Unique("child", "id"),

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from meterlake.audits.duplicates import resent_clusters
+from meterlake.audits.resent import resent_clusters
 from meterlake.schemas import DROPOFF
 from tests.support import silver_trips, trip
 

@@ -11,7 +11,7 @@ from meterlake.plans.modelling import assign_trip_keys
 from meterlake.streaming import aggregates, editions, layers
 from meterlake.streaming.feed import Feed, follow
 from meterlake.streaming.replays import stream_trip_keys
-from tests.support import assert_same_rows, codes, column, records, trip, write_file
+from tests.support import assert_same_rows, codes, column, local_path, records, trip, write_file
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def land_parts(landing, month, *parts):
 
 def crash_before_last_commit(lake):
     """Leave the saved progress as if each stream had died after its last write but before recording it."""
-    for commits in Path(lake.root).glob("*/*_progress/commits"):
+    for commits in local_path(lake.root).glob("*/*_progress/commits"):
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         for path in commits.glob(f"*{last.name}*"):
             path.unlink()
@@ -100,14 +100,18 @@ def test_every_record_is_either_counted_or_set_aside(lake, landing):
     write_file(landing.path("2025-03"), map(trip, pickups))
     follow(aggregates.start_late_trips(lake, Feed(landing, files_per_batch=1)))
     assert [row[1:] for row in lake.table(aggregates.DAILY_ARRIVALS).read().collect()] == [(1, 1)]
-    assert column(lake.table(aggregates.SET_ASIDE_TRIPS).read(), "source_file") == ["yellow_tripdata_2025-03.parquet"] * 3
+    set_aside = lake.table(aggregates.SET_ASIDE_TRIPS).read()
+    assert column(set_aside, "source_file") == ["yellow_tripdata_2025-03.parquet"] * 3
 
 
 def test_a_month_is_replaced_only_by_a_whole_and_higher_edition(lake, landing, monkeypatch):
     published, store = [], editions.silver.store
-    monkeypatch.setattr(
-        editions.silver, "store", lambda *given: (store(*given), published.append(column(lake.silver.read(), "total_amount")))
-    )
+
+    def store_and_look(*arguments):
+        store(*arguments)
+        published.append(column(lake.silver.read(), "total_amount"))
+
+    monkeypatch.setattr(editions.silver, "store", store_and_look)
     feed = Feed(landing, files_per_batch=1)
     for edition in (2, 10, 1):
         rows = [trip(total_amount=float(edition))]

@@ -1,6 +1,6 @@
 """Replacing rows safely, and finding a lake again from its folder."""
 
-from pathlib import Path
+import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,9 +11,11 @@ from meterlake import Lake
 from meterlake.errors import ConstraintError
 from meterlake.schemas import TableSpec
 from meterlake.sources import scratch
-from tests.support import CODES, codes, frame, stored_files
+from tests.support import CODES, codes, frame, local_path, stored_files
 
-READINGS = TableSpec("silver", "readings", {"month": "string", "value": "int"}, ("month", "value"), month_column="month")
+READINGS = TableSpec(
+    "silver", "readings", {"month": "string", "value": "int"}, required=("month", "value"), month_column="month"
+)
 BATCHES = TableSpec("silver", "batches", {**READINGS.columns, "batch_id": "bigint"}, month_column="month")
 HELD = [("2025-01", 1), ("2025-02", 2)]
 
@@ -57,7 +59,8 @@ def test_a_write_without_a_required_value_changes_nothing(spark, table, row):
 
 
 def test_a_write_that_fails_midway_changes_nothing(spark, table):
-    failing = spark.range(100).selectExpr("'2025-02' AS month", "coalesce(IF(id = 99, raise_error('lost'), id), 0) AS value")
+    value = "coalesce(IF(id = 99, raise_error('lost'), id), 0)"
+    failing = spark.range(100).selectExpr("'2025-02' AS month", f"{value} AS value")
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
         table.replace_months(failing, ["2025-02"])
     assert sorted(table.read().collect()) == HELD
@@ -96,7 +99,15 @@ def test_a_snapshot_can_be_derived_from_itself_without_piling_up(spark, tmp_path
     for _ in range(11):
         lake.dim_vendor.overwrite(lake.dim_vendor.read().withColumn("vendor_id", F.expr("vendor_id + 1")))
     assert reopened(lake).dim_vendor.read().collect() == [(11, "counter")]
-    assert len(list(Path(lake.dim_vendor.location).iterdir())) == 3
+    assert len(list(local_path(lake.dim_vendor.location).iterdir())) == 3
+
+
+def test_a_lake_can_be_given_by_a_relative_path(spark, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path / "lake"), prefix="relative_")
+    lake.table(READINGS).replace_months(readings(spark, HELD), ["2025-01"])
+    lake.payment_lookup.overwrite(codes(spark))
+    assert (tmp_path / "lake/silver/readings/month=2025-01").is_dir()
+    assert sorted(lake.payment_lookup.read().collect()) == CODES
 
 
 def test_working_files_go_to_the_sessions_checkpoint_folder(spark):

@@ -1,6 +1,6 @@
 """The zone analyses against dense linear algebra."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -104,5 +104,5 @@ def test_every_zone_is_nearest_to_its_own_clusters_mean(spark, extract):
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     hours = {1: [8, 8, 9], 2: [8, 8, 9] * 2, 3: [20] * 3, 4: [5]}
-    trips = [trip(datetime(2025, 3, 3) + timedelta(hours=h), pu_location_id=zone) for zone in hours for h in hours[zone]]
+    trips = [trip(datetime(2025, 3, 3, hour), pu_location_id=zone) for zone in hours for hour in hours[zone]]
     assert column(profiles.rhythm_clusters(silver_trips(spark, trips), min_trips=3), "cluster_id") == [1, 1, 3]
