@@ -1,7 +1,7 @@
 """How surprising a trip is, measured against what ordinary trips look like.
 
-Each aspect asks whether one property of a trip suits another, such as its duration its distance. The model is
-a table of how often each combination occurs. It is learned in one scan, and it explains every score.
+Each aspect asks whether one trait of a trip suits others, such as its duration its distance. The model is a
+table of how often each combination occurs. It is learned in one scan, and it explains every score.
 
 Surprise is counted in bits: each further bit means half as likely as is usual in that context.
 """
@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import as_column, fan_out
+from meterlake.functions.columns import fan_out
+from meterlake.functions.hashing import fingerprint
 from meterlake.functions.money import unitemised_amount
 from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import ordinary
 from meterlake.operators.numbering import number_within
 from meterlake.operators.ordering import histogram
-from meterlake.schemas import PICKUP, PICKUP_MONTH, RIDE
+from meterlake.schemas import PICKUP, PICKUP_MONTH, RIDE, ROUTE
 from meterlake.sources.scratch import materialize, materialize_measured
 
 # A context's own frequencies count as much as the overall ones once it has this many trips.
@@ -33,30 +34,22 @@ SHOWN = (*RIDE, "trip_distance", "trip_duration_minutes", "fare_amount", "tip_am
 
 @dataclass(frozen=True)
 class Aspect:
-    """A property of a trip and the context in which it is judged. Each takes few values."""
+    """A trait of a trip and the traits in whose context it is judged. Each is a column that takes few values."""
 
     name: str
-    value: Column
-    context: tuple[Column, ...]
+    trait: str
+    context: tuple[str, ...]
 
-    def cell(self, number: int) -> dict[str, Column]:
-        """A trip's place in the table of frequencies, in which this aspect has the given number."""
-        context = F.xxhash64(*(part for column in self.context for part in (column, column.isNull())))
-        return {"aspect": F.lit(number), "context": context, "value": self.value.cast("double")}
 
-
-def aspects() -> list[Aspect]:
-    """What is asked of every trip: about its time, its route, its distance and its charges."""
-    origin, destination, miles = F.col("pu_location_id"), F.col("do_location_id"), _band("trip_distance", 3)
-    return [
-        Aspect("hour_for_zone", F.floor(F.hour(PICKUP) / 2), (origin,)),
-        Aspect("destination_for_zone", destination, (origin,)),
-        Aspect("distance_for_route", _band("trip_distance", 2), (origin, destination)),
-        Aspect("duration_for_distance", _band("trip_duration_minutes", 3), (miles,)),
-        Aspect("fare_for_distance", _band("fare_amount", 3), (miles, F.col("rate_code_id"))),
-        Aspect("tip_for_fare", _band("tip_amount", 2), (_band("fare_amount", 2), F.col("payment_type"))),
-        Aspect("total_for_charges", _band(unitemised_amount(), 1), (F.col("vendor_id"),)),
-    ]
+ASPECTS = (
+    Aspect("hour_for_zone", "time_band", ("pu_location_id",)),
+    Aspect("destination_for_zone", "do_location_id", ("pu_location_id",)),
+    Aspect("distance_for_route", "wide_distance_band", ROUTE),
+    Aspect("duration_for_distance", "duration_band", ("distance_band",)),
+    Aspect("fare_for_distance", "fare_band", ("distance_band", "rate_code_id")),
+    Aspect("tip_for_fare", "tip_band", ("wide_fare_band", "payment_type")),
+    Aspect("total_for_charges", "unitemised_band", ("vendor_id",)),
+)
 
 
 def rank_unusual(trips: DataFrame, min_score: float = ODD_SCORE) -> DataFrame:
@@ -77,7 +70,7 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
 
     A trip is left out of its own frequency, so one of a kind cannot vouch for itself.
     """
-    cells = trips.select(fan_out(*(aspect.cell(number) for number, aspect in enumerate(aspects()))))
+    cells = _with_traits(trips).select(fan_out(*map(_cell, ASPECTS)))
     counted = materialize(histogram(cells.where(F.isnotnull("value")), cells.columns))
     overall = (
         counted.groupBy("aspect", "value")
@@ -105,22 +98,41 @@ def with_scores(trips: DataFrame, surprises: DataFrame) -> DataFrame:
     notable, size = materialize_measured(notable, cells=F.count("*"))
     model = broadcast_if_small(notable, size["cells"])
 
-    scored, names = trips, []
-    for number, aspect in enumerate(aspects()):
-        scored = scored.withColumn("_cell", F.xxhash64(*aspect.cell(number).values()))
+    scored = _with_traits(trips)
+    for aspect in ASPECTS:
+        scored = scored.withColumn("_cell", F.xxhash64(*_cell(aspect).values()))
         scored = scored.join(model.withColumnRenamed("excess", aspect.name), "_cell", "left")
-        names.append(aspect.name)
-    causes = [
-        F.when(F.isnotnull(name), F.struct(F.col(name).alias("bits"), F.lit(name).alias("name"))) for name in names
-    ]
-    return scored.select(
-        *trips.columns,
-        sum(F.coalesce(name, F.lit(0.0)) for name in names).alias("score"),
-        F.greatest(*causes)["name"].alias("main_cause"),
+
+    names = [aspect.name for aspect in ASPECTS]
+    main_cause = F.element_at(F.lit(names), F.array_position(F.array(*names), F.greatest(*names)).cast("int"))
+    score = sum(F.coalesce(name, F.lit(0.0)) for name in names)
+    return scored.select(*trips.columns, score.alias("score"), main_cause.alias("main_cause"))
+
+
+def _with_traits(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("unitemised", unitemised_amount()).withColumns(
+        {
+            "time_band": F.floor(F.hour(PICKUP) / 2),
+            "distance_band": _band("trip_distance", per_doubling=3),
+            "wide_distance_band": _band("trip_distance", per_doubling=2),
+            "duration_band": _band("trip_duration_minutes", per_doubling=3),
+            "fare_band": _band("fare_amount", per_doubling=3),
+            "wide_fare_band": _band("fare_amount", per_doubling=2),
+            "tip_band": _band("tip_amount", per_doubling=2),
+            "unitemised_band": _band("unitemised", per_doubling=1),
+        }
     )
 
 
-def _band(amount: Column | str, per_doubling: int) -> Column:
-    """An amount on a coarse logarithmic scale that keeps its sign. Adding zero turns -0.0 into 0.0."""
-    amount = as_column(amount)
-    return F.rint(F.signum(amount) * F.log2(1 + F.abs(amount)) * per_doubling) + 0.0
+def _band(amount: str, per_doubling: int) -> Column:
+    """An amount on a coarse logarithmic scale that keeps its sign."""
+    return F.expr(f"rint(signum({amount}) * log2(1 + abs({amount})) * {per_doubling})")
+
+
+def _cell(aspect: Aspect) -> dict[str, Column]:
+    """A trip's place in the table of frequencies, for one aspect."""
+    return {
+        "aspect": F.lit(ASPECTS.index(aspect)),
+        "context": fingerprint(aspect.context),
+        "value": F.col(aspect.trait).cast("double"),
+    }

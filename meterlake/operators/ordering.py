@@ -52,12 +52,7 @@ def running_totals(
     ``wanted`` is a condition on ``w``, ``w_before`` and ``w_total`` that selects rows. It must hold for a run of
     rows whenever it holds for one of them, so that whole slices can be discarded without being sorted.
     """
-    group = Window.partitionBy(*keys)
-    offsets = {}
-    for weight in weights:
-        offsets[f"{weight}_before"] = F.sum(weight).over(group.orderBy(SLICE)) - F.col(weight)
-        offsets[f"{weight}_total"] = F.sum(weight).over(group)
-    slices = sliced.groupBy(*keys, SLICE).agg(*sums_of(*weights)).withColumns(offsets)
+    slices = _with_totals(sliced.groupBy(*keys, SLICE).agg(*sums_of(*weights)), keys, SLICE, weights)
     placed = join_null_safe(sliced, slices.where(wanted).drop(*weights), [*keys, SLICE])
 
     so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -68,19 +63,23 @@ def running_totals(
 
 
 def order_statistics(
-    counted: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+    counted: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position], bounded: bool = False
 ) -> DataFrame:
     """Pick the values at given positions of each group's ascending order, skipping nulls.
 
     ``counted`` is a ``histogram`` of the keys and the value. The result has one row per group, with its
-    ``value_count`` and a column for each of the ``positions``.
+    ``value_count`` and a column for each of the ``positions``. Pass ``bounded`` if the value can take only so few
+    values that a group's histogram needs no slicing, which saves two shuffles.
     """
     covers = {
         name: (position(F.col("copies_total")) - F.col("copies_before")).between(1, F.col("copies"))
         for name, position in positions.items()
     }
-    sliced = sliced_by_magnitude(counted.where(F.isnotnull(value)), value)
-    picked = running_totals(sliced, keys, [value], ["copies"], wanted=any_of(covers.values()))
+    known, is_picked = counted.where(F.isnotnull(value)), any_of(covers.values())
+    if bounded:
+        picked = _with_totals(known, keys, value, ["copies"]).where(is_picked)
+    else:
+        picked = running_totals(sliced_by_magnitude(known, value), keys, [value], ["copies"], wanted=is_picked)
     return picked.groupBy(*keys).agg(
         F.max("copies_total").alias("value_count"),
         *(F.max(F.when(condition, F.col(value))).alias(name) for name, condition in covers.items()),
@@ -95,3 +94,14 @@ def percentile_position(percent: int) -> Position:
 def upper_middle_position(count: Column) -> Column:
     """The middle position, or the upper of the middle two."""
     return F.floor(count / 2) + 1
+
+
+def _with_totals(rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+    """``running_totals`` by a plain window, for groups of few rows that all differ in ``order``."""
+    group = Window.partitionBy(*keys).orderBy(order)
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for weight in weights:
+        totals[f"{weight}_before"] = F.sum(weight).over(group) - F.col(weight)
+        totals[f"{weight}_total"] = F.sum(weight).over(whole_group)
+    return rows.withColumns(totals)

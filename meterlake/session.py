@@ -13,26 +13,33 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
 
-# These only affect speed. Every job gives the same results on a session built elsewhere.
-SESSION_SETTINGS = {
+# None of these settings affects a result, so every job can also run on a session that was built elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task sees few months, so it can keep a file open for each instead of sorting its rows by month.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A run through all layers generates several hundred classes, and the next month or batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No job ships code to the executors, so a stream's session can share those classes too.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SQL_DEFAULTS = {
+    # A task sees few months, so it can keep a file open for each instead of sorting its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session, with ``settings`` over the defaults. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("meterlake").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. Leave ``master`` unset under ``spark-submit``.
+
+    ``settings`` go before everything else. The ``SQL_DEFAULTS`` apply only where the cluster sets no value either.
+    """
+    builder = SparkSession.builder.appName("meterlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

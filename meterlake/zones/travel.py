@@ -28,8 +28,9 @@ def direct_legs(trips: DataFrame) -> DataFrame:
         .withColumn("seconds", duration_seconds(PICKUP, DROPOFF))
         .where(F.col("seconds").between(SHORTEST_LEG_SECONDS, LONGEST_LEG_SECONDS))
     )
+    counted = histogram(timed, [*ROUTE, "seconds"])
     median = {"direct_seconds": percentile_position(50)}
-    return order_statistics(histogram(timed, [*ROUTE, "seconds"]), ROUTE, "seconds", median).drop("value_count")
+    return order_statistics(counted, ROUTE, "seconds", median, bounded=True).drop("value_count")
 
 
 def quickest_times(trips: DataFrame) -> DataFrame:

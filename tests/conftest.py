@@ -15,7 +15,8 @@ from tests.support import codes
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A task may fail once, as on a cluster, so that tests can see what a second attempt does.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",

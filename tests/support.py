@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -11,6 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.definitions import definition_path, with_terms
@@ -18,6 +20,7 @@ from meterlake.operators.labels import to_silver
 from meterlake.schemas import DROPOFF, FILE_MONTH, PAYMENT_LOOKUP, PICKUP, PUBLISHED_NAMES, TRIP_COLUMNS, ddl
 from meterlake.sources.tables import Table
 
+EXTRACT_TABLES = ("raw_trips", "incoming_trips", "legacy_trips", "payment_codes", "payment_code_edits")
 ARROW_TYPES = {
     "boolean": pa.bool_(),
     "int": pa.int32(),
@@ -103,6 +106,16 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[0] for row in rows.select(name).orderBy(rows[name].asc_nulls_last()).collect()]
 
 
+def side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], Any]) -> dict[str, Future]:
+    """For a fixture: ``compute`` of the parameter ``name`` of each selected test that uses it, several at a time.
+
+    A query on little data leaves most cores idle. Its error is raised in the test that asks for its result.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compute, name) for name in dict.fromkeys(t.callspec.params["name"] for t in tests)}
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints, but safe to ask for from several threads at once."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -111,7 +124,7 @@ def physical_plan(rows: DataFrame) -> str:
 def run_sql(extract_folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of an extract and the common terms."""
     with duckdb.connect() as connection:
-        for table in ("raw_trips", "incoming_trips", "legacy_trips", "payment_codes", "payment_code_edits"):
+        for table in EXTRACT_TABLES:
             connection.execute(f"CREATE TABLE {table} AS FROM read_parquet(?)", [f"{extract_folder}/{table}.parquet"])
         return connection.sql(with_terms(statement)).to_arrow_table()
 

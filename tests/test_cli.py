@@ -126,8 +126,3 @@ def test_an_extract_can_be_queried_and_landed(spark, small_extract, tmp_path, ca
     assert "vendor_name" in capsys.readouterr().out
     assert cli.main(["land", f"{small_extract}/incoming_trips.parquet", "--landing", str(tmp_path / "new")]) == 0
     assert {path.suffix for path in Path(tmp_path / "new").glob("yellow_*")} == {".parquet", ".part"}
-
-
-@pytest.mark.parametrize("name", catalog.LAKE_REPORTS)
-def test_a_report_on_an_empty_lake_is_empty(lake, name):
-    assert catalog.LAKE_REPORTS[name](lake, None).collect() == []

@@ -2,19 +2,29 @@
 
 import pytest
 
-from meterlake.catalog import EXTRACT_QUERIES
+from meterlake.catalog import ANALYSES, EXTRACT_QUERIES
 from meterlake.definitions import definition_path
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, side_by_side
 
 DEFINED = {name: query for name, query in EXTRACT_QUERIES.items() if definition_path(query).exists()}
-ANALYSES = [name for name, query in DEFINED.items() if query.__module__.endswith(".queries")]
+ALSO_ON_SAMPLE_DATA = ["monthly_indicators", "build_silver", "backfill_all_layers", *sorted(DEFINED & ANALYSES.keys())]
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, odd_extract):
+    return side_by_side(request, lambda name: DEFINED[name](spark, odd_extract).toArrow())
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_extract):
+    return side_by_side(request, lambda name: DEFINED[name](spark, small_extract).toArrow())
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, odd_extract, name):
-    assert_same_rows(DEFINED[name](spark, odd_extract), defined_rows(DEFINED[name], odd_extract))
+def test_on_awkward_rows(awkward_results, odd_extract, name):
+    assert_same_rows(awkward_results[name].result(), defined_rows(DEFINED[name], odd_extract))
 
 
-@pytest.mark.parametrize("name", ["monthly_indicators", "build_silver", "backfill_all_layers", *ANALYSES])
-def test_on_sample_data(spark, small_extract, name):
-    assert_same_rows(DEFINED[name](spark, small_extract), defined_rows(DEFINED[name], small_extract))
+@pytest.mark.parametrize("name", ALSO_ON_SAMPLE_DATA)
+def test_on_sample_data(sample_results, small_extract, name):
+    assert_same_rows(sample_results[name].result(), defined_rows(DEFINED[name], small_extract))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the jobs workable on very large data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -10,6 +11,7 @@ from meterlake.jobs import bronze, checks, gold, silver
 from meterlake.operators import combine
 from meterlake.operators.compare import differing_groups
 from meterlake.reports import demand
+from meterlake.session import concurrently
 from tests.support import assert_same_rows, codes, physical_plan, records, trip, write_file
 
 MONTHS = ["2025-01", "2025-02"]
@@ -111,7 +113,12 @@ def test_tables_are_compared_without_shuffling_their_rows(built):
     assert len(re.findall(r"Exchange .*\n.*HashAggregate.*partial_", plan)) == len(re.findall(SHUFFLE, plan))
 
 
-@pytest.mark.parametrize("name", catalog.LAKE_REPORTS)
-def test_no_report_crosses_tables_runs_python_or_sorts_in_one_task(built, written, name):
-    result = physical_plan(catalog.LAKE_REPORTS[name](built, None))
-    assert not re.search(UNSCALABLE, "\n".join([*written, result]))
+def test_no_report_crosses_tables_runs_python_or_sorts_in_one_task(spark, built, written):
+    results = concurrently(spark, *(partial(report, built, None) for report in catalog.LAKE_REPORTS.values()))
+    assert [plan for plan in [*written, *map(physical_plan, results)] if re.search(UNSCALABLE, plan)] == []
+
+
+def test_the_search_for_unscalable_plans_finds_them(spark):
+    numbers = spark.range(10, numPartitions=2)
+    for rows in (numbers.crossJoin(numbers), numbers.selectExpr("rank() OVER (ORDER BY id)")):
+        assert re.search(UNSCALABLE, physical_plan(rows))
