@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_key
+from meterlake.functions.columns import sum_or_zero
 from meterlake.schemas import PICKUP_MONTH, RIDE
 
 
@@ -30,18 +31,22 @@ def net_revenue(trips: DataFrame) -> DataFrame:
     Of the charges of one ride and amount, each reversal cancels one. One of the rest stands, and any others are
     repeats.
     """
-    amount, charges = F.col("amount"), F.col("charges")
+    charges = F.col("charges")
     standing = F.greatest(charges - F.col("reversals"), F.lit(0))
     earned = F.least(standing, F.lit(1))
+
+    def revenue_of(count: Column) -> Column:
+        return sum_or_zero(F.col("amount") * count, where=count > 0)
+
     return (
         _charges_and_reversals(trips, is_charge=F.col("is_valid_trip") & (F.col("valid_revenue") > 0))
         .where(charges > 0)
         .groupBy("vendor_id", month_key(PICKUP_MONTH).alias("year_month"))
         .agg(
-            F.sum(amount * charges).alias("reported_revenue"),
-            F.sum(amount * (charges - standing)).alias("reversed_revenue"),
-            F.sum(amount * (standing - earned)).alias("repeated_revenue"),
-            F.sum(amount * earned).alias("net_revenue"),
+            revenue_of(charges).alias("reported_revenue"),
+            revenue_of(charges - standing).alias("reversed_revenue"),
+            revenue_of(standing - earned).alias("repeated_revenue"),
+            revenue_of(earned).alias("net_revenue"),
         )
     )
 

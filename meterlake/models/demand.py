@@ -17,6 +17,8 @@ from meterlake.sources.scratch import materialize
 HALF_LIFE_DAYS = 180
 # A zone's own weekly pattern counts as much as the city's once that many trips are expected on a weekday.
 PRIOR_TRIPS = 50
+# A day counts as at most this many times its zone's median day, so that a flood of copies is not taken for demand.
+BUSIEST_DAY_FACTOR = 10
 
 
 def forecast_month(trips: DataFrame, month: str) -> DataFrame:
@@ -40,9 +42,11 @@ def forecast_month(trips: DataFrame, month: str) -> DataFrame:
 
 def _weekday_forecasts(daily: DataFrame, first_day: Column) -> DataFrame:
     """The ``forecast_trips`` of every zone and ``weekday``, from the days before ``first_day`` alone."""
+    same_zone = Window.partitionBy("pu_location_id")
     recency = F.pow(0.5, F.datediff(first_day, "date_day") / HALF_LIFE_DAYS)
+    plausible_trips = F.least("trips", BUSIEST_DAY_FACTOR * F.median("trips").over(same_zone))
     past = daily.where(F.col("date_day") < first_day).withColumns(
-        {"weekday": F.weekday("date_day"), "recency": recency, "trips": recency * F.col("trips")}
+        {"weekday": F.weekday("date_day"), "recency": recency, "trips": recency * plausible_trips}
     )
     city = (
         past.groupBy("date_day", "weekday", "recency")
@@ -60,8 +64,7 @@ def _weekday_forecasts(daily: DataFrame, first_day: Column) -> DataFrame:
         .fillna(0)
     )
 
-    week = Window.partitionBy("pu_location_id")
-    zone_total, city_total, all_days = (F.sum(name).over(week) for name in ("zone_trips", "city_trips", "days"))
+    zone_total, city_total, all_days = (F.sum(name).over(same_zone) for name in ("zone_trips", "city_trips", "days"))
     city_rate = F.coalesce(F.try_divide("city_trips", "days"), city_total / all_days)
     share = zone_total / city_total
     liking = (F.col("zone_trips") + PRIOR_TRIPS) / (F.col("city_trips") * share + PRIOR_TRIPS)

@@ -14,6 +14,7 @@ KNOWN_AT_PICKUP = {
     "vendor": "vendor_id",
     "origin": "pu_location_id",
     "hour": f"hour({PICKUP})",
+    "weekend": f"weekday({PICKUP}) >= 5",
     "weekend_hour": f"IF(weekday({PICKUP}) >= 5, hour({PICKUP}), NULL)",
 }
 

@@ -25,8 +25,6 @@ from meterlake.sources.scratch import materialize, materialize_measured
 
 # A context's own frequencies count as much as the overall ones once it has this many trips.
 PRIOR_TRIPS = 10
-# An aspect adds to the score only what exceeds this much surprise, so that small oddities do not pile up.
-EVERYDAY_BITS = 3
 # The score from which a trip is worth a look.
 ODD_SCORE = 6
 SHOWN = (*RIDE, "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount")
@@ -34,16 +32,21 @@ SHOWN = (*RIDE, "trip_distance", "trip_duration_minutes", "fare_amount", "tip_am
 
 @dataclass(frozen=True)
 class Aspect:
-    """A trait of a trip and the traits in whose context it is judged. Each is a column that takes few values."""
+    """A trait of a trip and the traits in whose context it is judged. Each is a column that takes few values.
+
+    An aspect adds to the score only what exceeds its ``everyday_bits``, so that small oddities do not pile up.
+    """
 
     name: str
     trait: str
     context: tuple[str, ...]
+    everyday_bits: int = 3
 
 
 ASPECTS = (
     Aspect("hour_for_zone", "time_band", ("pu_location_id",)),
-    Aspect("destination_for_zone", "do_location_id", ("pu_location_id",)),
+    # Most routes are rare, so a rare one says little by itself.
+    Aspect("destination_for_zone", "do_location_id", ("pu_location_id",), everyday_bits=8),
     Aspect("distance_for_route", "wide_distance_band", ROUTE),
     Aspect("duration_for_distance", "duration_band", ("distance_band",)),
     Aspect("fare_for_distance", "fare_band", ("distance_band", "rate_code_id")),
@@ -92,8 +95,9 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
 
 def with_scores(trips: DataFrame, surprises: DataFrame) -> DataFrame:
     """Add the ``score`` in bits and its ``main_cause`` to the trips from which ``surprises`` was learned."""
-    notable = surprises.where(F.col("bits") > EVERYDAY_BITS).select(
-        F.xxhash64("aspect", "context", "value").alias("_cell"), (F.col("bits") - EVERYDAY_BITS).alias("excess")
+    excess = F.col("bits") - F.lit([aspect.everyday_bits for aspect in ASPECTS])[F.col("aspect")]
+    notable = surprises.where(excess > 0).select(
+        F.xxhash64("aspect", "context", "value").alias("_cell"), excess.alias("excess")
     )
     notable, size = materialize_measured(notable, cells=F.count("*"))
     model = broadcast_if_small(notable, size["cells"])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+_NARROWING = threading.Lock()
 
 # None of these settings affects a result, so every job can also run on a session that was built elsewhere.
 STARTUP_SETTINGS = {
@@ -27,24 +31,43 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Adaptive execution merges shuffle partitions that are too small but cannot add any, so a cluster starts with many.
+CLUSTER_DEFAULTS = {**SQL_DEFAULTS, SHUFFLE_WIDTH_SETTING: "4000"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``.
 
-    ``settings`` go before everything else. The ``SQL_DEFAULTS`` apply only where the cluster sets no value either.
+    ``settings`` go before everything else. The defaults apply only where Spark's own configuration has no value.
     """
     builder = SparkSession.builder.appName("meterlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    for name, value in (SQL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions to ask for when few rows are about to become many, so that AQE must not merge them."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
+
+
+@contextmanager
+def narrowed_shuffles(spark: SparkSession, most_partitions: int) -> Iterator[None]:
+    """Limit the width of shuffles for a moment. A stream that starts meanwhile keeps that width for its state."""
+    with _NARROWING:
+        usual = shuffle_width(spark)
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, min(usual, most_partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_WIDTH_SETTING, usual)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -24,6 +24,12 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(target) or ())
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a glob."""
+    system, target = _resolve(spark, pattern)
+    return len(system.globStatus(target) or ())
+
+
 def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
     """When each path that matches a glob was last changed, in milliseconds since 1970, by base name."""
     system, target = _resolve(spark, pattern)

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from meterlake.session import is_local
 from meterlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -40,7 +41,7 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
 @cache
 def _application_folder(spark: SparkSession, shared: str | None) -> str:
     if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         shared = tempfile.gettempdir()
     folder = f"{shared.rstrip('/')}/meterlake-{uuid.uuid4().hex[:12]}"

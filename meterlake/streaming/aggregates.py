@@ -19,10 +19,14 @@ from meterlake.operators import star
 from meterlake.operators.combine import upsert
 from meterlake.operators.labels import in_file_month, label_trips, to_silver, valid
 from meterlake.schemas import BRONZE_TRIPS, FILE_MONTH, PICKUP, PICKUP_MONTH, TableSpec
+from meterlake.session import narrowed_shuffles
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import SnapshotTable
 from meterlake.streaming.feed import Feed
 
+# Only each task's sums reach the state, and every partition of it costs a file per batch, so a few are best.
+STATE_PARTITIONS = 4
+
 DEMAND_FIGURES = {"trips": "bigint", "passengers": "bigint", "valid_revenue": "double"}
 ZONE_HOURS = TableSpec(
     "gold",
@@ -127,4 +131,5 @@ def _upsert_changes(
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.overwrite(upsert(table.read(), changed, keys).where(keep))
 
-    return feed.maintain(table, table.typed(groups), store)
+    with narrowed_shuffles(table.spark, STATE_PARTITIONS):
+        return feed.maintain(table, table.typed(groups), store)

@@ -109,5 +109,5 @@ def _replay(run: Rehearsal, start: Start, landing: LandingZone | None = None, ro
 
 def _paced(landing: LandingZone, waiting: LandingZone, months: list[str], batches: int) -> Feed:
     """A feed of ``landing`` that will take the waiting files of ``months`` in so many batches."""
-    parts = sum(len(files.names_matching(waiting.spark, f"{waiting.path(month)}/*.parquet")) for month in months)
+    parts = sum(files.count_matching(waiting.spark, f"{waiting.path(month)}/*.parquet") for month in months)
     return Feed(landing, files_per_batch=math.ceil(parts / batches))

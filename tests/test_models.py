@@ -99,6 +99,12 @@ def test_the_forecast_ignores_the_month_that_it_is_for(spark):
     assert column(informed, "actual_trips") == [0] * 27 + [1]
 
 
+def test_a_flood_of_copies_on_one_day_barely_moves_the_forecast(spark):
+    steady = [trip(day.to_pydatetime()) for day in pd.date_range("2025-01-01", "2025-03-31")]
+    forecast = demand.forecast_month(silver_trips(spark, steady + [trip()] * 5_000), "2025-04")
+    assert max(column(forecast, "forecast_trips")) < 2
+
+
 def test_an_exact_tariff_is_recovered_and_an_ambiguous_one_is_not(spark):
     def metered(day, miles, minutes):
         return trip(f"{day} 10:00", minutes, trip_distance=miles, fare_amount=3 + 2.5 * miles + 0.4 * minutes)

@@ -8,6 +8,7 @@ import pytest
 from meterlake import Lake
 from meterlake.jobs import bronze
 from meterlake.plans.modelling import assign_trip_keys
+from meterlake.session import shuffle_width
 from meterlake.streaming import aggregates, editions, layers
 from meterlake.streaming.feed import Feed, follow
 from meterlake.streaming.replays import stream_trip_keys
@@ -30,8 +31,12 @@ def land_parts(landing, month, *parts):
 
 
 def crash_before_last_commit(lake):
-    """Leave the saved progress as if each stream had died after its last write but before recording it."""
-    for commits in local_path(lake.root).glob("*/*_progress/commits"):
+    """Leave the saved progress as if each stream had died after its last write but before recording it.
+
+    A file sink records its files in a log of its own, so they are left behind unlisted.
+    """
+    root = local_path(lake.root)
+    for commits in (*root.glob("*/*_progress/commits"), *root.glob("*/*/_spark_metadata")):
         last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
         for path in commits.glob(f"*{last.name}*"):
             path.unlink()
@@ -68,6 +73,16 @@ def test_each_silver_batch_reports_its_quality(lake, landing):
     assert [tuple(batch.observedMetrics["quality"]) for batch in queries[0].recentProgress] == [(2, 2, 1), (1, 0, 0)]
 
 
+def test_state_is_kept_in_few_partitions_and_the_session_is_left_as_it_was(spark, lake, landing):
+    write_file(landing.path("2025-03"), [trip()] * 50)
+    width = shuffle_width(spark)
+    queries = aggregates.start_indicators(lake, Feed(landing))
+    follow(queries)
+    (state,) = queries[0].lastProgress.stateOperators
+    assert (state.numShufflePartitions, state.numRowsTotal) == (aggregates.STATE_PARTITIONS, 1)
+    assert shuffle_width(spark) == width > aggregates.STATE_PARTITIONS
+
+
 def test_a_file_with_an_old_date_is_still_read(lake, landing):
     write_file(landing.path("2025-04"), [trip("2025-04-01 10:00")])
     follow(aggregates.start_indicators(lake, Feed(landing)))
