@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from meterlake.cli import loading, reading
 from meterlake.cli.invocation import Invocation
-from meterlake.cli.options import month_problem
+from meterlake.cli.options import month_problem, session_options
 from meterlake.errors import DataError
 from meterlake.logs import log
 from meterlake.session import build_session
@@ -29,8 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
     try:
-        options.action(Invocation(SparkSession.getActiveSession() or build_session(), options))
+        options.action(Invocation(spark, options))
     except DataError as error:
         log.error("%s", error)
         return 1
@@ -44,6 +45,6 @@ def build_parser() -> ArgumentParser:
     for name, action, options in (*loading.commands, *reading.commands):
         subparser = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
-        for add_option in options:
+        for add_option in (*options, session_options):
             add_option(subparser)
     return parser

@@ -38,6 +38,12 @@ def argument(*names: str, **settings: Any) -> Option:
     return lambda parser: parser.add_argument(*names, **settings)
 
 
+def session_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--conf", type=_spark_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
+
+
 def lake_options(parser: ArgumentParser) -> None:
     _add_setting(parser, "--lake", "METERLAKE_LAKE", "the lake's folder")
     parser.add_argument("--prefix", default="", help="goes before the names bronze, silver and gold in the catalog")
@@ -91,6 +97,13 @@ def month_problem(options: Namespace) -> str | None:
     return None
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 def _add_setting(parser: ArgumentParser, flag: str, variable: str, meaning: str) -> None:
     """Add an option that is required unless an environment variable gives it."""
     default = os.environ.get(variable)

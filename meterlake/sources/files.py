@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,22 +20,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order."""
+    return sorted(status.getPath().toString() for status in _matching(spark, pattern))
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The base names of the paths that match a glob, in order."""
-    system, target = _resolve(spark, pattern)
-    return sorted(status.getPath().getName() for status in system.globStatus(target) or ())
+    return sorted(status.getPath().getName() for status in _matching(spark, pattern))
 
 
 def count_matching(spark: SparkSession, pattern: str) -> int:
     """The number of paths that match a glob."""
-    system, target = _resolve(spark, pattern)
-    return len(system.globStatus(target) or ())
+    return len(_matching(spark, pattern))
 
 
 def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
     """When each path that matches a glob was last changed, in milliseconds since 1970, by base name."""
-    system, target = _resolve(spark, pattern)
-    return {status.getPath().getName(): status.getModificationTime() for status in system.globStatus(target) or ()}
+    return {status.getPath().getName(): status.getModificationTime() for status in _matching(spark, pattern)}
 
 
 def change_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -59,6 +63,13 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and its parents, unless it is there already."""
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        system.mkdirs(target)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when this application ends."""
     system, target = _resolve(spark, path)
@@ -68,6 +79,11 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(target)
 
 
+def _matching(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    system, target = _resolve(spark, pattern)
+    return system.globStatus(target) or ()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

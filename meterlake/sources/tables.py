@@ -49,6 +49,7 @@ class MonthlyTable(Table):
     """
 
     def attach(self) -> None:
+        files.create_folder(self.spark, self.location)
         # The overwrite mode sits on the table because insertInto ignores it as a write option.
         self.spark.sql(
             f"""
@@ -172,12 +173,14 @@ class SnapshotTable(Table):
     MARKER = "_VERSION_"
 
     def attach(self) -> None:
+        version = self._version()
+        files.create_folder(self.spark, self._slot(version))
         if self.spark.catalog.tableExists(self.name):
-            self._point_at(self._version())
+            self._point_at(version)
         else:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)}) "
-                f"USING parquet LOCATION {sql_text(self._slot(self._version()))}"
+                f"USING parquet LOCATION {sql_text(self._slot(version))}"
             )
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -17,6 +17,7 @@ from meterlake.jobs import gold, reconcile, silver
 from meterlake.operators.combine import union_all
 from meterlake.operators.conform import conform
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, TRIP_COLUMNS, TableSpec, ddl
+from meterlake.sources import files
 from meterlake.sources.lake import Lake
 from meterlake.sources.landing import LandingZone, with_file_month
 from meterlake.streaming.feed import Feed
@@ -74,8 +75,9 @@ def _completed_editions(received: DataFrame, landing: LandingZone, months: list[
 
     An edition is whole when as many of its rows have been received as its landed file holds.
     """
-    files = landing.spark.read.schema(ddl(PUBLISHED_COLUMNS)).parquet(*map(landing.path, months))
-    landed = _with_edition(with_file_month(files)).select(FILE_MONTH, "edition")
+    paths = [path for month in months for path in files.paths_matching(landing.spark, landing.path(month))]
+    scan = landing.spark.read.schema(ddl(PUBLISHED_COLUMNS)).parquet(*paths)
+    landed = _with_edition(with_file_month(scan)).select(FILE_MONTH, "edition")
     highest = (
         union_all([received, landed])
         .groupBy(FILE_MONTH, "edition")
