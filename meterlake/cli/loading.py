@@ -89,7 +89,11 @@ def load_bronze(call: Invocation) -> None:
 @commands.add("silver", lake_options, month_options)
 def build_silver(call: Invocation) -> None:
     """Label months of bronze into silver; by default all."""
-    months = silver.build(call.lake, call.months(call.lake.bronze))
+    held = call.lake.bronze.months()
+    months = call.months(call.lake.bronze) or held
+    if missing := sorted(set(months) - set(held)):
+        raise DataError(f"bronze has no rows for {', '.join(missing)}; to withdraw a month, run it from an empty file")
+    silver.build(call.lake, months)
     log_rows("silver", silver.quality_summary(call.lake.silver.read(months)))
 
 

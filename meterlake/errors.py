@@ -2,7 +2,7 @@
 
 
 class DataError(Exception):
-    """The input is missing or unfit."""
+    """The input, or what the lake already holds, is missing or unfit."""
 
 
 class MissingFileError(DataError):
@@ -15,3 +15,7 @@ class RefusedFileError(DataError):
 
 class ConstraintError(DataError):
     """A write would break a table's required columns or its key."""
+
+
+class FeedConflictError(DataError):
+    """A batch job would write to a table that a stream feeds, or the other way about."""

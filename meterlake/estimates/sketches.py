@@ -72,7 +72,8 @@ def store_distinct_sketches(lake: Lake, trips: DataFrame, months: Iterable[str]
         F.hll_sketch_agg(F.when(~any_null(ROUTE), fingerprint(ROUTE)), LOG_REGISTERS).alias("routes"),
     )
     if months is not None:
-        sketches = sketches.unionByName(table.read().where(~F.col(PICKUP_MONTH).isin(checked_months(months))))
+        kept = table.read().where(~F.col(PICKUP_MONTH).isin(checked_months(months)))
+        sketches = sketches.unionByName(kept).hint("rebalance")
     table.overwrite(sketches)
 
 

@@ -85,6 +85,7 @@ def store_indicators(lake: Lake, trips: DataFrame, months: list[str] | None = No
     figures = star.vendor_month_indicators(trips)
     if months is not None:
         kept = lake.indicators.read().where(~month_from_key("year_month").isin(months))
+        # Without the hint, every partial refresh would add one more small file.
         figures = figures.unionByName(kept).hint("rebalance")
     lake.indicators.overwrite(figures)
 

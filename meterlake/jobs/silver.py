@@ -65,6 +65,7 @@ def offer(lake: Lake, trips: DataFrame, months: Iterable[str]) -> DataFrame:
 
 
 def with_audit_time(trips: DataFrame) -> DataFrame:
+    """Add the time of this write as ``processed_at``."""
     return trips.withColumn("processed_at", F.current_timestamp())
 
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.errors import FeedConflictError
 from meterlake.months import checked_months
 from meterlake.operators.constraints import enforce
 from meterlake.schemas import TableSpec, ddl
@@ -120,7 +121,7 @@ class MonthlyTable(Table):
 
     def _refuse_if_fed_by_stream(self) -> None:
         if self.is_fed_by_stream():
-            raise RuntimeError(f"{self.name} is fed by a stream, whose readers would not see a replaced month")
+            raise FeedConflictError(f"{self.name} is fed by a stream, whose readers would not see a replaced month")
 
     def _within(self, rows: DataFrame, months: Iterable[str]) -> DataFrame:
         return rows.where(F.col(self.spec.month_column).isin(checked_months(months)))

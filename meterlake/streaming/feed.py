@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from meterlake.errors import FeedConflictError
 from meterlake.logs import log
 from meterlake.operators.conform import conform
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, ddl
@@ -49,7 +50,7 @@ class Feed:
         Readers then see only what that log lists, so a table is fed either by a stream or by batch loads.
         """
         if table.months() and not table.is_fed_by_stream():
-            raise RuntimeError(f"{table.name} holds batch-loaded months, which a stream's log would hide")
+            raise FeedConflictError(f"{table.name} holds batch-loaded months, which a stream's log would hide")
         writer = table.typed(rows).writeStream.format("parquet").partitionBy(table.spec.month_column)
         return self._start(writer.option("path", table.location), table)
 

@@ -79,35 +79,37 @@ def stream_late_trips(spark: SparkSession, extract_folder: str) -> DataFrame:
 def stream_month_replacement(spark: SparkSession, extract_folder: str) -> DataFrame:
     """What silver and the indicators hold per month after the first editions and then the later files came in."""
     run = Rehearsal(spark, extract_folder)
-    _, *waves = concurrently(
+    _, first, later = concurrently(
         spark,
         run.fill_lookup,
         lambda: run.land(run.extract.raw_trips()),
         lambda: run.land(run.extract.incoming_trips()),
     )
     landing = run.land()
-    for edition, waiting in enumerate(waves, start=1):
-        feed = _paced(landing, waiting, waiting.months(), batches=edition)
+    for edition, waiting, files_per_batch in ((1, first, None), (2, later, _parts_to_midpoint(later))):
         files.move(spark, waiting.folder, editions.edition_folder(landing, edition).folder)
-        follow(editions.start_month_replacement(run.lake, feed))
+        follow(editions.start_month_replacement(run.lake, Feed(landing, files_per_batch)))
     return editions.current_editions(run.lake)
 
 
 def _replay(run: Rehearsal, start: Start, landing: LandingZone | None = None, rows_per_part: int = 0) -> None:
-    """Stream the first third of the months in one batch, stop, then restart and stream the rest in two."""
+    """Stream the first third of the months in one batch, stop, then restart and stream the rest in several."""
     landing = landing or run.land()
     waiting = run.land()
     waiting.deliver(run.extract.raw_trips(), rows_per_part)
-    months = waiting.months()
-    stop = math.ceil(len(months) / 3)
-    for batches, wave in enumerate((months[:stop], months[stop:]), start=1):
-        feed = _paced(landing, waiting, wave, batches)
-        for month in wave:
+
+    def land_and_stream(months: list[str], files_per_batch: int | None = None) -> None:
+        for month in months:
             files.move(run.spark, waiting.path(month), landing.path(month))
-        follow(start(run.lake, feed))
+        follow(start(run.lake, Feed(landing, files_per_batch)))
+
+    all_months = waiting.months()
+    land_and_stream(all_months[: math.ceil(len(all_months) / 3)])
+    land_and_stream(waiting.months(), _parts_to_midpoint(waiting))
 
 
-def _paced(landing: LandingZone, waiting: LandingZone, months: list[str], batches: int) -> Feed:
-    """A feed of ``landing`` that will take the waiting files of ``months`` in so many batches."""
-    parts = sum(files.count_matching(waiting.spark, f"{waiting.path(month)}/*.parquet") for month in months)
-    return Feed(landing, files_per_batch=math.ceil(parts / batches))
+def _parts_to_midpoint(waiting: LandingZone) -> int | None:
+    """The Parquet parts up to the middle of the middle month, so that a batch of that many cuts through it."""
+    parts = [files.count_matching(waiting.spark, f"{waiting.path(month)}/*.parquet") for month in waiting.months()]
+    middle = len(parts) // 2
+    return sum(parts[:middle]) + math.ceil(parts[middle] / 2) if parts else None

@@ -10,7 +10,6 @@ from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram, order_statistics, percentile_position
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
-from meterlake.session import shuffle_width
 from meterlake.sources.scratch import materialize_measured
 
 SHORTEST_LEG_SECONDS = 60
@@ -48,7 +47,8 @@ def quickest_times(trips: DataFrame) -> DataFrame:
     extensions = 1
     while counts["improved"]:
         moves = broadcast_if_small(_moves(paths.where(is_unbeaten_leg)), MOVES_PER_LEG * counts["legs"])
-        paths = paths.repartition(shuffle_width(trips.sparkSession), "pu_location_id")
+        # Few paths cause much work, so they are spread over all cores instead of being merged by their size.
+        paths = paths.repartition(trips.sparkSession.sparkContext.defaultParallelism, "pu_location_id")
         for _ in range(extensions):
             paths = _extend(paths, moves)
         paths, counts = materialize_measured(paths, **progress)

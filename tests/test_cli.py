@@ -110,6 +110,7 @@ def test_faulty_data_gives_status_one(meterlake, rows_of, landing):
     meterlake("bootstrap")
     assert meterlake("run", "--year", 2025, "--month", 7) == 1
     assert meterlake("run", "--year", 1999) == 1
+    assert meterlake("silver", "--year", 2025, "--month", 7) == 1
     write_file(landing.path("2025-03"), [trip(vendor_id=None)])
     assert meterlake("backfill") == 1
     assert [row.date_id for row in rows_of("violations", "fct_trips.vendor_id.not_null")] == [20250312]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterlake import Lake
+from meterlake.errors import FeedConflictError
 from meterlake.jobs import bronze
 from meterlake.plans.modelling import assign_trip_keys
 from meterlake.session import shuffle_width
@@ -91,9 +92,11 @@ def test_a_file_with_an_old_date_is_still_read(lake, landing):
     assert column(lake.indicators.read(), "year_month") == [202503, 202504]
 
 
-def test_streamed_keys_equal_those_of_a_batch_build(spark, odd_extract):
-    streamed = stream_trip_keys(spark, odd_extract)
-    assert_same_rows(streamed, assign_trip_keys(spark, odd_extract).select(*streamed.columns))
+@pytest.mark.parametrize("extract_fixture", ["odd_extract", "medium_extract"])
+def test_streamed_keys_equal_those_of_a_batch_build_though_batches_cut_months(request, spark, extract_fixture):
+    extract = request.getfixturevalue(extract_fixture)
+    streamed = stream_trip_keys(spark, extract)
+    assert_same_rows(streamed, assign_trip_keys(spark, extract).select(*streamed.columns))
     partitions = {Path(path).parent for path in streamed.inputFiles()}
     assert len(partitions) > len({partition.parent for partition in partitions})
 
@@ -142,10 +145,10 @@ def test_a_month_is_replaced_only_by_a_whole_and_higher_edition(lake, landing, m
 def test_a_table_is_fed_by_a_stream_or_by_batch_loads_but_not_both(spark, lake, landing):
     write_file(landing.path("2025-03"), [trip()])
     follow(layers.start_bronze(lake, Feed(landing)))
-    with pytest.raises(RuntimeError, match="fed by a stream"):
+    with pytest.raises(FeedConflictError, match="fed by a stream"):
         bronze.load(lake, landing, force=True)
 
     loaded = Lake.scratch(spark)
     bronze.store(loaded, records(spark, [trip()]), ["2025-03"])
-    with pytest.raises(RuntimeError, match="batch-loaded"):
+    with pytest.raises(FeedConflictError, match="batch-loaded"):
         layers.start_bronze(loaded, Feed(landing))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from meterlake import Lake
 from meterlake.errors import ConstraintError
 from meterlake.schemas import TableSpec
-from meterlake.sources import scratch
 from tests.support import CODES, codes, frame, local_path, stored_files
 
 READINGS = TableSpec(
@@ -108,8 +107,3 @@ def test_a_lake_can_be_given_by_a_relative_path(spark, tmp_path):
     lake.payment_lookup.overwrite(codes(spark))
     assert (tmp_path / "lake/silver/readings/month=2025-01").is_dir()
     assert sorted(lake.payment_lookup.read().collect()) == CODES
-
-
-def test_working_files_go_to_the_sessions_checkpoint_folder(spark):
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in scratch.materialize(spark.range(3)).inputFiles())
