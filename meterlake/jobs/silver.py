@@ -12,7 +12,7 @@ from meterlake.functions.columns import sums_of
 from meterlake.logs import log
 from meterlake.months import checked_months, month_table, months_in
 from meterlake.operators.constraints import verdicts
-from meterlake.operators.labels import in_file_month, picked_up_between, to_silver
+from meterlake.operators.labels import in_own_month, picked_up_between, to_silver
 from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SILVER_TRIPS
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import materialize
@@ -58,7 +58,7 @@ def offer(lake: Lake, trips: DataFrame, months: Iterable[str]) -> DataFrame:
         .fillna({"offered_rows": 0, "null_rows": 0, "repeated_keys": 0, "accepted": True})
     )
     accepted = months_in(outcome.where("accepted"), FILE_MONTH)
-    lake.silver.replace_months(rows.where(F.col(FILE_MONTH).isin(accepted) & in_file_month()), accepted)
+    lake.silver.replace_months(in_own_month(rows.where(F.col(FILE_MONTH).isin(accepted))), accepted)
     if rejected := sorted(set(months) - set(accepted)):
         log.warning("silver: rejected the files of %s, which lack required values", rejected)
     return outcome

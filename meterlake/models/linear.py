@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import DataError
+from meterlake.logs import log
 from meterlake.operators.labels import valid
 from meterlake.sources.scratch import materialize_measured
 
@@ -64,6 +65,7 @@ class Predictor:
             tol=1e-4,
         )
         solver.fit(self._hashed(cells)).save(path)
+        log.info("learned %s from %d trips and stored the model in %s", self.output, size["trips"], path)
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
         """The trips in scope with their prediction by the model stored under ``path``. There is no shuffle."""

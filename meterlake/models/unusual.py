@@ -27,7 +27,20 @@ from meterlake.sources.scratch import materialize, materialize_measured
 PRIOR_TRIPS = 10
 # The score from which a trip is worth a look.
 ODD_SCORE = 6
-SHOWN = (*RIDE, "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount", "total_amount")
+# Further digits depend on the order of summation, and would change ties from run to run.
+BITS_DECIMALS = 6
+# Everything that a score depends on.
+SHOWN = (
+    *RIDE,
+    "rate_code_id",
+    "payment_type",
+    "trip_distance",
+    "trip_duration_minutes",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+    "unitemised_amount",
+)
 
 
 @dataclass(frozen=True)
@@ -58,14 +71,9 @@ ASPECTS = (
 def rank_unusual(trips: DataFrame, min_score: float = ODD_SCORE) -> DataFrame:
     """Score all trips on which no fixed rule fires, and rank each month's odd ones for review, the oddest first."""
     unflagged = ordinary(trips)
-    odd = (
-        with_scores(unflagged, learn_surprises(unflagged))
-        .where(F.col("score") >= min_score)
-        .select(PICKUP_MONTH, "score", "main_cause", *SHOWN)
-    )
-    oddest_first = materialize(odd).withColumn("_order", -F.col("score"))
-    ranked = number_within(oddest_first, [PICKUP_MONTH], ["_order"], "unusual_rank")
-    return ranked.select(PICKUP_MONTH, "unusual_rank", "score", "main_cause", *SHOWN)
+    odd = materialize(score_trips(unflagged, learn_surprises(unflagged)).where(F.col("score") >= min_score))
+    ranked = number_within(odd.withColumn("_order", -F.col("score")), [PICKUP_MONTH], ["_order"], "unusual_rank")
+    return ranked.select(PICKUP_MONTH, "unusual_rank", "score", "main_cause", "copies", *SHOWN)
 
 
 def learn_surprises(trips: DataFrame) -> DataFrame:
@@ -88,33 +96,41 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
     return (
         counted.join(overall, ["aspect", "value"])
         .withColumn("bits", -F.log2(chance))
-        # Rounding removes the last digits, which depend on the order of summation and would change ties.
-        .select("aspect", "context", "value", F.round(F.col("bits") - usual_bits, 6).alias("bits"))
+        .select("aspect", "context", "value", F.round(F.col("bits") - usual_bits, BITS_DECIMALS).alias("bits"))
     )
 
 
-def with_scores(trips: DataFrame, surprises: DataFrame) -> DataFrame:
-    """Add the ``score`` in bits and its ``main_cause`` to the trips from which ``surprises`` was learned."""
+def score_trips(trips: DataFrame, surprises: DataFrame) -> DataFrame:
+    """The ``score`` in bits and its ``main_cause``, for the trips from which ``surprises`` was learned.
+
+    Trips that agree in all that is ``SHOWN`` share one row, with their ``copies``. Those that are everyday in
+    every aspect have no score, and drop out before anything is shuffled.
+    """
     excess = F.col("bits") - F.lit([aspect.everyday_bits for aspect in ASPECTS])[F.col("aspect")]
     notable = surprises.where(excess > 0).select(
-        F.xxhash64("aspect", "context", "value").alias("_cell"), excess.alias("excess")
+        F.xxhash64("aspect", "context", "value").alias("cell"), "aspect", excess.alias("excess")
     )
     notable, size = materialize_measured(notable, cells=F.count("*"))
-    model = broadcast_if_small(notable, size["cells"])
 
-    scored = _with_traits(trips)
-    for aspect in ASPECTS:
-        scored = scored.withColumn("_cell", F.xxhash64(*_cell(aspect).values()))
-        scored = scored.join(model.withColumnRenamed("excess", aspect.name), "_cell", "left")
-
-    names = [aspect.name for aspect in ASPECTS]
-    main_cause = F.element_at(F.lit(names), F.array_position(F.array(*names), F.greatest(*names)).cast("int"))
-    score = sum(F.coalesce(name, F.lit(0.0)) for name in names)
-    return scored.select(*trips.columns, score.alias("score"), main_cause.alias("main_cause"))
+    own_cells = F.array(*(F.xxhash64(*_cell(aspect).values()) for aspect in ASPECTS))
+    oddities = (
+        _with_traits(trips)
+        .select(PICKUP_MONTH, *SHOWN, F.explode(own_cells).alias("cell"))
+        .join(broadcast_if_small(notable, size["cells"]), "cell")
+    )
+    oddest_aspect = F.max(F.struct("excess", "aspect"))["aspect"]
+    return (
+        histogram(oddities, [PICKUP_MONTH, *SHOWN, "aspect", "excess"])
+        .groupBy(PICKUP_MONTH, *SHOWN, "copies")
+        .agg(
+            F.round(F.sum("excess"), BITS_DECIMALS).alias("score"),
+            F.lit([aspect.name for aspect in ASPECTS])[oddest_aspect].alias("main_cause"),
+        )
+    )
 
 
 def _with_traits(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("unitemised", unitemised_amount()).withColumns(
+    return trips.withColumn("unitemised_amount", unitemised_amount()).withColumns(
         {
             "time_band": F.floor(F.hour(PICKUP) / 2),
             "distance_band": _band("trip_distance", per_doubling=3),
@@ -123,7 +139,7 @@ def _with_traits(trips: DataFrame) -> DataFrame:
             "fare_band": _band("fare_amount", per_doubling=3),
             "wide_fare_band": _band("fare_amount", per_doubling=2),
             "tip_band": _band("tip_amount", per_doubling=2),
-            "unitemised_band": _band("unitemised", per_doubling=1),
+            "unitemised_band": _band("unitemised_amount", per_doubling=1),
         }
     )
 

@@ -45,13 +45,18 @@ def with_labels(
     )
 
 
-def label_trips(records: DataFrame) -> DataFrame:
-    """Label the records whose pickup lies in their file's month.
+def in_own_month(records: DataFrame) -> DataFrame:
+    """The records whose pickup lies in their file's month, with that as their pickup month.
 
     A record in another month's file is left out, not moved: a month then depends on its own file alone, and
     reloading it can change no other.
     """
-    return with_labels(records.where(in_file_month()).withColumn(PICKUP_MONTH, F.col(FILE_MONTH)))
+    return records.where(in_file_month()).withColumn(PICKUP_MONTH, F.col(FILE_MONTH))
+
+
+def label_trips(records: DataFrame) -> DataFrame:
+    """Label the records that are ``in_own_month``."""
+    return with_labels(in_own_month(records))
 
 
 def with_payment_flag(rows: DataFrame, lookup: DataFrame) -> DataFrame:
