@@ -81,7 +81,7 @@ def learn_surprises(trips: DataFrame) -> DataFrame:
 
     A trip is left out of its own frequency, so one of a kind cannot vouch for itself.
     """
-    cells = _with_traits(trips).select(fan_out(*map(_cell, ASPECTS)))
+    cells = with_traits(trips).select(fan_out(*map(_cell, ASPECTS)))
     counted = materialize(histogram(cells.where(F.isnotnull("value")), cells.columns))
     overall = (
         counted.groupBy("aspect", "value")
@@ -114,7 +114,7 @@ def score_trips(trips: DataFrame, surprises: DataFrame) -> DataFrame:
 
     own_cells = F.array(*(F.xxhash64(*_cell(aspect).values()) for aspect in ASPECTS))
     oddities = (
-        _with_traits(trips)
+        with_traits(trips)
         .select(PICKUP_MONTH, *SHOWN, F.explode(own_cells).alias("cell"))
         .join(broadcast_if_small(notable, size["cells"]), "cell")
     )
@@ -129,7 +129,8 @@ def score_trips(trips: DataFrame, surprises: DataFrame) -> DataFrame:
     )
 
 
-def _with_traits(trips: DataFrame) -> DataFrame:
+def with_traits(trips: DataFrame) -> DataFrame:
+    """Add the coarse bands of time and amounts that the ``ASPECTS`` name."""
     return trips.withColumn("unitemised_amount", unitemised_amount()).withColumns(
         {
             "time_band": F.floor(F.hour(PICKUP) / 2),

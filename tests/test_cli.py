@@ -122,6 +122,13 @@ def test_unclear_months_are_refused(meterlake, arguments):
         meterlake("silver", *arguments)
 
 
+def test_spark_settings_are_split_at_their_first_equals_sign():
+    parse = cli.build_parser().parse_args
+    assert parse(["check", "--lake", "x", "--conf", "a=b=c", "--conf", "d="]).conf == [("a", "b=c"), ("d", "")]
+    with pytest.raises(SystemExit, match="2"):
+        parse(["check", "--lake", "x", "--conf", "a"])
+
+
 def test_an_extract_can_be_queried_and_landed(spark, small_extract, tmp_path, capsys):
     assert cli.main(["query", "build_dim_vendor", "--extract", small_extract]) == 0
     assert "vendor_name" in capsys.readouterr().out

@@ -8,7 +8,7 @@ import pytest
 
 from meterlake.errors import DataError
 from meterlake.models import demand, predictions, queries, tariff, unusual
-from meterlake.operators.labels import label_trips
+from meterlake.operators.labels import label_trips, ordinary
 from meterlake.sources.extract import Extract
 from tests.support import assert_same_rows, column, records, run_sql, silver_trips, trip
 
@@ -90,6 +90,19 @@ def test_the_forecast_beats_repeating_the_last_week(spark, extract):
     assert error <= 0.9 * baseline
 
 
+def test_the_forecast_lists_every_known_zone_and_day_with_its_actual_trips(spark, odd_extract):
+    sql = """
+        SELECT pu_location_id, pickup_date AS date_day, count(pickup) AS actual_trips
+        FROM (
+            SELECT DISTINCT pu_location_id, DATE '2025-09-01' + unnest(range(30))::INT AS pickup_date
+            FROM valid_trips WHERE pickup < '2025-09-01' AND pu_location_id IS NOT NULL
+        )
+        LEFT JOIN valid_trips USING (pu_location_id, pickup_date)
+        GROUP BY ALL
+    """
+    assert_same_rows(queries.forecast_zone_demand(spark, odd_extract).drop("forecast_trips"), run_sql(odd_extract, sql))
+
+
 def test_the_forecast_ignores_the_month_that_it_is_for(spark):
     past = [trip(f"2025-01-{day:02d} 10:00") for day in (6, 7, 8) for _ in range(4)]
     present = [trip("2025-02-03 10:00"), trip("2025-02-03 10:00", pu_location_id=5)]
@@ -116,6 +129,26 @@ def test_an_exact_tariff_is_recovered_and_an_ambiguous_one_is_not(spark):
     assert fits[1:] == [("2025-02", 3, None, None, None, None), ("2025-03", 1, None, None, None, None)]
 
 
+def test_scores_match_a_count_of_each_trips_peers(spark, odd_extract):
+    trips = Extract(spark, odd_extract).trips()
+    traits = unusual.with_traits(ordinary(trips)).toPandas()
+    expected = pd.Series(0.0, index=traits.index)
+    for aspect in unusual.ASPECTS:
+        known = traits[traits[aspect.trait].notna()].assign(one=1)
+        alike, peers, same_value = (
+            known.groupby(list(columns), dropna=False).one.transform("sum")
+            for columns in ((*aspect.context, aspect.trait), aspect.context, [aspect.trait])
+        )
+        chance = (alike - 1 + unusual.PRIOR_TRIPS * same_value / len(known)) / (peers - 1 + unusual.PRIOR_TRIPS)
+        known["bits"] = -np.log2(chance)
+        usual = known.groupby(list(aspect.context), dropna=False).bits.transform("mean")
+        expected = expected.add((known.bits - usual - aspect.everyday_bits).clip(lower=0), fill_value=0)
+
+    ranked = unusual.rank_unusual(trips, min_score=0.5).toPandas()
+    assert len(ranked) > 100
+    assert sorted(ranked.score.repeat(ranked.copies)) == pytest.approx(sorted(expected[expected >= 0.5]), abs=1e-5)
+
+
 def test_planted_oddities_rank_high_and_are_explained(spark, medium_extract):
     given = Extract(spark, medium_extract).records()
     planted = {

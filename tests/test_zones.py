@@ -50,6 +50,23 @@ def test_ranks_converge_on_a_cycle_with_a_dead_end(spark):
     np.testing.assert_allclose(scores, exact_ranks(flows), rtol=1e-7)
 
 
+def test_quickest_times_match_floyd_warshall(spark, extract):
+    sql = """
+        SELECT pu_location_id AS a, do_location_id AS b,
+            list(trip_seconds ORDER BY trip_seconds)[(count(*) + 1) // 2] AS seconds
+        FROM valid_trips WHERE a != b AND trip_seconds BETWEEN 60 AND 21600 GROUP BY ALL
+    """
+    legs = {(leg["a"], leg["b"]): leg["seconds"] for leg in run_sql(extract, sql).to_pylist()}
+    zones = sorted({zone for route in legs for zone in route})
+    best = np.array([[legs.get((a, b), np.inf) for b in zones] for a in zones])
+    for via in range(len(zones)):
+        best = np.minimum(best, best[:, [via]] + best[via])
+
+    reachable = [(zones[i], zones[j], best[i, j]) for i, j in np.argwhere(best < np.inf) if i != j]
+    expected = [(a, b, seconds, legs.get((a, b))) for a, b, seconds in reachable]
+    assert sorted(queries.zone_travel_times(spark, extract).collect()) == expected
+
+
 def test_a_long_chain_of_quick_legs_beats_a_slow_direct_one(spark):
     chain = [trip(minutes=1, pu_location_id=zone, do_location_id=zone + 1) for zone in range(12)]
     direct = [trip(minutes=minutes, pu_location_id=0, do_location_id=12) for minutes in (0.5, 20, 30, 400)]
