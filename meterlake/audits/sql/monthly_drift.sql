@@ -9,10 +9,10 @@ curves AS (
     SELECT
         measure,
         strftime(month, '%Y-%m') AS pickup_year_month,
-        count(*) FILTER (own) OVER pair AS value_count,
-        count(*) FILTER (NOT own) OVER pair AS previous_count,
-        count(*) FILTER (own) OVER (pair ORDER BY value) AS own_so_far,
-        count(*) FILTER (NOT own) OVER (pair ORDER BY value) AS previous_so_far
+        (sum(own::INT) OVER pair)::BIGINT AS value_count,
+        (sum((NOT own)::INT) OVER pair)::BIGINT AS previous_count,
+        sum(own::INT) OVER (pair ORDER BY value) AS own_so_far,
+        sum((NOT own)::INT) OVER (pair ORDER BY value) AS previous_so_far
     FROM (
         SELECT *, true AS own FROM measured
         UNION ALL

@@ -8,7 +8,7 @@ SELECT
 FROM (
     SELECT
         *,
-        count(*) FILTER (total_amount < 0) OVER ride AS reversals,
+        sum(IF(total_amount < 0, 1, 0)) OVER ride AS reversals,
         row_number() OVER (ride ORDER BY is_counted DESC) AS position
     FROM (SELECT *, coalesce(is_valid_trip AND valid_revenue > 0, false) AS is_counted FROM trips)
     WINDOW ride AS (PARTITION BY vendor_id, pickup, dropoff, pu_location_id, do_location_id, abs(total_amount))
