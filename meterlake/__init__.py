@@ -1,7 +1,9 @@
 """A Spark lakehouse for monthly taxi-trip files: load, label, model, check and analyse."""
 
+from meterlake.errors import DataError
 from meterlake.session import build_session
+from meterlake.sources.extract import Extract
 from meterlake.sources.lake import Lake
 from meterlake.sources.landing import LandingZone
 
-__all__ = ["Lake", "LandingZone", "build_session"]
+__all__ = ["DataError", "Extract", "Lake", "LandingZone", "build_session"]

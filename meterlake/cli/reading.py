@@ -26,6 +26,7 @@ model_folder = argument("--model", required=True, help="the model's folder")
 
 
 def name_among(names: Iterable[str]) -> Option:
+    """The argument that says which report, check or model a command is for."""
     return argument("name", choices=sorted(names), metavar="NAME", help="one of: %(choices)s")
 
 

@@ -14,6 +14,7 @@ TERMS = Path(__file__).with_name("terms.sql")
 
 
 def definition_path(query: Callable) -> Path:
+    """Where a query function's statement lies, if it has one."""
     return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
 
 

@@ -1 +1 @@
-"""The jobs that keep a lake up to date. Each one is safe to run again."""
+"""The jobs that keep a lake up to date. Running one again never doubles or loses a row."""

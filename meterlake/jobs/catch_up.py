@@ -28,7 +28,7 @@ class Reloaded:
 
 
 def run(lake: Lake) -> Reloaded:
-    """Bring silver and all of gold in line with bronze and the payment lookup, rewriting no month that is."""
+    """Bring silver and all of gold in line with bronze and the payment lookup, rewriting only stale months."""
     silver_months = silver.build(lake, stale_silver_months(lake))
     fact_months = stale_fact_months(lake)
     gold.rebuild_dimensions(lake)

@@ -39,6 +39,7 @@ class Extract:
         return self._read("incoming_trips", columns)
 
     def finished_incoming_trips(self) -> DataFrame:
+        """The later files without the unfinished downloads."""
         return self.incoming_trips().where("is_complete").drop("is_complete")
 
     def legacy_trips(self) -> DataFrame:
