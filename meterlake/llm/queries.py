@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import language, line_dedup, quality
+from meterlake.llm import (
+    decontamination,
+    jaccard_join,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    token_store,
+    warc,
+)
 from meterlake.llm.documents import KEY
+from meterlake.llm.tokenizing import Vocabulary
+from meterlake.sources.scratch import scratch_path
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -16,6 +29,65 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page and read the archives back: each page's payload size and digest, and what it revisits."""
+    archives = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    records = warc.resolve_revisits(warc.read_archives(spark, archives))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: how many each pattern finds, a digest of those spans, and the list of all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        return F.array_join(spans, ",")
+
+    return secret_scan.find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.size(of_kinds(secret_scan.NOVEL)).cast("long").alias("n_novel"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, how many, and the best score and overlaps among them."""
+    items = decontamination.split_items(read_table(spark, folder, "benchmark"))
+    figures = ("score", "question_overlap", "answer_overlap")
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), items).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        *(F.zeroifnull(F.array_max(f"leaks.{name}")).alias(name) for name in figures),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice: counts and a digest."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every document's token ids and fetch them through the index: where they start, their count and checksum."""
+    docs = read_table(spark, folder, "documents")
+    written = token_store.write_store(docs, scratch_path(spark, "tokens"), Vocabulary.load())
+    store = token_store.TokenStore.open(written.folder)
+    fetched = store.fetch(store.keys(spark))
+    return fetched.select("doc_id", "start", F.col("n_tokens").cast("long"), F.crc32("ids").alias("ids_crc32"))
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, by a model that has not seen the quarter marked ``held_out``."""
     docs = read_table(spark, folder, "documents")
@@ -34,3 +106,14 @@ def winnowed_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's word statistics and boilerplate lines, and whether it is kept."""
     return quality.assess(read_table(spark, folder, "documents")).drop(KEY)
+
+
+def chosen_path_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's near-duplicate class and its number of links, over five-word shingles at a similarity of 0.8."""
+    classes = jaccard_join.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing.pack(packing.token_lengths(read_table(spark, folder, "documents"), Vocabulary.load()))
