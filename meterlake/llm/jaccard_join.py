@@ -3,7 +3,7 @@
 Documents with equal shingle sets are collapsed first. Each run then starts with all sets in one bucket, and splits a
 bucket by the token that its sets hold at one or two sampled MinHash positions. Two sets stay together with the
 probability of their similarity, so a similar pair keeps about one common path while other pairs die out. Buckets are
-split until they are small, and enough runs are made side by side to reach the wanted recall.
+split until they are small or hold only near copies, and enough runs are made side by side to reach the wanted recall.
 
 What shares a final bucket is compared exactly. So that a pair is compared once and not once per bucket, each set is
 given a block of bounded size near its bucket mates, and a task takes one pair of blocks that meet in a bucket. It
@@ -32,7 +32,8 @@ from meterlake.operators.combine import union_all
 from meterlake.operators.components import connected_components
 from meterlake.sources.scratch import materialize, materialize_measured
 
-_SKETCHES = f"{KEY_FIELD}, doc_id long, digest binary, size int, tokens binary"
+SKETCH_BITS = 32
+_SKETCHES = f"{KEY_FIELD}, doc_id long, digest binary, size int, tokens binary, bits int"
 _SHINGLES = "set long, copies long, block long, partners array<long>, shingles binary"
 _LINKS = "set long, root long, links long"
 _DRAWS = 2**20
@@ -44,14 +45,16 @@ class ChosenPath:
 
     ``recall`` is the chance of finding a pair that is just similar enough and whose buckets are split all the way to
     ``max_depth``; any other pair is likelier to be found. Bucket sizes are looked at after every ``levels_per_pass``
-    splits. A bucket is final with up to ``small_bucket`` sets, or at ``max_depth`` with any number. A block holds about
-    ``block_sets`` sets or ``block_shingles`` shingles at most.
+    splits. A bucket is final with up to ``small_bucket`` sets, and with any number at ``max_depth`` or once their mean
+    similarity is ``alike_share`` of the threshold. A block holds about ``block_sets`` sets or ``block_shingles``
+    shingles at most.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.999
     small_bucket: int = 24
+    alike_share: float = 0.75
     levels_per_pass: int = 4
     max_depth: int = 12
     block_sets: int = 512
@@ -85,7 +88,7 @@ def near_duplicate_classes(docs: DataFrame, search: ChosenPath = ChosenPath()) -
     sketches = materialize(texts.mapInArrow(partial(_sketch, width=search.shingle_words), _SKETCHES))
     sets = materialize(
         sketches.where("size > 0")
-        .groupBy("digest", "size", "tokens")
+        .groupBy("digest", "size", "tokens", "bits")
         .agg(F.count("*").alias("copies"), F.min(F.struct(KEY, "doc_id")).alias("first"))
         .withColumn("set", F.monotonically_increasing_id())
     )
@@ -94,7 +97,7 @@ def near_duplicate_classes(docs: DataFrame, search: ChosenPath = ChosenPath()) -
     components = connected_components(compared.selectExpr("set AS a", "root AS b")).withColumnRenamed("node", "set")
     linked = sets.join(components, "set").join(compared.groupBy("set").agg(F.sum("links").alias("links")), "set")
     linked = materialize(linked.select("digest", "first", "copies", "component", "links"))
-    heads = linked.groupBy("component").agg(F.min("first").alias("first"))
+    heads = stored_side(linked.groupBy("component").agg(F.min("first").alias("first")))
     classes = (
         union_all([linked.drop("first").join(heads, "component"), sets.where("copies > 1")])
         .groupBy("digest")
@@ -102,7 +105,7 @@ def near_duplicate_classes(docs: DataFrame, search: ChosenPath = ChosenPath()) -
     )
 
     head = F.coalesce("head", F.struct(KEY, "doc_id"))
-    return sketches.join(classes, "digest", "left").select(
+    return sketches.join(stored_side(classes), "digest", "left").select(
         KEY,
         "doc_id",
         head["doc_id"].alias("class_id"),
@@ -124,13 +127,15 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPath = ChosenPath()) ->
 def _sketch(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
         shingles, offsets = shingle_sets(batch["text"], width)
+        tokens = minhash_tokens(shingles, offsets)
         yield pa.record_batch(
             {
                 KEY: batch[KEY],
                 "doc_id": batch["doc_id"],
                 "digest": [xxhash.xxh3_128_digest(own) for own in np.split(shingles, offsets[1:-1])],
                 "size": np.diff(offsets).astype(np.int32),
-                "tokens": arrays.binary_array(minhash_tokens(shingles, offsets), np.arange(len(offsets)) * TOKENS),
+                "tokens": arrays.binary_array(tokens, np.arange(len(offsets)) * TOKENS),
+                "bits": np.packbits(tokens.reshape(-1, TOKENS)[:, :SKETCH_BITS] & 1).view(np.int32),
             }
         )
 
@@ -140,22 +145,32 @@ def _final_buckets(sets: DataFrame, search: ChosenPath) -> DataFrame:
     roots = F.array(*(F.xxhash64(F.lit(run)) for run in range(search.runs())))
     open_paths, final, depth = sets.withColumn("paths", roots), [], 0
     while True:
-        nodes = open_paths.select("set", "tokens", F.explode("paths").alias("path"))
+        nodes = open_paths.select("set", "tokens", "bits", F.explode("paths").alias("path"))
         for _ in range(min(search.levels_per_pass, search.max_depth - depth)):
             nodes, depth = _split(nodes, search.threshold), depth + 1
         buckets = nodes.groupBy("path").agg(F.count("*").alias("count"), F.min("set").alias("leader"))
-        is_final = (F.col("count") <= search.small_bucket) | F.lit(depth == search.max_depth)
+        is_large = (F.col("count") > search.small_bucket) & F.lit(depth < search.max_depth)
         members, measured = materialize_measured(
-            nodes.join(stored_side(buckets.where("count > 1")), "path").select(
-                "path", "set", "leader", is_final.alias("is_final")
-            ),
-            unfinished=F.count_if(~F.col("is_final")),
+            nodes.drop("tokens").join(stored_side(buckets.where("count > 1")), "path"), large=F.count_if(is_large)
         )
-        final.append(members.where("is_final").drop("is_final"))
-        if not measured["unfinished"]:
-            return union_all(final)
-        unfinished = members.where("NOT is_final").groupBy("set").agg(F.collect_list("path").alias("paths"))
-        open_paths = sets.join(unfinished, "set")
+        mixed = stored_side(_mixed_buckets(members.where(is_large), search)) if measured["large"] else None
+        if mixed is None or mixed.isEmpty():
+            return union_all([*final, members]).select("path", "set", "leader")
+        final.append(members.join(mixed, "path", "left_anti"))
+        unfinished = members.join(mixed, "path", "left_semi").groupBy("set").agg(F.collect_list("path").alias("paths"))
+        open_paths = sets.join(stored_side(unfinished), "set")
+
+
+def _mixed_buckets(members: DataFrame, search: ChosenPath) -> DataFrame:
+    """The buckets whose sets are unlike enough to come apart. Splitting near copies would only multiply their paths.
+
+    Two sets differ in a bit with half the chance that they differ in its token, so the share of sets that have each
+    bit gives the mean similarity of all pairs.
+    """
+    shares = [F.avg(F.getbit("bits", F.lit(position))) for position in range(SKETCH_BITS)]
+    similarity = 1 - 4 * sum(share * (1 - share) for share in shares) / SKETCH_BITS
+    buckets = members.groupBy("path").agg(similarity.alias("similarity"))
+    return buckets.where(F.col("similarity") < search.alike_share * search.threshold).select("path")
 
 
 def _split(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -166,7 +181,7 @@ def _split(nodes: DataFrame, threshold: float) -> DataFrame:
     return (
         nodes.withColumn("branch", F.explode(F.lit(list(range(math.ceil(1 / threshold))))))
         .where(F.col("branch") + draw < 1 / threshold)
-        .select("set", "tokens", F.xxhash64(branch, token).alias("path"))
+        .select("set", "tokens", "bits", F.xxhash64(branch, token).alias("path"))
     )
 
 
@@ -176,7 +191,8 @@ def _visits(members: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFram
     homes = materialize(homes.join(sets.select("set", "size", "copies", f"first.{KEY}"), "set"))
     load = F.greatest(F.count("*") / search.block_sets, F.sum("size") / search.block_shingles)
     block = F.xxhash64("home", F.pmod(F.xxhash64("set"), F.col("blocks")))
-    placed = homes.join(homes.groupBy("home").agg(F.ceil(load).alias("blocks")), "home").withColumn("block", block)
+    blocks = stored_side(homes.groupBy("home").agg(F.ceil(load).alias("blocks")))
+    placed = homes.join(blocks, "home").withColumn("block", block)
 
     cells = materialize(
         members.join(placed, "set")
