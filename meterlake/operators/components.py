@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.columns import fan_out
+from meterlake.session import shuffle_width
 from meterlake.sources.scratch import materialize_measured
 
 
@@ -31,12 +32,9 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
     star around its smallest node.
     """
     ends = links.select(fan_out({"node": "high", "neighbour": "low"}, {"node": "low", "neighbour": "high"}))
-    lowest, highest = F.min("neighbour"), F.max("neighbour")
-    nodes = ends.groupBy("node").agg(
-        F.least("node", lowest).alias("least"),
-        ((lowest < F.col("node")) & (lowest != highest)).alias("unsettled"),
-    )
-    return ends.join(nodes, "node")
+    ends = _with_extremes(ends, "node", "neighbour")
+    unsettled = "lowest < node AND lowest != highest AS unsettled"
+    return ends.selectExpr("node", "neighbour", "least(node, lowest) AS least", unsettled)
 
 
 def _large_star(ends: DataFrame) -> DataFrame:
@@ -46,6 +44,15 @@ def _large_star(ends: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("least"))
-    siblings = links.join(lowest, "high").where("low != least").selectExpr("low AS high", "least")
-    return lowest.unionByName(siblings).withColumnRenamed("least", "low").distinct()
+    linked = fan_out({"high": "high", "low": "lowest"}, {"high": "low", "low": "lowest"})
+    return _with_extremes(links, "high", "low").select(linked).where("high != low").distinct()
+
+
+def _with_extremes(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Add the ``lowest`` and ``highest`` value of each key. A key's rows are salted; only its parts' extremes meet."""
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(shuffle_width(rows.sparkSession))))
+    whole = Window.partitionBy(key)
+    extremes = salted.groupBy(key, "salt").agg(
+        F.min(F.min(value)).over(whole).alias("lowest"), F.max(F.max(value)).over(whole).alias("highest")
+    )
+    return salted.join(extremes, [key, "salt"]).drop("salt")
