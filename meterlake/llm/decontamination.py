@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meterlake.errors import DataError
 from meterlake.llm import arrays
 from meterlake.llm.bm25 import InvertedIndex
-from meterlake.llm.documents import KEY, KEY_FIELD, document_key, keyed, whole_text
+from meterlake.llm.documents import KEY, KEY_FIELD, document_key, keyed, map_texts, whole_text
 from meterlake.llm.joins import stored_side
 from meterlake.llm.words import gram_hashes, grams_per_text, word_hashes
 from meterlake.operators.combine import union_all
@@ -78,7 +78,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     for part in _index_parts(items, search):
         shared = docs.sparkSession.sparkContext.broadcast(part)
         scan = partial(_scan, part=shared, search=search)
-        found.append(materialize(texts.mapInArrow(scan, f"{KEY_FIELD}, doc_id long, leaks {_LEAKS}")))
+        found.append(materialize(map_texts(texts, scan, f"{KEY_FIELD}, doc_id long, leaks {_LEAKS}")))
         shared.destroy()
 
     merged, *others = found
@@ -98,7 +98,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: LeakSearch = Le
 def _index_parts(items: DataFrame, search: LeakSearch) -> Iterator[pa.RecordBatch]:
     """The items with their words and weighted terms, in at least one part. An item's weights add up to one."""
     texts = items.select(F.col("item_id").cast("long"), whole_text("question"), whole_text("answer")).distinct()
-    tokenised = texts.mapInArrow(partial(_tokenise_items, term_words=search.term_words), _ITEMS)
+    tokenised = map_texts(texts, partial(_tokenise_items, term_words=search.term_words), _ITEMS)
     tokenised, totals = materialize_measured(
         tokenised.where("size(terms) > 0").withColumn("item", F.monotonically_increasing_id()),
         items=F.count("*"),

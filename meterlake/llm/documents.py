@@ -6,8 +6,9 @@ document is known by a key made of its id and a hash of its text. Keys sort by i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +16,12 @@ from meterlake.llm.joins import stored_side
 
 KEY = "doc_key"
 KEY_FIELD = f"{KEY} struct<id: bigint, variant: bigint>"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 1024 * 1024
 _LAST_ID = 2**63 - 1
 
+BatchTask = Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
 
 def doc_id() -> Column:
     """The id as a long."""
@@ -39,6 +44,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), doc_id(), whole_text())
 
 
+def map_texts(rows: DataFrame, task: BatchTask, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts. Unless the session limits the bytes of a batch, this sets that limit.
+
+    A batch is held several times over outside the heap, so Spark's usual limit costs hundreds of megabytes per core.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(task, schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, even if ``body`` uses it inside a function over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

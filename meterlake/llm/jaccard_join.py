@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
-from meterlake.llm.documents import KEY, KEY_FIELD, document_key, keyed
+from meterlake.llm.documents import KEY, KEY_FIELD, document_key, keyed, map_texts
 from meterlake.llm.joins import stored_side
 from meterlake.llm.shingles import TOKENS, component_roots, minhash_tokens, shingle_sets, similar_sets
 from meterlake.operators.combine import union_all
@@ -85,7 +85,7 @@ def near_duplicate_classes(docs: DataFrame, search: ChosenPath = ChosenPath()) -
     its rows do. Other columns are ignored, and no rows give no rows.
     """
     texts = keyed(docs)
-    sketches = materialize(texts.mapInArrow(partial(_sketch, width=search.shingle_words), _SKETCHES))
+    sketches = materialize(map_texts(texts, partial(_sketch, width=search.shingle_words), _SKETCHES))
     sets = materialize(
         sketches.where("size > 0")
         .groupBy("digest", "size", "tokens", "bits")
@@ -233,11 +233,9 @@ def _compare(texts: DataFrame, visits: DataFrame, search: ChosenPath) -> DataFra
         found = pa.table({"set": ids, "root": ids[component_roots(links)], "links": links @ copies})
         return found.filter(links.any(axis=1))
 
+    visitors = texts.join(stored_side(visits), KEY).select("set", "copies", "block", "partners", "text").distinct()
     return (
-        texts.join(stored_side(visits), KEY)
-        .select("set", "copies", "block", "partners", "text")
-        .distinct()
-        .mapInArrow(shingle, _SHINGLES)
+        map_texts(visitors, shingle, _SHINGLES)
         .select("set", "copies", "block", "shingles", F.explode("partners").alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("low", "high")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import DataError
 from meterlake.llm.arrays import flat_bytes, run_starts, slices
-from meterlake.llm.documents import doc_id, whole_text
+from meterlake.llm.documents import doc_id, map_texts, whole_text
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 2**24
@@ -87,7 +87,7 @@ def train(labelled: DataFrame, features: Features = Features(), smoothing: float
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"cell": seen, "count": counts[seen]})
 
-    partial = examples.mapInArrow(count_features, "cell long, count long")
+    partial = map_texts(examples, count_features, "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     matrix = np.full((len(languages), 1 << features.bits), smoothing)
     matrix.reshape(-1)[totals["cell"].to_numpy()] += totals["count"].to_numpy()
@@ -117,7 +117,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": best, "score": posterior * has_letter})
 
     texts = docs.select(doc_id(), whole_text()).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
-    return texts.mapInArrow(classify, "doc_id long, lang_pred string, score double")
+    return map_texts(texts, classify, "doc_id long, lang_pred string, score double")
 
 
 def _log_likelihoods(texts: pa.Array, log_probabilities: np.ndarray, features: Features) -> np.ndarray:

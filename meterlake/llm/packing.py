@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
-from meterlake.llm.documents import doc_id, whole_text
+from meterlake.llm.documents import doc_id, map_texts, whole_text
 from meterlake.llm.tokenizing import Vocabulary
 from meterlake.operators.numbering import expand_copies
 from meterlake.operators.ordering import histogram
@@ -55,7 +55,7 @@ def token_lengths(docs: DataFrame, vocabulary: Vocabulary, cluster_column: str |
 
     cluster = F.col(cluster_column).cast("long") if cluster_column else F.xxhash64(whole_text())
     texts = docs.select(doc_id(), F.col("source").cast("string"), cluster.alias("cluster"), whole_text())
-    return texts.mapInArrow(count, _LENGTHS)
+    return map_texts(texts, count, _LENGTHS)
 
 
 def pack(lengths: DataFrame, packing: Packing = Packing()) -> DataFrame:

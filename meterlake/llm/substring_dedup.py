@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
-from meterlake.llm.documents import KEY, KEY_FIELD, keyed
+from meterlake.llm.documents import KEY, KEY_FIELD, keyed, map_texts
 from meterlake.llm.induced_sort import permuted_lcp, suffix_array
 from meterlake.llm.joins import stored_side
 from meterlake.operators.combine import union_all
@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, sharding: Sharding = Shar
     if length < 1:
         raise ValueError("a repeat has at least one byte")
     texts = keyed(docs).withColumn("text", F.col("text").cast("binary"))
-    pieces = materialize(texts.drop("doc_id").mapInArrow(partial(_cut_pieces, length=length), _PIECES))
+    pieces = materialize(map_texts(texts.drop("doc_id"), partial(_cut_pieces, length=length), _PIECES))
 
     wanted = stored_side(_wanted_stretches(pieces.where("anchor IS NOT NULL"), length, sharding))
     cut = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
@@ -73,16 +73,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, sharding: Sharding = Shar
     )
     variants, copied = _thin_out(stretches.where("slot IS NOT NULL"), length, sharding)
 
-    found = (
+    grouped = (
         union_all([stretches.where("slot IS NULL"), *variants])
         .select(KEY, "group", "start", "text")
         .repartition(shuffle_width(docs.sparkSession), "group")
         .sortWithinPartitions("group")
-        .mapInArrow(partial(_search_shards, length=length, shard_bytes=sharding.shard_bytes), _SPANS)
     )
+    found = map_texts(grouped, partial(_search_shards, length=length, shard_bytes=sharding.shard_bytes), _SPANS)
     spans = union_all(part.select(KEY, "start", "end") for part in [found, pieces.where("anchor IS NULL"), *copied])
     by_document = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(stored_side(by_document), KEY, "left").drop(KEY).mapInArrow(_remove_spans, _RESULT)
+    return map_texts(texts.join(stored_side(by_document), KEY, "left").drop(KEY), _remove_spans, _RESULT)
 
 
 def _anchor_bytes(length: int) -> int:

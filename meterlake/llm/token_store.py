@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays, perfect_hash, storage
-from meterlake.llm.documents import KEY, doc_id, keyed
+from meterlake.llm.documents import KEY, doc_id, keyed, map_texts
 from meterlake.llm.tokenizing import Vocabulary
 from meterlake.operators.ordering import SLICE, running_totals
 from meterlake.session import shuffle_width
@@ -66,10 +66,9 @@ def write_store(
 
     # The input partition only parts the copies of one row, which may be too many for one shard.
     ordered = keyed(docs).withColumn("origin", F.spark_partition_id()).repartitionByRange(KEY, "origin")
+    ordered = ordered.sortWithinPartitions(KEY).select("doc_id", "text")
     places, measured = materialize_measured(
-        ordered.sortWithinPartitions(KEY)
-        .select("doc_id", "text")
-        .mapInArrow(write_shard, "doc_id long, shard long, offset long, n_tokens long"),
+        map_texts(ordered, write_shard, "doc_id long, shard long, offset long, n_tokens long"),
         documents=F.count("*"),
         tokens=F.zeroifnull(F.sum("n_tokens")),
     )

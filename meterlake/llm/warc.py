@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterlake.llm import arrays, storage
-from meterlake.llm.documents import whole_text
+from meterlake.llm.documents import map_texts, whole_text
 from meterlake.llm.joins import stored_side
 from meterlake.llm.warc_format import Archive, Record, encode_record, payload_digest
 from meterlake.sources import files
@@ -89,7 +89,7 @@ def write_archives(
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, folder=folder, date=date, gzip_level=gzip_level, file_bytes=file_bytes)
-    written = materialize(marked.mapInArrow(write, "path string, records long"))
+    written = materialize(map_texts(marked, write, "path string, records long"))
     files.touch(spark, f"{folder}/_SUCCESS")
     return written
 
