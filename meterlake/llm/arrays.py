@@ -13,7 +13,9 @@ SLICE_BYTES = 256 * 1024
 GOLDEN = 0x9E3779B97F4A7C15
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about ``size`` bytes of a column. A longer value stays whole."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).to_numpy()

@@ -48,12 +48,13 @@ def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
     removed = F.coalesce("covered", F.array())
+    run_starts = F.array_except(removed, F.transform(removed, lambda position: position + 1))
     return profiles.join(covered, KEY, "left").select(
         KEY,
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
         F.transform(removed, lambda position: F.col("lines")[position]["number"]).alias("removed_lines"),
-        F.size(F.array_except(removed, F.transform(removed, lambda position: position + 1))).cast("long").alias("n_runs"),
+        F.size(run_starts).cast("long").alias("n_runs"),
         (F.isnull("covered") | (F.size(removed) < F.size("lines"))).alias("kept"),
     )
 

@@ -12,7 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.documents import KEY, apply_line_edits, doc_id, document_key, filled_lines, let, positions, whole_text
+from meterlake.llm.documents import (
+    KEY,
+    apply_line_edits,
+    doc_id,
+    document_key,
+    filled_lines,
+    let,
+    positions,
+    whole_text,
+)
 from meterlake.llm.joins import stored_side
 from meterlake.sources.scratch import materialize
 
@@ -67,7 +76,8 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     )
 
     chars, chars_left = _total("lines.chars"), _total("lines.chars") - _total("removed.chars")
-    depleted = F.isnotnull("removed") & ((chars_left < rules.min_chars_left) | (chars_left < rules.min_share_left * chars))
+    is_little = (chars_left < rules.min_chars_left) | (chars_left < rules.min_share_left * chars)
+    depleted = F.isnotnull("removed") & is_little
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     return profiles.join(boilerplate, KEY, "left").select(

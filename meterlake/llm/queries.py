@@ -44,7 +44,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
         return F.array_join(spans, ",")
 
     return secret_scan.find_secrets(read_table(spark, folder, "documents")).select(

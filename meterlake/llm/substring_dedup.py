@@ -267,11 +267,12 @@ def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         span_offsets = np.searchsorted(starts, offsets)
         shift = offsets[arrays.owners(span_offsets)]
         bounds = [(starts - shift).astype(np.int32), (ends - shift).astype(np.int32)]
+        removed_before = arrays.offsets_of(ends - starts)[span_offsets]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
                 "spans": arrays.list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), span_offsets),
-                "kept": arrays.binary_array(data[~is_removed], offsets - arrays.offsets_of(ends - starts)[span_offsets]),
+                "kept": arrays.binary_array(data[~is_removed], offsets - removed_before),
             }
         )

@@ -204,7 +204,7 @@ def _numbered(places: DataFrame) -> DataFrame:
     by_shard = {SLICE: F.col("shard"), "row": F.lit(1)}
     started = running_totals(places.withColumns(by_shard), [], ["offset"], ["n_tokens"])
     numbered = running_totals(started.withColumns(by_shard), ["doc_id"], ["offset"], ["row"])
-    return numbered.selectExpr("doc_id", "row_before AS copy", "n_tokens_before AS start", "offset", "shard", "n_tokens")
+    return numbered.selectExpr("doc_id", "row_before AS copy", "n_tokens_before AS start", *_PLACE[1:])
 
 
 def _key_hashes(keys: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from meterlake.functions.columns import floor_to
 from meterlake.llm import arrays, storage
 from meterlake.llm.documents import map_texts, whole_text
 from meterlake.llm.joins import stored_side
@@ -113,8 +114,9 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     tasks = max(math.ceil(measured["size"] / (4 * SPLIT_BYTES)), spark.sparkContext.defaultParallelism)
 
     candidates = splits.repartition(tasks).mapInArrow(_propose, "file long, offset long, jump long")
-    reached = _reachable(splits.where("start = 0"), materialize(candidates), math.ceil(measured["longest"] / split_bytes))
-    entered = splits.join(reached.withColumn("start", F.col("offset") - F.col("offset") % split_bytes), ["file", "start"])
+    most_splits = math.ceil(measured["longest"] / split_bytes)
+    reached = _reachable(splits.where("start = 0"), materialize(candidates), most_splits)
+    entered = splits.join(reached.withColumn("start", floor_to("offset", split_bytes)), ["file", "start"])
     return entered.repartition(tasks).mapInArrow(_read_splits, from_arrow_schema(_RECORDS))
 
 

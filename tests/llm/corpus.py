@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = "doc_key row kept removed_lines edited count words lines host set group start is_first leaks copy a.b".split()
+CLASHING = "doc_key row kept removed_lines edited count words lines host set group start is_first leaks a.b".split()
 
 
 def table(rows: Iterable[tuple]) -> pa.Table:

@@ -44,7 +44,10 @@ def test_each_item_takes_the_tightest_compatible_bin(max_per_source):
 
 def test_hot_sources_and_clusters_in_many_groups(spark):
     dice, packing = random.Random(2), Packing(128, group_documents=200)
-    rows = [(n, dice.choice(["hot", f"s{n % 9}", None]), dice.choice([0, n, None]), dice.randint(1, 300)) for n in range(1500)]
+    rows = [
+        (n, dice.choice(["hot", f"s{n % 9}", None]), dice.choice([0, n, None]), dice.randint(1, 300))
+        for n in range(1500)
+    ]
     columns = {"doc_id": "bigint", "source": "string", "cluster": "bigint", "n_tokens": "bigint"}
     pieces = pack(frame(spark, [*rows, (-1, "s", 1, 0), (-2, "s", 1, None)], **columns), packing).collect()
     checked_bins(pieces, packing)

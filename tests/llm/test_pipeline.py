@@ -45,7 +45,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         "benchmark_decontamination": {6},
     }
     assert docs.where("doc_id = 3").first().text == prose(3, 60)
-    assert Counter(piece.doc_id for piece in pack(spark, docs, str(tmp_path)).where("token_start = 0").collect()) == after
+    first_pieces = pack(spark, docs, str(tmp_path)).where("token_start = 0").collect()
+    assert Counter(piece.doc_id for piece in first_pieces) == after
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

@@ -16,6 +16,7 @@ from meterlake.llm.induced_sort import permuted_lcp, suffix_array
 from meterlake.llm.substring_dedup import Sharding, remove_repeats
 from tests.llm.corpus import bag, documents, odd_rows, prose, sample_rows
 
+REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"aab", b"\0", b"\xff"]), max_size=90).map(b"".join)
 TINY = Sharding(region_bytes=50, crowded_pieces=3, group_pieces=4, shard_bytes=300)
 
 
@@ -32,7 +33,7 @@ def expected(rows, length):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.binary(max_size=60) | st.lists(st.sampled_from([b"a", b"ab", b"aab", b"\0", b"\xff"]), max_size=90).map(b"".join))
+@given(st.binary(max_size=60) | REPETITIVE)
 def test_suffixes_and_their_common_prefixes(text):
     data = np.frombuffer(text, np.uint8)
     order = suffix_array(data)

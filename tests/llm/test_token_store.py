@@ -17,7 +17,8 @@ from meterlake.llm.tokenizing import Vocabulary
 from tests.llm.corpus import bag, documents, odd_rows, prose, sample_rows
 from tests.support import frame
 
-PARTS = [*"aZé,.\n\n   \t\r'1×日\x1c\x85\xa0  　", "'s", "'ll", " the", "\N{GRINNING FACE}", "<|endoftext|>"]
+SPACES = "\n\n   \t\r\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+PARTS = [*SPACES, *"aZé,.'1×日", "'s", "'ll", " the", "\N{GRINNING FACE}", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,8 @@ def test_ids_are_those_of_the_whole_text(name, monkeypatch):
     path, dice = f"{os.environ['TOKENIZER_DIR']}/{name}", random.Random(1)
     texts = ["".join(dice.choices(PARTS, k=dice.randint(0, 14))) for _ in range(8000)]
     batches = [pa.record_batch({"text": texts}), pa.record_batch({"text": [""]})]
-    ours = [own.tolist() for _, ids, offsets in Vocabulary.load(path).encode(batches) for own in np.split(ids, offsets[1:-1])]
+    encoded = Vocabulary.load(path).encode(batches)
+    ours = [own.tolist() for _, ids, offsets in encoded for own in np.split(ids, offsets[1:-1])]
     theirs = Tokenizer.from_file(path).encode_batch([*texts, ""], add_special_tokens=False)
     assert ours == [[*encoding.ids, 2] for encoding in theirs]
 
