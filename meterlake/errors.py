@@ -10,7 +10,11 @@ class MissingFileError(DataError):
 
 
 class RefusedFileError(DataError):
-    """A file holds values that the declared column types cannot represent."""
+    """A file lacks essential columns, which ``lacking`` lists by month, or has values that do not fit their types."""
+
+    def __init__(self, message: str, lacking: dict[str, list[str]] | None = None):
+        super().__init__(message)
+        self.lacking = lacking or {}
 
 
 class ConstraintError(DataError):
@@ -19,3 +23,7 @@ class ConstraintError(DataError):
 
 class FeedConflictError(DataError):
     """A batch job would write to a table that a stream feeds, or the other way about."""
+
+
+class ConvergenceError(DataError):
+    """A model's solver reached its safety limit before its tolerance."""

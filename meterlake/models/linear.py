@@ -12,14 +12,15 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.errors import DataError
+from meterlake.errors import ConvergenceError, DataError
 from meterlake.logs import log
 from meterlake.operators.labels import valid
 from meterlake.sources.scratch import materialize_measured
 
 # Hashing bounds the model's size whatever the number of zones and vendors, and needs no pass to list them.
 HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 25
+# Training ends by its tolerance. A solver that gets this far has failed, and its model is not stored.
+MAX_ITERATIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,10 @@ class Predictor:
             maxIter=MAX_ITERATIONS,
             tol=1e-4,
         )
-        solver.fit(self._hashed(cells)).save(path)
+        model = solver.fit(self._hashed(cells))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"the model of {self.output} did not converge in {MAX_ITERATIONS} iterations")
+        model.save(path)
         log.info("learned %s from %d trips and stored the model in %s", self.output, size["trips"], path)
 
     def predict(self, trips: DataFrame, path: str) -> DataFrame:
