@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_key
 from meterlake.functions.columns import sum_or_zero
+from meterlake.operators.combine import possible_matches
 from meterlake.schemas import PICKUP_MONTH, RIDE
 
 
 def match_reversals(trips: DataFrame) -> DataFrame:
     """Count, for each ride and amount that was reversed, its charges and reversals. One cancels one."""
     matched = F.least("charges", "reversals")
+    reversed_rides = possible_matches(trips, trips.where("total_amount < 0"), RIDE)
     return (
-        _charges_and_reversals(trips, is_charge=F.col("total_amount") > 0)
+        _charges_and_reversals(reversed_rides, is_charge=F.col("total_amount") > 0)
         .where(F.col("reversals") > 0)
         .drop(PICKUP_MONTH)
         .withColumns({"matched": matched, "unmatched_reversals": F.col("reversals") - matched})

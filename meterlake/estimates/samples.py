@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_key
-from meterlake.functions.columns import sum_or_zero
+from meterlake.functions.columns import sum_or_zero, sum_where
 from meterlake.operators.labels import valid
-from meterlake.operators.sampling import bernoulli_sample, stratified_sample
+from meterlake.operators.sampling import sampled_copies, stratified_sample
 from meterlake.schemas import DROPOFF, PICKUP, PICKUP_MONTH, ROUTE
 
 AUDIT_STRATA = ("vendor_id", PICKUP_MONTH, "is_valid_trip")
@@ -23,10 +23,11 @@ def trips_to_audit(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFr
 def indicator_preview(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Monthly trips, revenue and mean ticket, scaled up from an independent sample of the valid trips."""
     amounts = valid(trips).select(PICKUP_MONTH, "total_amount", "valid_revenue")
-    sample = bernoulli_sample(amounts, 1 / one_in, seed)
+    sample = sampled_copies(amounts, 1 / one_in, seed)
+    ticket = F.sum(F.expr("copies * total_amount")) / sum_where("copies", "total_amount IS NOT NULL")
     return sample.groupBy(month_key(PICKUP_MONTH).alias("year_month")).agg(
-        F.count("*").alias("sampled_trips"),
-        (one_in * F.count("*")).alias("estimated_trips"),
-        (one_in * sum_or_zero("valid_revenue")).alias("estimated_revenue"),
-        F.avg("total_amount").alias("estimated_ticket"),
+        F.sum("copies").alias("sampled_trips"),
+        (one_in * F.sum("copies")).alias("estimated_trips"),
+        (one_in * sum_or_zero("copies * valid_revenue")).alias("estimated_revenue"),
+        ticket.alias("estimated_ticket"),
     )

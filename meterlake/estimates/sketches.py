@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.columns import any_null
+from meterlake.functions.columns import any_null, fan_out, sums_of
 from meterlake.functions.hashing import fingerprint
 from meterlake.months import checked_months
 from meterlake.operators.labels import routed, valid
+from meterlake.operators.ordering import histogram, order_statistics, percentile_position
 from meterlake.schemas import IDENTITY, PICKUP_MONTH, ROUTE, TRIP_MEASURES, TableSpec
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize_measured
+from meterlake.sources.scratch import materialize, materialize_measured
 
 PERCENTS = (25, 50, 75, 95, 99)
-# An estimated percentile is off by at most one part in this many of the values.
-RANK_ACCURACY = 2_000
 # 2^14 registers: at most 16 kB per sketch, for a standard error of 0.8%.
 LOG_REGISTERS = 14
 
@@ -32,32 +30,20 @@ DISTINCT_SKETCHES = TableSpec(
 def percentile_estimates(
     trips: DataFrame, measures: Sequence[str] = TRIP_MEASURES, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Estimated percentiles of the valid trips' measures, per month and over ``all``, from one scan.
+    """Percentiles of the valid trips' measures, per month and over ``all``, from one scan.
 
-    Each estimate is a value that occurs. Only a quantile summary per task and period is shuffled.
+    The summary is a count of each value. Cents, hundredths of a mile and seconds keep it small, it is merged by
+    value and so by all tasks alike, and the nearest-rank percentiles that are read from it have no error.
     """
-    fractions = [percent / 100 for percent in percents]
-    # The summary cannot place NaN, so it stands in as infinity there and is told apart by its count.
-    summaries = [
-        F.struct(
-            F.count(name).alias("value_count"),
-            F.count_if(F.isnan(name)).alias("nan_count"),
-            F.percentile_approx(F.nanvl(name, F.lit(math.inf)), fractions, RANK_ACCURACY).alias("estimates"),
-        ).alias(name)
-        for name in measures
-    ]
-    falls_on_nan = F.expr("percent * value_count > 100 * (value_count - nan_count)")
-    return (
-        valid(trips)
-        .rollup(F.col(PICKUP_MONTH).alias("period"))
-        .agg(*summaries)
-        .fillna({"period": "all"})
-        .unpivot("period", list(measures), "measure", "summary")
-        .select("period", "measure", "summary.*", F.posexplode("summary.estimates").alias("position", "estimate"))
-        .withColumn("percent", F.lit(list(percents))[F.col("position")])
-        .withColumn("estimate", F.when(falls_on_nan, math.nan).otherwise(F.col("estimate")))
-        .select("period", "measure", "percent", "value_count", "estimate")
-    )
+    cells = fan_out(*({"measure": F.lit(name), "value": F.col(name)} for name in measures))
+    values = valid(trips).select(F.col(PICKUP_MONTH).alias("period"), cells).where("value IS NOT NULL")
+    monthly = materialize(histogram(values, values.columns))
+    overall = monthly.groupBy(F.lit("all").alias("period"), "measure", "value").agg(*sums_of("copies"))
+
+    positions = {f"p{percent}": percentile_position(percent) for percent in percents}
+    picked = order_statistics(monthly.unionByName(overall), ["period", "measure"], "value", positions)
+    estimates = fan_out(*({"percent": F.lit(percent), "estimate": F.col(f"p{percent}")} for percent in percents))
+    return picked.select("*", estimates).select("period", "measure", "percent", "value_count", "estimate")
 
 
 def store_distinct_sketches(lake: Lake, trips: DataFrame, months: Iterable[str] | None = None) -> None:

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.hashing import fingerprint
+from meterlake.sources.scratch import materialize_measured
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp", "timestamp_ntz"}
 _BYTES_PER_FIELD = 8
@@ -26,6 +29,17 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if is_small else rows
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, nulls included, may occur in ``wanted``: a filter to put before a shuffle of ``rows``.
+
+    It goes by the keys' fingerprints, and lets every row pass if these are too many to broadcast.
+    """
+    marks = wanted.select(fingerprint(keys).alias("_wanted")).distinct()
+    marks, measured = materialize_measured(marks, rows=F.count("*"))
+    small = broadcast_if_small(marks, measured["rows"])
+    return rows if small is marks else rows.join(small, fingerprint(keys) == small["_wanted"], "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key. The keys appear once."""
     right_keys = {key: f"_right_{key}" for key in keys}

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.hashing import fingerprint
+from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.ordering import histogram, running_totals, sliced_by_range
 from meterlake.session import shuffle_width
+from meterlake.sources.scratch import materialize_measured
 
 # From about this size on, a group is numbered by many tasks.
 LARGE_GROUP_ROWS = 5_000
 SAMPLED_ROWS_PER_LARGE_GROUP = 10
-# With more large groups than this, none is singled out and all rows are numbered as large groups are.
-MAX_LISTED_GROUPS = 1_000
 # The fewest copies of one row that are worth sending to another task.
 SHORTEST_RUN = 1_000
 
@@ -34,21 +34,26 @@ def number_within(
     others = [column for column in rows.columns if column not in (*identity, *order)]
     ordering = [F.asc_nulls_last(column) for column in (*order, *others) or identity]
 
-    is_large = _in_large_group(rows, identity)
-    if is_large is None:
+    large = _large_groups(rows, identity)
+    if large is None:
         return _number_by_window(rows, identity, ordering, name, clustered)
-    ordinary = _number_by_window(rows.where(~is_large), identity, ordering, name, clustered)
-    return ordinary.unionByName(_number_by_counting(rows.where(is_large), identity, ordering, name))
+    is_member = fingerprint(identity) == large["_large"]
+    ordinary = _number_by_window(rows.join(large, is_member, "left_anti"), identity, ordering, name, clustered)
+    return ordinary.unionByName(_number_by_counting(rows.join(large, is_member, "left_semi"), identity, ordering, name))
 
 
 def expand_copies(counted: DataFrame, name: str) -> DataFrame:
     """Undo a ``histogram``: repeat each row ``copies`` times, numbered from 1 in the column ``name``.
 
     A row with many copies is first cut into runs, which are shuffled so that many tasks share its expansion.
+    ``counted`` is stored, so it is computed once for both kinds of rows.
     """
+    counted, measured = materialize_measured(counted, large=F.count_if(F.col("copies") > LARGE_GROUP_ROWS))
     copies, first, length = F.col("copies"), F.col("_first"), F.col("_length")
     one = F.lit(1).cast("bigint")
     few = counted.where(copies <= LARGE_GROUP_ROWS).withColumn(name, F.explode(F.sequence(one, copies)))
+    if not measured["large"]:
+        return few.drop("copies")
     many = (
         counted.where(copies > LARGE_GROUP_ROWS)
         .withColumn("_length", F.greatest(F.lit(SHORTEST_RUN), F.ceil(F.sqrt(copies))))
@@ -60,19 +65,20 @@ def expand_copies(counted: DataFrame, name: str) -> DataFrame:
     return few.unionByName(many).drop("copies")
 
 
-def _in_large_group(rows: DataFrame, identity: Sequence[str]) -> Column | None:
-    """A condition that holds for whole groups, among them the large ones; None if there are none."""
+def _large_groups(rows: DataFrame, identity: Sequence[str]) -> DataFrame | None:
+    """The fingerprints of the groups that look large in a sample, stored to pin them; None if there are none."""
     large = (
         rows.select(*identity)
         .sample(min(1.0, SAMPLED_ROWS_PER_LARGE_GROUP / LARGE_GROUP_ROWS), seed=0)
-        .groupBy(fingerprint(identity).alias("fingerprint"))
+        .groupBy(fingerprint(identity).alias("_large"))
         .count()
         .where(F.col("count") >= SAMPLED_ROWS_PER_LARGE_GROUP)
-        .take(MAX_LISTED_GROUPS + 1)
+        .drop("count")
     )
-    if len(large) > MAX_LISTED_GROUPS:
-        return F.lit(True)
-    return fingerprint(identity).isin([row.fingerprint for row in large]) if large else None
+    if large.isEmpty():
+        return None
+    large, measured = materialize_measured(large, groups=F.count("*"))
+    return broadcast_if_small(large, measured["groups"])
 
 
 def _number_by_window(

@@ -1,45 +1,63 @@
 """Samples that depend on the rows' values alone, not on their order, partitioning or the tasks that were retried.
 
-A draw is a hash of a row and of its number among its exact copies, so copies are drawn independently.
+Exact copies are counted first and drawn independently, from a hash of the row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.hashing import uniform_draw
 from meterlake.operators.combine import broadcast_if_small, join_null_safe
 from meterlake.operators.numbering import expand_copies
 from meterlake.operators.ordering import SLICE, histogram, running_totals
-from meterlake.sources.scratch import materialize, materialize_measured
+from meterlake.sources.scratch import materialize_measured
 
 # A stratum falls short of candidates with a chance below exp(-SHORTFALL_EXPONENT).
 SHORTFALL_EXPONENT = 60
 CANDIDATES_PER_SLICE = 10_000
+# Above this variance a binomial count is drawn from the normal curve, corrected for skew, and not term by term.
+LARGEST_EXACT_VARIANCE = 25
+
+
+def sampled_copies(rows: DataFrame, chance: float, seed: int = 0) -> DataFrame:
+    """Keep each row independently with the given chance, and return the distinct rows kept with their ``copies``.
+
+    This takes one scan and one binomial draw per distinct row. Select the needed columns first, so that rows merge.
+    """
+    draws = [uniform_draw(rows.columns, 2 * seed + number) for number in range(2)]
+    kept = _binomial(F.col("copies"), chance, *draws)
+    # The generator keeps the planner from drawing a second time for the filter.
+    return histogram(rows, rows.columns).withColumn("copies", F.explode(F.array(kept))).where("copies > 0")
 
 
 def bernoulli_sample(rows: DataFrame, chance: float, seed: int = 0) -> DataFrame:
-    """Keep each row independently with the given chance. Select the needed columns first, so that rows merge."""
-    return _with_draws(rows, seed).where(F.col("_draw") < chance).select(*rows.columns)
+    """The rows of ``sampled_copies``, one by one."""
+    return expand_copies(sampled_copies(rows, chance, seed), "_copy").drop("_copy")
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` rows of each stratum without replacement, adding n as ``stratum_rows``.
 
     The sample is the rows with the smallest draws. As in Meng, "Scalable Simple Random Sampling and Stratified
-    Sampling" (2013), rows whose draw is far too large are discarded first, and only the rest are ranked.
+    Sampling" (2013), rows whose draw is far too large are discarded first, and only the rest are ranked. The one
+    shuffle of all rows counts their copies, without which these could not be drawn independently of the rows' order.
     """
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     sizes, measured = materialize_measured(sizes, strata=F.count("*"))
-    sized = join_null_safe(_with_draws(rows, seed), broadcast_if_small(sizes, measured["strata"]), strata)
+    counted = join_null_safe(histogram(rows, rows.columns), broadcast_if_small(sizes, measured["strata"]), strata)
 
     quota = F.ceil(F.col("stratum_rows") / one_in)
-    expected_rank = F.col("_draw") * F.col("stratum_rows")
+    draw = uniform_draw([*rows.columns, "_copy"], seed)
+    expected_rank = draw * F.col("stratum_rows")
     margin = SHORTFALL_EXPONENT + F.sqrt(SHORTFALL_EXPONENT * (SHORTFALL_EXPONENT + 2 * quota))
-    candidates = materialize(sized.where(expected_rank < quota + margin))
+    is_candidate = expected_rank < quota + margin
+    # A row without copies has only one draw, so nearly all rows are discarded before anything is stored or expanded.
+    possible = counted.withColumn("_copy", F.col("copies")).where((F.col("copies") > 1) | is_candidate)
+    candidates = expand_copies(possible, "_copy").where(is_candidate).withColumn("_draw", draw)
 
     drawn = running_totals(
         candidates.withColumns({"_rows": F.lit(1), SLICE: F.floor(expected_rank / CANDIDATES_PER_SLICE)}),
@@ -51,6 +69,23 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     return drawn.select(*strata, "stratum_rows", *(name for name in rows.columns if name not in strata))
 
 
-def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    numbered = expand_copies(histogram(rows, rows.columns), "_copy")
-    return numbered.withColumn("_draw", uniform_draw(numbered.columns, seed))
+def _binomial(trials: Column, chance: float, draw: Column, other_draw: Column) -> Column:
+    """The number of successes that two uniform draws stand for."""
+    if chance > 0.5:
+        return trials - _binomial(trials, 1 - chance, draw, other_draw)
+    mean, variance = trials * chance, trials * chance * (1 - chance)
+
+    def add_term(state: Column, successes: Column) -> Column:
+        term = state["term"] * (trials - successes + 1) / successes * (chance / (1 - chance))
+        count = F.when(state["left"] >= 0, successes).otherwise(state["count"])
+        return F.struct(term.alias("term"), (state["left"] - term).alias("left"), count.alias("count"))
+
+    none = F.pow(F.lit(1 - chance), trials)
+    start = F.struct(none.alias("term"), (draw - none).alias("left"), F.lit(0).cast("bigint").alias("count"))
+    most = F.least(trials, F.ceil(mean + 9 * F.sqrt(variance) + 12))
+    exact = F.aggregate(F.sequence(F.lit(1).cast("bigint"), most), start, add_term)["count"]
+
+    normal = F.sqrt(-2 * F.log1p(-draw)) * F.cos(2 * F.pi() * other_draw)
+    approximate = F.round(mean + F.sqrt(variance) * normal + (1 - 2 * chance) * (normal * normal - 1) / 6)
+    bounded = F.least(F.greatest(approximate.cast("bigint"), F.lit(0)), trials)
+    return F.when(variance <= LARGEST_EXACT_VARIANCE, exact).otherwise(bounded)

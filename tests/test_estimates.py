@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from meterlake.estimates import queries, sketches
+from meterlake.operators import sampling
 from meterlake.schemas import IDENTITY, TRIP_MEASURES
-from tests.support import run_sql, silver_trips, trip
+from tests.support import column, run_sql, silver_trips, trip
 
 
 @pytest.fixture(params=["odd_extract", "medium_extract"])
@@ -92,3 +93,13 @@ def test_the_preview_is_within_six_standard_errors(spark, extract):
         assert abs(row.estimated_revenue - true["revenue"]) <= 18 * math.sqrt(true["squares"])
         if row.sampled_trips >= 30:
             assert abs(row.estimated_ticket - true["ticket"]) <= 6 * true["spread"] / math.sqrt(row.sampled_trips)
+
+
+@pytest.mark.parametrize(("copies", "chance"), [(1, 0.1), (30, 0.1), (250, 0.1), (400, 0.1), (30, 0.9)])
+def test_the_copies_of_a_row_are_sampled_like_independent_rows(spark, copies, chance):
+    groups = 2000
+    rows = spark.range(groups * copies).selectExpr(f"id % {groups} AS value")
+    kept = column(sampling.sampled_copies(rows, chance), "copies")
+    kept, variance = [0] * (groups - len(kept)) + kept, copies * chance * (1 - chance)
+    assert np.mean(kept) == pytest.approx(copies * chance, abs=4 * math.sqrt(variance / groups))
+    assert np.var(kept) == pytest.approx(variance, rel=0.2)

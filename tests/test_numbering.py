@@ -3,18 +3,19 @@
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from meterlake.operators import numbering
+from meterlake.operators import combine, numbering
 from meterlake.operators.labels import label_trips
 from meterlake.operators.star import TIE_BREAKERS, with_trip_keys
 from meterlake.plans.modelling import assign_trip_keys
 from meterlake.schemas import IDENTITY
-from tests.support import assert_same_rows, column, frame, records, run_sql, trip
+from tests.support import assert_same_rows, column, frame, physical_plan, records, run_sql, trip
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +32,10 @@ def skewed(spark):
     return frame(spark, rows, key="int", tip="double", note="string")
 
 
-@pytest.mark.parametrize("listed_groups", [1000, 1])
+@pytest.mark.parametrize("broadcast_bytes", [combine.MAX_BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("clustered", [False, True])
-def test_large_groups_get_the_numbers_of_a_plain_window(skewed, monkeypatch, listed_groups, clustered):
-    monkeypatch.setattr(numbering, "MAX_LISTED_GROUPS", listed_groups)
+def test_large_groups_get_the_numbers_of_a_plain_window(skewed, monkeypatch, broadcast_bytes, clustered):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", broadcast_bytes)
     plain = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("tip"), F.asc_nulls_last("note")))
     assert_same_rows(numbering.number_within(skewed, ["key"], ["tip"], "n", clustered), skewed.withColumn("n", plain))
 
@@ -44,6 +45,14 @@ def test_no_task_numbers_a_whole_large_group(skewed):
     assert max(column(numbered.where("key = 1").groupBy("task").count(), "count")) < 15_000
 
 
+def test_ordinary_rows_take_one_range_shuffle_beside_thousands_of_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "LARGE_GROUP_ROWS", 10)
+    rows = spark.range(25_000).selectExpr("IF(id < 20000, id % 2000, id) AS key")
+    numbered = numbering.number_within(rows, ["key"], [], "n", clustered=True)
+    assert re.findall(r"\bExchange (\w+)", physical_plan(numbered)) == ["rangepartitioning"]
+    assert numbered.agg(F.count_distinct("key", "n"), F.max("n")).first() == (25_000, 10)
+
+
 def test_copies_are_expanded_exactly(spark):
     sizes = [1, 2, numbering.LARGE_GROUP_ROWS, numbering.LARGE_GROUP_ROWS + 1, 23_456]
     expanded = numbering.expand_copies(frame(spark, [(n, n) for n in sizes], size="int", copies="bigint"), "n")
