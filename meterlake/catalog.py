@@ -12,14 +12,14 @@ from meterlake.audits import deliveries, distributions, layouts, records, redeli
 from meterlake.audits import queries as audit_queries
 from meterlake.estimates import queries as estimate_queries
 from meterlake.estimates import samples, sketches
-from meterlake.jobs import gold, journal, quarantine, reconcile, silver
+from meterlake.jobs import bronze, compaction, gold, journal, lookup, quarantine, reconcile, silver
 from meterlake.models import predictions, tariff, unusual
 from meterlake.models import queries as model_queries
 from meterlake.operators.labels import label_trips
 from meterlake.plans import governance, ingestion, labelling, modelling, runs
-from meterlake.reports import demand, revenue, robust
+from meterlake.reports import demand, prices, revenue, robust
 from meterlake.reports import queries as report_queries
-from meterlake.schemas import CORE_TABLES
+from meterlake.schemas import CORE_TABLES, FILE_MONTH
 from meterlake.sources.lake import Lake
 from meterlake.sources.landing import LandingZone
 from meterlake.streaming import aggregates, editions, layers, replays
@@ -84,6 +84,10 @@ LAKE_SUMMARIES: dict[str, Callable[[Lake], DataFrame]] = {
     "vendor_share_trend": lambda lake: revenue.vendor_share_trend(lake.indicators.read()),
     "check_results": lambda lake: lake.check_results.read(),
     "runs": journal.history,
+    "loaded_files": lambda lake: lake.table(bronze.LOADED_FILES).read().orderBy(FILE_MONTH),
+    "quality_report": silver.build_report,
+    "lookup_edits": lambda lake: lake.table(lookup.EDIT_REPORT).read().orderBy("batch_id"),
+    "silver_files": compaction.file_report,
     "layer_counts": reconcile.rows_per_layer,
     "layer_figures": reconcile.monthly_figures,
     "gold_counts": reconcile.gold_counts,
@@ -115,6 +119,7 @@ LAKE_REPORTS: dict[str, LakeReport] = {
     "net_revenue": _of_silver(reversals.net_revenue),
     "link_resent_trips": _of_silver(resent.resent_clusters),
     "indicator_rollup": _of_silver(revenue.indicator_rollup),
+    "explain_ticket_change": _of_silver(prices.ticket_change),
     "daily_indicators": _of_silver(revenue.daily_indicators),
     "payment_mix": _payment_mix,
     "ticket_percentiles": _of_silver(robust.ticket_percentiles),
@@ -163,6 +168,11 @@ PREDICTORS = {
 
 # The tables that a lake has only if their job or stream has run.
 OPTIONAL_TABLES = (
+    bronze.LOADED_FILES,
+    bronze.REPLACED_EDITIONS,
+    lookup.EDIT_REPORT,
+    silver.QUALITY_REPORT,
+    silver.STRAY_TRIPS,
     quarantine.CLEAN_TRIPS,
     quarantine.QUARANTINED_TRIPS,
     sketches.DISTINCT_SKETCHES,

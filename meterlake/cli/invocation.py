@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.errors import DataError
+from meterlake.functions.rules import Rule, anomaly_rules, validity_rules
 from meterlake.months import month_range
 from meterlake.sources.database import Database
 from meterlake.sources.lake import Lake
@@ -33,13 +34,18 @@ class Invocation:
 
     @cached_property
     def landing(self) -> LandingZone:
-        return LandingZone(self.spark, self.options.landing)
+        return LandingZone(self.spark, self.options.landing, self.options.source_zone)
 
     @cached_property
     def database(self) -> Database:
         credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
         return Database(self.spark, self.options.jdbc_url, credentials, self.options.connections)
 
+    @cached_property
+    def rules(self) -> tuple[tuple[Rule, ...], tuple[Rule, ...]]:
+        options = self.options
+        return validity_rules(options.rate_codes), anomaly_rules(options.longest_minutes, options.longest_miles)
+
     def months(self, source: LandingZone | MonthlyTable) -> list[str] | None:
         """The months asked for, or None if none was. A year alone means those of its months that ``source`` has."""
         options = self.options

@@ -14,15 +14,17 @@ from meterlake.cli.options import (
     landing_options,
     month_options,
     output_options,
+    rule_options,
     run_options,
 )
-from meterlake.errors import DataError, RefusedFileError
+from meterlake.errors import DataError
 from meterlake.estimates import sketches
 from meterlake.jobs import (
     bootstrap,
     bronze,
     catch_up,
     checks,
+    compaction,
     gold,
     lookup,
     monthly,
@@ -30,6 +32,7 @@ from meterlake.jobs import (
     quarantine,
     reconcile,
     restate,
+    roll_back,
     silver,
 )
 from meterlake.logs import log_rows
@@ -82,19 +85,18 @@ def load_bronze(call: Invocation) -> None:
     """Load landed files into bronze; by default all that it lacks."""
     report = bronze.load(call.lake, call.landing, call.months(call.landing), call.options.force)
     log_rows("bronze", bronze.row_counts(call.lake, report.added + report.replaced))
-    if report.refused:
-        raise RefusedFileError(f"the files of {', '.join(report.refused)} were refused")
+    report.raise_if_refused(call.landing)
 
 
 @commands.add("silver", lake_options, month_options)
 def build_silver(call: Invocation) -> None:
     """Label months of bronze into silver; by default all."""
-    held = call.lake.bronze.months()
+    held = bronze.loaded_months(call.lake)
     months = call.months(call.lake.bronze) or held
     if missing := sorted(set(months) - set(held)):
         raise DataError(f"bronze has no rows for {', '.join(missing)}; to withdraw a month, run it from an empty file")
     silver.build(call.lake, months)
-    log_rows("silver", silver.quality_summary(call.lake.silver.read(months)))
+    log_rows("silver", silver.build_report(call.lake, months))
 
 
 @commands.add(
@@ -127,6 +129,25 @@ def reload_stale_months(call: Invocation) -> None:
     catch_up.run(call.lake)
 
 
+@commands.add("roll-back", lake_options, month_options)
+def undo_last_load(call: Invocation) -> None:
+    """Put back, in every layer, what the named months held before their last delivery."""
+    if not (months := call.months(call.lake.bronze)):
+        raise DataError("name the months to roll back")
+    roll_back.run(call.lake, months)
+
+
+@commands.add(
+    "compact",
+    lake_options,
+    month_options,
+    argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="the size of file to aim for"),
+)
+def compact(call: Invocation) -> None:
+    """Rewrite the months of silver that lie in many small files; by default all such."""
+    compaction.run(call.lake, call.months(call.lake.silver), call.options.file_bytes)
+
+
 @commands.add("edit-lookup", lake_options, argument("edits", help="a Parquet table of lookup rows with a batch_id"))
 def edit_lookup(call: Invocation) -> None:
     """Apply numbered batches of edits to the payment lookup."""
@@ -141,11 +162,17 @@ def restate_revenue(call: Invocation) -> None:
     call.emit(restate.run(call.lake))
 
 
-@commands.add("quarantine", lake_options, month_options)
+@commands.add("quarantine", lake_options, month_options, rule_options)
 def split_off_bad_records(call: Invocation) -> None:
     """Split months of bronze into a clean table and a quarantine."""
     months = call.months(call.lake.bronze) or call.lake.bronze.months()
-    quarantine.route(call.lake, call.lake.bronze.read(months), months)
+    quarantine.route(call.lake, call.lake.bronze.read(months), months, *call.rules)
+
+
+@commands.add("release", lake_options, rule_options)
+def release_records(call: Invocation) -> None:
+    """Move the quarantined records that pass relaxed rules to the clean table."""
+    quarantine.release(call.lake, *call.rules)
 
 
 @commands.add("sketch", lake_options, month_options)
@@ -164,8 +191,9 @@ def store_sketches(call: Invocation) -> None:
 )
 def publish_layers(call: Invocation) -> None:
     """Replace months of the trip tables, and the small tables whole, in a relational database."""
+    named = call.months(call.lake.silver) if call.options.first or call.options.month else None
     for layer in call.options.layers:
-        publish.publish_layer(call.lake, call.database, layer, call.months(call.lake.silver))
+        publish.publish_layer(call.lake, call.database, layer, named, call.options.year)
 
 
 @commands.add("import-lookup", lake_options, database_options)
@@ -191,13 +219,16 @@ def stream(call: Invocation) -> None:
 def _run_months(call: Invocation, months: list[str]) -> None:
     if not months:
         raise DataError(f"there is no finished file in {call.landing.folder}")
+    if call.options.publish and not call.options.jdbc_url:
+        raise DataError("--publish needs --jdbc-url")
+    database, check_whole_fact = call.database if call.options.publish else None, not call.options.check_loaded_only
 
     def attempt() -> bool:
-        return monthly.run(call.lake, call.landing, months, check_whole_fact=not call.options.check_loaded_only)
+        return monthly.run(call.lake, call.landing, months, check_whole_fact=check_whole_fact, database=database)
 
     passed = monthly.with_retries(attempt, call.options.retries, call.options.retry_delay)
     log_rows("bronze", bronze.row_counts(call.lake, months))
-    log_rows("silver", silver.quality_summary(call.lake.silver.read(months)))
+    log_rows("silver", silver.build_report(call.lake, months))
     _require_passed(passed)
 
 

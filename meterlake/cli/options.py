@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 from meterlake.cli.invocation import CREDENTIAL_VARIABLES, Invocation
+from meterlake.functions import rules
 from meterlake.jobs import monthly
 from meterlake.months import checked_months
+from meterlake.operators.conform import DEFAULT_SOURCE_ZONE
 from meterlake.sources.database import Database
 
 Action = Callable[[Invocation], None]
@@ -51,11 +53,12 @@ def lake_options(parser: ArgumentParser) -> None:
 
 def landing_options(parser: ArgumentParser) -> None:
     _add_setting(parser, "--landing", "METERLAKE_LANDING", "the folder in which the monthly files arrive")
+    parser.add_argument("--source-zone", default=DEFAULT_SOURCE_ZONE, help="the clock on which zoned times are read")
 
 
-def database_options(parser: ArgumentParser) -> None:
+def database_options(parser: ArgumentParser, required: bool = True) -> None:
     credentials = " and ".join(CREDENTIAL_VARIABLES.values())
-    _add_setting(parser, "--jdbc-url", "METERLAKE_JDBC_URL", f"the database, logged in to with {credentials}")
+    _add_setting(parser, "--jdbc-url", "METERLAKE_JDBC_URL", f"the database, logged in to with {credentials}", required)
     parser.add_argument("--connections", type=int, default=Database.max_connections, help="the most to open at once")
 
 
@@ -71,6 +74,14 @@ def run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--retries", type=int, default=monthly.RETRIES, help="further attempts after a stop")
     parser.add_argument("--retry-delay", type=float, default=monthly.RETRY_DELAY_SECONDS, metavar="SECONDS")
     parser.add_argument("--check-loaded-only", action="store_true", help="check only these months of the fact")
+    parser.add_argument("--publish", action="store_true", help="also replace the months in the database's silver")
+    database_options(parser, required=False)
+
+
+def rule_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--rate-codes", type=int, nargs="+", default=rules.RATE_CODES, help="the valid tariffs")
+    parser.add_argument("--longest-minutes", type=int, default=rules.LONGEST_PLAUSIBLE_MINUTES)
+    parser.add_argument("--longest-miles", type=int, default=rules.LONGEST_PLAUSIBLE_MILES)
 
 
 def output_options(parser: ArgumentParser) -> None:
@@ -104,7 +115,7 @@ def _spark_setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _add_setting(parser: ArgumentParser, flag: str, variable: str, meaning: str) -> None:
-    """Add an option that is required unless an environment variable gives it."""
+def _add_setting(parser: ArgumentParser, flag: str, variable: str, meaning: str, required: bool = True) -> None:
+    """Add an option that an environment variable can give instead."""
     default = os.environ.get(variable)
-    parser.add_argument(flag, default=default, required=not default, help=f"{meaning} (default: ${variable})")
+    parser.add_argument(flag, default=default, required=required and not default, help=f"{meaning} (or ${variable})")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -30,23 +30,33 @@ class Rule:
 
 
 # The reasons are published data: consumers match on their exact text and order.
-VALIDITY_RULES = (
-    Rule("missing_times", f"{PICKUP} IS NULL OR {DROPOFF} IS NULL", "datas de embarque/desembarque ausentes"),
-    Rule("time_order", f"{DROPOFF} < {PICKUP}", "desembarque anterior ao embarque"),
-    Rule("negative_distance", "trip_distance < 0", "distância negativa"),
-    Rule("negative_total", "total_amount < 0", "valor total negativo"),
-    Rule(
-        "rate_code",
-        f"rate_code_id < {min(RATE_CODES)} OR rate_code_id > {max(RATE_CODES)}",
-        "tipo de tarifa fora do dicionário",
-    ),
-)
-ANOMALY_RULES = (
-    Rule("long_duration", f"trip_duration_minutes > {LONGEST_PLAUSIBLE_MINUTES}", "duração acima de 6 horas"),
-    Rule("long_distance", f"trip_distance > {LONGEST_PLAUSIBLE_MILES}", "distância acima de 100 milhas"),
-    Rule("no_passenger", "passenger_count = 0", "sem passageiro registrado"),
-    Rule("zero_distance_fare", "trip_distance = 0 AND fare_amount > 0", "distância zero com tarifa cobrada"),
-)
+def validity_rules(rate_codes: Iterable[int] = RATE_CODES) -> tuple[Rule, ...]:
+    """What makes a trip invalid, given the tariffs that are defined."""
+    return (
+        Rule("missing_times", f"{PICKUP} IS NULL OR {DROPOFF} IS NULL", "datas de embarque/desembarque ausentes"),
+        Rule("time_order", f"{DROPOFF} < {PICKUP}", "desembarque anterior ao embarque"),
+        Rule("negative_distance", "trip_distance < 0", "distância negativa"),
+        Rule("negative_total", "total_amount < 0", "valor total negativo"),
+        Rule(
+            "rate_code",
+            f"rate_code_id NOT IN ({', '.join(map(str, rate_codes))})",
+            "tipo de tarifa fora do dicionário",
+        ),
+    )
+
+
+def anomaly_rules(minutes: int = LONGEST_PLAUSIBLE_MINUTES, miles: int = LONGEST_PLAUSIBLE_MILES) -> tuple[Rule, ...]:
+    """What makes a trip implausible, given the longest duration and distance that are not."""
+    return (
+        Rule("long_duration", f"trip_duration_minutes > {minutes}", f"duração acima de {minutes / 60:g} horas"),
+        Rule("long_distance", f"trip_distance > {miles}", f"distância acima de {miles} milhas"),
+        Rule("no_passenger", "passenger_count = 0", "sem passageiro registrado"),
+        Rule("zero_distance_fare", "trip_distance = 0 AND fare_amount > 0", "distância zero com tarifa cobrada"),
+    )
+
+
+VALIDITY_RULES = validity_rules()
+ANOMALY_RULES = anomaly_rules()
 
 
 def any_fires(rules: Sequence[Rule]) -> Column:

@@ -2,64 +2,122 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.errors import DataError, RefusedFileError
 from meterlake.logs import log
+from meterlake.months import checked_months, months_in
 from meterlake.operators.combine import union_all
-from meterlake.operators.conform import conform, misfits, retyped_columns
-from meterlake.schemas import FILE_MONTH
+from meterlake.operators.conform import conform, lacking_columns, misfits, retyped_columns
+from meterlake.schemas import BRONZE_TRIPS, FILE_MONTH, TableSpec
+from meterlake.sources import files
 from meterlake.sources.lake import Lake
 from meterlake.sources.landing import LandingZone, file_name
 
+# Each month's last load. A file without rows withdraws its month, whereas a month that was retired keeps its count.
+LOADED_FILES = TableSpec("bronze", "loaded_files", {FILE_MONTH: "string", "row_count": "bigint", "edition": "int"})
+# What each month held before its last delivery.
+REPLACED_EDITIONS = replace(BRONZE_TRIPS, name="replaced_editions")
+DELIVERIES_FOLDER = "_deliveries"
+
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did with each month. ``refused`` gives the number of unfit values by month and column."""
+    """What a load did with each month.
+
+    Files are refused for unfit values, which ``refused`` counts by month and column, or for the essential columns
+    that ``lacking`` lists by month.
+    """
 
     added: list[str]
     replaced: list[str]
     skipped: list[str]
     refused: dict[str, dict[str, int]]
+    lacking: dict[str, list[str]] = field(default_factory=dict)
 
+    def refusals(self, landing: LandingZone) -> list[str]:
+        """A sentence for each file that was refused."""
+        return [
+            *(f"{landing.path(month)} lacks {', '.join(names)}" for month, names in self.lacking.items()),
+            *(f"{landing.path(month)} has values that do not fit: {counts}" for month, counts in self.refused.items()),
+        ]
 
-def load(lake: Lake, landing: LandingZone, months: Iterable[str] | None = None, force: bool = False) -> LoadReport:
-    """Load the finished files of ``months``, by default all that have landed, in one write.
+    def raise_if_refused(self, landing: LandingZone) -> None:
+        """Raise ``RefusedFileError`` unless every file was fit."""
+        if refusals := self.refusals(landing):
+            raise RefusedFileError("; ".join(refusals), self.lacking)
 
-    A month that bronze already holds is skipped, or replaced whole with ``force``. A named month without a
-    finished file is an error. A file with values that do not fit is refused and does not hold up the others.
+
+def load(
+    lake: Lake, landing: LandingZone, months: Iterable[str] | None = None, force: bool = False, strict: bool = False
+) -> LoadReport:
+    """Load the finished files of ``months``, by default all that have landed, without a shuffle.
+
+    A month that was loaded before is skipped, or replaced whole with ``force``. A named month without a finished
+    file is an error. A file that lacks an essential column or has unfit values is refused, and its month keeps what
+    it held. That does not hold up the other files, unless ``strict`` asks for an error before anything is written.
     """
     landed = landing.months() if months is None else landing.require(months)
-    held = set(lake.bronze.months())
+    held = set(loaded_months(lake))
     wanted = [month for month in landed if force or month not in held]
 
-    layouts = landing.read_by_layout(wanted)
-    refused = _unfit_files(layouts)
-    loaded = [month for month in wanted if month not in refused]
-    if refused:
-        layouts = landing.read_by_layout(loaded)
-    if loaded:
-        records = union_all(conform(rows, keep=[FILE_MONTH]) for rows in layouts)
-        lake.bronze.replace_months(with_lineage(records), loaded, may_stray=False)
-
+    layouts = landing.layouts(wanted)
+    lacking = {month: names for alike, rows in layouts.items() if (names := lacking_columns(rows)) for month in alike}
+    refused = _unfit_files(rows for rows in layouts.values() if not lacking_columns(rows))
+    loaded = [month for month in wanted if month not in refused and month not in lacking]
     report = LoadReport(
         added=[month for month in loaded if month not in held],
         replaced=[month for month in loaded if month in held],
         skipped=[month for month in landed if month not in wanted],
         refused=refused,
+        lacking=lacking,
     )
+    if strict:
+        report.raise_if_refused(landing)
+
+    if loaded:
+        scans = layouts.values() if loaded == wanted else landing.read_by_layout(loaded)
+        records = union_all(conform(rows, [FILE_MONTH], landing.source_zone) for rows in scans)
+        stamps = {month: "file-{}-{}".format(*files.change_stamp(lake.spark, landing.path(month))) for month in loaded}
+        _keep_replaced(lake, stamps)
+        _replace(lake, with_lineage(records), loaded, may_stray=False)
     log.info("bronze: added %s, replaced %s, skipped %s", report.added, report.replaced, report.skipped)
-    for month, columns in refused.items():
-        log.warning("bronze: refused %s, whose values do not fit: %s", landing.path(month), columns)
+    for refusal in report.refusals(landing):
+        log.warning("bronze: refused, because %s", refusal)
     return report
 
 
-def store(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
-    """Replace months of bronze with records that are already conformed."""
-    lake.bronze.replace_months(with_lineage(records), months)
+def store(lake: Lake, records: DataFrame, months: Iterable[str], editions: Mapping[str, int] | None = None) -> None:
+    """Replace months of bronze with records that are already conformed, and may be numbered ``editions``."""
+    months, editions = checked_months(months), editions or {}
+    _keep_replaced(lake, {month: f"edition-{editions.get(month, uuid.uuid4().hex)}" for month in months})
+    _replace(lake, with_lineage(records), months, editions=editions)
+
+
+def restore(lake: Lake, months: Iterable[str]) -> list[str]:
+    """Put back what ``months`` held before their last delivery, be it nothing. Return those that held rows.
+
+    The kept editions stay where they are, so restoring again goes no further back.
+    """
+    months = checked_months(months)
+    if unknown := [month for month in months if not _deliveries(lake, month)]:
+        raise DataError(f"no load of {', '.join(unknown)} is on record, so there is none to undo")
+    kept = lake.table(REPLACED_EDITIONS)
+    _replace(lake, kept.read(months), months)
+    return sorted(set(months) & set(kept.months()))
+
+
+def loaded_months(lake: Lake) -> list[str]:
+    """The months that bronze speaks for: those that it has rows of, and those that an empty file withdrew."""
+    withdrawn = []
+    if lake.holds(LOADED_FILES):
+        withdrawn = months_in(lake.table(LOADED_FILES).read().where("row_count = 0"), FILE_MONTH)
+    return sorted({*lake.bronze.months(), *withdrawn})
 
 
 def with_lineage(records: DataFrame) -> DataFrame:
@@ -83,6 +141,33 @@ def file_totals(lake: Lake) -> DataFrame:
     )
 
 
+def _replace(
+    lake: Lake, rows: DataFrame, months: list[str], may_stray: bool = True, editions: Mapping[str, int] | None = None
+) -> None:
+    lake.bronze.replace_months(rows, months, may_stray)
+    counts = dict(lake.bronze.read(months).groupBy(FILE_MONTH).count().collect())
+    editions = editions or {}
+    loads = [{FILE_MONTH: month, "row_count": counts.get(month, 0), "edition": editions.get(month)} for month in months]
+    lake.table(LOADED_FILES).record_months(loads)
+
+
+def _keep_replaced(lake: Lake, stamps: Mapping[str, str]) -> None:
+    """Copy aside the months that are about to take a new delivery, and then note its stamp.
+
+    A delivery that is loaded once more, by a retry or by the next scheduled run, thus leaves the kept edition alone.
+    """
+    noted = {month: _deliveries(lake, month) for month in stamps}
+    new = [month for month, names in noted.items() if not names or names[-1].partition("_")[2] != stamps[month]]
+    if new and (lake.holds(REPLACED_EDITIONS) or set(new) & set(lake.bronze.months())):
+        lake.table(REPLACED_EDITIONS).replace_months(lake.bronze.read(new), new)
+    for month in new:
+        files.touch(lake.spark, f"{lake.root}/{DELIVERIES_FOLDER}/{month}/{len(noted[month]):06d}_{stamps[month]}")
+
+
+def _deliveries(lake: Lake, month: str) -> list[str]:
+    return files.names_matching(lake.spark, f"{lake.root}/{DELIVERIES_FOLDER}/{month}/[0-9]*")
+
+
 def _unfit_files(layouts: Iterable[DataFrame]) -> dict[str, dict[str, int]]:
     """The unfit values by month and column. Only retyped columns are read, so current files cost nothing."""
     unfit = {}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from meterlake.functions.clock import date_key
-from meterlake.jobs import gold, silver
+from meterlake.jobs import bronze, gold, silver
 from meterlake.logs import log
 from meterlake.months import months_in
 from meterlake.operators import star
@@ -41,10 +41,11 @@ def run(lake: Lake) -> Reloaded:
 def stale_silver_months(lake: Lake) -> list[str]:
     """The months of bronze whose trips, labelled under today's rules and lookup, differ from those in silver.
 
-    A month that only silver still holds cannot be rebuilt, so it is not judged.
+    A month that an empty file withdrew counts as one without trips. One that was retired from bronze cannot be
+    rebuilt, so it is not judged.
     """
     expected = to_silver(lake.bronze.read(), lake.payment_lookup.read())
-    stored = lake.silver.read(lake.bronze.months()).select(*expected.columns)
+    stored = lake.silver.read(bronze.loaded_months(lake)).select(*expected.columns)
     return months_in(differing_groups(expected, stored, [PICKUP_MONTH]), PICKUP_MONTH)
 
 

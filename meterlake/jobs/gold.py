@@ -56,7 +56,8 @@ def load_fact(lake: Lake, months: Iterable[str] | None = None, full_refresh: boo
     months which have left silver go too. Returns the months replaced, or None if the table was recreated.
     """
     trips = staged_trips(lake)
-    dimensions = lake.dim_date.read(), lake.dim_payment_type.read()
+    most_rows = max(lake.dim_date.row_count(), lake.dim_payment_type.row_count())
+    dimensions = lake.dim_date.read(), lake.dim_payment_type.read(), most_rows
     if full_refresh or not lake.fact.months():
         lake.fact.recreate(star.trip_fact(trips, *dimensions), lake.silver.months())
         log.info("fact: recreated from all of silver")

@@ -9,9 +9,21 @@ from pyspark.sql import DataFrame
 from meterlake.logs import log_rows
 from meterlake.operators.combine import latest_per_key, upsert
 from meterlake.operators.constraints import enforce, verdicts
-from meterlake.schemas import PAYMENT_LOOKUP
+from meterlake.schemas import PAYMENT_LOOKUP, TableSpec
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import materialize
+
+# The verdict on every batch of the edits that were last offered.
+EDIT_REPORT = TableSpec(
+    "bronze",
+    "lookup_edit_report",
+    {
+        "batch_id": "bigint",
+        "offered_rows": "bigint",
+        "null_rows": "bigint",
+        "repeated_keys": "bigint",
+        "accepted": "boolean",
+    },
+)
 
 
 def upsert_codes(lake: Lake, codes: DataFrame) -> None:
@@ -21,12 +33,13 @@ def upsert_codes(lake: Lake, codes: DataFrame) -> None:
 
 
 def apply_edits(lake: Lake, edits: DataFrame) -> DataFrame:
-    """Upsert batches of edits in the order of their ``batch_id``, and return the verdict on each batch.
+    """Upsert batches of edits in the order of their ``batch_id``, and return the stored ``EDIT_REPORT``.
 
     A batch that breaks a constraint is skipped whole. Whether it does never depends on earlier batches, so all
     are tested together, and the last accepted edit of each code is stored in a single write.
     """
-    outcome = materialize(verdicts(edits, PAYMENT_LOOKUP, by=["batch_id"]))
+    lake.table(EDIT_REPORT).overwrite(verdicts(edits, PAYMENT_LOOKUP, by=["batch_id"]))
+    outcome = lake.table(EDIT_REPORT).read()
     log_rows("rejected lookup batch", outcome.where("NOT accepted").orderBy("batch_id"), logging.WARNING)
     accepted = edits.join(outcome.where("accepted"), "batch_id", "left_semi")
     _store(lake, latest_per_key(accepted, PAYMENT_LOOKUP.key, "batch_id"))

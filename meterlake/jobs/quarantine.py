@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.months import checked_months
+from meterlake.functions.rules import ANOMALY_RULES, VALIDITY_RULES, Rule
+from meterlake.logs import log
+from meterlake.months import checked_months, months_in
 from meterlake.operators.combine import union_all
 from meterlake.operators.labels import in_file_month, with_labels
 from meterlake.schemas import FILE_MONTH, PICKUP, TRIP_COLUMNS, TableSpec
 from meterlake.session import concurrently
 from meterlake.sources.lake import Lake
 from meterlake.sources.landing import file_name
+from meterlake.sources.pending import PendingChange
 
 CLEAN_TRIPS = TableSpec(
     "silver",
@@ -29,7 +32,9 @@ QUARANTINED_TRIPS = TableSpec(
 )
 
 
-def with_destination(records: DataFrame) -> DataFrame:
+def with_destination(
+    records: DataFrame, validity: Sequence[Rule] = VALIDITY_RULES, anomalies: Sequence[Rule] = ANOMALY_RULES
+) -> DataFrame:
     """Label the records and add the first ``destination`` that fits each."""
     destination = (
         F.when(F.col(PICKUP).isNull(), "no_pickup")
@@ -38,16 +43,24 @@ def with_destination(records: DataFrame) -> DataFrame:
         .when(F.col("is_anomaly"), "review")
         .otherwise("clean")
     )
-    return with_labels(records).withColumns({"destination": destination, "source_file": file_name(FILE_MONTH)})
+    labelled = with_labels(records, validity, anomalies)
+    return labelled.withColumns({"destination": destination, "source_file": file_name(FILE_MONTH)})
 
 
-def route(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
+def route(
+    lake: Lake,
+    records: DataFrame,
+    months: Iterable[str],
+    validity: Sequence[Rule] = VALIDITY_RULES,
+    anomalies: Sequence[Rule] = ANOMALY_RULES,
+) -> None:
     """Replace the rows of these months' files in both tables.
 
     The records are scanned once for each table, which is cheaper than caching or shuffling them.
     """
     months = checked_months(months)
-    routed = with_destination(records)
+    _pending_release(lake).finish()
+    routed = with_destination(records, validity, anomalies)
     concurrently(
         lake.spark,
         lambda: lake.table(CLEAN_TRIPS).replace_months(routed.where("destination = 'clean'"), months),
@@ -55,11 +68,53 @@ def route(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
     )
 
 
+def release(lake: Lake, validity: Sequence[Rule], anomalies: Sequence[Rule]) -> list[str]:
+    """Judge the stored quarantine anew under relaxed rules, and return the months in which anything changed.
+
+    Records that are now clean are added to the clean table, whose other files are not rewritten. The rest stay, with
+    their new destination and reasons. After a stop, the next release or routing leaves each record in one table.
+    """
+    pending = _pending_release(lake)
+    finished = pending.finish()
+    verdict = F.struct("destination", "invalid_reason", "anomaly_reason")
+    judged = with_destination(lake.table(QUARANTINED_TRIPS).read().withColumn("former", verdict), validity, anomalies)
+    if months := months_in(judged.where(verdict != F.col("former")), FILE_MONTH):
+        pending.prepare(judged, months)
+    changed = sorted({*finished, *pending.finish()})
+    log.info("quarantine: judged %s anew", changed)
+    return changed
+
+
+def release_preview(lake: Lake, validity: Sequence[Rule], anomalies: Sequence[Rule]) -> DataFrame:
+    """Per file and destination, the ``rows_before`` a release under these rules and the ``rows_released`` by it."""
+    stored = routed_records(lake).withColumns({"former": F.col("destination"), FILE_MONTH: F.col("file_month")})
+    is_released = F.expr("destination = 'clean' AND former != 'clean'")
+    return (
+        with_destination(stored, validity, anomalies)
+        .groupBy("file_month", "former")
+        .agg(F.count("*").alias("rows_before"), F.count_if(is_released).alias("rows_released"))
+        .withColumnRenamed("former", "destination")
+    )
+
+
+def routed_records(lake: Lake) -> DataFrame:
+    """The records of both tables, with their ``file_month`` and ``destination``."""
+    clean = lake.table(CLEAN_TRIPS).read().withColumn("destination", F.lit("clean"))
+    return union_all([clean, lake.table(QUARANTINED_TRIPS).read()]).withColumnRenamed(FILE_MONTH, "file_month")
+
+
 def summary(lake: Lake) -> DataFrame:
     """The stored rows, and the span of their pickups, per file and destination."""
-    clean = lake.table(CLEAN_TRIPS).read().withColumn("destination", F.lit("clean"))
     return (
-        union_all([clean, lake.table(QUARANTINED_TRIPS).read()])
-        .groupBy(F.col(FILE_MONTH).alias("file_month"), "destination")
+        routed_records(lake)
+        .groupBy("file_month", "destination")
         .agg(F.count("*").alias("row_count"), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"))
     )
+
+
+def _pending_release(lake: Lake) -> PendingChange:
+    def move(judged: DataFrame, months: list[str], token: str) -> None:
+        lake.table(CLEAN_TRIPS).append_once(judged.where("destination = 'clean'"), token)
+        lake.table(QUARANTINED_TRIPS).replace_months(judged.where("destination != 'clean'"), months)
+
+    return PendingChange(lake, "release", QUARANTINED_TRIPS, move)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,23 +10,39 @@ from pyspark.sql import functions as F
 
 from meterlake.errors import DataError
 from meterlake.functions.columns import sums_of
-from meterlake.logs import log
+from meterlake.jobs import bronze, compaction
+from meterlake.logs import log, log_rows
 from meterlake.months import checked_months, month_table, months_in
 from meterlake.operators.constraints import verdicts
-from meterlake.operators.labels import in_own_month, picked_up_between, to_silver
-from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SILVER_TRIPS
+from meterlake.operators.labels import in_file_month, in_own_month, picked_up_between, to_silver
+from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SILVER_TRIPS, TableSpec
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import materialize
-from meterlake.sources.tables import SnapshotTable
+from meterlake.sources.tables import MonthlyTable, SnapshotTable
+
+# The total, valid and anomalous rows of each month, as counted when it was last built.
+QUALITY_REPORT = TableSpec(
+    "silver",
+    "quality_report",
+    {PICKUP_MONTH: "string", "total_rows": "bigint", "valid_rows": "bigint", "anomaly_rows": "bigint"},
+)
+# Trips of other months in the files that were offered and accepted.
+STRAY_TRIPS = TableSpec(
+    "silver", "stray_trips", {**SILVER_TRIPS.columns, FILE_MONTH: "string"}, month_column=FILE_MONTH
+)
 
 
 def build(lake: Lake, months: Iterable[str] | None = None) -> list[str]:
-    """Replace ``months`` of silver, by default all that bronze holds, and return them. There is no shuffle.
+    """Replace ``months`` of silver, by default all that bronze has loaded, and return them. There is no shuffle.
 
-    A named month for which bronze has no trips is emptied, which is how a month is withdrawn.
+    A month for which bronze has no trips is emptied, which is how a month is withdrawn. The figures of the
+    ``QUALITY_REPORT`` are counted during the write.
     """
-    months = lake.bronze.months() if months is None else checked_months(months)
-    store(lake, lake.bronze.read(months), months)
+    months = bronze.loaded_months(lake) if months is None else checked_months(months)
+    if months:
+        trips = _labelled(lake, lake.bronze.read(months), months)
+        conditions = {"total_rows": "true", "valid_rows": "is_valid_trip", "anomaly_rows": "is_anomaly"}
+        lake.table(QUALITY_REPORT).record_months(_writable(lake).replace_and_count(trips, months, **conditions))
     log.info("silver: replaced %s", months)
     return months
 
@@ -33,8 +50,13 @@ def build(lake: Lake, months: Iterable[str] | None = None) -> list[str]:
 def store(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
     """Label conformed records under the stored payment lookup, and replace ``months`` with the result."""
     if months := checked_months(months):
-        in_span = records.where(picked_up_between(months[0], months[-1]))
-        lake.silver.replace_months(with_audit_time(to_silver(in_span, payment_lookup(lake).read())), months)
+        _writable(lake).replace_months(_labelled(lake, records, months), months)
+
+
+def build_report(lake: Lake, months: Iterable[str] | None = None) -> DataFrame:
+    """The stored ``QUALITY_REPORT`` of some or all months in order, then its sums under the month ``all``."""
+    report = lake.table(QUALITY_REPORT).read()
+    return _with_total(report if months is None else report.where(F.col(PICKUP_MONTH).isin(checked_months(months))))
 
 
 def payment_lookup(lake: Lake) -> SnapshotTable:
@@ -47,18 +69,22 @@ def payment_lookup(lake: Lake) -> SnapshotTable:
 def offer(lake: Lake, trips: DataFrame, months: Iterable[str]) -> DataFrame:
     """Offer trips that were labelled elsewhere, file by file, and return the verdict on each file.
 
-    A file that keeps silver's constraints replaces its own month. One that does not is reported and changes
-    nothing, without holding up the others.
+    A file that keeps silver's constraints replaces its own month. Its trips of other months, whose number is
+    ``stray_rows``, go to ``STRAY_TRIPS``. A file that does not keep them is reported and changes nothing, without
+    holding up the others.
     """
     months = checked_months(months)
     rows = with_audit_time(trips)
+    is_stray = ~in_file_month().eqNullSafe(True)
     outcome = materialize(
         month_table(lake.spark, months, FILE_MONTH)
-        .join(verdicts(rows, SILVER_TRIPS, by=[FILE_MONTH]), FILE_MONTH, "left")
-        .fillna({"offered_rows": 0, "null_rows": 0, "repeated_keys": 0, "accepted": True})
+        .join(verdicts(rows, SILVER_TRIPS, by=[FILE_MONTH], stray_rows=is_stray), FILE_MONTH, "left")
+        .fillna({"offered_rows": 0, "null_rows": 0, "stray_rows": 0, "repeated_keys": 0, "accepted": True})
     )
     accepted = months_in(outcome.where("accepted"), FILE_MONTH)
-    lake.silver.replace_months(in_own_month(rows.where(F.col(FILE_MONTH).isin(accepted))), accepted)
+    _writable(lake).replace_months(in_own_month(rows.where(F.col(FILE_MONTH).isin(accepted))), accepted)
+    lake.table(STRAY_TRIPS).replace_months(rows.where(is_stray), accepted)
+    log_rows("silver: set aside", outcome.where("accepted AND stray_rows > 0"), logging.WARNING)
     if rejected := sorted(set(months) - set(accepted)):
         log.warning("silver: rejected the files of %s, which lack required values", rejected)
     return outcome
@@ -85,6 +111,19 @@ def quality_by_month(trips: DataFrame, *extras: Column) -> DataFrame:
 
 def quality_summary(trips: DataFrame, *extras: Column) -> DataFrame:
     """``quality_by_month`` in order, then the sums of all its columns under the month ``all``."""
-    monthly = quality_by_month(trips, *extras)
+    return _with_total(quality_by_month(trips, *extras))
+
+
+def _with_total(monthly: DataFrame) -> DataFrame:
     with_total = monthly.rollup(PICKUP_MONTH).agg(*sums_of(*monthly.columns[1:]))
     return with_total.fillna({PICKUP_MONTH: "all"}).orderBy(PICKUP_MONTH)
+
+
+def _labelled(lake: Lake, records: DataFrame, months: list[str]) -> DataFrame:
+    lookup, in_span = payment_lookup(lake), records.where(picked_up_between(months[0], months[-1]))
+    return with_audit_time(to_silver(in_span, lookup.read(), lookup.row_count()))
+
+
+def _writable(lake: Lake) -> MonthlyTable:
+    compaction.pending(lake).finish()
+    return lake.silver

@@ -6,15 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-MAX_LOGGED_ROWS = 200
-
 log = logging.getLogger("meterlake")
 
 
 def log_rows(title: str, summary: DataFrame, level: int = logging.INFO) -> None:
-    """Write a short summary table to the log, one line per row."""
-    rows = summary.take(MAX_LOGGED_ROWS + 1)
-    for row in rows[:MAX_LOGGED_ROWS]:
-        log.log(level, "%s: %s", title, " ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    if len(rows) > MAX_LOGGED_ROWS:
-        log.log(level, "%s: further rows are not logged", title)
+    """Write every row of a summary table to the log, one partition at a time."""
+    if log.isEnabledFor(level):
+        for row in summary.toLocalIterator():
+            log.log(level, "%s: %s", title, " ".join(f"{name}={value}" for name, value in row.asDict().items()))

@@ -14,9 +14,10 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from meterlake.functions.columns import any_null, any_of, fan_out
-from meterlake.operators.combine import union_all
+from meterlake.operators.combine import possible_matches, union_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -81,10 +82,6 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """The rows or values that break the expectation."""
 
-    def failures_per_violation(self) -> Column:
-        """How many failures one row of ``violations`` stands for."""
-        return F.lit(1)
-
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -122,12 +119,20 @@ class AtLeast(RowCheck):
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """No non-null value occurs twice. Each repeated value is one failure, however often it occurs."""
+    """No non-null value occurs twice. Each repeated value is one failure, however often it occurs.
+
+    Text is first tested by its 64-bit hash, and is itself shuffled only where that repeats.
+    """
 
     name = "unique"
 
     def violations(self, tables: Tables) -> DataFrame:
-        return repeated_values(tables[self.table], [self.column])
+        rows = tables[self.table].select(self.column).dropna()
+        if isinstance(rows.schema[0].dataType, StringType):
+            hashed = rows.withColumn("_hash", F.xxhash64(self.column))
+            suspects = repeated_values(hashed, ["_hash"])
+            rows = rows.limit(0) if suspects.isEmpty() else possible_matches(hashed, suspects, ["_hash"])
+        return repeated_values(rows, [self.column])
 
 
 @dataclass(frozen=True)
@@ -142,15 +147,12 @@ class FoundIn(Check):
         parent_keys = tables[self.parent].select(F.col(self.parent_column).alias(self.column))
         return orphans(_occurrences(tables[self.table], [self.column]), parent_keys, [self.column])
 
-    def failures_per_violation(self) -> Column:
-        return F.col("occurrences")
-
 
 def evaluate(checks: Iterable[Check], tables: Tables) -> DataFrame:
     """One row per check with its number of ``failures`` and whether it ``passed``, computed in one query.
 
     The checks that look at single rows share one scan per table, which skips the row groups whose statistics
-    rule out a failure.
+    rule out a failure. A table's integer foreign keys share another.
     """
     suite = list(dict.fromkeys(checks))
     if not suite:
@@ -159,12 +161,16 @@ def evaluate(checks: Iterable[Check], tables: Tables) -> DataFrame:
     parts = [tables[suite[0].table].sparkSession.range(0, len(suite), 1, 1).selectExpr("id AS number", "0 AS failures")]
 
     row_checks: dict[str, dict[int, Column]] = defaultdict(dict)
+    references: dict[tuple, dict[int, FoundIn]] = defaultdict(dict)
     for number, check in enumerate(suite):
         if isinstance(check, RowCheck):
             row_checks[check.table][number] = check.row_fails()
+        elif isinstance(check, FoundIn):
+            kind = tables[check.table].schema[check.column].dataType
+            references[check.table, isinstance(kind, IntegralType) or kind][number] = check
         else:
-            failures = check.failures_per_violation().alias("failures")
-            parts.append(check.violations(tables).select(F.lit(number).alias("number"), failures))
+            parts.append(check.violations(tables).selectExpr(f"{number} AS number", "1 AS failures"))
+    parts += [_orphan_counts(tables[table], keys, tables) for (table, _), keys in references.items()]
     for table, conditions in row_checks.items():
         outcomes = [{"number": F.lit(number), "failures": fails.cast("int")} for number, fails in conditions.items()]
         parts.append(tables[table].where(any_of(conditions.values())).select(fan_out(*outcomes)))
@@ -184,5 +190,16 @@ def evaluate(checks: Iterable[Check], tables: Tables) -> DataFrame:
     )
 
 
+def _orphan_counts(rows: DataFrame, checks: Mapping[int, FoundIn], tables: Tables) -> DataFrame:
+    """The rows with each value that its parent lacks, for several foreign keys of a like type at once."""
+    held = rows.select(fan_out(*({"number": F.lit(n), "value": F.col(check.column)} for n, check in checks.items())))
+    parents = union_all(
+        tables[check.parent].select(F.lit(n).alias("number"), F.col(check.parent_column).alias("value"))
+        for n, check in checks.items()
+    )
+    found = orphans(_occurrences(held, held.columns), parents, held.columns)
+    return found.selectExpr("number", "occurrences AS failures")
+
+
 def _occurrences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(~any_null(columns)).groupBy(*columns).agg(F.count("*").alias("occurrences"))

@@ -6,10 +6,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField, TimestampType
 
-from meterlake.schemas import PUBLISHED_NAMES, TRIP_COLUMNS
+from meterlake.functions.clock import from_epoch_micros
+from meterlake.schemas import OPTIONAL_COLUMNS, PUBLISHED_NAMES, TRIP_COLUMNS
 
+# Tools that cannot write a time without a zone label the wall-clock time as UTC.
+DEFAULT_SOURCE_ZONE = "UTC"
 _DECLARED_NAMES = {published.lower(): declared for declared, published in PUBLISHED_NAMES.items()}
 _INTEGER_BITS = {"int": 32, "bigint": 64}
 _TIME_TYPES = {"date", "timestamp", "timestamp_ntz"}
@@ -30,12 +33,21 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*map(declared_name, rows.columns))
 
 
-def conform(rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def lacking_columns(rows: DataFrame) -> list[str]:
+    """The declared names, in alphabetical order, of the essential columns that a file does not have."""
+    return sorted(TRIP_COLUMNS.keys() - fields_by_declared_name(rows).keys() - set(OPTIONAL_COLUMNS))
+
+
+def conform(rows: DataFrame, keep: Iterable[str] = (), source_zone: str = DEFAULT_SOURCE_ZONE) -> DataFrame:
     """Return the declared trip columns, in order, followed by the columns in ``keep``.
 
     Absent columns become null and unknown ones are dropped. Empty text means null, and so does NaN in a column
-    that should hold integers. Use ``misfits`` first to find values that a cast would change or lose.
+    that should hold integers. A zoned time becomes the wall clock of ``source_zone``, whatever the session's zone.
+    Use ``lacking_columns`` and ``misfits`` first to find the files in which this would change or lose data.
     """
+    zoned = [field.name for field in retyped_columns(rows).values() if isinstance(field.dataType, TimestampType)]
+    if zoned:
+        rows = rows.withColumns({name: _wall_clock(name, source_zone) for name in zoned})
     found = fields_by_declared_name(rows)
     columns = [f"CAST({_value(found.get(name), kind)} AS {kind}) AS {name}" for name, kind in TRIP_COLUMNS.items()]
     return rows.selectExpr(*columns, *keep)
@@ -78,6 +90,10 @@ def _is_convertible(field: StructField, kind: str) -> bool:
     return isinstance(field.dataType, NumericType)
 
 
+def _wall_clock(instant: str, zone: str) -> Column:
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_epoch_micros(f"unix_micros(`{instant}`)"))
+
+
 def _value(field: StructField | None, kind: str) -> str:
     """SQL for a column's value, with the file's markers of a missing one turned into null."""
     if field is None or not _is_convertible(field, kind):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import ConstraintError
@@ -12,20 +12,21 @@ from meterlake.functions.columns import any_null, sum_or_zero
 from meterlake.schemas import TableSpec
 
 
-def verdicts(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
+def verdicts(rows: DataFrame, spec: TableSpec, by: Sequence[str] = (), **conditions: Column) -> DataFrame:
     """Test each batch of ``rows``, as grouped by ``by``, against a table's constraints, all in one pass.
 
     Gives ``offered_rows``; ``null_rows``, which lack a required value; ``repeated_keys``, the non-null keys
-    offered more than once; and ``accepted``, true when there are neither.
+    offered more than once; and ``accepted``, true when there are neither. The rows that meet each of any further
+    ``conditions`` are counted under its name.
     """
     counted = rows.groupBy(*by, *spec.key).agg(
         F.count("*").alias("offered_rows"),
         F.count_if(any_null(spec.required)).alias("null_rows"),
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )
     if spec.key:
         batches = counted.groupBy(*by).agg(
-            sum_or_zero("offered_rows").alias("offered_rows"),
-            sum_or_zero("null_rows").alias("null_rows"),
+            *(sum_or_zero(name).alias(name) for name in ("offered_rows", "null_rows", *conditions)),
             F.count_if((F.col("offered_rows") > 1) & ~any_null(spec.key)).alias("repeated_keys"),
         )
     else:

@@ -59,19 +59,23 @@ def label_trips(records: DataFrame) -> DataFrame:
     return with_labels(in_own_month(records))
 
 
-def with_payment_flag(rows: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``is_valid_payment`` from the lookup; it is null for a code that is null or not listed."""
-    return rows.join(broadcast_if_small(lookup.select("payment_type", "is_valid_payment")), "payment_type", "left")
+def with_payment_flag(rows: DataFrame, lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
+    """Add ``is_valid_payment`` from the lookup; it is null for a code that is null or not listed.
+
+    Pass ``lookup_rows``, if that number is known, to save the job that probes the lookup's size.
+    """
+    flags = broadcast_if_small(lookup.select("payment_type", "is_valid_payment"), lookup_rows)
+    return rows.join(flags, "payment_type", "left")
 
 
-def with_revenue(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+def with_revenue(trips: DataFrame, lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """Add the payment flag and ``valid_revenue``, which depends on the payment and not on the trip's validity."""
-    return with_payment_flag(trips, lookup).withColumn("valid_revenue", valid_revenue())
+    return with_payment_flag(trips, lookup, lookup_rows).withColumn("valid_revenue", valid_revenue())
 
 
-def to_silver(records: DataFrame, lookup: DataFrame) -> DataFrame:
+def to_silver(records: DataFrame, lookup: DataFrame, lookup_rows: int | None = None) -> DataFrame:
     """One row with the silver columns for each record whose pickup lies in its file's month."""
-    return with_revenue(label_trips(records), lookup).selectExpr(*SILVER_COLUMNS)
+    return with_revenue(label_trips(records), lookup, lookup_rows).selectExpr(*SILVER_COLUMNS)
 
 
 def valid(trips: DataFrame) -> DataFrame:

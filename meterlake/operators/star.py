@@ -62,16 +62,17 @@ def payment_dimension(lookup: DataFrame) -> DataFrame:
     return lookup.select("payment_type", "payment_description", "is_valid_payment").union(unknown)
 
 
-def with_date_key(trips: DataFrame, dim_date: DataFrame) -> DataFrame:
+def with_date_key(trips: DataFrame, dim_date: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Add ``date_id``. A trip whose date the dimension lacks is lost, so rebuild the dimension first."""
-    return trips.join(broadcast_if_small(dim_date.selectExpr("date_day AS pickup_date", "date_id")), "pickup_date")
+    dates = broadcast_if_small(dim_date.selectExpr("date_day AS pickup_date", "date_id"), most_rows)
+    return trips.join(dates, "pickup_date")
 
 
-def with_payment_key(trips: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
+def with_payment_key(trips: DataFrame, dim_payment_type: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Add ``payment_type_id``: the trip's code if it is listed, else that of the unknown member."""
     # The lookup may itself list the unknown member's code. Matching it twice would double trips.
     listed = dim_payment_type.where(f"payment_type != {UNKNOWN_PAYMENT_TYPE}")
-    codes = broadcast_if_small(listed.selectExpr("payment_type", "payment_type AS payment_type_id"))
+    codes = broadcast_if_small(listed.selectExpr("payment_type", "payment_type AS payment_type_id"), most_rows)
     key = F.coalesce("payment_type_id", F.lit(UNKNOWN_PAYMENT_TYPE))
     return trips.join(codes, "payment_type", "left").withColumn("payment_type_id", key)
 
@@ -87,14 +88,17 @@ def with_trip_keys(trips: DataFrame, clustered: bool = False) -> DataFrame:
     return number_within(trips, identity, TIE_BREAKERS, "dedup_seq", clustered).withColumn("trip_sk", trip_key())
 
 
-def trip_fact(trips: DataFrame, dim_date: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
+def trip_fact(
+    trips: DataFrame, dim_date: DataFrame, dim_payment_type: DataFrame, most_rows: int | None = None
+) -> DataFrame:
     """One fact row per trip, invalid and repeated ones included.
 
     The only shuffle is by time, so each task writes one stretch of one month instead of a sliver of them all.
+    ``most_rows``, the size of the larger dimension if it is known, saves the jobs that probe their sizes.
     """
     needed = trips.select(*dict.fromkeys([*IDENTITY, "pickup_date", PICKUP_MONTH, *FACT_MEASURES]))
-    keyed = with_date_key(with_trip_keys(needed, clustered=True), dim_date)
-    return with_payment_key(keyed, dim_payment_type).selectExpr(*FACT_TRIPS.columns)
+    keyed = with_date_key(with_trip_keys(needed, clustered=True), dim_date, most_rows)
+    return with_payment_key(keyed, dim_payment_type, most_rows).selectExpr(*FACT_TRIPS.columns)
 
 
 def vendor_month_indicators(trips: DataFrame) -> DataFrame:

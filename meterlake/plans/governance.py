@@ -60,4 +60,5 @@ def enforce_write_constraints(spark: SparkSession, extract_folder: str) -> DataF
 
 
 def _attempt(name: str, verdicts: DataFrame, batch: str) -> DataFrame:
-    return verdicts.select(F.lit(name).alias("attempt"), F.col(batch).cast("string").alias("batch"), "*").drop(batch)
+    figures = "offered_rows", "null_rows", "repeated_keys", "accepted"
+    return verdicts.select(F.lit(name).alias("attempt"), F.col(batch).cast("string").alias("batch"), *figures)

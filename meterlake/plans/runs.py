@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.jobs import bootstrap, bronze, catch_up, gold, monthly, reconcile, silver
+from meterlake.jobs import bootstrap, bronze, catch_up, gold, monthly, reconcile, roll_back, silver
 from meterlake.plans.rehearsal import Rehearsal
 from meterlake.session import concurrently
 from meterlake.sources.lake import Lake
@@ -31,6 +31,21 @@ def run_month(spark: SparkSession, extract_folder: str) -> DataFrame:
     return gold.indicator_report(run.lake)
 
 
+def roll_back_month(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """Run the finished later files, roll back the earliest and the latest of them, and show what the layers hold."""
+    run = Rehearsal(spark, extract_folder)
+    landing = run.land_later_files_during(run.fill_all_layers)
+    months = landing.months()
+    monthly.run(run.lake, landing, months)
+
+    undone = months[:1] + months[-1:]
+    restored = roll_back.run(run.lake, undone)
+    month = F.col("year_month")
+    action = F.when(month.isin(restored), "restored").when(month.isin(undone), "removed").otherwise("untouched")
+    figures = reconcile.monthly_figures(run.lake, expected=run.raw_months + months)
+    return figures.select(month, action.alias("action"), *reconcile.USUAL_FIGURES)
+
+
 def layer_counts(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Rows per layer and month when bronze has all the later files, silver the earliest and the fact none."""
     return reconcile.rows_per_layer(_lagging_lake(spark, extract_folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.star import vendor_month_indicators
-from meterlake.reports import demand, revenue, robust
+from meterlake.reports import demand, prices, revenue, robust
 from meterlake.sources.extract import Extract
 
 
@@ -19,6 +19,11 @@ def vendor_share_trend(spark: SparkSession, extract_folder: str) -> DataFrame:
     return revenue.vendor_share_trend(vendor_month_indicators(Extract(spark, extract_folder).priced_trips()))
 
 
+def explain_ticket_change(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """Each vendor's monthly change in mean ticket, split into the price of the same routes and a shift between them."""
+    return prices.ticket_change(Extract(spark, extract_folder).trips())
+
+
 def daily_indicators(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Trips and revenue for every calendar day, with or without data, and over its last seven days."""
     return revenue.daily_indicators(Extract(spark, extract_folder).priced_trips())

@@ -35,6 +35,9 @@ TRIP_COLUMNS = {
     "cbd_congestion_fee": "double",
 }
 
+# The columns that a file may lack, because the publisher added them later. All others are essential.
+OPTIONAL_COLUMNS = ("cbd_congestion_fee",)
+
 # The columns that the publisher's files spell differently.
 PUBLISHED_NAMES = {
     "vendor_id": "VendorID",

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,14 +13,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
 SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
-_NARROWING = threading.Lock()
 
 # None of these settings affects a result, so every job can also run on a session that was built elsewhere.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A run through all layers generates several hundred classes, and the next month or batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No job ships code to the executors, so a stream's session can share those classes too.
+    # No job ships jars or files to the executors, so a stream's session can share those classes too.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -58,16 +55,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_WIDTH_SETTING))
 
 
-@contextmanager
-def narrowed_shuffles(spark: SparkSession, most_partitions: int) -> Iterator[None]:
-    """Limit the width of shuffles for a moment. A stream that starts meanwhile keeps that width for its state."""
-    with _NARROWING:
-        usual = shuffle_width(spark)
-        spark.conf.set(SHUFFLE_WIDTH_SETTING, min(usual, most_partitions))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_WIDTH_SETTING, usual)
+def narrow_session(spark: SparkSession, most_partitions: int) -> SparkSession:
+    """A session with the same catalog and SQL settings but narrower shuffles, for a stream that keeps little state."""
+    narrow = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            narrow.conf.set(name, value)
+    narrow.conf.set(SHUFFLE_WIDTH_SETTING, min(shuffle_width(spark), most_partitions))
+    return narrow
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -40,10 +40,16 @@ def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getModificationTime() for status in _matching(spark, pattern)}
 
 
+def content_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all the files in a folder."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def change_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     """The modification time and total size of a file or folder, to notice that it was delivered again."""
     system, target = _resolve(spark, path)
-    return system.getFileStatus(target).getModificationTime(), system.getContentSummary(target).getLength()
+    return system.getFileStatus(target).getModificationTime(), content_size(spark, path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

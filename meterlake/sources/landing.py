@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterlake.errors import MissingFileError
 from meterlake.months import MONTH_PATTERN, checked_months
 from meterlake.operators.combine import union_all
-from meterlake.operators.conform import conform
+from meterlake.operators.conform import DEFAULT_SOURCE_ZONE, conform
 from meterlake.schemas import FILE_MONTH
 from meterlake.session import concurrently
 from meterlake.sources import files
@@ -42,11 +42,12 @@ class LandingZone:
     """A folder of files named ``yellow_tripdata_YYYY-MM.parquet``.
 
     A file may also be a folder of that name holding Parquet parts. While it is being copied, its name ends in
-    ``.part`` and nothing reads it.
+    ``.part`` and nothing reads it. Should a file's times have a zone, they are read on the clock of ``source_zone``.
     """
 
     spark: SparkSession
     folder: str
+    source_zone: str = DEFAULT_SOURCE_ZONE
 
     def path(self, month: str) -> str:
         """Where a month's finished file lies or will lie."""
@@ -67,20 +68,24 @@ class LandingZone:
 
     def read_by_layout(self, months: Iterable[str]) -> list[DataFrame]:
         """Read each month's file under its own schema, with one scan for all the months that share one."""
+        return list(self.layouts(months).values())
+
+    def layouts(self, months: Iterable[str]) -> dict[tuple[str, ...], DataFrame]:
+        """The scans of ``read_by_layout``, each under the months that it covers."""
         wanted = self.require(months)
         layouts = defaultdict(list)
         schemas = concurrently(self.spark, *(partial(self._schema, month) for month in wanted))
         for month, schema in zip(wanted, schemas):
             layouts[schema].append(month)
-        return [
-            with_file_month(self.spark.read.schema(schema).parquet(*map(self.path, alike)))
+        return {
+            tuple(alike): with_file_month(self.spark.read.schema(schema).parquet(*map(self.path, alike)))
             for schema, alike in layouts.items()
-        ]
+        }
 
     def records(self, months: Iterable[str]) -> DataFrame:
         """The rows of one or more months' files in the shape of bronze, whatever their layouts."""
         if layouts := self.read_by_layout(months):
-            return union_all(conform(rows, keep=[FILE_MONTH]) for rows in layouts)
+            return union_all(conform(rows, [FILE_MONTH], self.source_zone) for rows in layouts)
         raise MissingFileError(f"no finished file to read in {self.folder}")
 
     def deliver(self, rows: DataFrame, rows_per_part: int = 0) -> None:

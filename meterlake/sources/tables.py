@@ -6,10 +6,11 @@ works with a metastore as well as with a catalog that lasts only for the session
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.errors import FeedConflictError
@@ -19,6 +20,9 @@ from meterlake.schemas import TableSpec, ddl
 from meterlake.sources import files
 from meterlake.sources.scratch import materialize
 
+# Counting during a write tests each row against each month, so so many months are written at a time.
+MONTHS_PER_COUNTED_WRITE = 12
+
 
 class Table(ABC):
     """A typed table that can be read by name."""
@@ -49,6 +53,9 @@ class MonthlyTable(Table):
     fails earlier leaves the old rows in place, and one that stops during the swap is repaired by repeating it.
     """
 
+    SINK_LOG = "_spark_metadata"
+    STREAM_MARKER = "_fed_by_stream"
+
     def attach(self) -> None:
         files.create_folder(self.spark, self.location)
         # The overwrite mode sits on the table because insertInto ignores it as a write option.
@@ -65,14 +72,19 @@ class MonthlyTable(Table):
 
     def refresh(self) -> None:
         """Make this session see what a stream or another application has written into the folder."""
-        if self.is_fed_by_stream():
+        if files.exists(self.spark, f"{self.location}/{self.SINK_LOG}"):
             self.spark.catalog.refreshTable(self.name)
         else:
             self.spark.catalog.recoverPartitions(self.name)
 
     def is_fed_by_stream(self) -> bool:
-        """Whether Spark's file sink writes the table. Readers then go by that sink's log and not by the catalog."""
-        return files.exists(self.spark, f"{self.location}/_spark_metadata")
+        """Whether a stream appends to the table, through Spark's file sink or through ``append_once``."""
+        return bool(files.count_matching(self.spark, f"{self.location}/{{{self.SINK_LOG},{self.STREAM_MARKER}}}"))
+
+    def file_figures(self, month: str) -> tuple[int, int]:
+        """The number of data files that a stored month has, and their bytes."""
+        folder = f"{self.location}/{self.spec.month_column}={month}"
+        return files.count_matching(self.spark, f"{folder}/*.parquet"), files.content_size(self.spark, folder)
 
     def months(self) -> list[str]:
         """The months that have rows, in order, from the folder's listing."""
@@ -91,18 +103,47 @@ class MonthlyTable(Table):
         Turn ``may_stray`` off to save that filter when ``rows`` cannot hold any other month. Rows that break a
         constraint raise ``ConstraintError`` before anything is written.
         """
-        named = checked_months(months)
         self._refuse_if_fed_by_stream()
-        rows = self.typed(rows)
-        enforce(rows, self.spec)
-        if may_stray:
-            rows = self._within(rows, named)
+        self._replace(rows, checked_months(months), may_stray, {})
 
-        # A dynamic overwrite skips the months that it has no rows for, so those that were held are emptied after it.
-        if held := set(named) & set(self.months()):
-            self.clear_months(held - self._overwrite_noting_months(rows))
-        elif named:
-            self._overwrite(rows)
+    def replace_and_count(self, rows: DataFrame, months: Iterable[str], **conditions: str) -> list[dict]:
+        """Like ``replace_months``, counting during the write each month's rows that meet each SQL condition."""
+        self._refuse_if_fed_by_stream()
+        named, column, counts = checked_months(months), self.spec.month_column, {}
+        for first in range(0, len(named), MONTHS_PER_COUNTED_WRITE):
+            part = named[first : first + MONTHS_PER_COUNTED_WRITE]
+            tallies = {
+                f"{name} {month}": F.expr(f"count_if({column} = '{month}' AND ({condition}))")
+                for month in part
+                for name, condition in conditions.items()
+            }
+            counts |= self._replace(rows, part, True, tallies)
+        return [{column: month, **{name: counts[f"{name} {month}"] for name in conditions}} for month in named]
+
+    def rewrite_months(self, rows: DataFrame, months: Iterable[str]) -> None:
+        """Store the rows that ``months`` already hold in new files, which a stream of ``append_once`` allows too."""
+        self.refuse_if_logged()
+        self._replace(rows, checked_months(months), False, {})
+
+    def refuse_if_logged(self) -> None:
+        """Raise if readers go by the log of Spark's file sink, which names every file."""
+        if files.exists(self.spark, f"{self.location}/{self.SINK_LOG}"):
+            raise FeedConflictError(f"the files of {self.name} are listed in a stream's log and cannot be rewritten")
+
+    def append_once(self, rows: DataFrame, token: str) -> bool:
+        """Add rows to their months. Return False, without reading ``rows``, if they were written under this token.
+
+        The files are staged whole and then renamed into place, so a call after a stop only moves those that are left.
+        """
+        staged = f"{self.location}/_appends/{token}"
+        if is_new := not files.exists(self.spark, f"{staged}/_staged"):
+            writer = self.typed(rows).write.option("partitionOverwriteMode", "static")
+            writer.partitionBy(self.spec.month_column).parquet(staged, mode="overwrite")
+            files.touch(self.spark, f"{staged}/_staged")
+        for path in files.paths_matching(self.spark, f"{staged}/*=*/*.parquet"):
+            files.move(self.spark, path, "/".join([self.location, *path.split("/")[-2:]]))
+        self.refresh()
+        return is_new
 
     def recreate(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Declare the table afresh from its spec and make it hold ``rows`` alone, which cover ``months``."""
@@ -119,24 +160,31 @@ class MonthlyTable(Table):
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
+    def _replace(self, rows: DataFrame, named: list[str], may_stray: bool, aggregates: Mapping[str, Column]) -> dict:
+        rows = self.typed(rows)
+        enforce(rows, self.spec)
+        if not named:
+            return {}
+        held = set(named) & set(self.months())
+        written = self._overwrite(self._within(rows, named) if may_stray else rows, **aggregates)
+        # A dynamic overwrite skips the months that it has no rows for, so those that were held are emptied after it.
+        self.clear_months(held - set(written["months"]))
+        return written
+
     def _refuse_if_fed_by_stream(self) -> None:
         if self.is_fed_by_stream():
-            raise FeedConflictError(f"{self.name} is fed by a stream, whose readers would not see a replaced month")
+            raise FeedConflictError(f"{self.name} is fed by a stream, so a batch job may not replace its months")
 
     def _within(self, rows: DataFrame, months: Iterable[str]) -> DataFrame:
         return rows.where(F.col(self.spec.month_column).isin(checked_months(months)))
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``."""
+    def _overwrite(self, rows: DataFrame, **aggregates: Column) -> dict:
+        """Replace the partitions that occur in ``rows``. Return their ``months`` and the aggregates, as written."""
+        written, months = Observation(), F.collect_set(self.spec.month_column).alias("months")
+        rows = rows.observe(written, months, *(value.alias(name) for name, value in aggregates.items()))
         # insertInto goes by position, and the catalog keeps the partition columns last.
-        ordered = rows.selectExpr(*self._data_columns(), *self._partition_columns())
-        ordered.write.insertInto(self.name, overwrite=True)
-
-    def _overwrite_noting_months(self, rows: DataFrame) -> set[str]:
-        """Like ``_overwrite``, also returning the months written, which are noted during the write."""
-        written = Observation()
-        self._overwrite(rows.observe(written, F.collect_set(self.spec.month_column).alias("months")))
-        return set(written.get["months"])
+        rows.selectExpr(*self._data_columns(), *self._partition_columns()).write.insertInto(self.name, overwrite=True)
+        return written.get
 
     def _partition_columns(self) -> list[str]:
         return [self.spec.month_column]
@@ -153,7 +201,7 @@ class BatchLog(MonthlyTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store one batch and return the months that it has rows for."""
-        months = self._overwrite_noting_months(self.typed(rows.withColumn("batch_id", F.lit(batch_id))))
+        months = self._overwrite(self.typed(rows.withColumn("batch_id", F.lit(batch_id))))["months"]
         # A stream writes through a session of its own, so this one has not yet seen the new files.
         self.spark.catalog.refreshTable(self.name)
         return sorted(months)
@@ -172,9 +220,10 @@ class SnapshotTable(Table):
 
     SLOTS = 3
     MARKER = "_VERSION_"
+    COUNT_MARKER = "_ROWS_"
 
     def attach(self) -> None:
-        version = self._version()
+        version = self.version()
         files.create_folder(self.spark, self._slot(version))
         if self.spark.catalog.tableExists(self.name):
             self._point_at(version)
@@ -188,14 +237,37 @@ class SnapshotTable(Table):
         """Make the table hold exactly ``rows``, or raise ``ConstraintError`` and change nothing."""
         rows = self.typed(rows)
         enforce(rows, self.spec)
-        version = self._version() + 1
-        rows.write.parquet(self._slot(version), mode="overwrite")
+        version = self.version() + 1
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._slot(version), mode="overwrite")
+        files.touch(self.spark, f"{self._slot(version)}/{self.COUNT_MARKER}{written.get['rows']}")
         files.touch(self.spark, f"{self._slot(version)}/{self.MARKER}{version}")
         self._point_at(version)
 
+    def record_months(self, figures: list[dict]) -> None:
+        """For a table with a row per month, named in its first column: replace or add the given rows."""
+        if not figures:
+            return
+        month, schema = next(iter(self.spec.columns)), f"array<struct<{ddl(self.spec.columns)}>>"
+        rows = self.spark.tvf.inline(F.from_json(F.lit(json.dumps(figures)), schema))
+        if self.was_written():
+            rows = rows.unionByName(self.read().where(~F.col(month).isin([row[month] for row in figures])))
+        self.overwrite(rows.coalesce(1))
+
+    def row_count(self) -> int:
+        """The number of rows, as noted when they were written."""
+        for name in files.names_matching(self.spark, f"{self._slot(self.version())}/{self.COUNT_MARKER}*"):
+            return int(name.removeprefix(self.COUNT_MARKER))
+        return self.read().count()
+
+    def version(self) -> int:
+        """The number of the last complete write, or 0."""
+        markers = files.names_matching(self.spark, f"{self.location}/slot-*/{self.MARKER}*")
+        return max((int(name.removeprefix(self.MARKER)) for name in markers), default=0)
+
     def was_written(self) -> bool:
         """Whether the table has ever been given its rows, be they none."""
-        return self._version() > 0
+        return self.version() > 0
 
     def copy(self) -> DataFrame:
         """The rows as they are now, for a reader that must not be affected by later replacements."""
@@ -204,11 +276,6 @@ class SnapshotTable(Table):
     def _point_at(self, version: int) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(self._slot(version))}")
 
-    def _version(self) -> int:
-        """The number of the last complete write, or 0."""
-        markers = files.names_matching(self.spark, f"{self.location}/slot-*/{self.MARKER}*")
-        return max((int(name.removeprefix(self.MARKER)) for name in markers), default=0)
-
     def _slot(self, version: int) -> str:
         return f"{self.location}/slot-{version % self.SLOTS}"
 

@@ -7,6 +7,7 @@ Their state is one row per vendor or date and period: it grows with the calendar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from meterlake.operators import star
 from meterlake.operators.combine import upsert
 from meterlake.operators.labels import in_file_month, label_trips, to_silver, valid
 from meterlake.schemas import BRONZE_TRIPS, FILE_MONTH, PICKUP, PICKUP_MONTH, TableSpec
-from meterlake.session import narrowed_shuffles
+from meterlake.session import narrow_session
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import SnapshotTable
 from meterlake.streaming.feed import Feed
@@ -56,7 +57,7 @@ SET_ASIDE_TRIPS = TableSpec("silver", "set_aside_trips", BRONZE_TRIPS.columns, m
 
 def start_indicators(lake: Lake, feed: Feed) -> list[StreamingQuery]:
     """Keep the vendor-by-month indicators up to date, under the payment lookup as it is now."""
-    figures = star.vendor_month_indicators(to_silver(feed.records(), silver.payment_lookup(lake).copy()))
+    figures = star.vendor_month_indicators(to_silver(_records_for_state(feed), silver.payment_lookup(lake).copy()))
     return [_upsert_changes(feed, lake.indicators, figures, star.INDICATOR_KEY)]
 
 
@@ -68,7 +69,7 @@ def start_quality_alerts(
     An alert is withdrawn when late valid trips bring its share back down.
     """
     days = (
-        label_trips(feed.records())
+        label_trips(_records_for_state(feed))
         .groupBy("vendor_id", F.window(PICKUP, "24 hours", "6 hours"))
         .agg(F.count("*").alias("trips"), F.count_if(~F.col("is_valid_trip")).alias("invalid_trips"))
         .withColumns({"window_start": F.col("window.start"), "invalid_share": F.col("invalid_trips") / F.col("trips")})
@@ -83,7 +84,7 @@ def start_late_trips(lake: Lake, feed: Feed, grace_days: int = 3) -> list[Stream
     Records that are older still, lie in the future or have no pickup go whole to a side table. Lateness is
     measured against the file's month and not against a watermark, so batch cuts cannot change the outcome.
     """
-    records = feed.records().withColumn("pickup_date", F.to_date(PICKUP))
+    records = _records_for_state(feed).withColumn("pickup_date", F.to_date(PICKUP))
     days_before_file = F.datediff(F.col(FILE_MONTH).cast("date"), "pickup_date")
     timing = F.when(in_file_month(), "on_time").when(days_before_file.between(1, grace_days), "late")
     daily = (
@@ -131,5 +132,10 @@ def _upsert_changes(
     def store(changed: DataFrame, _batch_id: int) -> None:
         table.overwrite(upsert(table.read(), changed, keys).where(keep))
 
-    with narrowed_shuffles(table.spark, STATE_PARTITIONS):
-        return feed.maintain(table, table.typed(groups), store)
+    return feed.maintain(table, table.typed(groups), store)
+
+
+def _records_for_state(feed: Feed) -> DataFrame:
+    """The arriving records in a session of their own, whose shuffle width the stream keeps for its state."""
+    session = narrow_session(feed.landing.spark, STATE_PARTITIONS)
+    return replace(feed, landing=replace(feed.landing, spark=session)).records()

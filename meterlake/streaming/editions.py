@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.columns import any_of
-from meterlake.jobs import gold, reconcile, silver
+from meterlake.jobs import bronze, gold, reconcile, silver
+from meterlake.logs import log
 from meterlake.operators.combine import union_all
-from meterlake.operators.conform import conform
+from meterlake.operators.conform import conform, lacking_columns
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, TRIP_COLUMNS, TableSpec, ddl
 from meterlake.sources import files
 from meterlake.sources.lake import Lake
@@ -37,10 +38,11 @@ def edition_folder(landing: LandingZone, edition: int | str) -> LandingZone:
 
 
 def start_month_replacement(lake: Lake, feed: Feed) -> list[StreamingQuery]:
-    """Keep silver and the indicators at the highest edition of every month.
+    """Keep every layer at the highest edition of every month.
 
     Arriving rows are first logged in bronze. A month is replaced only once an edition has come in whole, so a
     batch that cuts through a delivery never publishes half a month, and a late low edition replaces nothing.
+    Nor does an edition that lacks an essential column.
     """
     received = lake.table(DELIVERED_EDITIONS)
     feed = replace(feed, landing=edition_folder(feed.landing, "[0-9]*"))
@@ -51,16 +53,17 @@ def start_month_replacement(lake: Lake, feed: Feed) -> list[StreamingQuery]:
             is_current = any_of(
                 (F.col(FILE_MONTH) == month) & (F.col("edition") == edition) for month, edition in completed.items()
             )
-            silver.store(lake, received.read(completed).where(is_current), completed)
-            gold.store_indicators(lake, lake.silver.read(completed), list(completed))
+            bronze.store(lake, received.read(completed).where(is_current), completed, editions=completed)
+            silver.build(lake, completed)
+            gold.build(lake, completed)
 
     return [feed.maintain(received, conform(_with_edition(feed.scan()), keep=[FILE_MONTH, "edition"]), store)]
 
 
 def current_editions(lake: Lake) -> DataFrame:
-    """For each delivered month, its highest edition and what silver and the indicators hold of it."""
+    """For each delivered month, the edition that was published and what silver and the indicators hold of it."""
     received = lake.table(DELIVERED_EDITIONS)
-    editions = received.read().groupBy(F.col(FILE_MONTH).alias("year_month")).agg(F.max("edition").alias("edition"))
+    editions = lake.table(bronze.LOADED_FILES).read().select(F.col(FILE_MONTH).alias("year_month"), "edition")
     figures = ["silver_rows", "indicator_trips", "indicator_revenue"]
     return editions.join(reconcile.monthly_figures(lake, figures, expected=received.months()), "year_month")
 
@@ -76,6 +79,9 @@ def _completed_editions(received: DataFrame, landing: LandingZone, months: list[
     An edition is whole when as many of its rows have been received as its landed file holds.
     """
     paths = [path for month in months for path in files.paths_matching(landing.spark, landing.path(month))]
+    paths = [path for path in paths if _has_essential_columns(landing, path)]
+    if not paths:
+        return {}
     scan = landing.spark.read.schema(ddl(PUBLISHED_COLUMNS)).parquet(*paths)
     landed = _with_edition(with_file_month(scan)).select(FILE_MONTH, "edition")
     highest = (
@@ -91,3 +97,9 @@ def _completed_editions(received: DataFrame, landing: LandingZone, months: list[
         .agg(F.max("edition"), F.max_by("last_batch", "edition"))
     )
     return {month: edition for month, edition, last_batch in highest.collect() if last_batch == batch_id}
+
+
+def _has_essential_columns(landing: LandingZone, path: str) -> bool:
+    if lacking := lacking_columns(landing.spark.read.parquet(path)):
+        log.warning("refused, because %s lacks %s", path, ", ".join(lacking))
+    return not lacking

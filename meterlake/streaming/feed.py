@@ -1,4 +1,4 @@
-"""The landing folder as a stream, and the two ways in which a stream's output reaches a table."""
+"""The landing folder as a stream, and the ways in which a stream's output reaches a table."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from meterlake.errors import FeedConflictError
 from meterlake.logs import log
 from meterlake.operators.conform import conform
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, ddl
+from meterlake.sources import files
 from meterlake.sources.landing import FINISHED_FILES, LandingZone, with_file_month
+from meterlake.sources.pending import PendingChange
 from meterlake.sources.tables import MonthlyTable, Table
 
 LOG_EVERY_SECONDS = 5
@@ -49,11 +51,27 @@ class Feed:
 
         Readers then see only what that log lists, so a table is fed either by a stream or by batch loads.
         """
-        if table.months() and not table.is_fed_by_stream():
-            raise FeedConflictError(f"{table.name} holds batch-loaded months, which a stream's log would hide")
+        _refuse_if_batch_loaded(table)
         writer = table.typed(rows).writeStream.format("parquet").partitionBy(table.spec.month_column)
         return self._start(writer.option("path", table.location), table)
 
+    def append_compactable(self, table: MonthlyTable, rows: DataFrame, compaction: PendingChange) -> StreamingQuery:
+        """Append exactly once without a log of files, so that they can be compacted between two batches.
+
+        A reader can meet part of a batch while its files are being renamed into place.
+        """
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            compaction.finish()
+            if not table.append_once(batch, f"batch-{batch_id}"):
+                # A replayed batch is still read, so that it reports its metrics.
+                batch.write.format("noop").mode("append").save()
+
+        _refuse_if_batch_loaded(table)
+        table.refuse_if_logged()
+        files.touch(table.spark, f"{table.location}/{table.STREAM_MARKER}")
+        return self.maintain(table, rows, store)
+
     def maintain(self, table: Table, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Give each batch's new or changed rows and its id to ``store``, for which a replay must be harmless."""
         return self._start(rows.writeStream.outputMode("update").foreachBatch(store), table)
@@ -82,6 +100,11 @@ def follow(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _refuse_if_batch_loaded(table: MonthlyTable) -> None:
+    if table.months() and not table.is_fed_by_stream():
+        raise FeedConflictError(f"{table.name} holds batch-loaded months, which a stream would hide or double")
+
+
 def _log_batch(batch: StreamingQueryProgress) -> None:
     observed = {name: row.asDict() for name, row in batch.observedMetrics.items()}
     log.info("%s, batch %d: read %d rows %s", batch.name, batch.batchId, batch.numInputRows, observed or "")

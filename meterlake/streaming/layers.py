@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.jobs import bronze, silver
-from meterlake.operators.combine import union_all
+from meterlake.jobs import bronze, compaction, silver
+from meterlake.operators.combine import possible_matches, union_all
 from meterlake.operators.labels import label_trips, to_silver
 from meterlake.operators.numbering import expand_copies
 from meterlake.operators.star import trip_key
 from meterlake.schemas import IDENTITY, PICKUP_MONTH, TRIP_COLUMNS, TableSpec
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import materialize_measured
 from meterlake.sources.tables import BatchLog
 from meterlake.streaming.feed import Feed
 
@@ -44,14 +45,15 @@ def start_silver(lake: Lake, feed: Feed) -> list[StreamingQuery]:
     Each batch reports its total, valid and anomalous rows as the observed metric ``quality``.
     """
     trips = to_silver(feed.records(), silver.payment_lookup(lake).copy()).observe("quality", *silver.quality_counts())
-    return [feed.append_to(lake.silver, silver.with_audit_time(trips))]
+    return [feed.append_compactable(lake.silver, silver.with_audit_time(trips), compaction.pending(lake))]
 
 
 def start_trip_keys(lake: Lake, feed: Feed) -> list[StreamingQuery]:
     """Give arriving trips the keys that a batch build would, also when equal trips come batches apart.
 
     A copy can come at any later time, so state per identity could never be dropped. The output table serves as
-    that state instead, and a batch consults only the dates that it has trips for.
+    that state instead. A batch reads only the dates that it has trips for, and shuffles only the earlier trips that
+    share an identity with one of its own.
     """
     table = lake.table(KEYED_TRIPS)
     trips = label_trips(feed.records()).select(*IDENTITY, "pickup_date", PICKUP_MONTH)
@@ -60,14 +62,11 @@ def start_trip_keys(lake: Lake, feed: Feed) -> list[StreamingQuery]:
 
 def _append_keyed(table: BatchLog, trips: DataFrame, batch_id: int) -> None:
     """Number a batch's trips on from the highest number that earlier batches gave to their identity."""
-    dates = trips.select(PICKUP_MONTH, "pickup_date").distinct().collect()
-    if not dates:
+    trips, seen = materialize_measured(trips, months=F.collect_set(PICKUP_MONTH), dates=F.collect_set("pickup_date"))
+    if not seen["months"]:
         return
-    earlier = (
-        table.read({row[PICKUP_MONTH] for row in dates})
-        .where(F.col("batch_id") < batch_id)
-        .where(F.col("pickup_date").isin([row.pickup_date for row in dates]))
-    )
+    history = table.read(seen["months"]).where(F.col("pickup_date").isin(seen["dates"]))
+    earlier = possible_matches(history.where(F.col("batch_id") < batch_id), trips, IDENTITY)
     # Both sides are counted per identity rather than joined, so that copies merge before the shuffle.
     identities = (
         union_all([trips, earlier])

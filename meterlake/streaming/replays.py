@@ -6,14 +6,18 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.functions.columns import sums_of
+from meterlake.jobs import compaction, silver
 from meterlake.plans.rehearsal import Rehearsal
-from meterlake.schemas import IDENTITY, PICKUP_MONTH
+from meterlake.schemas import IDENTITY, PICKUP, PICKUP_MONTH
 from meterlake.session import concurrently
 from meterlake.sources import files
 from meterlake.sources.lake import Lake
 from meterlake.sources.landing import LandingZone
+from meterlake.sources.scratch import materialize
 from meterlake.streaming import aggregates, editions, layers
 from meterlake.streaming.feed import Feed, follow
 
@@ -39,6 +43,22 @@ def stream_silver_labels(spark: SparkSession, extract_folder: str) -> DataFrame:
     return run.lake.silver.read().drop("processed_at")
 
 
+def compact_streamed_months(spark: SparkSession, extract_folder: str) -> DataFrame:
+    """Stream trips into silver in batches that cut through the months, compact it, and compare before and after."""
+    run = Rehearsal(spark, extract_folder)
+    run.fill_lookup()
+    _replay(run, layers.start_silver, rows_per_part=math.ceil(run.extract.raw_trips().count() / PARTS_FOR_CUTS))
+    before = materialize(compaction.file_report(run.lake))
+    before = before.withColumnsRenamed({name: f"{name}_before" for name in ("files", "bytes", "rows")})
+    compaction.run(run.lake)
+
+    after = compaction.file_report(run.lake).selectExpr(PICKUP_MONTH, "files AS files_after", "rows AS rows_after")
+    span = F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
+    contents = silver.quality_by_month(run.lake.silver.read(), *sums_of("valid_revenue"), *span).drop("total_rows")
+    figures = "files_before", "bytes_before", "files_after", "rows_before", "rows_after"
+    return before.join(after, PICKUP_MONTH).select(PICKUP_MONTH, *figures).join(contents, PICKUP_MONTH)
+
+
 def stream_trip_keys(spark: SparkSession, extract_folder: str) -> DataFrame:
     """Every trip's identity, number and key, as assigned by a stream whose batches cut through months."""
     run = Rehearsal(spark, extract_folder)

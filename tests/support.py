@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -27,6 +29,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
 }
 ORDINARY_TRIP = {
@@ -116,6 +119,21 @@ def side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], Any])
         return {name: pool.submit(compute, name) for name in dict.fromkeys(t.callspec.params["name"] for t in tests)}
 
 
+@contextmanager
+def stopped_in(owner: object, function: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to end as if the application were killed at the given call of a function."""
+    real, calls = getattr(owner, function), itertools.count(1)
+
+    def stopping(*arguments: Any, **options: Any) -> Any:
+        if next(calls) == call:
+            raise KeyboardInterrupt
+        return real(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, function, stopping)
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain`` prints, but safe to ask for from several threads at once."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from meterlake import Lake, LandingZone
 from meterlake.errors import MissingFileError
 from meterlake.jobs import bronze
 from meterlake.operators.conform import conform, normalize_names
@@ -96,6 +97,24 @@ def test_numbers_in_place_of_times_are_refused_unless_all_are_null(lake, landing
     assert report == bronze.LoadReport(["2025-01"], [], [], {"2025-02": {"tpep_dropoff_datetime": 1}})
 
 
+def test_a_file_may_lack_only_the_optional_columns(lake, landing):
+    write_file(landing.path("2025-01"), [trip(total_amount=None)], cbd_congestion_fee=None)
+    write_file(landing.path("2025-02"), [], total_amount=None, extra=None)
+    lacking = {"2025-02": ["extra", "total_amount"]}
+    assert bronze.load(lake, landing) == bronze.LoadReport(["2025-01"], [], [], {}, lacking)
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "Asia/Tokyo"])
+@pytest.mark.parametrize(("source_zone", "pickup"), [("UTC", "2025-03-01 02"), ("America/New_York", "2025-02-28 21")])
+def test_zoned_times_are_read_on_the_declared_clock(spark, landing, session_zone, source_zone, pickup):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", session_zone)
+    lake = Lake.scratch(session)
+    write_file(landing.path("2025-03"), [trip("2025-03-01 02:00")], tpep_pickup_datetime="timestamp")
+    bronze.load(lake, LandingZone(session, landing.folder, source_zone))
+    assert str(lake.bronze.read().first().tpep_pickup_datetime) == f"{pickup}:00:00"
+
+
 def test_delivering_never_replaces_a_landed_file(spark, landing):
     table = spark.createDataFrame(published([trip()], source_year_month="string"))
     landing.deliver(table)

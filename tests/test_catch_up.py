@@ -3,7 +3,7 @@
 import pytest
 
 from meterlake.jobs import bronze, catch_up, gold, lookup, silver
-from tests.support import codes, column, records, stored_files, trip
+from tests.support import codes, column, records, stored_files, trip, write_file
 
 JANUARY, FEBRUARY = "2025-01-04 09:00", "2025-02-03 09:00"
 
@@ -44,3 +44,11 @@ def test_a_month_outlives_bronze_but_not_silver(built):
     assert catch_up.run(built) == catch_up.Reloaded(silver=[], fact=["2025-01"])
     assert built.fact.months() == ["2025-02"]
     assert column(built.indicators.read(), "year_month") == [202502]
+
+
+def test_a_month_that_an_empty_file_withdrew_is_cleared_and_not_loaded_again(built, landing):
+    write_file(landing.path("2025-01"), [])
+    bronze.load(built, landing, force=True)
+    assert bronze.load(built, landing).skipped == ["2025-01"]
+    assert catch_up.run(built) == catch_up.Reloaded(silver=["2025-01"], fact=["2025-01"])
+    assert built.silver.months() == built.fact.months() == ["2025-02"]

@@ -46,7 +46,8 @@ def test_the_layers_one_by_one(meterlake, rows_of, lake, capsys):
     assert meterlake("bronze", "--from", "2024-12", "--to", "2025-02") == 0
     assert meterlake("silver", "--year", 2025) == 0
     assert meterlake("gold", "--year", 2025, "--month", 2, "--full-refresh") == 0
-    assert [meterlake(command) for command in ("refresh", "check", "quarantine", "sketch")] == [0] * 4
+    assert [meterlake(command) for command in ("refresh", "check", "quarantine", "sketch", "compact")] == [0] * 5
+    assert meterlake("release", "--rate-codes", 1, 99, "--longest-minutes", 720) == 0
     assert column(lake.indicators.read(), "year_month") == [202501, 202502]
     assert all(meterlake("show", name) == 0 for name in catalog.LAKE_SUMMARIES)
     assert "|202502 " in capsys.readouterr().out
@@ -69,6 +70,11 @@ def test_a_scheduled_run_then_an_edit_a_restatement_and_a_publication(spark, met
     assert column(database.read(INDICATORS), "total_valid_revenue") == [48.0]
     assert meterlake("import-lookup", "--jdbc-url", database.url) == 0
 
+    assert meterlake("run", "--from", "2025-01", "--publish", "--jdbc-url", database.url) == 0
+    assert [meterlake("roll-back"), meterlake("roll-back", "--from", "2024-12")] == [1, 0]
+    assert meterlake("publish", "--jdbc-url", database.url, "--year", 2024) == 0
+    assert database.months(SILVER_TRIPS) == ["2025-01"]
+
 
 def test_a_stream_feeds_the_batch_jobs_and_the_models(meterlake, rows_of, tmp_path):
     meterlake("bootstrap")

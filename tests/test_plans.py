@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterlake import Lake, catalog
+from meterlake.estimates import samples, sketches
 from meterlake.jobs import bronze, checks, gold, silver
 from meterlake.operators import combine
 from meterlake.operators.compare import differing_groups
@@ -58,13 +59,14 @@ def test_bronze_is_loaded_in_one_write_without_a_shuffle(lake, landing, written)
     write_file(landing.path("2025-01"), [trip()])
     write_file(landing.path("2025-02"), [trip()], passenger_count="double")
     bronze.load(lake, landing)
-    (plan,) = written
-    assert not re.search(SHUFFLE, plan)
+    plan, report = written
+    assert not re.search(SHUFFLE, plan + report)
 
 
 def test_silver_reads_one_month_with_pushed_bounds_and_no_shuffle(built, written):
     silver.build(built, ["2025-02"])
-    (plan,) = written
+    plan, report = written
+    assert "silver.trips" not in report + physical_plan(silver.build_report(built))
     assert not re.search(SHUFFLE, plan)
     assert "BroadcastHashJoin" in plan
     assert re.search(r"PartitionFilters: \[[^]]*source_year_month#\d+ = 2025-02", plan)
@@ -103,6 +105,37 @@ def test_lookups_too_large_to_broadcast_are_shuffled_to_the_same_result(built, w
     assert_same_rows(built.fact.read(), before)
 
 
+def test_the_sizes_of_stored_lookups_are_not_probed(built, monkeypatch):
+    monkeypatch.setattr(type(built.fact.read()), "offset", None)
+    silver.build(built)
+    gold.load_fact(built)
+
+
+def test_the_checks_share_two_scans_of_the_fact_and_shuffle_no_key_that_is_unique(built, written):
+    assert checks.run(built)
+    (plan,) = written
+    assert len(re.findall(r"FileScan .*fct_trips", plan)) == 2
+    assert "hashpartitioning(trip_sk" not in plan
+
+
+def test_the_audit_sample_shuffles_all_trips_once(built, written):
+    written.append(physical_plan(samples.trips_to_audit(built.silver.read())))
+    on_trips = "".join(plan for plan in written if "silver.trips" in plan)
+    assert len(re.findall(r"FileScan .*silver\.trips", on_trips)) == 2
+    assert len(re.findall(r"Exchange .*tpep_pickup_datetime", on_trips)) == 1
+
+
+def test_the_preview_takes_one_scan_and_expands_no_copies(built, written):
+    plan = physical_plan(samples.indicator_preview(built.silver.read()))
+    assert (written, plan.count("FileScan"), "explode(sequence" in plan) == ([], 1, False)
+
+
+def test_percentile_summaries_are_merged_by_value(built, written):
+    assert "silver.trips" not in physical_plan(sketches.percentile_estimates(built.silver.read()))
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", "".join(written))
+    assert re.findall(r"(\w+)#", keys) == ["period", "measure", "value"]
+
+
 def test_each_task_passes_on_only_its_leading_routes(built):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(demand.top_routes(built.silver.read())))
 

@@ -7,13 +7,24 @@ import pytest
 
 from meterlake import Lake
 from meterlake.errors import FeedConflictError
-from meterlake.jobs import bronze
+from meterlake.jobs import bronze, catch_up, compaction, monthly
 from meterlake.plans.modelling import assign_trip_keys
 from meterlake.session import shuffle_width
+from meterlake.sources.tables import MonthlyTable
 from meterlake.streaming import aggregates, editions, layers
 from meterlake.streaming.feed import Feed, follow
 from meterlake.streaming.replays import stream_trip_keys
-from tests.support import assert_same_rows, codes, column, local_path, records, trip, write_file
+from tests.support import (
+    assert_same_rows,
+    codes,
+    column,
+    local_path,
+    records,
+    stopped_in,
+    stored_files,
+    trip,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -123,13 +134,13 @@ def test_every_record_is_either_counted_or_set_aside(lake, landing):
 
 
 def test_a_month_is_replaced_only_by_a_whole_and_higher_edition(lake, landing, monkeypatch):
-    published, store = [], editions.silver.store
+    published, build = [], editions.silver.build
 
-    def store_and_look(*arguments):
-        store(*arguments)
+    def build_and_look(*arguments):
+        build(*arguments)
         published.append(column(lake.silver.read(), "total_amount"))
 
-    monkeypatch.setattr(editions.silver, "store", store_and_look)
+    monkeypatch.setattr(editions.silver, "build", build_and_look)
     feed = Feed(landing, files_per_batch=1)
     for edition in (2, 10, 1):
         rows = [trip(total_amount=float(edition))]
@@ -142,6 +153,54 @@ def test_a_month_is_replaced_only_by_a_whole_and_higher_edition(lake, landing, m
     assert editions.current_editions(lake).collect() == [("2025-03", 10, 2, 2, 20.0)]
 
 
+def test_a_streamed_edition_reaches_every_layer_unless_it_lacks_a_column(lake, landing):
+    write_file(landing.path("2025-03"), [trip(total_amount=10.0)])
+    monthly.run(lake, landing, ["2025-03"])
+    write_file(editions.edition_folder(landing, 2).path("2025-03"), [trip(total_amount=99.0)])
+    write_file(editions.edition_folder(landing, 3).path("2025-03"), [trip()], tpep_pickup_datetime=None)
+    follow(editions.start_month_replacement(lake, Feed(landing)))
+
+    assert catch_up.run(lake) == catch_up.Reloaded(silver=[], fact=[])
+    assert editions.current_editions(lake).collect() == [("2025-03", 2, 1, 1, 99.0)]
+
+
+def test_a_batch_of_keys_takes_along_only_the_earlier_trips_that_it_repeats(lake, landing, monkeypatch):
+    taken, narrow = [], layers.possible_matches
+
+    def narrow_and_count(*arguments):
+        earlier = narrow(*arguments)
+        taken.append(earlier.count())
+        return earlier
+
+    monkeypatch.setattr(layers, "possible_matches", narrow_and_count)
+    land_parts(landing, "2025-03", *([trip(minutes=19 * batch + n) for n in range(20)] for batch in range(10)))
+    follow(layers.start_trip_keys(lake, Feed(landing, files_per_batch=1)))
+    assert taken == [0] + [1] * 9
+    assert column(lake.table(layers.KEYED_TRIPS).read(), "dedup_seq") == [1] * 191 + [2] * 9
+
+
+def test_compaction_survives_a_stop_and_the_stream_goes_on_after_it(lake, landing):
+    land_parts(landing, "2025-02", [trip("2025-02-01 10:00")])
+    land_parts(landing, "2025-03", [trip()], [trip(), trip(tip_amount=None)])
+    feed = Feed(landing, files_per_batch=1)
+    follow(layers.start_silver(lake, feed))
+    before, february = lake.silver.read().toArrow(), stored_files(lake.silver, "2025-02")
+
+    with stopped_in(MonthlyTable, "rewrite_months"):
+        compaction.run(lake)
+    # As if the stop had come between removing the old files and moving the new ones in.
+    lake.silver.clear_months(["2025-03"])
+    assert compaction.run(lake) == ["2025-03"]
+    assert_same_rows(lake.silver.read(), before)
+    assert (len(stored_files(lake.silver, "2025-03")), stored_files(lake.silver, "2025-02")) == (1, february)
+    assert compaction.run(lake) == []
+
+    crash_before_last_commit(lake)
+    write_file(f"{landing.path('2025-03')}/part-3.parquet", [trip()])
+    follow(layers.start_silver(lake, feed))
+    assert lake.silver.read().count() == 5
+
+
 def test_a_table_is_fed_by_a_stream_or_by_batch_loads_but_not_both(spark, lake, landing):
     write_file(landing.path("2025-03"), [trip()])
     follow(layers.start_bronze(lake, Feed(landing)))
