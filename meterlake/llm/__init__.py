@@ -3,9 +3,9 @@
 See ``README.md`` in this folder for what each one does and costs.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import meterlake
+
 # Task code travels with each job, so the executors need only the third-party packages and not this library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(meterlake)

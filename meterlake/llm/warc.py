@@ -69,8 +69,8 @@ def write_archives(
     revisits of it, without the payload. Without a ``gzip_level`` the files are plain. ``_SUCCESS`` is written last.
 
     Null html is an empty payload. A null url is written as ``NO_URL``, and characters that a URI cannot hold are
-    percent-encoded. A null id is less than any other. Among equal ids the largest url decides, and repeated rows give
-    equal records. Other columns are ignored, and no rows give no files.
+    percent-encoded; one of a megabyte is refused. A null id is less than any other. Among equal ids the largest url
+    decides, and repeated rows give equal records. Other columns are ignored, and no rows give no files.
     """
     spark = pages.sparkSession
     folder = storage.new_folder(spark, folder)
@@ -172,13 +172,13 @@ def _page_record(page: dict, original: dict | None, payload: bytes, date: str) -
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     if not original:
         return fields, http.encode() + payload
-    reference = {
+    revisit = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": target(original),
         "WARC-Refers-To-Date": date,
     }
-    return fields | reference, http.encode()
+    return fields | revisit, http.encode()
 
 
 def _propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
