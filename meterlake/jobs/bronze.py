@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.errors import DataError, RefusedFileError
 from meterlake.logs import log
 from meterlake.months import checked_months, months_in
-from meterlake.operators.combine import union_all
+from meterlake.operators.combine import union_all, with_total
 from meterlake.operators.conform import conform, lacking_columns, misfits, retyped_columns
 from meterlake.schemas import BRONZE_TRIPS, FILE_MONTH, TableSpec
 from meterlake.sources import files
@@ -127,9 +127,7 @@ def with_lineage(records: DataFrame) -> DataFrame:
 
 def row_counts(lake: Lake, months: Iterable[str] | None = None) -> DataFrame:
     """Stored rows per month, then their total under ``all``. Only Parquet footers are read."""
-    per_month = lake.bronze.read(months).groupBy(FILE_MONTH).count()
-    with_total = per_month.rollup(FILE_MONTH).agg(F.sum("count").alias("row_count"))
-    return with_total.fillna({FILE_MONTH: "all"}).orderBy(FILE_MONTH)
+    return with_total(lake.bronze.read(months).groupBy(FILE_MONTH).agg(F.count("*").alias("row_count")), FILE_MONTH)
 
 
 def file_totals(lake: Lake) -> DataFrame:
@@ -144,11 +142,9 @@ def file_totals(lake: Lake) -> DataFrame:
 def _replace(
     lake: Lake, rows: DataFrame, months: list[str], may_stray: bool = True, editions: Mapping[str, int] | None = None
 ) -> None:
-    lake.bronze.replace_months(rows, months, may_stray)
-    counts = dict(lake.bronze.read(months).groupBy(FILE_MONTH).count().collect())
+    loads = lake.bronze.replace_and_count(rows, months, {"row_count": "true"}, may_stray)
     editions = editions or {}
-    loads = [{FILE_MONTH: month, "row_count": counts.get(month, 0), "edition": editions.get(month)} for month in months]
-    lake.table(LOADED_FILES).record_months(loads)
+    lake.table(LOADED_FILES).record_months([load | {"edition": editions.get(load[FILE_MONTH])} for load in loads])
 
 
 def _keep_replaced(lake: Lake, stamps: Mapping[str, str]) -> None:

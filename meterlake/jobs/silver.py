@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.errors import DataError
-from meterlake.functions.columns import sums_of
 from meterlake.jobs import bronze, compaction
 from meterlake.logs import log, log_rows
 from meterlake.months import checked_months, month_table, months_in
+from meterlake.operators.combine import with_total
 from meterlake.operators.constraints import verdicts
 from meterlake.operators.labels import in_file_month, in_own_month, picked_up_between, to_silver
 from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SILVER_TRIPS, TableSpec
@@ -42,7 +42,7 @@ def build(lake: Lake, months: Iterable[str] | None = None) -> list[str]:
     if months:
         trips = _labelled(lake, lake.bronze.read(months), months)
         conditions = {"total_rows": "true", "valid_rows": "is_valid_trip", "anomaly_rows": "is_anomaly"}
-        lake.table(QUALITY_REPORT).record_months(_writable(lake).replace_and_count(trips, months, **conditions))
+        lake.table(QUALITY_REPORT).record_months(_writable(lake).replace_and_count(trips, months, conditions))
     log.info("silver: replaced %s", months)
     return months
 
@@ -56,7 +56,9 @@ def store(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
 def build_report(lake: Lake, months: Iterable[str] | None = None) -> DataFrame:
     """The stored ``QUALITY_REPORT`` of some or all months in order, then its sums under the month ``all``."""
     report = lake.table(QUALITY_REPORT).read()
-    return _with_total(report if months is None else report.where(F.col(PICKUP_MONTH).isin(checked_months(months))))
+    if months is not None:
+        report = report.where(F.col(PICKUP_MONTH).isin(checked_months(months)))
+    return with_total(report, PICKUP_MONTH)
 
 
 def payment_lookup(lake: Lake) -> SnapshotTable:
@@ -111,12 +113,7 @@ def quality_by_month(trips: DataFrame, *extras: Column) -> DataFrame:
 
 def quality_summary(trips: DataFrame, *extras: Column) -> DataFrame:
     """``quality_by_month`` in order, then the sums of all its columns under the month ``all``."""
-    return _with_total(quality_by_month(trips, *extras))
-
-
-def _with_total(monthly: DataFrame) -> DataFrame:
-    with_total = monthly.rollup(PICKUP_MONTH).agg(*sums_of(*monthly.columns[1:]))
-    return with_total.fillna({PICKUP_MONTH: "all"}).orderBy(PICKUP_MONTH)
+    return with_total(quality_by_month(trips, *extras), PICKUP_MONTH)
 
 
 def _labelled(lake: Lake, records: DataFrame, months: list[str]) -> DataFrame:

@@ -161,16 +161,16 @@ def evaluate(checks: Iterable[Check], tables: Tables) -> DataFrame:
     parts = [tables[suite[0].table].sparkSession.range(0, len(suite), 1, 1).selectExpr("id AS number", "0 AS failures")]
 
     row_checks: dict[str, dict[int, Column]] = defaultdict(dict)
-    references: dict[tuple, dict[int, FoundIn]] = defaultdict(dict)
+    foreign_keys: dict[tuple, dict[int, FoundIn]] = defaultdict(dict)
     for number, check in enumerate(suite):
         if isinstance(check, RowCheck):
             row_checks[check.table][number] = check.row_fails()
         elif isinstance(check, FoundIn):
             kind = tables[check.table].schema[check.column].dataType
-            references[check.table, isinstance(kind, IntegralType) or kind][number] = check
+            foreign_keys[check.table, isinstance(kind, IntegralType) or kind][number] = check
         else:
             parts.append(check.violations(tables).selectExpr(f"{number} AS number", "1 AS failures"))
-    parts += [_orphan_counts(tables[table], keys, tables) for (table, _), keys in references.items()]
+    parts += [_orphan_counts(tables[table], keys, tables) for (table, _), keys in foreign_keys.items()]
     for table, conditions in row_checks.items():
         outcomes = [{"number": F.lit(number), "failures": fails.cast("int")} for number, fails in conditions.items()]
         parts.append(tables[table].where(any_of(conditions.values())).select(fan_out(*outcomes)))

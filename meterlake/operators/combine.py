@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.columns import sum_or_zero
 from meterlake.functions.hashing import fingerprint
 from meterlake.sources.scratch import materialize_measured
 
@@ -63,3 +64,11 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     """``stored`` with new keys added and held keys overwritten. ``updates`` has one row per key."""
     versions = union_all([updates.withColumn("_version", F.lit(1)), stored.withColumn("_version", F.lit(0))])
     return latest_per_key(versions, keys, "_version")
+
+
+def with_total(counts: DataFrame, label: str) -> DataFrame:
+    """Rows of counts in order of their ``label``, then their sums under ``all``, which are zero without any row."""
+    twice = counts.withColumn(label, F.explode(F.array(label, F.lit("all"))))
+    start = counts.sparkSession.sql(f"SELECT 'all' AS {label}")
+    sums = (sum_or_zero(name).alias(name) for name in counts.columns if name != label)
+    return union_all([twice, start]).groupBy(label).agg(*sums).orderBy(label)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.columns import fan_out
 from meterlake.session import shuffle_width
-from meterlake.sources.scratch import materialize_measured
+from meterlake.sources.scratch import discard, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     multiply, and a node's neighbours are only ever aggregated, not gathered.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    earlier = links
     while True:
         ends, progress = materialize_measured(_with_least_neighbour(links), unsettled=F.count_if("unsettled"))
+        discard(earlier)
         if not progress["unsettled"]:
             return ends.select("node", F.col("least").alias("component")).distinct()
-        links = _small_star(_large_star(ends))
+        links, earlier = _small_star(_large_star(ends)), ends
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:

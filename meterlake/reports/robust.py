@@ -13,7 +13,7 @@ from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram, order_statistics, percentile_position
 from meterlake.operators.star import INDICATOR_KEY
 from meterlake.schemas import PICKUP_MONTH
-from meterlake.sources.scratch import materialize, materialize_measured
+from meterlake.sources.scratch import discard, materialize, materialize_measured
 
 PERCENTILES = {"ticket": (50, 90, 99), "distance": (50, 99)}
 CLIPS_PER_JOB = 4
@@ -54,9 +54,11 @@ def clipped_means(trips: DataFrame, measure: str = "trip_distance", deviations:
 
     groups, size = materialize_measured(_unclipped(counted), groups=F.count("*"))
     while True:
+        earlier = groups
         for _ in range(CLIPS_PER_JOB):
             groups = _clip(counted, broadcast_if_small(groups, size["groups"]), deviations)
         groups, last_clip = materialize_measured(groups, shrunk=F.count_if("shrunk"))
+        discard(earlier)
         if not last_clip["shrunk"]:
             return groups.select(*INDICATOR_KEY, "value_count", "raw_mean", "kept_count", "clipped_mean", "rounds")
 

@@ -85,6 +85,12 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(target)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made for itself."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
 def _matching(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     system, target = _resolve(spark, pattern)
     return system.globStatus(target) or ()

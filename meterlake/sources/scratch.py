@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +14,7 @@ from meterlake.session import is_local
 from meterlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_STORED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -28,7 +30,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _STORED_PATHS[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -38,6 +42,12 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def discard(stored: DataFrame) -> None:
+    """Free a result of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    if path := _STORED_PATHS.pop(stored, None):
+        files.remove_own(stored.sparkSession, path)
+
+
 @cache
 def _application_folder(spark: SparkSession, shared: str | None) -> str:
     if shared is None:

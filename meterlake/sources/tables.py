@@ -106,7 +106,9 @@ class MonthlyTable(Table):
         self._refuse_if_fed_by_stream()
         self._replace(rows, checked_months(months), may_stray, {})
 
-    def replace_and_count(self, rows: DataFrame, months: Iterable[str], **conditions: str) -> list[dict]:
+    def replace_and_count(
+        self, rows: DataFrame, months: Iterable[str], conditions: Mapping[str, str], may_stray: bool = True
+    ) -> list[dict]:
         """Like ``replace_months``, counting during the write each month's rows that meet each SQL condition."""
         self._refuse_if_fed_by_stream()
         named, column, counts = checked_months(months), self.spec.month_column, {}
@@ -117,7 +119,7 @@ class MonthlyTable(Table):
                 for month in part
                 for name, condition in conditions.items()
             }
-            counts |= self._replace(rows, part, True, tallies)
+            counts |= self._replace(rows, part, may_stray or part != named, tallies)
         return [{column: month, **{name: counts[f"{name} {month}"] for name in conditions}} for month in named]
 
     def rewrite_months(self, rows: DataFrame, months: Iterable[str]) -> None:

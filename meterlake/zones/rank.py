@@ -9,7 +9,7 @@ from meterlake.functions.columns import fan_out, sum_or_zero, sum_where, sums_of
 from meterlake.operators.labels import routed, valid
 from meterlake.operators.ordering import histogram
 from meterlake.schemas import ROUTE
-from meterlake.sources.scratch import materialize, materialize_measured
+from meterlake.sources.scratch import discard, materialize, materialize_measured
 
 # A state outside the range of zone ids, through which a cab passes when it jumps to a random zone.
 JUMP = 2**40
@@ -30,6 +30,7 @@ def flow_ranks(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 
     shares = transitions.where(F.col("source") == JUMP).groupBy("target").agg(F.sum("chance").alias("share"))
     while True:
+        earlier = shares
         for _ in range(STEPS_PER_JOB):
             shares = _step(transitions, shares)
         shares, last_step = materialize_measured(
@@ -37,6 +38,7 @@ def flow_ranks(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
             moved=sum_or_zero("abs(share - previous_share)"),
             in_zones=sum_where("share", F.col("target") != JUMP),
         )
+        discard(earlier)
         if last_step["moved"] < tolerance:
             score = (F.col("share") / last_step["in_zones"]).alias("score")
             return zones.join(shares.select(F.col("target").alias("location_id"), score), "location_id")

@@ -10,7 +10,7 @@ from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import valid
 from meterlake.operators.ordering import histogram, order_statistics, percentile_position
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
-from meterlake.sources.scratch import materialize_measured
+from meterlake.sources.scratch import discard, materialize_measured
 
 SHORTEST_LEG_SECONDS = 60
 LONGEST_LEG_SECONDS = 6 * 3600
@@ -46,12 +46,14 @@ def quickest_times(trips: DataFrame) -> DataFrame:
     # The first extension alone exposes most of the legs that are not worth taking.
     extensions = 1
     while counts["improved"]:
+        earlier = paths
         moves = broadcast_if_small(_moves(paths.where(is_unbeaten_leg)), MOVES_PER_LEG * counts["legs"])
         # Few paths cause much work, so they are spread over all cores instead of being merged by their size.
         paths = paths.repartition(trips.sparkSession.sparkContext.defaultParallelism, "pu_location_id")
         for _ in range(extensions):
             paths = _extend(paths, moves)
         paths, counts = materialize_measured(paths, **progress)
+        discard(earlier)
         extensions = EXTENSIONS_PER_JOB
     return paths.drop("improved")
 

@@ -18,8 +18,8 @@ def reports_on_nothing(request, spark):
 
 
 @pytest.mark.parametrize("name", catalog.LAKE_REPORTS)
-def test_a_report_on_an_empty_lake_is_empty(reports_on_nothing, name):
-    assert reports_on_nothing[name].result() == []
+def test_a_report_on_an_empty_lake_is_empty_or_a_total_of_zero(reports_on_nothing, name):
+    assert reports_on_nothing[name].result() == ([("all", 0, 0, 0)] if name == "quality_summary" else [])
 
 
 def test_every_query_and_report_is_documented():

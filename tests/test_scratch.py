@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.sources import database, scratch
+from meterlake.sources import database, files, scratch
 
 
 def test_working_files_go_to_the_sessions_checkpoint_folder(spark):
@@ -31,3 +31,14 @@ def test_rows_are_measured_while_they_are_stored(spark, below, measures):
     stored, measured = scratch.materialize_measured(numbers, rows=F.count("*"), total=F.sum("id"))
     assert measured == measures
     assert stored.count() == below
+
+
+def test_only_what_was_materialized_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    stored = scratch.materialize(given)
+    paths = stored.inputFiles()
+    for rows in (given, stored, stored):
+        scratch.discard(rows)
+    assert given.count() == 3
+    assert paths and not any(files.exists(spark, path) for path in paths)
