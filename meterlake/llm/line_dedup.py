@@ -49,7 +49,7 @@ def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
 
     removed = F.coalesce("covered", F.array())
     run_starts = F.array_except(removed, F.transform(removed, lambda position: position + 1))
-    return profiles.join(covered, KEY, "left").select(
+    return profiles.join(stored_side(covered), KEY, "left").select(
         KEY,
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),

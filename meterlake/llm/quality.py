@@ -80,7 +80,7 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     depleted = F.isnotnull("removed") & is_little
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    return profiles.join(boilerplate, KEY, "left").select(
+    return profiles.join(stored_side(boilerplate), KEY, "left").select(
         KEY,
         "doc_id",
         *STATISTICS,
@@ -128,7 +128,7 @@ def _line_profile(line: Column) -> Column:
 
 
 def _frequent_lines(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    hosts = profiles.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
+    hosts = stored_side(profiles.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents")))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("documents"))
     documents = F.col("documents")
     is_many = documents > rules.max_line_documents

@@ -41,9 +41,9 @@ class Vocabulary:
         """Read a tokenizer file, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``. It never cuts or pads."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         settings = json.loads(file.read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
-        definition = json.dumps(settings)
-        largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return Vocabulary(definition, end_id, largest_id, _is_word_wise(settings))
+        known, added = settings["model"]["vocab"], (token["id"] for token in settings.get("added_tokens", ()))
+        largest_id = max(end_id, *added, *(known.values() if isinstance(known, dict) else range(len(known))))
+        return Vocabulary(json.dumps(settings), end_id, largest_id, _is_word_wise(settings))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the batches, each with the ids of its ``text`` column in a row and the texts' offsets in them.
