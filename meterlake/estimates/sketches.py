@@ -19,6 +19,7 @@ from meterlake.sources.scratch import materialize, materialize_measured
 PERCENTS = (25, 50, 75, 95, 99)
 # 2^14 registers: at most 16 kB per sketch, for a standard error of 0.8%.
 LOG_REGISTERS = 14
+MERGE_SHARES = 128
 
 DISTINCT_SKETCHES = TableSpec(
     "gold",
@@ -52,11 +53,15 @@ def store_distinct_sketches(lake: Lake, trips: DataFrame, months: Iterable[str]
     If ``trips`` are those of some ``months`` only, the sketches of other months are kept.
     """
     table = lake.table(DISTINCT_SKETCHES)
-    sketches = trips.groupBy(PICKUP_MONTH).agg(
+    # Merged in two levels, so that no task receives a sketch from every task that read the month.
+    shares = trips.withColumn("share", F.spark_partition_id() % MERGE_SHARES).groupBy(PICKUP_MONTH, "share")
+    partial = shares.agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(fingerprint(IDENTITY), LOG_REGISTERS).alias("trips"),
         F.hll_sketch_agg(F.when(~any_null(ROUTE), fingerprint(ROUTE)), LOG_REGISTERS).alias("routes"),
     )
+    merged = (F.hll_union_agg(name).alias(name) for name in ("trips", "routes"))
+    sketches = partial.groupBy(PICKUP_MONTH).agg(*sums_of("row_count"), *merged)
     if months is not None:
         kept = table.read().where(~F.col(PICKUP_MONTH).isin(checked_months(months)))
         sketches = sketches.unionByName(kept).hint("rebalance")

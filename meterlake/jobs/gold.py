@@ -75,7 +75,9 @@ def refresh_indicators(lake: Lake, months: Iterable[str] | None = None) -> None:
     No indicator spans two months, so the partial refresh is exact. It also takes in any month that only one of
     the two tables holds, as after a first load of the fact.
     """
-    if months is not None:
+    if not lake.indicators.was_written():
+        months = None
+    elif months is not None:
         reported = months_in(lake.indicators.read().select(month_from_key("year_month").alias("month")), "month")
         months = checked_months({*months, *set(reported).symmetric_difference(lake.fact.months())})
     store_indicators(lake, lake.fact.read(months), months)

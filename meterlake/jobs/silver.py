@@ -50,7 +50,7 @@ def build(lake: Lake, months: Iterable[str] | None = None) -> list[str]:
 def store(lake: Lake, records: DataFrame, months: Iterable[str]) -> None:
     """Label conformed records under the stored payment lookup, and replace ``months`` with the result."""
     if months := checked_months(months):
-        _writable(lake).replace_months(_labelled(lake, records, months), months)
+        _writable(lake).replace_and_count(_labelled(lake, records, months), months, {})
 
 
 def build_report(lake: Lake, months: Iterable[str] | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -104,14 +105,20 @@ class MonthlyTable(Table):
         constraint raise ``ConstraintError`` before anything is written.
         """
         self._refuse_if_fed_by_stream()
+        rows = self.typed(rows)
+        enforce(rows, self.spec)
         self._replace(rows, checked_months(months), may_stray, {})
 
     def replace_and_count(
         self, rows: DataFrame, months: Iterable[str], conditions: Mapping[str, str], may_stray: bool = True
     ) -> list[dict]:
-        """Like ``replace_months``, counting during the write each month's rows that meet each SQL condition."""
+        """Like ``replace_months``, counting during the write each month's rows that meet each SQL condition.
+
+        This is for rows that take their month from their file, so no scan is spent on looking for a null one.
+        """
         self._refuse_if_fed_by_stream()
-        named, column, counts = checked_months(months), self.spec.month_column, {}
+        rows, named, column, counts = self.typed(rows), checked_months(months), self.spec.month_column, {}
+        enforce(rows, replace(self.spec, required=tuple(name for name in self.spec.required if name != column)))
         for first in range(0, len(named), MONTHS_PER_COUNTED_WRITE):
             part = named[first : first + MONTHS_PER_COUNTED_WRITE]
             tallies = {
@@ -125,7 +132,7 @@ class MonthlyTable(Table):
     def rewrite_months(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Store the rows that ``months`` already hold in new files, which a stream of ``append_once`` allows too."""
         self.refuse_if_logged()
-        self._replace(rows, checked_months(months), False, {})
+        self._replace(self.typed(rows), checked_months(months), False, {})
 
     def refuse_if_logged(self) -> None:
         """Raise if readers go by the log of Spark's file sink, which names every file."""
@@ -163,13 +170,13 @@ class MonthlyTable(Table):
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def _replace(self, rows: DataFrame, named: list[str], may_stray: bool, aggregates: Mapping[str, Column]) -> dict:
-        rows = self.typed(rows)
-        enforce(rows, self.spec)
         if not named:
             return {}
-        held = set(named) & set(self.months())
-        written = self._overwrite(self._within(rows, named) if may_stray else rows, **aggregates)
+        rows = self._within(rows, named) if may_stray else rows
+        if not (held := set(named) & set(self.months())):
+            return self._overwrite(rows, **aggregates)
         # A dynamic overwrite skips the months that it has no rows for, so those that were held are emptied after it.
+        written = self._overwrite(rows, months=F.collect_set(self.spec.month_column), **aggregates)
         self.clear_months(held - set(written["months"]))
         return written
 
@@ -181,12 +188,13 @@ class MonthlyTable(Table):
         return rows.where(F.col(self.spec.month_column).isin(checked_months(months)))
 
     def _overwrite(self, rows: DataFrame, **aggregates: Column) -> dict:
-        """Replace the partitions that occur in ``rows``. Return their ``months`` and the aggregates, as written."""
-        written, months = Observation(), F.collect_set(self.spec.month_column).alias("months")
-        rows = rows.observe(written, months, *(value.alias(name) for name, value in aggregates.items()))
+        """Replace the partitions that occur in ``rows``, and return any aggregates, taken during the write."""
+        written = Observation()
+        if aggregates:
+            rows = rows.observe(written, *(value.alias(name) for name, value in aggregates.items()))
         # insertInto goes by position, and the catalog keeps the partition columns last.
         rows.selectExpr(*self._data_columns(), *self._partition_columns()).write.insertInto(self.name, overwrite=True)
-        return written.get
+        return written.get if aggregates else {}
 
     def _partition_columns(self) -> list[str]:
         return [self.spec.month_column]
@@ -203,7 +211,8 @@ class BatchLog(MonthlyTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store one batch and return the months that it has rows for."""
-        months = self._overwrite(self.typed(rows.withColumn("batch_id", F.lit(batch_id))))["months"]
+        rows = self.typed(rows.withColumn("batch_id", F.lit(batch_id)))
+        months = self._overwrite(rows, months=F.collect_set(self.spec.month_column))["months"]
         # A stream writes through a session of its own, so this one has not yet seen the new files.
         self.spark.catalog.refreshTable(self.name)
         return sorted(months)
