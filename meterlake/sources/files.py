@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_TEMPORARY_FOLDERS: set[str] = set()
+
 
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its file system's scheme, from that system's root, and without a closing slash."""
@@ -83,10 +85,14 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(target)
     system.deleteOnExit(target)
+    _TEMPORARY_FOLDERS.add(path)
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this application has made for itself."""
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove, before the application ends, a path that lies directly in one of its own temporary folders."""
+    folder, _, name = path.rpartition("/")
+    if folder not in _TEMPORARY_FOLDERS or not name.strip("."):
+        raise ValueError(f"{path} is not in a temporary folder of this application")
     system, target = _resolve(spark, path)
     system.delete(target, True)
 

@@ -45,7 +45,7 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
 def discard(stored: DataFrame) -> None:
     """Free a result of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
     if path := _STORED_PATHS.pop(stored, None):
-        files.remove_own(stored.sparkSession, path)
+        files.remove_temporary(stored.sparkSession, path)
 
 
 @cache

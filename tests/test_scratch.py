@@ -42,3 +42,5 @@ def test_only_what_was_materialized_can_be_discarded(spark, tmp_path):
         scratch.discard(rows)
     assert given.count() == 3
     assert paths and not any(files.exists(spark, path) for path in paths)
+    with pytest.raises(ValueError, match="not in a temporary folder"):
+        files.remove_temporary(spark, str(tmp_path / "given"))
