@@ -62,12 +62,17 @@ class Vocabulary:
             known = len(words)
             coded = pa.concat_arrays([words, arrays.binary_array(data, cuts)]).dictionary_encode()
             words = coded.dictionary
+            _release_freed_memory()
             fresh = arrays.slices([pa.record_batch({"text": words[known:]})], size=_FRESH_BYTES)
             ids = pa.concat_arrays([ids, *(self._encode_words(tokenizer, part["text"]) for part in fresh)])
 
             by_word, word_offsets = arrays.flat_values(ids.take(coded.indices[known:]))
             text_offsets = word_offsets[np.searchsorted(cuts, offsets)]
             yield batch, np.insert(by_word, text_offsets[1:], self.end_id), text_offsets + np.arange(len(offsets))
+            del coded, by_word, word_offsets, cuts
+            _release_freed_memory()
+        del tokenizer, words, ids
+        _release_freed_memory()
 
     def _encode_words(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         """A plain word goes straight to the tokenizer's model, which is several times faster than the whole chain."""
@@ -82,6 +87,12 @@ class Vocabulary:
         return arrays.list_array(np.array(ids, np.uint32), np.array(offsets))
 
 
+def _release_freed_memory() -> None:
+    """Arrow and numpy have an allocator each, and neither can use what the other has freed but still holds."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _is_word_wise(settings: dict) -> bool:
     """Whether the text is split by the usual byte-level pattern alone, so that no token spans one of our cuts."""
     splitter = settings.get("pre_tokenizer") or {}
