@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -15,6 +17,7 @@ from meterlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _STORED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STEP_TABLES: ContextVar[list[DataFrame]] = ContextVar("step_tables")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -32,6 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _STORED_PATHS[stored] = path
+    _STEP_TABLES.get([]).append(stored)
     return stored
 
 
@@ -42,6 +46,20 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, observation.get
 
 
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``step`` returns, then free the scratch tables that it made in this thread on the way there."""
+    working: list[DataFrame] = []
+    outer = _STEP_TABLES.set(working)
+    try:
+        rows = step()
+    finally:
+        _STEP_TABLES.reset(outer)
+    stored = materialize(rows)
+    for table in working:
+        discard(table)
+    return stored
+
+
 def discard(stored: DataFrame) -> None:
     """Free a result of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
     if path := _STORED_PATHS.pop(stored, None):

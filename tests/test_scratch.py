@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.session import concurrently
 from meterlake.sources import database, files, scratch
 
 
@@ -44,3 +45,18 @@ def test_only_what_was_materialized_can_be_discarded(spark, tmp_path):
     assert paths and not any(files.exists(spark, path) for path in paths)
     with pytest.raises(ValueError, match="not in a temporary folder"):
         files.remove_temporary(spark, str(tmp_path / "given"))
+
+
+def test_a_step_frees_its_own_working_tables_and_no_others(spark):
+    given, working_files, elsewhere = scratch.materialize(spark.range(4)), [], []
+
+    def step():
+        even = scratch.materialize(given.where("id % 2 = 0"))
+        doubled = scratch.materialize_step(lambda: even.union(even))
+        working_files.extend([*even.inputFiles(), *doubled.inputFiles()])
+        elsewhere.extend(concurrently(spark, lambda: scratch.materialize(spark.range(5))))
+        return doubled.union(even)
+
+    result = scratch.materialize_step(step)
+    assert working_files and not any(files.exists(spark, path) for path in working_files)
+    assert [rows.count() for rows in (given, *elsewhere, result)] == [4, 5, 6]
