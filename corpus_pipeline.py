@@ -7,12 +7,14 @@ docstring of its operator. No documents give no documents, and in the end no seq
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.llm import decontamination, jaccard_join, line_dedup, packing, quality
 from meterlake.llm.queries import read_table
 from meterlake.llm.tokenizing import Vocabulary
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import discard, materialize_step
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, each stored in the shared checkpoint folder."""
+    """Take the folder's ``documents`` through all stages, each stored in the shared checkpoint folder.
+
+    Once a stage's result is stored, its working tables and the result before it are freed, so that folder never holds
+    more than two copies of the corpus.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir))
+        discard(earlier)
     return docs

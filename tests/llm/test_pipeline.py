@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from meterlake.sources.scratch import materialize
+from meterlake.sources import files
+from meterlake.sources.scratch import materialize, scratch_path
 from tests.llm.corpus import documents, odd_rows, prose, table
 
 # A benchmark item made up for the test.
@@ -49,6 +50,19 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert Counter(piece.doc_id for piece in first_pieces) == after
 
 
+def test_a_run_leaves_only_its_result_behind(spark, tmp_path):
+    write_benchmark(tmp_path)
+    rows = [(1, prose("near", 100)), (2, prose("near", 104)), (3, f"{prose(3, 60)} {ITEM}"), (4, prose(4, 60))]
+    pq.write_table(table(rows), tmp_path / "documents.parquet")
+    scratch_tables = f"{scratch_path(spark, 'rows').rpartition('/')[0]}/*"
+    before = files.count_matching(spark, scratch_tables)
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(piece.doc_id for piece in pieces.collect()) == [1, 4]
+    assert files.count_matching(spark, scratch_tables) == before + 1
+    assert pq.read_table(tmp_path / "documents.parquet") == table(rows)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_benchmark(tmp_path)
     pq.write_table(table([]), tmp_path / "documents.parquet")
