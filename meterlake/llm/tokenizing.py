@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from meterlake.llm import arrays
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 MAX_CACHE_BYTES = 24 * 1024 * 1024
 _FRESH_BYTES = 256 * 1024
 _WORD_ENDINGS = b",.\n"
@@ -59,14 +59,13 @@ class Vocabulary:
             data, offsets = arrays.flat_bytes(batch["text"])
             cuts = _word_cuts(data, offsets) if self.is_word_wise else np.unique(offsets)
 
-            # A dictionary lists values as they first appear, so the known words keep their numbers.
-            known = len(words)
-            coded = pa.concat_arrays([words, arrays.binary_array(data, cuts)]).dictionary_encode()
-            words = coded.dictionary
-            fresh = arrays.slices([pa.record_batch({"text": words[known:]})], size=_FRESH_BYTES)
-            ids = pa.concat_arrays([ids, *(self._encode_words(tokenizer, part["text"]) for part in fresh)])
+            coded = arrays.binary_array(data, cuts).dictionary_encode()
+            numbers, fresh = _numbered_after(words, coded.dictionary)
+            parts = arrays.slices([pa.record_batch({"text": fresh})], size=_FRESH_BYTES)
+            words = _extended(words, [fresh])
+            ids = _extended(ids, (self._encode_words(tokenizer, part["text"]) for part in parts))
 
-            by_word, word_offsets = arrays.flat_values(ids.take(coded.indices[known:]))
+            by_word, word_offsets = arrays.flat_values(ids.take(numbers).take(coded.indices))
             text_offsets = word_offsets[np.searchsorted(cuts, offsets)]
             yield batch, np.insert(by_word, text_offsets[1:], self.end_id), text_offsets + np.arange(len(offsets))
             del coded, by_word, word_offsets, cuts
@@ -86,6 +85,24 @@ class Vocabulary:
         return arrays.list_array(np.array(ids, np.uint32), np.array(offsets))
 
 
+def _numbered_after(known: pa.Array, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each distinct word's position in ``known`` once the fresh ones are appended to it, and those fresh words.
+
+    The many known words are looked up among the few given ones, so that no hash table grows with the cache.
+    """
+    found = pc.index_in(known, words)
+    numbers = np.full(len(words), -1)
+    numbers[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(False))
+    fresh = np.flatnonzero(numbers < 0)
+    numbers[fresh] = len(known) + np.arange(len(fresh))
+    return numbers, words.take(fresh)
+
+
+def _extended(cache: pa.Array, more: Iterable[pa.Array]) -> pa.Array:
+    """Append through the system's allocator, which unlike Arrow's own gives back each outgrown copy."""
+    return pa.concat_arrays([cache, *more], pa.system_memory_pool())
+
+
 def _release_freed_memory() -> None:
     """Arrow and numpy have an allocator each, and neither can use what the other has freed but still holds."""
     pa.default_memory_pool().release_unused()
