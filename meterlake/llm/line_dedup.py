@@ -4,6 +4,8 @@ Of every ``min_run`` consecutive lines, the one with the least hash is a fingerp
 pick the same line, so no repeat can be missed. Positions that share a fingerprint are extended backwards and
 forwards, and each extension is matched with its earliest position only. A line that a third of the corpus holds is
 therefore aggregated, and never paired with each of its other occurrences.
+
+A line can be a whole paragraph, so a passage of fewer lines but many words gets a fingerprint of its own.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ from meterlake.llm.joins import stored_side
 from meterlake.sources.scratch import materialize
 
 MIN_RUN = 3
+MAX_WORDS = 50
 
 
-def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, max_words: int = MAX_WORDS) -> DataFrame:
     """One row per input row, with ``n_lines``, the ``removed_lines`` numbered from 0, and their ``n_runs``.
 
-    A line is removed if it lies in ``min_run`` consecutive lines that also start earlier, in a document with a smaller
-    id or further up in the same one. White space around a line is ignored. Blank lines are not counted, do not
-    interrupt a run and are never removed. A document is ``kept`` unless it loses all its lines.
+    A line is removed if it lies in consecutive lines that also start earlier, in a document with a smaller id or
+    further up in the same one, and that number at least ``min_run`` or hold more than ``max_words`` words. White space
+    around a line is ignored. Blank lines are not counted, do not interrupt a run and are never removed. A document is
+    ``kept`` unless it loses all its lines.
 
     Null ids come last, and different texts under one id are ordered by their hash. Repeated rows are one document
     and each gets its answer. Null and empty texts have no lines and are kept. Other columns are ignored, and no rows
@@ -31,10 +35,12 @@ def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """
     if min_run < 1:
         raise ValueError("a run has at least one line")
-    hashed = F.transform(filled_lines(F.col("text")), _hashed_line)
+    hashed = F.transform(filled_lines(F.col("text")), lambda line: _hashed_line(line, max_words))
     profiles = materialize(keyed(docs).select(KEY, "doc_id", hashed.alias("lines")))
 
-    fingerprints = profiles.select(KEY, F.inline(let(F.col("lines.hash"), lambda hashes: winnow(hashes, min_run))))
+    winnowed = let(F.col("lines.hash"), lambda hashes: winnow(hashes, min_run))
+    passages = (_long_passages(F.col("lines"), width, max_words) for width in range(1, min_run))
+    fingerprints = profiles.select(KEY, F.inline(F.concat(winnowed, *passages)))
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     extensions = materialize(_extended(fingerprints.join(stored_side(shared), "fingerprint", "left_semi"), min_run))
 
@@ -42,7 +48,7 @@ def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     origins = extensions.groupBy("run").agg(F.min(place).alias("origin"), F.count("*").alias("count"))
     later = extensions.join(stored_side(origins.where("count > 1").drop("count")), "run").where(place > F.col("origin"))
     covered = (
-        later.select(KEY, F.explode(F.sequence("start", F.col("start") + min_run - 1)).alias("position"))
+        later.select(KEY, F.explode(F.sequence("start", F.col("start") + F.size("run") - 1)).alias("position"))
         .groupBy(KEY)
         .agg(F.sort_array(F.collect_set("position")).alias("covered"))
     )
@@ -59,12 +65,14 @@ def find_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN, keep_emptied: bool = False) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_run: int = MIN_RUN, keep_emptied: bool = False, max_words: int = MAX_WORDS
+) -> DataFrame:
     """``docs`` with all its columns, without the lines that ``find_repeated_runs`` marks.
 
     Documents that lose all their lines go too, unless ``keep_emptied``.
     """
-    edits = find_repeated_runs(docs, min_run).where("n_runs > 0")
+    edits = find_repeated_runs(docs, min_run, max_words).where("n_runs > 0")
     edits = edits.select(KEY, (F.col("kept") | F.lit(keep_emptied)).alias("kept"), "removed_lines")
     return apply_line_edits(docs, edits.distinct(), document_key())
 
@@ -87,13 +95,29 @@ def winnow(hashes: Column, width: int) -> Column:
     return F.transform(F.array_distinct(F.transform(positions(hashes, width), least)), described)
 
 
+def _long_passages(lines: Column, width: int, max_words: int) -> Column:
+    """A fingerprint like those of ``winnow`` for each ``width`` consecutive lines of more than ``max_words`` words."""
+
+    def is_long(first: Column) -> Column:
+        return sum(lines[first + step]["words"] for step in range(width)) > max_words
+
+    def described(first: Column) -> Column:
+        around = F.slice(lines, first + 1, width)["hash"]
+        return F.struct(F.xxhash64(around).alias("fingerprint"), first.alias("first"), around.alias("around"))
+
+    return F.transform(F.filter(positions(lines, width), is_long), described)
+
+
 def _extended(fingerprints: DataFrame, width: int) -> DataFrame:
-    """Each way to extend a fingerprint to ``width`` lines, from all backwards to all forwards."""
-    ways = fingerprints.withColumn("skipped", F.explode(positions(F.col("around"), width)))
+    """Each way to extend a fingerprint to ``width`` lines, backwards and forwards. A shorter passage stays as it is."""
+    spare = F.greatest(F.size("around") - width, F.lit(0))
+    ways = fingerprints.withColumn("skipped", F.explode(F.sequence(F.lit(0), spare)))
     run = F.slice("around", F.col("skipped") + 1, width)
     return ways.select(KEY, (F.col("first") + F.col("skipped")).alias("start"), run.alias("run"))
 
 
-def _hashed_line(line: Column) -> Column:
+def _hashed_line(line: Column, max_words: int) -> Column:
+    """Words are counted until they exceed ``max_words``, since further ones decide nothing."""
     trimmed = F.btrim(line["text"], F.lit(" \t\v\f\r"))
-    return F.struct(line["number"].alias("number"), F.xxhash64(trimmed).alias("hash"))
+    words = F.size(F.split(trimmed, r"\s+", max_words + 1))
+    return F.struct(line["number"].alias("number"), F.xxhash64(trimmed).alias("hash"), words.alias("words"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm import line_dedup, queries
-from tests.llm.corpus import bag, documents, odd_rows, sample_rows
+from tests.llm.corpus import bag, documents, odd_rows, prose, sample_rows
 
 
 def expected(rows, min_run):
@@ -14,11 +14,12 @@ def expected(rows, min_run):
     for doc_id, text, *_ in sorted(rows):
         lines = text.split("\n")
         filled, removed = [n for n, line in enumerate(lines) if line.strip()], set()
-        for start in range(len(filled) - min_run + 1):
-            run = tuple(lines[n].strip() for n in filled[start : start + min_run])
-            if run in seen:
-                removed.update(filled[start : start + min_run])
-            seen.add(run)
+        for width in range(1, min_run + 1):
+            for start in range(len(filled) - width + 1):
+                run = tuple(lines[n].strip() for n in filled[start : start + width])
+                if run in seen and (width == min_run or len(" ".join(run).split()) > 50):
+                    removed.update(filled[start : start + width])
+                seen.add(run)
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed)
 
 
@@ -31,6 +32,23 @@ def test_every_later_run_goes_and_nothing_else(spark, min_run):
     assert bag(result.select("doc_id", "text")) == bag(expected(rows, min_run))
 
 
+@pytest.mark.parametrize("long, short", [([51], [50]), ([26, 25], [25, 25]), ([300, 1], [1, 49])])
+def test_a_passage_of_one_or_two_lines_goes_if_it_has_over_fifty_words(spark, long, short):
+    long, short = ("\n".join(prose((sizes, n), size) for n, size in enumerate(sizes)) for sizes in (long, short))
+    unchanged = [(1, long), (2, short), (3, short)]
+    docs = documents(spark, [*unchanged, (4, long), (5, f"before\n{long}\nafter")])
+    assert bag(line_dedup.remove_repeated_runs(docs)) == bag(documents(spark, [*unchanged, (5, "before\nafter")]))
+
+
+@pytest.mark.parametrize("min_run", [3, 5])
+def test_paragraphs_among_short_lines(spark, min_run):
+    dice = random.Random(min_run)
+    lines = [prose(n, size) for n, size in enumerate([0, 1, 2, 13, 14, 24, 25, 26, 49, 50, 51, 90] * 2)]
+    rows = [(n, "\n".join(dice.choices(lines, k=dice.randint(0, 9)))) for n in range(200)]
+    result = line_dedup.remove_repeated_runs(documents(spark, rows), min_run, keep_emptied=True)
+    assert bag(result.select("doc_id", "text")) == bag(expected(rows, min_run))
+
+
 def test_odd_rows_pass_unchanged_and_emptied_documents_go(spark):
     rows = [(1, "a\nb\nc"), *odd_rows()]
     docs = documents(spark, [*rows, (2, "a\nb\n\nc"), (None, "x\na\nb\nc")])
