@@ -44,8 +44,8 @@ class QualityRules:
     host_column: str = "source"
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_line_documents: int = 50
-    max_line_share: float = 0.05
+    max_line_documents: int = 9
+    max_line_share: float = 0.02
     min_line_documents: int = 4
     min_chars_left: int = 100
     min_share_left: float = 0.25

@@ -35,7 +35,7 @@ def expected(rows):
     for doc_id, text, host in rows:
         lines = {n: line for n, line in enumerate(text.split("\n")) if normalised(line)}
         counts = {n: len(holders[host, normalised(line)]) for n, line in lines.items()}
-        removed = [n for n, count in counts.items() if count > 50 or (count >= 4 and count > 0.05 * len(texts[host]))]
+        removed = [n for n, count in counts.items() if count > 9 or (count >= 4 and count > 0.02 * len(texts[host]))]
         left = sum(len(line) for n, line in lines.items() if n not in removed)
         depleted = bool(removed) and (left < 100 or left < 0.25 * sum(map(len, lines.values())))
         figures = statistics(text)
@@ -79,6 +79,16 @@ def test_the_filter_removes_lines_and_documents_and_keeps_every_column(spark, ro
     assert all(row.n_chars == len(row.text) and row.kept == "extra" for row in kept)
 
 
+def test_a_footer_of_ten_documents_or_three_percent_goes_and_a_rare_quotation_stays(spark):
+    rows, cleaned = [], []
+    for size, with_footer in [(200, 6), (500, 15), (1000, 10)]:
+        for n in range(size):
+            body = prose((size, n), 60) + "\nA saying that few pages quote." * (n < 3)
+            cleaned.append((len(rows), body))
+            rows.append((len(rows), body + "\nSubscribe to our newsletter" * (n < with_footer), "en", f"host {size}"))
+    assert bag(quality.filter_documents(documents(spark, rows)).select("doc_id", "text")) == bag(cleaned)
+
+
 def test_no_rows_give_no_rows(spark):
     assert quality.filter_documents(documents(spark, [])).collect() == []
 
