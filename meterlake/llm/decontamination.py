@@ -2,7 +2,8 @@
 
 Spark weighs the terms of all items. The index is cut into parts of a checked size, each of which is broadcast in
 turn, so the documents are never shuffled to be searched. Every document is cut into passages that overlap by the
-longest item, each passage is a query, and every item that scores above the threshold is verified.
+longest item, each passage is a query, and every item that scores above the threshold is verified. An excerpt can hold
+any small share of a long item's score, so long runs of words have an index of their own.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ class LeakSearch:
     A term is ``term_words`` consecutive words. An item is retrieved if a passage gets ``min_score`` of the BM25 score
     that the item itself would get. The overlap of a question or answer is the share of its words that lie in runs of
     ``match_words`` found in the passage. An item has leaked if both overlaps reach ``min_overlap``, or one does with
-    at least ``min_matched_words``. A part of the index holds about ``index_words`` words at most.
+    at least ``min_matched_words``. Whatever its score and overlaps, it has also leaked if the passage holds
+    ``run_words`` of its words in a row, which may run from the question into the answer. A part of the index holds
+    about ``index_words`` words at most.
     """
 
     term_words: int = 2
@@ -53,6 +56,7 @@ class LeakSearch:
     min_matched_words: int = 8
     min_stride: int = 64
     index_words: int = 500_000
+    run_words: int = 13
 
 
 def split_items(benchmark: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
@@ -148,24 +152,30 @@ def _tokenise_items(batches: Iterable[pa.RecordBatch], term_words: int) -> Itera
 def _scan(batches: Iterable[pa.RecordBatch], part: Broadcast, search: LeakSearch) -> Iterator[pa.RecordBatch]:
     items = part.value
     terms, term_offsets = arrays.flat_values(items["terms"])
-    index = InvertedIndex(terms.view(np.uint64), arrays.owners(term_offsets), arrays.flat_values(items["weights"])[0])
+    terms, weights = terms.view(np.uint64), arrays.flat_values(items["weights"])[0]
+    index = InvertedIndex(terms, arrays.owners(term_offsets), weights)
     item_words, item_offsets = arrays.flat_values(items["words"])
+    runs, run_offsets = grams_per_text(item_words.view(np.uint64), item_offsets, search.run_words)
+    run_index = InvertedIndex(runs, arrays.owners(run_offsets), np.ones(len(runs)))
     item_ids, answer_starts = items["item_id"].to_pylist(), item_offsets[:-1] + items["question_words"].to_numpy()
     stride = int(np.diff(item_offsets).max(initial=search.min_stride))
 
     for batch in arrays.slices(batches):
         words, offsets = word_hashes(batch["text"], drop_punctuation=True)
         rows, starts, ends = _passages(offsets, stride)
-        at, known = index.look_up(gram_hashes(words, search.term_words))
-        firsts = np.searchsorted(at, starts)
-        counts = np.maximum(np.searchsorted(at, ends - search.term_words, "right") - firsts, 0)
-        queries = np.repeat(np.arange(len(starts)), counts)
+        scores = _retrieve(index, words, starts, ends, search.term_words, search.min_score)
+        quoted = _retrieve(run_index, words, starts, ends, search.run_words, 1).keys()
+        for passage, item in quoted - scores.keys():
+            own = slice(term_offsets[item], term_offsets[item + 1])
+            is_held = np.isin(terms[own], gram_hashes(words[starts[passage] : ends[passage]], search.term_words))
+            scores[passage, item] = float(weights[own][is_held].sum())
 
         best = [{} for _ in range(len(batch))]
-        for passage, item, score in index.search(queries, known[arrays.ranges(firsts, counts)], search.min_score):
+        for (passage, item), score in scores.items():
             question = item_words[item_offsets[item] : answer_starts[item]].view(np.uint64)
             answer = item_words[answer_starts[item] : item_offsets[item + 1]].view(np.uint64)
-            if overlaps := _verify(words[starts[passage] : ends[passage]], question, answer, search):
+            is_quoted = (passage, item) in quoted
+            if overlaps := _verify(words[starts[passage] : ends[passage]], question, answer, is_quoted, search):
                 leak, held = (item_ids[item], score, *overlaps), best[rows[passage]]
                 held[item] = max(held.get(item, leak), leak)
         leaks = pa.array([list(held.values()) for held in best], pa.list_(_LEAK))
@@ -180,12 +190,27 @@ def _passages(offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray,
     return rows, starts, np.minimum(starts + 2 * stride, offsets[rows + 1])
 
 
-def _verify(passage: np.ndarray, question: np.ndarray, answer: np.ndarray, search: LeakSearch) -> list[float | None]:
+def _retrieve(
+    index: InvertedIndex, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, threshold: float
+) -> dict[tuple[int, int], float]:
+    """The scores that reach ``threshold``, by passage and item, in an index whose terms have ``width`` words."""
+    at, known = index.look_up(gram_hashes(words, width))
+    firsts = np.searchsorted(at, starts)
+    counts = np.maximum(np.searchsorted(at, ends - width, "right") - firsts, 0)
+    queries = np.repeat(np.arange(len(starts)), counts)
+    found = index.search(queries, known[arrays.ranges(firsts, counts)], threshold)
+    return {(passage, item): score for passage, item, score in found}
+
+
+def _verify(
+    passage: np.ndarray, question: np.ndarray, answer: np.ndarray, is_quoted: bool, search: LeakSearch
+) -> list[float | None]:
     """The overlaps of the question and the answer if they amount to a leak, else an empty list."""
     parts = (question, answer)
     matched = [_matched_words(part, passage, min(search.match_words, len(part))) if len(part) else 0 for part in parts]
     is_found = [count >= search.min_overlap * len(part) for count, part in zip(matched, parts)]
-    if all(is_found) or any(found and count >= search.min_matched_words for found, count in zip(is_found, matched)):
+    is_enough = [found and count >= search.min_matched_words for found, count in zip(is_found, matched)]
+    if is_quoted or all(is_found) or any(is_enough):
         return [count / len(part) if len(part) else None for count, part in zip(matched, parts)]
     return []
 

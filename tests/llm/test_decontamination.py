@@ -59,6 +59,21 @@ def test_questions_and_answers_are_verified(spark, search):
     }
 
 
+def test_thirteen_words_in_a_row_are_a_leak_however_long_the_item(spark):
+    # Items made up for the test. The last one repeats itself.
+    sizes = [(40, 19), (200, 100), (3000, 30)]
+    long = [(n, prose(("lq", n), asked), prose(("la", n), answered)) for n, (asked, answered) in enumerate(sizes)]
+    long.append((3, f"{'on and ' * 40}{prose('lq', 200)}", prose("la", 30)))
+    excerpts = [(0, 21, 28), (1, 50, 99), (2, 1500, 13), (2, 2994, 13), (3, 0, 13), (2, 1500, 12), (0, 34, 12)]
+    rows = [
+        (n, " ".join([prose(n, 6055), *" ".join(long[item][1:]).split()[start : start + size], prose(-n - 1, 20)]))
+        for n, (item, start, size) in enumerate(excerpts)
+    ]
+    found = [row.leaks for row in find_leaks(documents(spark, rows), items(spark, long)).orderBy("doc_id").collect()]
+    assert [[leak.item_id for leak in leaks] for leaks in found] == [[0], [1], [2], [2], [3], [], []]
+    assert found[2][0][1:] == pytest.approx((12 / 3029, 13 / 3000, 0), rel=0.01)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [*odd_rows(), (None, ITEMS[1][1]), (9004, ITEMS[2][1]), (9004, ITEMS[2][1])])
     assert bag(drop_contaminated(docs, items(spark, ITEMS))) == bag(documents(spark, odd_rows()))
