@@ -14,6 +14,7 @@ as pairs, though counting its links exactly remains quadratic work.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -65,13 +66,32 @@ class ChosenPath:
             raise ValueError("the threshold lies in (0, 1] and the recall in (0, 1)")
 
     def runs(self) -> int:
-        """The fewest runs that reach the recall, from the chance that all common paths of a pair die out in one."""
+        """The fewest runs that reach the recall.
+
+        All runs draw from the same stored tokens, so they are independent only given the number of those that a pair
+        agrees in. The chance of a miss is therefore averaged over that number, which is binomial.
+        """
+        outcomes = [
+            (math.comb(TOKENS, n) * self.threshold**n * (1 - self.threshold) ** (TOKENS - n), self._lost(n / TOKENS))
+            for n in range(TOKENS + 1)
+        ]
+
+        def is_enough(runs: int) -> bool:
+            return sum(chance * lost**runs for chance, lost in outcomes) <= 1 - self.recall
+
+        runs = bisect_left(range(2**31), True, lo=1, key=is_enough)
+        if not is_enough(runs):
+            raise ValueError(f"{TOKENS} tokens cannot reach this recall at so low a threshold")
+        return runs
+
+    def _lost(self, agreement: float) -> float:
+        """The chance that one run loses all common paths of a pair that agrees in this share of its tokens."""
         branches, chance_of_another = divmod(1 / self.threshold, 1)
         lost = 0.0
         for _ in range(self.max_depth):
-            branch_lost = 1 - self.threshold * (1 - lost)
+            branch_lost = 1 - agreement * (1 - lost)
             lost = branch_lost**branches * (1 - chance_of_another * (1 - branch_lost))
-        return math.ceil(math.log(1 - self.recall, lost)) if lost else 1
+        return lost
 
 
 def near_duplicate_classes(docs: DataFrame, search: ChosenPath = ChosenPath()) -> DataFrame:

@@ -56,6 +56,22 @@ def test_pairs_at_the_threshold_are_found_as_often_as_asked(spark):
     assert search.runs() < ChosenPath().runs()
 
 
+def test_the_recall_holds_at_full_depth_although_all_runs_share_their_tokens():
+    dice, search, pairs = np.random.default_rng(1), ChosenPath(), 1_000_000
+    agreement = dice.binomial(shingles.TOKENS, search.threshold, pairs) / shingles.TOKENS
+    paths = np.full(pairs, search.runs())
+    for _ in range(search.max_depth):
+        paths = dice.binomial(paths + dice.binomial(paths, 1 / search.threshold - 1), agreement)
+    allowed = pairs * (1 - search.recall)
+    assert np.sum(paths == 0) <= allowed + 3 * allowed**0.5
+
+
+def test_runs_at_extreme_thresholds():
+    assert ChosenPath(threshold=1).runs() == 1
+    with pytest.raises(ValueError, match="cannot reach"):
+        ChosenPath(threshold=0.01).runs()
+
+
 @pytest.mark.parametrize("size", [5, 100, 2000])
 def test_tokens_agree_as_often_as_the_jaccard_index(size):
     texts = [prose(n, 4 + count) for n in range(60) for count in (size, size * 4 // 5)]
