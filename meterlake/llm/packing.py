@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import arrays
-from meterlake.llm.documents import doc_id, map_texts, whole_text
+from meterlake.llm.documents import KEY, doc_id, document_key, map_texts, whole_text
+from meterlake.llm.jaccard_join import ChosenPath, near_duplicate_classes
+from meterlake.llm.joins import stored_side
 from meterlake.llm.tokenizing import Vocabulary
 from meterlake.operators.numbering import expand_copies
 from meterlake.operators.ordering import histogram
@@ -58,6 +60,20 @@ def token_lengths(docs: DataFrame, vocabulary: Vocabulary, cluster_column: str |
     return map_texts(texts, count, _LENGTHS)
 
 
+def classed_token_lengths(docs: DataFrame, vocabulary: Vocabulary, search: ChosenPath = ChosenPath()) -> DataFrame:
+    """``token_lengths`` in which copies and near copies have the id of their near-duplicate class as ``cluster``.
+
+    Other rows have a hash of their text. Classes without any id form one cluster. The classes are joined to the
+    lengths, so that the texts need not be shuffled for it.
+    """
+    linked = near_duplicate_classes(docs, search).where("n_links > 0")
+    class_id = F.min(F.coalesce("class_id", f"{KEY}.id")).alias("class_id")
+    classes = stored_side(linked.groupBy(F.col(f"{KEY}.variant").alias("cluster")).agg(class_id))
+    lengths = token_lengths(docs.withColumn("cluster", document_key()["variant"]), vocabulary, "cluster")
+    cluster = F.coalesce("class_id", "cluster").alias("cluster")
+    return lengths.join(classes, "cluster", "left").select("doc_id", "source", cluster, "n_tokens")
+
+
 def pack(lengths: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """One row per piece of the documents in ``token_lengths``: ``n_tokens`` from ``token_start``, and its place.
 

@@ -115,5 +115,5 @@ def chosen_path_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packing.pack(packing.token_lengths(read_table(spark, folder, "documents"), Vocabulary.load()))
+    """The place of every piece of every document in sequences of 2,048 tokens, with near copies kept apart."""
+    return packing.pack(packing.classed_token_lengths(read_table(spark, folder, "documents"), Vocabulary.load()))

@@ -4,12 +4,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterlake.llm import queries
 from meterlake.llm.packing import Packing, best_fit, pack, token_lengths
 from meterlake.llm.tokenizing import Vocabulary
-from tests.llm.corpus import bag, documents, odd_rows
+from tests.llm.corpus import bag, documents, odd_rows, prose, table
 from tests.support import frame
 
 
@@ -69,6 +70,19 @@ def test_no_rows_give_no_rows(spark):
     assert pack(token_lengths(documents(spark, []), Vocabulary.load())).collect() == []
 
 
+def test_the_query_keeps_near_copies_in_different_bins(spark, tmp_path):
+    copies = [(n, prose("near", 60 + n), "en", f"near {n}") for n in range(3)]
+    copies += [(None, prose("unnamed", 60 + n), "en", f"unnamed {n}") for n in range(3)]
+    rows = [*copies, *(row for row in odd_rows() if row[0] != 9006)]
+    pq.write_table(table(rows), tmp_path / "documents.parquet")
+    pieces = queries.best_fit_packing(spark, str(tmp_path)).collect()
+    checked_bins(pieces, Packing())
+    for group in ("near", "unnamed"):
+        assert len({piece.bin_id for piece in pieces if (piece.source or "").startswith(group)}) == 3
+    lengths = token_lengths(documents(spark, rows), Vocabulary.load()).select("doc_id", "n_tokens")
+    assert bag((piece.doc_id, piece.n_tokens) for piece in pieces) == bag(lengths)
+
+
 def test_the_query_fills_its_bins_on_sample_data(spark, medium_extract):
     pieces = queries.best_fit_packing(spark, medium_extract).collect()
     assert sum(piece.n_tokens for piece in pieces) > 0.95 * 2048 * len(checked_bins(pieces, Packing()))
