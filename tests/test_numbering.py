@@ -40,6 +40,14 @@ def test_large_groups_get_the_numbers_of_a_plain_window(skewed, monkeypatch, bro
     assert_same_rows(numbering.number_within(skewed, ["key"], ["tip"], "n", clustered), skewed.withColumn("n", plain))
 
 
+@pytest.mark.parametrize("renamed", ["key", "tip", "note"])
+def test_large_groups_may_have_a_column_named_copies(skewed, renamed):
+    rows = skewed.withColumnRenamed(renamed, "copies")
+    key, *order = rows.columns
+    plain = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, order)))
+    assert_same_rows(numbering.number_within(rows, [key], order[:1], "n"), rows.withColumn("n", plain))
+
+
 def test_no_task_numbers_a_whole_large_group(skewed):
     numbered = numbering.number_within(skewed, ["key"], ["tip"], "n").withColumn("task", F.spark_partition_id())
     assert max(column(numbered.where("key = 1").groupBy("task").count(), "count")) < 15_000
