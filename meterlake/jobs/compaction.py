@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from meterlake.logs import log
 from meterlake.months import checked_months
 from meterlake.operators.combine import union_all
 from meterlake.schemas import PICKUP, PICKUP_MONTH, SILVER_TRIPS
+from meterlake.session import concurrently
 from meterlake.sources.lake import Lake
 from meterlake.sources.pending import PendingChange
 
@@ -47,14 +49,12 @@ def pending(lake: Lake) -> PendingChange:
 
     def swap_in(rows: DataFrame, months: list[str], _token: str) -> None:
         planned = dict(rows.groupBy(PICKUP_MONTH).max("planned_files").collect())
-        # The input partition only parts the trips of one instant, which a faulty feed can make too many for one file.
-        stretches = (
-            rows.where(F.col(PICKUP_MONTH) == month)
-            .withColumn("_part", F.spark_partition_id())
-            .repartitionByRange(planned[month], PICKUP, "_part")
-            for month in months
-        )
-        lake.silver.rewrite_months(union_all(stretches), months)
+
+        def rewrite(month: str) -> None:
+            lake.silver.rewrite_months(_stretches(rows.where(F.col(PICKUP_MONTH) == month), planned[month]), [month])
+
+        # Each month has a write of its own, because Spark runs a union of single partitions as one task.
+        concurrently(lake.spark, *(partial(rewrite, month) for month in months))
 
     return PendingChange(lake, "compaction", _PLANNED_TRIPS, swap_in)
 
@@ -68,3 +68,11 @@ def file_report(lake: Lake) -> DataFrame:
         .groupBy(PICKUP_MONTH)
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
     )
+
+
+def _stretches(trips: DataFrame, count: int) -> DataFrame:
+    """A month's trips in ``count`` partitions that each hold one stretch of time."""
+    if count == 1:
+        return trips.coalesce(1)
+    # The input partition only parts the trips of one instant, which a faulty feed can make too many for one file.
+    return trips.withColumn("_part", F.spark_partition_id()).repartitionByRange(count, PICKUP, "_part")

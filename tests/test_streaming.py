@@ -7,7 +7,7 @@ import pytest
 
 from meterlake import Lake
 from meterlake.errors import FeedConflictError
-from meterlake.jobs import bronze, catch_up, compaction, monthly
+from meterlake.jobs import bronze, catch_up, compaction, monthly, silver
 from meterlake.plans.modelling import assign_trip_keys
 from meterlake.session import shuffle_width
 from meterlake.sources.tables import MonthlyTable
@@ -201,6 +201,22 @@ def test_compaction_survives_a_stop_and_the_stream_goes_on_after_it(lake, landin
     assert lake.silver.read().count() == 5
 
 
+@pytest.mark.parametrize("files_after", [1, 2])
+def test_each_task_of_a_compaction_writes_one_file_of_one_month(lake, landing, files_after):
+    months = ["2025-02", "2025-03", "2025-04"]
+    for month in months:
+        land_parts(landing, month, *([trip(f"{month}-0{day} 10:00")] for day in range(1, 5)))
+    landed = landing.records(months).repartitionByRange(12, "tpep_pickup_datetime")
+    silver.store(lake, landed, months)
+    before, size = lake.silver.read().toArrow(), max(lake.silver.file_figures(month)[1] for month in months)
+
+    assert compaction.run(lake, target_bytes=size // files_after + 1) == months
+    assert_same_rows(lake.silver.read(), before)
+    # A file's name is that of the write and the task that made it.
+    writers = [path.rpartition("/")[2] for path in lake.silver.read().inputFiles()]
+    assert len(set(writers)) == len(writers) == len(months) * files_after
+
+
 def test_a_table_is_fed_by_a_stream_or_by_batch_loads_but_not_both(spark, lake, landing):
     write_file(landing.path("2025-03"), [trip()])
     follow(layers.start_bronze(lake, Feed(landing)))
