@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from meterlake import schemas
 from meterlake.schemas import TableSpec
+from meterlake.session import write_months_unsorted
 from meterlake.sources import files
 from meterlake.sources.scratch import scratch_path
 from meterlake.sources.tables import MonthlyTable, SnapshotTable, Table, sql_text, table_class
@@ -26,6 +27,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         if not re.fullmatch(r"[a-z0-9_]*", prefix):
             raise ValueError(f"a namespace prefix takes lower-case letters, digits and _, got {prefix!r}")
+        write_months_unsorted(spark)
         self.spark = spark
         # The catalog would take a relative location to lie in its own warehouse folder.
         self.root = files.absolute(spark, root)
