@@ -11,7 +11,7 @@ from meterlake.functions import clock
 from meterlake.functions.hashing import surrogate_key
 from meterlake.operators.combine import broadcast_if_small
 from meterlake.operators.labels import valid
-from meterlake.operators.numbering import number_within
+from meterlake.operators.numbering import number_mostly_distinct
 from meterlake.schemas import FACT_MEASURES, FACT_TRIPS, IDENTITY, INDICATORS, PICKUP, PICKUP_MONTH, TRIP_COLUMNS
 
 # The meter providers in the publisher's data dictionary.
@@ -83,9 +83,10 @@ def trip_key() -> Column:
 
 
 def with_trip_keys(trips: DataFrame, clustered: bool = False) -> DataFrame:
-    """Add ``dedup_seq`` and the unique ``trip_sk``. With ``clustered`` the trips come out in time order."""
+    """Add ``dedup_seq`` and the unique ``trip_sk``. With ``clustered``, trips that must move are shuffled by time."""
     identity = [PICKUP, *(name for name in IDENTITY if name != PICKUP)]
-    return number_within(trips, identity, TIE_BREAKERS, "dedup_seq", clustered).withColumn("trip_sk", trip_key())
+    numbered = number_mostly_distinct(trips, identity, TIE_BREAKERS, "dedup_seq", clustered)
+    return numbered.withColumn("trip_sk", trip_key())
 
 
 def trip_fact(
@@ -93,7 +94,7 @@ def trip_fact(
 ) -> DataFrame:
     """One fact row per trip, invalid and repeated ones included.
 
-    The only shuffle is by time, so each task writes one stretch of one month instead of a sliver of them all.
+    Trips stay as silver's files hold them or are shuffled by time, so no task writes a sliver of every month.
     ``most_rows``, the size of the larger dimension if it is known, saves the jobs that probe their sizes.
     """
     needed = trips.select(*dict.fromkeys([*IDENTITY, "pickup_date", PICKUP_MONTH, *FACT_MEASURES]))

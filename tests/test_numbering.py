@@ -15,6 +15,7 @@ from meterlake.operators.labels import label_trips
 from meterlake.operators.star import TIE_BREAKERS, with_trip_keys
 from meterlake.plans.modelling import assign_trip_keys
 from meterlake.schemas import IDENTITY
+from meterlake.sources.scratch import materialize
 from tests.support import assert_same_rows, column, frame, physical_plan, records, run_sql, trip
 
 
@@ -61,6 +62,28 @@ def test_ordinary_rows_take_one_range_shuffle_beside_thousands_of_large_groups(s
     assert numbered.agg(F.count_distinct("key", "n"), F.max("n")).first() == (25_000, 10)
 
 
+@pytest.mark.parametrize("words, alone", [(numbering.SIEVE_WORDS, 60_000), (16, 60_000), (numbering.SIEVE_WORDS, 9)])
+def test_sifted_rows_get_the_numbers_of_a_plain_window(spark, skewed, monkeypatch, words, alone):
+    monkeypatch.setattr(numbering, "SIFTED_FROM_ROWS", 0)
+    monkeypatch.setattr(numbering, "SIEVE_WORDS", words)
+    monkeypatch.setattr(numbering, "ROWS_PER_SIEVE_WORD", 10_000)
+    rows = skewed.union(spark.range(1_000, 1_000 + alone).selectExpr("int(id)", "1D", "'a'"))
+    plain = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("tip"), F.asc_nulls_last("note")))
+    assert_same_rows(numbering.number_mostly_distinct(rows, ["key"], ["tip"], "n"), rows.withColumn("n", plain))
+
+
+@pytest.mark.parametrize("repeated", [[], [0.0, -0.0, None, None, math.nan, -math.nan]])
+def test_trips_without_an_equal_get_the_same_keys_without_being_shuffled(spark, monkeypatch, repeated):
+    rows = [trip(total_amount=amount, tip_amount=n) for n, amount in enumerate([*repeated, *range(1, 200)])]
+    trips = materialize(label_trips(records(spark, rows)).repartition(4)).withColumn("task", F.spark_partition_id())
+    shuffled = with_trip_keys(trips, clustered=True).toArrow()
+    monkeypatch.setattr(numbering, "SIFTED_FROM_ROWS", 0)
+    sifted = with_trip_keys(trips, clustered=True)
+    assert_same_rows(sifted, shuffled)
+    moved = sifted.selectExpr("total_amount BETWEEN 1 AND 199 AND task != spark_partition_id() AS moved").collect()
+    assert not any(row.moved for row in moved)
+
+
 def test_copies_are_expanded_exactly(spark):
     sizes = [1, 2, numbering.LARGE_GROUP_ROWS, numbering.LARGE_GROUP_ROWS + 1, 23_456]
     expanded = numbering.expand_copies(frame(spark, [(n, n) for n in sizes], size="int", copies="bigint"), "n")
