@@ -19,6 +19,7 @@ from meterlake.operators.conform import DEFAULT_SOURCE_ZONE, conform
 from meterlake.schemas import FILE_MONTH
 from meterlake.session import concurrently, write_months_unsorted
 from meterlake.sources import files
+from meterlake.sources.tables import ROW_GROUP_OPTION, ROW_GROUP_ROWS
 
 FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
@@ -103,7 +104,8 @@ class LandingZone:
         arriving = f"{self.folder}/_arriving-{uuid.uuid4().hex}"
         files.create_temporary_folder(self.spark, arriving)
         write_months_unsorted(named.sparkSession)
-        named.write.option("maxRecordsPerFile", rows_per_part).partitionBy("file").parquet(arriving, mode="append")
+        writer = named.write.option("maxRecordsPerFile", rows_per_part).option(ROW_GROUP_OPTION, ROW_GROUP_ROWS)
+        writer.partitionBy("file").parquet(arriving, mode="append")
         for written in files.names_matching(self.spark, f"{arriving}/file=*"):
             files.move(self.spark, f"{arriving}/{written}", f"{self.folder}/{written.removeprefix('file=')}")
 
