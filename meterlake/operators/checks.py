@@ -192,13 +192,16 @@ def evaluate(checks: Iterable[Check], tables: Tables) -> DataFrame:
 
 def _orphan_counts(rows: DataFrame, checks: Mapping[int, FoundIn], tables: Tables) -> DataFrame:
     """The rows with each value that its parent lacks, for several foreign keys of a like type at once."""
-    held = rows.select(fan_out(*({"number": F.lit(n), "value": F.col(check.column)} for n, check in checks.items())))
+    # Rows are counted per combination of keys first, so that only these are repeated for each check.
+    combinations = rows.groupBy(*dict.fromkeys(check.column for check in checks.values()))
+    cells = ({"number": F.lit(n), "value": F.col(check.column)} for n, check in checks.items())
+    held = combinations.agg(F.count("*").alias("_rows")).select(fan_out(*cells), "_rows")
     parents = union_all(
         tables[check.parent].select(F.lit(n).alias("number"), F.col(check.parent_column).alias("value"))
         for n, check in checks.items()
     )
-    found = orphans(_occurrences(held, held.columns), parents, held.columns)
-    return found.selectExpr("number", "occurrences AS failures")
+    counted = held.groupBy(*parents.columns).agg(F.sum("_rows").alias("failures"))
+    return orphans(counted, parents, parents.columns).select("number", "failures")
 
 
 def _occurrences(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

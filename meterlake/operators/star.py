@@ -64,8 +64,9 @@ def payment_dimension(lookup: DataFrame) -> DataFrame:
 
 def with_date_key(trips: DataFrame, dim_date: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Add ``date_id``. A trip whose date the dimension lacks is lost, so rebuild the dimension first."""
-    dates = broadcast_if_small(dim_date.selectExpr("date_day AS pickup_date", "date_id"), most_rows)
-    return trips.join(dates, "pickup_date")
+    # Spark looks an integer up faster than a date.
+    dates = broadcast_if_small(dim_date.selectExpr("unix_date(date_day) AS _day", "date_id"), most_rows)
+    return trips.join(dates, F.unix_date("pickup_date") == F.col("_day")).drop("_day")
 
 
 def with_payment_key(trips: DataFrame, dim_payment_type: DataFrame, most_rows: int | None = None) -> DataFrame:

@@ -78,10 +78,7 @@ class LandingZone:
         schemas = concurrently(self.spark, *(partial(self._schema, month) for month in wanted))
         for month, schema in zip(wanted, schemas):
             layouts[schema].append(month)
-        return {
-            tuple(alike): with_file_month(self.spark.read.schema(schema).parquet(*map(self.path, alike)))
-            for schema, alike in layouts.items()
-        }
+        return {tuple(alike): self._scan(alike, schema) for schema, alike in layouts.items()}
 
     def records(self, months: Iterable[str]) -> DataFrame:
         """The rows of one or more months' files in the shape of bronze, whatever their layouts."""
@@ -109,5 +106,10 @@ class LandingZone:
         for written in files.names_matching(self.spark, f"{arriving}/file=*"):
             files.move(self.spark, f"{arriving}/{written}", f"{self.folder}/{written.removeprefix('file=')}")
 
+    def _scan(self, months: list[str], schema: str) -> DataFrame:
+        scan = self.spark.read.schema(schema).parquet(*map(self.path, months))
+        # The month of a lone file is known, which saves searching its path again for every row.
+        return scan.withColumn(FILE_MONTH, F.lit(months[0])) if len(months) == 1 else with_file_month(scan)
+
     def _schema(self, month: str) -> str:
         return self.spark.read.parquet(self.path(month)).schema.toDDL()

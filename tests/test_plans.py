@@ -63,6 +63,14 @@ def test_bronze_is_loaded_in_one_write_without_a_shuffle(lake, landing, written)
     assert not re.search(SHUFFLE, plan + report)
 
 
+def test_the_path_of_a_lone_file_is_not_searched_for_every_row(lake, landing, written):
+    write_file(landing.path("2025-01"), [trip()])
+    bronze.load(lake, landing)
+    assert "substring_index" not in written[0]
+    lineage = lake.bronze.read().select("source_file", "source_year_month")
+    assert lineage.collect() == [("yellow_tripdata_2025-01.parquet", "2025-01")]
+
+
 def test_silver_reads_one_month_with_pushed_bounds_and_no_shuffle(built, written):
     silver.build(built, ["2025-02"])
     plan, report = written
@@ -118,6 +126,12 @@ def test_the_checks_share_two_scans_of_the_fact_and_shuffle_no_key_that_is_uniqu
     assert "hashpartitioning(trip_sk" not in plan
 
 
+def test_foreign_keys_are_counted_before_they_are_repeated_for_each_check(built, written):
+    assert checks.run(built, [check for check in checks.SUITE if check.name == "relationships"])
+    (plan,) = written
+    assert re.search(r"Generate inline.*\n(.*\n)*.*partial_count.*\n(.*\n)*.*FileScan .*fct_trips", plan)
+
+
 def test_the_audit_sample_shuffles_all_trips_once(built, written):
     written.append(physical_plan(samples.trips_to_audit(built.silver.read())))
     on_trips = "".join(plan for plan in written if "silver.trips" in plan)
