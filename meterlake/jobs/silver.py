@@ -33,10 +33,10 @@ STRAY_TRIPS = TableSpec(
 
 
 def build(lake: Lake, months: Iterable[str] | None = None) -> list[str]:
-    """Replace ``months`` of silver, by default all that bronze has loaded, and return them. There is no shuffle.
+    """Replace ``months`` of silver, by default all that bronze has loaded, and return them. No trip is shuffled.
 
     A month for which bronze has no trips is emptied, which is how a month is withdrawn. The figures of the
-    ``QUALITY_REPORT`` are counted during the write.
+    ``QUALITY_REPORT`` are counted from what is written.
     """
     months = bronze.loaded_months(lake) if months is None else checked_months(months)
     if months:

@@ -21,6 +21,7 @@ from meterlake.session import concurrently, write_months_unsorted
 from meterlake.sources import files
 from meterlake.sources.tables import ROW_GROUP_OPTION, ROW_GROUP_ROWS
 
+FILE_PATH = "_metadata.file_path"
 FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
 UNFINISHED_SUFFIX = ".part"
@@ -32,9 +33,9 @@ def file_name(month: str) -> Column:
     return F.expr(f"concat('{FILE_PREFIX}', {month}, '{FILE_SUFFIX}')")
 
 
-def with_file_month(scan: DataFrame) -> DataFrame:
+def with_file_month(scan: DataFrame, path: str = FILE_PATH) -> DataFrame:
     """Add the month of the landed file that each row was read from, which need not be the trip's."""
-    month = F.expr(f"left(substring_index(_metadata.file_path, '/{FILE_PREFIX}', -1), 7)")
+    month = F.expr(f"left(substring_index({path}, '/{FILE_PREFIX}', -1), 7)")
     return scan.withColumn(FILE_MONTH, month)
 
 

@@ -21,8 +21,6 @@ from meterlake.schemas import TableSpec, ddl
 from meterlake.sources import files
 from meterlake.sources.scratch import materialize
 
-# Counting during a write tests each row against each month, so so many months are written at a time.
-MONTHS_PER_COUNTED_WRITE = 12
 # A row group is the least that a task can read, and what a writer buffers for each open file. One of Parquet's usual
 # 128 MB holds a whole month of trips, which would leave every step on that month to a single task.
 ROW_GROUP_OPTION, ROW_GROUP_ROWS = "parquet.block.row.count.limit", 200_000
@@ -115,22 +113,23 @@ class MonthlyTable(Table):
     def replace_and_count(
         self, rows: DataFrame, months: Iterable[str], conditions: Mapping[str, str], may_stray: bool = True
     ) -> list[dict]:
-        """Like ``replace_months``, counting during the write each month's rows that meet each SQL condition.
+        """Like ``replace_months``, also counting each month's rows that meet each SQL condition.
+
+        One month is counted during the write. Several would have each row tested against each of them, so they are
+        counted afterwards, from the stored columns that the conditions name.
 
         This is for rows that take their month from their file, so no scan is spent on looking for a null one.
         """
         self._refuse_if_fed_by_stream()
-        rows, named, column, counts = self.typed(rows), checked_months(months), self.spec.month_column, {}
+        rows, named, column = self.typed(rows), checked_months(months), self.spec.month_column
         enforce(rows, replace(self.spec, required=tuple(name for name in self.spec.required if name != column)))
-        for first in range(0, len(named), MONTHS_PER_COUNTED_WRITE):
-            part = named[first : first + MONTHS_PER_COUNTED_WRITE]
-            tallies = {
-                f"{name} {month}": F.expr(f"count_if({column} = '{month}' AND ({condition}))")
-                for month in part
-                for name, condition in conditions.items()
-            }
-            counts |= self._replace(rows, part, may_stray or part != named, tallies)
-        return [{column: month, **{name: counts[f"{name} {month}"] for name in conditions}} for month in named]
+        tallies = {name: F.expr(f"count_if({condition})") for name, condition in conditions.items()}
+        written = self._replace(rows, named, may_stray, tallies if len(named) == 1 else {})
+        counts = dict.fromkeys(named, written)
+        if tallies and len(named) > 1:
+            stored = self.read(named).groupBy(column).agg(*(tally.alias(name) for name, tally in tallies.items()))
+            counts = dict.fromkeys(named, dict.fromkeys(tallies, 0)) | {row[column]: row for row in stored.collect()}
+        return [{column: month, **{name: counts[month][name] for name in tallies}} for month in named]
 
     def rewrite_months(self, rows: DataFrame, months: Iterable[str]) -> None:
         """Store the rows that ``months`` already hold in new files, which a stream of ``append_once`` allows too."""

@@ -20,7 +20,7 @@ from meterlake.operators.conform import conform, lacking_columns
 from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, TRIP_COLUMNS, TableSpec, ddl
 from meterlake.sources import files
 from meterlake.sources.lake import Lake
-from meterlake.sources.landing import LandingZone, with_file_month
+from meterlake.sources.landing import FILE_PATH, LandingZone, with_file_month
 from meterlake.streaming.feed import Feed
 
 EDITION_PREFIX = "edition-"
@@ -68,8 +68,8 @@ def current_editions(lake: Lake) -> DataFrame:
     return editions.join(reconcile.monthly_figures(lake, figures, expected=received.months()), "year_month")
 
 
-def _with_edition(scan: DataFrame) -> DataFrame:
-    after_prefix = F.substring_index("_metadata.file_path", f"/{EDITION_PREFIX}", -1)
+def _with_edition(scan: DataFrame, path: str = FILE_PATH) -> DataFrame:
+    after_prefix = F.substring_index(path, f"/{EDITION_PREFIX}", -1)
     return scan.withColumn("edition", F.substring_index(after_prefix, "/", 1).cast("int"))
 
 
@@ -83,13 +83,15 @@ def _completed_editions(received: DataFrame, landing: LandingZone, months: list[
     if not paths:
         return {}
     scan = landing.spark.read.schema(ddl(PUBLISHED_COLUMNS)).parquet(*paths)
-    landed = _with_edition(with_file_month(scan)).select(FILE_MONTH, "edition")
+    # Rows are counted per part first, so that a path is taken apart once and not for each of its rows.
+    parts = scan.select(F.col(FILE_PATH).alias("path")).groupBy("path").agg(F.count("*").alias("part_rows"))
+    landed = _with_edition(with_file_month(parts, "path"), "path").drop("path")
     highest = (
         union_all([received, landed])
         .groupBy(FILE_MONTH, "edition")
         .agg(
             F.count("batch_id").alias("received_rows"),
-            F.count_if(F.isnull("batch_id")).alias("landed_rows"),
+            F.sum("part_rows").alias("landed_rows"),
             F.max("batch_id").alias("last_batch"),
         )
         .where("received_rows = landed_rows")

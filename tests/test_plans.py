@@ -82,6 +82,16 @@ def test_silver_reads_one_month_with_pushed_bounds_and_no_shuffle(built, written
     assert "LessThan(tpep_pickup_datetime,2025-03-01" in plan
 
 
+def test_many_months_are_written_once_and_no_row_is_tested_against_each(spark, lake, written):
+    months = [f"{year}-{month:02d}" for year in (2024, 2025) for month in range(1, 8)]
+    rows = [trip(f"{month}-05 10:00", tip_amount=tip) for month in months[1:] for tip in (1.0, None)]
+    conditions = {"rows": "true", "tipped": "tip_amount > 0"}
+    counts = lake.bronze.replace_and_count(bronze.with_lineage(records(spark, rows)), months, conditions)
+    assert [tuple(row.values()) for row in counts] == [(months[0], 0, 0), *((month, 2, 1) for month in months[1:])]
+    (plan,) = written
+    assert "CollectMetrics" not in plan
+
+
 def test_a_month_of_the_fact_costs_one_shuffle_by_time(built, written):
     gold.load_fact(built, ["2025-02"])
     (plan,) = written

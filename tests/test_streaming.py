@@ -1,6 +1,7 @@
 """Streams under awkward batch cuts, late rows and crashes."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ from tests.support import (
     codes,
     column,
     local_path,
+    physical_plan,
     records,
     stopped_in,
     stored_files,
@@ -164,6 +166,18 @@ def test_a_streamed_edition_reaches_every_layer_unless_it_lacks_a_column(lake, l
     assert editions.current_editions(lake).collect() == [("2025-03", 2, 1, 1, 99.0)]
 
 
+def test_landed_rows_are_counted_before_their_paths_are_taken_apart(lake, landing, monkeypatch):
+    plans, frames = [], type(lake.bronze.read())
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+    land_parts(editions.edition_folder(landing, 1), "2025-03", [trip(), trip()], [trip()])
+    follow(editions.start_month_replacement(lake, Feed(landing)))
+
+    (plan,) = [plan for plan in plans if "landed_rows" in plan]
+    assert re.search(r"Exchange hashpartitioning\(path#", plan.rpartition("substring_index")[2])
+    assert editions.current_editions(lake).collect() == [("2025-03", 1, 3, 3, 72.0)]
+
+
 def test_a_batch_of_keys_takes_along_only_the_earlier_trips_that_it_repeats(lake, landing, monkeypatch):
     taken, narrow = [], layers.possible_matches
 
