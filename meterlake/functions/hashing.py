@@ -27,3 +27,9 @@ def fingerprint(columns: Iterable[str], seed: int = 0) -> Column:
 def uniform_draw(columns: Iterable[str], seed: int = 0) -> Column:
     """A repeatable pseudo-random number in [0, 1)."""
     return F.shiftrightunsigned(fingerprint(columns, seed), 11) / float(2**53)
+
+
+def sieve_place(mark: str, words: int) -> tuple[Column, Column]:
+    """Where a fingerprint lies in a Bloom filter of 64-bit ``words``: the number of its word, and its four bits."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({mark}, {start}) & 63))" for start in range(0, 24, 6))
+    return F.shiftrightunsigned(mark, 24) % words, F.expr(bits)
