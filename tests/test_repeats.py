@@ -1,10 +1,27 @@
 """Finding the keys that repeat without shuffling those that do not."""
 
+import re
+
 import pytest
 
+from meterlake.jobs import reconcile
 from meterlake.operators import combine
 from meterlake.operators.checks import Unique
-from tests.support import column, frame
+from meterlake.schemas import FACT_TRIPS
+from tests.support import column, frame, physical_plan
+
+KEY_SHUFFLE = r"Exchange .*trip_sk"
+UNIQUE_KEYS = [("a", 20250101, "2025-01"), ("b", 20250102, "2025-01"), ("c", 20250201, "2025-02")]
+DAMAGED_KEYS = [
+    *UNIQUE_KEYS,
+    *[("a", 20250101, "2025-01"), ("b", None, "2025-01"), (None, 20250301, "2025-03")] * 2,
+    ("a", 20250102, "2025-01"),
+    ("a", 20250201, "2025-02"),
+]
+
+
+def store_keys(lake, keys):
+    lake.fact.replace_months(frame(lake.spark, keys, **FACT_TRIPS.columns), [month for _, _, month in keys])
 
 
 def test_rows_are_filtered_by_more_keys_than_can_be_broadcast(spark, monkeypatch):
@@ -21,3 +38,14 @@ def test_repeated_texts_are_exact_however_full_the_filter_is(spark, monkeypatch,
     keys = [*map(str, range(500)), *map(str, range(100)), "0", None, None]
     found = Unique("keys", "key").violations({"keys": frame(spark, [(key,) for key in keys], key="string")})
     assert dict(found.collect()) == {**{str(n): 2 for n in range(100)}, "0": 3}
+
+
+def test_the_distinct_keys_of_a_month_are_exact_and_not_shuffled_while_unique(lake):
+    store_keys(lake, UNIQUE_KEYS)
+    figures = reconcile.monthly_figures(lake, ["distinct_keys"])
+    assert not re.search(KEY_SHUFFLE, physical_plan(figures))
+    assert dict(figures.collect()) == {"2025-01": 2, "2025-02": 1}
+
+    store_keys(lake, DAMAGED_KEYS)
+    figures = reconcile.monthly_figures(lake, ["fact_rows", "distinct_keys"])
+    assert sorted(figures.collect()) == [("2025-01", 7, 2), ("2025-02", 2, 2), ("2025-03", 2, 0)]
