@@ -49,3 +49,14 @@ def test_the_distinct_keys_of_a_month_are_exact_and_not_shuffled_while_unique(la
     store_keys(lake, DAMAGED_KEYS)
     figures = reconcile.monthly_figures(lake, ["fact_rows", "distinct_keys"])
     assert sorted(figures.collect()) == [("2025-01", 7, 2), ("2025-02", 2, 2), ("2025-03", 2, 0)]
+
+
+def test_the_distinct_keys_of_a_date_are_exact_and_not_shuffled_while_unique(lake):
+    store_keys(lake, UNIQUE_KEYS)
+    figures = reconcile.fact_by_date(lake)
+    assert not re.search(KEY_SHUFFLE, physical_plan(figures))
+    assert column(figures, "distinct_keys") == [1, 1, 1]
+
+    store_keys(lake, DAMAGED_KEYS)
+    counts = {row.date_id: (row.fact_rows, row.distinct_keys) for row in reconcile.fact_by_date(lake).collect()}
+    assert counts == {20250101: (3, 1), 20250102: (2, 2), None: (2, 1), 20250201: (2, 2), 20250301: (2, 0)}
