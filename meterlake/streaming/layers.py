@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.jobs import bronze, compaction, silver
 from meterlake.operators.combine import possible_matches, union_all
 from meterlake.operators.labels import label_trips, to_silver
-from meterlake.operators.numbering import expand_copies
+from meterlake.operators.numbering import expand_copies, number_repeats
 from meterlake.operators.star import trip_key
 from meterlake.schemas import IDENTITY, PICKUP_MONTH, TRIP_COLUMNS, TableSpec
 from meterlake.sources.lake import Lake
@@ -67,12 +67,19 @@ def _append_keyed(table: BatchLog, trips: DataFrame, batch_id: int) -> None:
         return
     history = table.read(seen["months"]).where(F.col("pickup_date").isin(seen["dates"]))
     earlier = possible_matches(history.where(F.col("batch_id") < batch_id), trips, IDENTITY)
-    # Both sides are counted per identity rather than joined, so that copies merge before the shuffle.
+    # The number that a trip has already taken is 0 for those of this batch.
+    both = union_all([trips.selectExpr("*", "0L AS taken"), earlier.selectExpr(*trips.columns, "dedup_seq AS taken")])
+    numbered = number_repeats(both, IDENTITY, "dedup_seq", _number_on).where("taken = 0")
+    table.append(numbered.withColumn("trip_sk", trip_key()), batch_id)
+
+
+def _number_on(trips: DataFrame) -> DataFrame:
+    """The trips that have not ``taken`` a number, with the next free ones of their identity as ``dedup_seq``."""
+    # New and earlier trips are counted per identity rather than joined, so that copies merge before the shuffle.
     identities = (
-        union_all([trips, earlier])
-        .groupBy(*trips.columns)
-        .agg(F.count_if(F.isnull("dedup_seq")).alias("copies"), F.coalesce(F.max("dedup_seq"), F.lit(0)).alias("taken"))
+        trips.groupBy(*trips.drop("taken").columns)
+        .agg(F.count_if(F.col("taken") == 0).alias("copies"), F.max("taken").alias("taken"))
         .where(F.col("copies") > 0)
     )
-    numbered = expand_copies(identities, "copy").withColumn("dedup_seq", F.col("taken") + F.col("copy"))
-    table.append(numbered.withColumn("trip_sk", trip_key()), batch_id)
+    copies = expand_copies(identities, "dedup_seq")
+    return copies.withColumns({"dedup_seq": F.col("taken") + F.col("dedup_seq"), "taken": F.lit(0)})

@@ -9,6 +9,9 @@ import pytest
 from meterlake import Lake
 from meterlake.errors import FeedConflictError
 from meterlake.jobs import bronze, catch_up, compaction, monthly, silver
+from meterlake.operators import numbering
+from meterlake.operators.labels import label_trips
+from meterlake.operators.star import with_trip_keys
 from meterlake.plans.modelling import assign_trip_keys
 from meterlake.session import shuffle_width
 from meterlake.sources.tables import MonthlyTable
@@ -193,6 +196,20 @@ def test_a_batch_of_keys_takes_along_only_the_earlier_trips_that_it_repeats(lake
     assert column(lake.table(layers.KEYED_TRIPS).read(), "dedup_seq") == [1] * 191 + [2] * 9
 
 
+def test_a_large_batch_of_keys_groups_only_the_trips_that_repeat(spark, lake, landing, monkeypatch):
+    first = [*(trip(minutes=n) for n in range(50)), trip(minutes=0), trip(vendor_id=None)]
+    second = [*(trip(minutes=n) for n in range(49, 100)), trip(minutes=0), trip(minutes=0), trip(vendor_id=None)]
+    expected = with_trip_keys(label_trips(records(spark, first + second))).select("dedup_seq", "trip_sk").toArrow()
+
+    grouped, expand = [], layers.expand_copies
+    monkeypatch.setattr(layers, "expand_copies", lambda rows, name: grouped.append(rows.count()) or expand(rows, name))
+    monkeypatch.setattr(numbering, "SIFTED_FROM_ROWS", 0)
+    land_parts(landing, "2025-03", first, second)
+    follow(layers.start_trip_keys(lake, Feed(landing, files_per_batch=1)))
+    assert grouped == [1, 3]
+    assert_same_rows(lake.table(layers.KEYED_TRIPS).read().select("dedup_seq", "trip_sk"), expected)
+
+
 def test_compaction_survives_a_stop_and_the_stream_goes_on_after_it(lake, landing):
     land_parts(landing, "2025-02", [trip("2025-02-01 10:00")])
     land_parts(landing, "2025-03", [trip()], [trip(), trip(tip_amount=None)])
