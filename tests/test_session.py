@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from meterlake import Lake, LandingZone
 from meterlake.sources.scratch import materialize
 from tests.support import records, trip
@@ -33,3 +35,21 @@ def test_a_delivery_keeps_files_open_and_may_have_more_months_than_that(spark, t
     assert 0 < int(session.conf.get(OPEN_FILES)) < len(months)
     assert landing.months() == months
     assert session.read.parquet(*map(landing.path, months)).count() == 2 * len(months)
+
+
+def test_a_task_with_a_whole_year_writes_while_it_still_reads(spark, tmp_path):
+    rows, rows_per_part = 2_400_000, 50_000
+
+    @F.udf("int")
+    def files_so_far(is_last):
+        return len(list(tmp_path.rglob("part-*.parquet"))) if is_last else None
+
+    session = spark.newSession()
+    year = session.range(rows, numPartitions=1).select(
+        F.format_string("2025-%02d", F.col("id") % 12 + 1).alias("file_month"),
+        files_so_far(F.col("id") == rows - 1).alias("files"),
+    )
+    landing = LandingZone(session, str(tmp_path))
+    landing.deliver(year, rows_per_part)
+    # A task that sorts has begun only each month's first part when it reads its last row.
+    assert session.read.parquet(*map(landing.path, landing.months())).agg(F.max("files")).first()[0] > 12
