@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -16,7 +17,7 @@ from meterlake.schemas import FILE_MONTH, PUBLISHED_COLUMNS, ddl
 from meterlake.sources import files
 from meterlake.sources.landing import FINISHED_FILES, LandingZone, with_file_month
 from meterlake.sources.pending import PendingChange
-from meterlake.sources.tables import MonthlyTable, Table
+from meterlake.sources.tables import ROW_GROUP_OPTION, ROW_GROUP_ROWS, MonthlyTable, Table
 
 LOG_EVERY_SECONDS = 5
 
@@ -53,7 +54,8 @@ class Feed:
         """
         _refuse_if_batch_loaded(table)
         writer = table.typed(rows).writeStream.format("parquet").partitionBy(table.spec.month_column)
-        return self._start(writer.option("path", table.location), table)
+        with _bounded_row_groups(rows.sparkSession):
+            return self._start(writer.option("path", table.location), table)
 
     def append_compactable(self, table: MonthlyTable, rows: DataFrame, compaction: PendingChange) -> StreamingQuery:
         """Append exactly once without a log of files, so that they can be compacted between two batches.
@@ -100,6 +102,22 @@ def follow(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+@contextmanager
+def _bounded_row_groups(spark: SparkSession) -> Iterator[None]:
+    """Limit the rows buffered by a file sink that starts in this block, unless the session has its own limit.
+
+    The sink ignores the limit as a write option. It takes Parquet's settings from the session, once, when it starts.
+    """
+    if spark.conf.get(ROW_GROUP_OPTION, None) is not None:
+        yield
+        return
+    spark.conf.set(ROW_GROUP_OPTION, ROW_GROUP_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(ROW_GROUP_OPTION)
+
+
 def _refuse_if_batch_loaded(table: MonthlyTable) -> None:
     if table.months() and not table.is_fed_by_stream():
         raise FeedConflictError(f"{table.name} holds batch-loaded months, which a stream would hide or double")

@@ -5,6 +5,9 @@ import pytest
 
 from meterlake.jobs import bronze
 from meterlake.schemas import FILE_MONTH, PUBLISHED_NAMES
+from meterlake.sources.tables import ROW_GROUP_OPTION
+from meterlake.streaming import layers
+from meterlake.streaming.feed import Feed, follow
 from tests.support import local_path, records, trip
 
 ROW_GROUPS = [200_000, 10_000]
@@ -38,3 +41,10 @@ def test_a_replaced_month_has_several_row_groups(lake, month):
 def test_an_appended_month_has_several_row_groups(lake, month):
     lake.bronze.append_once(bronze.with_lineage(month), "first")
     assert row_groups(lake.bronze.location) == ROW_GROUPS
+
+
+def test_a_streamed_month_has_several_row_groups(spark, lake, landing, month):
+    deliver(landing, month)
+    follow(layers.start_bronze(lake, Feed(landing)))
+    assert row_groups(lake.bronze.location) == ROW_GROUPS
+    assert spark.conf.get(ROW_GROUP_OPTION, None) is None
