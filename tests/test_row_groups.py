@@ -6,7 +6,7 @@ import pytest
 from meterlake.jobs import bronze
 from meterlake.schemas import FILE_MONTH, PUBLISHED_NAMES
 from meterlake.sources.tables import ROW_GROUP_OPTION
-from meterlake.streaming import layers
+from meterlake.streaming import aggregates, layers
 from meterlake.streaming.feed import Feed, follow
 from tests.support import local_path, records, trip
 
@@ -48,3 +48,9 @@ def test_a_streamed_month_has_several_row_groups(spark, lake, landing, month):
     follow(layers.start_bronze(lake, Feed(landing)))
     assert row_groups(lake.bronze.location) == ROW_GROUPS
     assert spark.conf.get(ROW_GROUP_OPTION, None) is None
+
+
+def test_trips_that_a_stream_sets_aside_have_several_row_groups(lake, landing, month):
+    deliver(landing, month.replace("2025-03", "2025-05", FILE_MONTH))
+    follow(aggregates.start_late_trips(lake, Feed(landing)))
+    assert row_groups(lake.table(aggregates.SET_ASIDE_TRIPS).location) == ROW_GROUPS
