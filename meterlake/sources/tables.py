@@ -24,6 +24,8 @@ from meterlake.sources.scratch import materialize
 # A row group is the least that a task can read, and what a writer buffers for each open file. One of Parquet's usual
 # 128 MB holds a whole month of trips, which would leave every step on that month to a single task.
 ROW_GROUP_OPTION, ROW_GROUP_ROWS = "parquet.block.row.count.limit", 200_000
+# Snappy only removes repeats, so it saves nothing on the hex digits of trip keys, which are most of the fact's bytes.
+COMPRESSION = "zstd"
 
 
 class Table(ABC):
@@ -64,7 +66,9 @@ class MonthlyTable(Table):
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic', '{ROW_GROUP_OPTION}' '{ROW_GROUP_ROWS}')
+            USING parquet OPTIONS (
+                partitionOverwriteMode 'dynamic', compression '{COMPRESSION}', '{ROW_GROUP_OPTION}' '{ROW_GROUP_ROWS}'
+            )
             PARTITIONED BY ({", ".join(self._partition_columns())})
             LOCATION {sql_text(self.location)}
             """
@@ -149,7 +153,7 @@ class MonthlyTable(Table):
         staged = f"{self.location}/_appends/{token}"
         if is_new := not files.exists(self.spark, f"{staged}/_staged"):
             writer = self.typed(rows).write.option("partitionOverwriteMode", "static")
-            writer = writer.option(ROW_GROUP_OPTION, ROW_GROUP_ROWS)
+            writer = writer.option("compression", COMPRESSION).option(ROW_GROUP_OPTION, ROW_GROUP_ROWS)
             writer.partitionBy(self.spec.month_column).parquet(staged, mode="overwrite")
             files.touch(self.spark, f"{staged}/_staged")
         for path in files.paths_matching(self.spark, f"{staged}/*=*/*.parquet"):
