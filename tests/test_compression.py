@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from meterlake.jobs import gold, silver
+from meterlake.jobs import bronze, gold, silver
 from tests.support import local_path, records, trip
 
 
@@ -12,6 +12,10 @@ def column_chunks(table):
     return [group.column(n) for group in groups for n in range(group.num_columns)]
 
 
+def codecs(table):
+    return {chunk.compression for chunk in column_chunks(table)}
+
+
 def test_a_trip_key_takes_little_more_than_its_sixteen_bytes(spark, lake):
     count = 4_000
     silver.store(lake, records(spark, [trip(total_amount=float(n)) for n in range(count)]), ["2025-03"])
@@ -19,3 +23,11 @@ def test_a_trip_key_takes_little_more_than_its_sixteen_bytes(spark, lake):
     keys = [chunk for chunk in column_chunks(lake.fact) if chunk.path_in_schema == "trip_sk"]
     assert sum(chunk.num_values for chunk in keys) == count
     assert sum(chunk.total_compressed_size for chunk in keys) < 22 * count
+
+
+def test_replaced_kept_and_appended_months_are_compressed_alike(spark, lake):
+    month = records(spark, [trip()])
+    for _ in range(2):
+        bronze.store(lake, month, ["2025-03"])
+    lake.bronze.append_once(bronze.with_lineage(month), "first")
+    assert codecs(lake.bronze) == codecs(lake.table(bronze.REPLACED_EDITIONS)) == {"ZSTD"}
