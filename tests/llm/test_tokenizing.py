@@ -2,8 +2,10 @@
 
 import cProfile
 import json
+import multiprocessing
 import pstats
 import random
+from concurrent.futures import ProcessPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,20 @@ def assert_like_the_library(vocabulary, texts):
     assert [n for _, lengths in vocabulary.count(batches) for n in lengths] == list(map(len, expected))
 
 
+def calls_to_encode(text):
+    encoded = Vocabulary.load().encode([pa.record_batch({"text": [text]})])
+    profile = cProfile.Profile()
+    profile.runcall(list, encoded)
+    return pstats.Stats(profile).total_calls
+
+
 def test_fresh_words_cost_no_call_each():
     dice = random.Random(1)
     words = ["".join(dice.choices("abcdefghé", k=8)) + dice.choice(["", "!!", "7", ".\n"]) for _ in range(20_000)]
-    encoded = Vocabulary.load().encode([pa.record_batch({"text": [" ".join(words).replace("\n ", "\n")]})])
-    profile = cProfile.Profile()
-    profile.runcall(list, encoded)
-    assert pstats.Stats(profile).total_calls < len(words) / 4
+    # The profiler counts the calls of every thread, also of the one that frees earlier tests' Java objects.
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as alone:
+        calls = alone.submit(calls_to_encode, " ".join(words).replace("\n ", "\n")).result()
+    assert calls < len(words) / 4
 
 
 def test_ids_and_counts_are_the_librarys():
